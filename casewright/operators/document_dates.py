@@ -1,0 +1,93 @@
+"""Primary and sort dates of documents, and the order in which they are reviewed."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from casewright.functions.columns import is_true
+from casewright.functions.documents import best_date, family_key, is_family_head
+from casewright.primitives.merge import flag_members, update_from, update_where
+from casewright.primitives.ordering import number_rows
+from casewright.primitives.skew import id_block, with_group_values
+from casewright.sources.schemas import ARTIFACT_KEY, WORKSPACE
+
+DATE_COLUMNS = ("primary_at", "sort_at")
+
+# A condition on a document's columns, or a DataFrame of workspace and artifact ids.
+SavedSearch = Column | DataFrame
+
+
+def with_search_scope(documents: DataFrame, search: SavedSearch) -> DataFrame:
+    """Add ``in_scope``: whether the search selects the document. Families are not pulled in."""
+    if isinstance(search, DataFrame):
+        return flag_members(documents, search, ARTIFACT_KEY, "in_scope")
+    return documents.withColumn("in_scope", is_true(search))
+
+
+def _head_date() -> Column:
+    return F.min(F.when(is_family_head(), best_date()))
+
+
+def date_backup(documents: DataFrame, search: SavedSearch, run_id: str) -> DataFrame:
+    """Both dates of every selected document, as they stand."""
+    selected = with_search_scope(documents, search).where("in_scope")
+    return selected.select(F.lit(run_id).alias("run_id"), *ARTIFACT_KEY, *DATE_COLUMNS)
+
+
+def restore_dates(documents: DataFrame, backup: DataFrame) -> DataFrame:
+    """Put back the dates of one :func:`date_backup`, nulls included."""
+    return update_from(documents, backup.select(*ARTIFACT_KEY, *DATE_COLUMNS), ARTIFACT_KEY)
+
+
+def fill_dates(documents: DataFrame, search: SavedSearch) -> DataFrame:
+    """Fill the null dates of the selected documents.
+
+    The primary date is the document's own best date. The sort date is the best date of its
+    family's head, so that a family sorts as one; it stays null unless a dated head is selected.
+    """
+    in_scope = F.col("in_scope")
+    dated = with_group_values(
+        with_search_scope(documents, search).withColumn("family", F.when(in_scope, family_key())),
+        [WORKSPACE, "family"],
+        {"head_date": _head_date()},
+        spread_by=id_block("artifact_id"),
+    )
+    filled = {
+        "primary_at": F.coalesce("primary_at", best_date()),
+        "sort_at": F.coalesce("sort_at", "head_date"),
+    }
+    return update_where(dated, in_scope, filled).select(documents.columns)
+
+
+def family_head_dates(documents: DataFrame) -> DataFrame:
+    """Each family's size, heads and dates. Without a ``head_date`` it cannot get a sort date."""
+    return (
+        documents.withColumn("family_key", family_key())
+        .groupBy(WORKSPACE, "family_key")
+        .agg(
+            F.count("*").alias("member_count"),
+            F.count_if(is_family_head()).alias("head_count"),
+            _head_date().alias("head_date"),
+            F.min(best_date()).alias("first_date"),
+            F.max(best_date()).alias("last_date"),
+        )
+        .dropna(subset=["family_key"])
+    )
+
+
+def review_order(documents: DataFrame) -> DataFrame:
+    """Number each workspace's documents by date, with families together and heads first."""
+    members = with_group_values(
+        documents.withColumns({"family": family_key(), "is_head": is_family_head()}),
+        [WORKSPACE, "family"],
+        {"family_date": _head_date()},
+        spread_by=id_block("artifact_id"),
+    ).select(*ARTIFACT_KEY, "family_date", "family", "is_head")
+    order = [
+        F.asc_nulls_last("family_date"),
+        F.asc_nulls_last("family"),
+        F.desc("is_head"),
+        F.asc("artifact_id"),
+    ]
+    return number_rows(members, [WORKSPACE], order, "review_position").drop("family", "is_head")
