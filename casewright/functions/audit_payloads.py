@@ -4,7 +4,9 @@ An edit looks like this, with any number of fields and choices::
 
     <auditElement><field id="7" name="Privilege"><setChoice>8</setChoice></field></auditElement>
 
-A *node* is a ``field`` element directly under a top-level ``auditElement``.
+A *node* is a ``field`` element directly under a top-level ``auditElement``. Its values are
+``field_id``, ``field_name``, the first ``set_choice`` and ``unset_choice``, and ``steps``: all of
+its choices in order, each as ``setChoice>8`` or ``unsetChoice>8``.
 
 The platform writes nearly every payload in one *plain* layout. A single anchored pattern proves
 that a payload has that layout, and hence is well-formed, after which string functions read it
@@ -13,19 +15,28 @@ several times faster than an XML parser. Every other payload goes through ``from
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from casewright.functions.xml import MALFORMED, parse_fragment
+from casewright.functions.xml import XML_SPACE, read_fragment
 
 # The entities that a plain payload may use; "&amp;" comes last so that nothing is decoded twice.
 _ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&amp;": "&"}
 
-_TEXT = rf'(?:[^<>&"\x00-\x1F\uFFFE\uFFFF]++|{"|".join(_ENTITIES)})*+'
-_PLAIN_CHILD = rf"<([a-zA-Z]++)>{_TEXT}</\1>|<(?:old|new)Value/>"
-_PLAIN_NODE = rf'<field id="[0-9]++" name="{_TEXT}">(?:(?!<field>)(?:{_PLAIN_CHILD}))*+</field>'
-_PLAIN_MARKER = rf'<(?!field )[a-z]++ (?!xml)[a-z]++="{_TEXT}"/>'
-_PLAIN_PAYLOAD = rf"\A<auditElement(?:/>|>(?:{_PLAIN_NODE}|{_PLAIN_MARKER})*+</auditElement>)\z"
+# The ASCII characters are listed one by one, which Java matches with a single table lookup. A
+# class that is built from several ranges is many times slower on a busy executor.
+_ASCII = re.escape("".join(char for char in map(chr, range(32, 127)) if char not in '<>&"'))
+_TEXT = rf"(?:[{_ASCII}]++|[\x80-\x{{D7FF}}]++|{'|'.join(_ENTITIES)})*+"
+_PLAIN_VALUE = (
+    "<setChoice>[0-9]++</setChoice>|<unsetChoice>[0-9]++</unsetChoice>"
+    f"|<oldValue/>|<oldValue>{_TEXT}</oldValue>|<newValue>{_TEXT}</newValue>"
+)
+_PLAIN_NODE = f'<field id="[0-9]++" name="{_TEXT}">(?:{_PLAIN_VALUE})*+</field>'
+_PLAIN_OTHER = f'<imaging profile="{_TEXT}"/>|<query>{_TEXT}</query>'
+_PLAIN_PAYLOAD = rf"\A<auditElement(?:/|>(?:(?:{_PLAIN_NODE})++|{_PLAIN_OTHER})</auditElement)>\z"
 
 # from_xml gathers children by name. Wrapping each choice in a step keeps their mutual order.
 _CHOICE_START = r"<(?:un)?setChoice[\s/>]"
@@ -33,6 +44,7 @@ _CHOICE_END = r"""</(?:un)?setChoice\s*>|<(?:un)?setChoice(?:\s(?:"[^"]*"|'[^']*
 _SCHEMA = """auditElement array<struct<field: array<struct<
     _id: string, _name: string, choiceStep: array<struct<setChoice: string, unsetChoice: string>>
 >>>>"""
+_CHOICE_TAGS = {"set_choice": "setChoice", "unset_choice": "unsetChoice"}
 
 
 def is_plain(details: Column) -> Column:
@@ -40,36 +52,50 @@ def is_plain(details: Column) -> Column:
     return details.rlike(_PLAIN_PAYLOAD)
 
 
-def plain_nodes(details: Column) -> Column:
-    """The text of each node of a plain payload."""
-    return F.regexp_extract_all(details, F.lit(r"<field (?:[^<]++|<(?!/field>))*+"), 0)
+def plain_pieces(details: Column) -> Column:
+    """A plain payload cut in front of each node, so that piece N is the text of node N."""
+    return F.split(details, "<field ")
 
 
-def plain_node_values(node: Column) -> dict[str, Column]:
-    """The raw values of one of :func:`plain_nodes`."""
-    name = F.substring_index(F.substring_index(node, '"', 4), '"', -1)
+def plain_node_values(piece: Column) -> dict[str, Column]:
+    """The values of a node from :func:`plain_pieces`."""
+    escaped = name = F.substring_index(F.substring_index(piece, '"', 4), '"', -1)
     for entity, character in _ENTITIES.items():
         name = F.replace(name, F.lit(entity), F.lit(character))
+    firsts = {
+        column: F.get(F.regexp_extract_all(piece, F.lit(f"<{tag}>([0-9]+)")), 0)
+        for column, tag in _CHOICE_TAGS.items()
+    }
+    return {
+        "field_id": F.substring_index(F.substring_index(piece, '"', 2), '"', -1).try_cast("long"),
+        "field_name": F.when(piece.contains("&"), name).otherwise(escaped),
+        **firsts,
+        "steps": F.regexp_extract_all(piece, F.lit("<((?:un)?setChoice>[0-9]+)")),
+    }
+
+
+def _parsed_node_values(node: Column) -> Column:
+    steps = node["choiceStep"]
 
     def first(tag: str) -> Column:
-        text = F.substring_index(F.substring_index(node, f"</{tag}>", 1), ">", -1)
-        return F.when(node.contains(f"<{tag}>"), text)
+        text = F.trim(F.get(F.array_compact(steps[tag]), 0), F.lit(XML_SPACE))
+        return F.when(text != "", text)
 
-    return {
-        "id": F.substring_index(F.substring_index(node, '"', 2), '"', -1),
-        "name": name,
-        "first_set": first("setChoice"),
-        "first_unset": first("unsetChoice"),
-        "steps": F.regexp_extract_all(node, F.lit(r"<((?:un)?setChoice>[^<]*)"), 1),
-    }
+    def labelled(step: Column) -> Column:
+        return F.coalesce(*[F.concat(F.lit(f"{tag}>"), step[tag]) for tag in _CHOICE_TAGS.values()])
 
+    return F.struct(
+        node["_id"].try_cast("long").alias("field_id"),
+        node["_name"].alias("field_name"),
+        *[first(tag).alias(column) for column, tag in _CHOICE_TAGS.items()],
+        F.transform(steps, labelled).alias("steps"),
+    )
 
-def _well_formed(details: Column) -> Column:
-    """An array that holds the parsed payload, or nothing if it is malformed."""
+
+def _read_payload(details: Column, read: Callable[[Column], Column]) -> Column:
     stepped = F.regexp_replace(details, _CHOICE_START, "<choiceStep>$0")
     stepped = F.regexp_replace(stepped, _CHOICE_END, "$0</choiceStep>")
-    parsed = parse_fragment(stepped, _SCHEMA, ["auditElement", "field"])
-    return F.filter(F.array(parsed), lambda payload: payload[MALFORMED].isNull())
+    return read_fragment(stepped, _SCHEMA, ["auditElement", "field"], read)
 
 
 def _nodes_of(payload: Column) -> Column:
@@ -77,48 +103,28 @@ def _nodes_of(payload: Column) -> Column:
 
 
 def parsed_nodes(details: Column) -> Column:
-    """The nodes of any payload, as structs; null if it is malformed or has another root."""
-    return _nodes_of(F.get(_well_formed(details), 0))
-
-
-def parsed_node_values(node: Column) -> dict[str, Column]:
-    """The raw values of one of :func:`parsed_nodes`, in the form of :func:`plain_node_values`."""
-    steps = node["choiceStep"]
-
-    def labelled(step: Column) -> Column:
-        return F.coalesce(
-            F.concat(F.lit("setChoice>"), step["setChoice"]),
-            F.concat(F.lit("unsetChoice>"), step["unsetChoice"]),
-        )
-
-    return {
-        "id": node["_id"],
-        "name": node["_name"],
-        "first_set": F.get(F.array_compact(steps["setChoice"]), 0),
-        "first_unset": F.get(F.array_compact(steps["unsetChoice"]), 0),
-        "steps": F.transform(steps, labelled),
-    }
+    """The values of any payload's nodes, as structs; null if it is malformed or foreign."""
+    return F.transform(_read_payload(details, _nodes_of), _parsed_node_values)
 
 
 def payload_verdict(details: Column) -> Column:
     """``missing``, ``malformed``, ``other_root``, ``no_fields`` or ``ok``: the first that holds."""
 
-    def judge(payload: Column) -> Column:
+    def classify(payload: Column) -> Column:
         return (
             F.when(payload["auditElement"].isNull(), "other_root")
             .when(F.size(_nodes_of(payload)) > 0, "ok")
             .otherwise("no_fields")
         )
 
-    parsed_verdict = F.get(F.transform(_well_formed(details), judge), 0)
     return (
         F.when(details.isNull() | ~details.rlike(r"\S"), "missing")
         .when(is_plain(details), F.when(details.contains("<field "), "ok").otherwise("no_fields"))
-        .otherwise(F.coalesce(parsed_verdict, F.lit("malformed")))
+        .otherwise(F.coalesce(_read_payload(details, classify), F.lit("malformed")))
     )
 
 
 def mentioned_field_ids(details: Column) -> Column:
     """The distinct N for which the text contains ``field id="N"``, well-formed or not."""
-    mentions = F.regexp_extract_all(details, F.lit(r'(?i)field id="(0|[1-9][0-9]{0,17})"'), 1)
+    mentions = F.regexp_extract_all(details, F.lit(r'(?i)field id="(0|[1-9][0-9]{0,17})"'))
     return F.array_distinct(mentions.cast("array<long>"))

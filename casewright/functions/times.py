@@ -15,6 +15,16 @@ def instant(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def format_time(timestamp: ColumnOrName, pattern: str) -> Column:
+    """The time as text.
+
+    ``date_format`` goes through the session's zone and so moves a time that daylight saving skips
+    there. The JSON writer prints a zoneless time as it is.
+    """
+    quoted = F.to_json(F.array(timestamp), {"timestampNTZFormat": pattern})
+    return F.when(as_column(timestamp).isNotNull(), F.btrim(quoted, F.lit('["]')))
+
+
 def day_of(timestamp: ColumnOrName) -> Column:
     """The calendar date."""
     return as_column(timestamp).cast("date")

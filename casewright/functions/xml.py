@@ -2,38 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from casewright.functions.columns import ColumnOrName, as_column
 
-MALFORMED = "_malformed"
 XML_SPACE = " \t\r\n"
 
+_MALFORMED = "_malformed"
 _WRAPPER = "casewright-fragment"
 _DECLARATION = r"\A\uFEFF?\s*<\?xml\s[^>]*\?>"
 
 
-def parse_fragment(text: ColumnOrName, schema: str, element_names: Iterable[str]) -> Column:
-    """Parse XML content that may have several top-level elements and a leading declaration.
+def read_fragment(
+    text: ColumnOrName, schema: str, element_names: Iterable[str], read: Callable[[Column], Column]
+) -> Column:
+    """What ``read`` takes from parsed XML content; null if the text is not well-formed.
 
-    ``schema`` describes the top-level elements. The result has one more field, ``MALFORMED``,
-    which is not null if the text is not well-formed.
-
-    ``from_xml`` wants a single root, ignores its name and matches all other names regardless of
-    case. So the text is wrapped, and elements that differ from ``element_names`` only in case
-    are renamed out of the way.
+    The content may have several top-level elements, which ``schema`` describes, and a leading
+    declaration. ``from_xml`` wants a single root, ignores its name and matches all other names
+    regardless of case. So the text is wrapped, and elements that differ from ``element_names``
+    only in case are renamed out of the way.
     """
     names = "|".join(element_names)
     other_case = rf"</?(?!(?:{names})[\s/>])(?=(?i:{names})[\s/>])"
     content = F.regexp_replace(F.regexp_replace(text, _DECLARATION, ""), other_case, "$0other-")
-    return F.from_xml(
+    parsed = F.from_xml(
         F.concat(F.lit(f"<{_WRAPPER}>"), content, F.lit(f"</{_WRAPPER}>")),
-        f"{schema}, {MALFORMED} string",
-        {"columnNameOfCorruptRecord": MALFORMED, "ignoreSurroundingSpaces": "false"},
+        f"{schema}, {_MALFORMED} string",
+        {"columnNameOfCorruptRecord": _MALFORMED, "ignoreSurroundingSpaces": "false"},
     )
+    # The one-element array binds the result to a variable, so that the text is parsed only once.
+    return F.transform(F.array(parsed), lambda it: F.when(it[_MALFORMED].isNull(), read(it)))[0]
 
 
 def named_production(details: ColumnOrName) -> Column:
@@ -41,14 +43,7 @@ def named_production(details: ColumnOrName) -> Column:
 
     Nearly all details consist of that one element and are read without the XML parser.
     """
-    details = as_column(details)
-    parsed = parse_fragment(details, "productionid array<string>", ["productionid"])
-    well_formed = F.filter(F.array(parsed), lambda fragment: fragment[MALFORMED].isNull())
-    return (
-        F.when(
-            details.rlike(r"\A<productionid>[0-9]+</productionid>\z"),
-            F.substring_index(F.substring_index(details, "<", 2), ">", -1),
-        )
-        .when(details.contains("<productionid"), F.get(F.get(well_formed, 0)["productionid"], 0))
-        .try_cast("long")
-    )
+    tag = "productionid"
+    plain = F.get(F.regexp_extract_all(details, F.lit(rf"\A<{tag}>([0-9]+)</{tag}>\z")), 0)
+    parsed = read_fragment(details, f"{tag} array<string>", [tag], lambda it: F.get(it[tag], 0))
+    return F.coalesce(plain, F.when(as_column(details).contains(tag), parsed)).try_cast("long")

@@ -26,7 +26,7 @@ NO_NATIVE = "none"
 
 
 def native_features(documents: DataFrame, files: DataFrame) -> DataFrame:
-    """Each document's ``native_bytes``, the ``extension`` of its largest native and its ``fold``."""
+    """Each document's ``native_bytes``, its largest native's ``extension`` and its ``fold``."""
     largest = F.max(F.struct("size_bytes", file_extension("file_name").alias("extension")))
     natives = (
         files.where((F.col("file_type") == NATIVE_FILE) & F.col("size_bytes").isNotNull())
@@ -82,4 +82,5 @@ class PageCountModel:
             self.intercept + self.slope * _log_size(),
         )
         pages = F.greatest(F.exp(log_pages), F.lit(1.0)).alias("predicted_pages")
-        return features.join(self.by_extension, "extension", "left").select(*features.columns, pages)
+        with_lines = features.join(self.by_extension, "extension", "left")
+        return with_lines.select(*features.columns, pages)

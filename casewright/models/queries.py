@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 from casewright.models import activity, page_counts, responsiveness, storage
 from casewright.settings import DEFAULT_MONTH, Period
 from casewright.sources.scratch import materialize
-from casewright.sources.tables import FolderTables
+from casewright.sources.tables import Source, open_tables
 
 
-def storage_forecast(spark: SparkSession, data_dir: str, month: Period = DEFAULT_MONTH) -> DataFrame:
+def storage_forecast(
+    spark: SparkSession, source: Source, month: Period = DEFAULT_MONTH
+) -> DataFrame:
     """Forecast each workspace's storage peak for a month from its history, for client budgets."""
-    return storage.forecast_peaks(FolderTables(spark, data_dir)["storage_stats"], month)
+    return storage.forecast_peaks(open_tables(spark, source)["storage_stats"], month)
 
 
-def responsiveness_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def responsiveness_model(spark: SparkSession, source: Source) -> DataFrame:
     """Score every document by its search-term hits, so that likely responsive ones go first."""
-    tables = FolderTables(spark, data_dir)
+    tables = open_tables(spark, source)
     artifacts = tables["case_artifacts"]
     labelled = responsiveness.label_documents(tables["case_documents"], artifacts)
     labelled = materialize(labelled, "labels")
@@ -27,9 +29,9 @@ def responsiveness_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(labelled, terms)
 
 
-def imaging_page_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def imaging_page_estimate(spark: SparkSession, source: Source) -> DataFrame:
     """Predict every document's pages from its native files, to quote imaging in advance."""
-    tables = FolderTables(spark, data_dir)
+    tables = open_tables(spark, source)
     features = page_counts.native_features(tables["case_documents"], tables["case_files"])
     features = materialize(features, "natives")
     model = page_counts.PageCountModel.fit(features.where(F.col("fold") == "train"))
@@ -37,8 +39,8 @@ def imaging_page_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_reviewer_days(
-    spark: SparkSession, data_dir: str, threshold: float = activity.SCORE_THRESHOLD
+    spark: SparkSession, source: Source, threshold: float = activity.SCORE_THRESHOLD
 ) -> DataFrame:
     """Rank the days on which a user's volume, edits or hours were far from their normal."""
-    tables = FolderTables(spark, data_dir)
+    tables = open_tables(spark, source)
     return activity.unusual_days(tables["audit_records"], tables["platform_users"], threshold)

@@ -42,17 +42,19 @@ def fit_trends(samples: DataFrame, month: Period) -> DataFrame:
         .agg(F.max(F.struct("ts", "gb", "day")).alias("closing"))
         .select(WORKSPACE, "closing.*")
     )
-    newest_first = Window.partitionBy(WORKSPACE).orderBy(F.desc("ts"))
+    history = Window.partitionBy(WORKSPACE)
+    newest_first = history.orderBy(F.desc("ts"))
     gb, day, age = F.col("gb"), F.col("day"), F.col("age")
     growth = F.try_divide(gb - F.lead(gb).over(newest_first), day - F.lead(day).over(newest_first))
-    slope = F.median(F.when(age <= TREND_WEEKS, F.col("growth"))).over(Window.partitionBy(WORKSPACE))
+    slope = F.median(F.when(age <= TREND_WEEKS, F.col("growth"))).over(history)
+    carried_forward = gb - day * F.col("gb_per_day")
     return (
         weekly.withColumns({"age": F.row_number().over(newest_first), "growth": growth})
         .withColumn("gb_per_day", F.zeroifnull(slope))
         .groupBy(WORKSPACE, "gb_per_day")
         .agg(
             F.max(F.when(age == 1, gb)).alias("last_gb"),
-            F.median(F.when(age <= LEVEL_WEEKS, gb - day * F.col("gb_per_day"))).alias("opening_gb"),
+            F.median(F.when(age <= LEVEL_WEEKS, carried_forward)).alias("opening_gb"),
         )
     )
 

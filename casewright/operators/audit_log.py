@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewright.functions import audit_payloads as payloads
-from casewright.functions.xml import XML_SPACE
 from casewright.operators.artifacts import artifact_names, of_kind
 from casewright.sources.schemas import ARTIFACT_KEY, AUDIT_KEY, WORKSPACE
 
@@ -18,15 +17,15 @@ def time_range(audit: DataFrame) -> DataFrame:
     return audit.groupBy(WORKSPACE).agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
 
 
-def judged_records(audit: DataFrame) -> DataFrame:
+def checked_records(audit: DataFrame) -> DataFrame:
     """Each record once, with the ``verdict`` on its payload and its number of extra ``copies``."""
     records = audit.groupBy(*audit.columns).agg((F.count("*") - 1).alias("copies"))
     return records.withColumn("verdict", payloads.payload_verdict(F.col("details")))
 
 
-def verdict_counts(judged: DataFrame) -> DataFrame:
-    """The :func:`judged_records` and their copies per workspace, action and verdict."""
-    return judged.groupBy(WORKSPACE, "action_code", "verdict").agg(
+def verdict_counts(checked: DataFrame) -> DataFrame:
+    """The :func:`checked_records` and their copies per workspace, action and verdict."""
+    return checked.groupBy(WORKSPACE, "action_code", "verdict").agg(
         F.count("*").alias("record_count"), F.sum("copies").alias("copy_count")
     )
 
@@ -39,47 +38,31 @@ def require_well_formed(audit: DataFrame) -> DataFrame:
     return audit.withColumn("details", failure.otherwise(details))
 
 
-def _choice_text(raw: str) -> Column:
-    return F.nullif(F.trim(raw, F.lit(XML_SPACE)), F.lit(""))
-
-
 def field_nodes(audit: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per audit row and changed field, in place of the payload.
+    """One row per audit row and node, with its ``node_number`` and values in place of the payload.
 
-    The new columns are ``node_number``, ``field_id``, ``field_name``, the first ``set_choice``
-    and ``unset_choice``, and ``steps``, which :func:`choice_events` reads. With ``keep_empty``, a
-    row that changes no field is kept, with nulls.
+    With ``keep_empty``, a row that changes no field is kept, with nulls.
     """
-    details = F.col("details")
+    details, plain, number = F.col("details"), F.col("_plain"), F.col("node_number")
     may_have_nodes = details.contains("<field")
     rows = audit if keep_empty else audit.where(may_have_nodes)
-    plain = F.col("_plain")
-    split = rows.withColumn("_plain", F.when(may_have_nodes, payloads.is_plain(details))).withColumns(
+    opened = rows.withColumn("_plain", F.when(may_have_nodes, payloads.is_plain(details)))
+    opened = opened.withColumns(
         {
-            "_texts": F.when(plain, payloads.plain_nodes(details)),
-            "_structs": F.when(~plain, payloads.parsed_nodes(details)),
+            "_pieces": F.when(plain, payloads.plain_pieces(details)),
+            "_parsed": F.when(~plain, payloads.parsed_nodes(details)),
         }
     )
-    count = F.coalesce(F.array_size("_texts"), F.array_size("_structs"))
+    count = F.coalesce(F.array_size("_pieces") - 1, F.array_size("_parsed"))
     numbers = F.when(count > 0, F.sequence(F.lit(1), count))
+    values = [
+        F.coalesce(plain_value, F.get("_parsed", number - 1)[name]).alias(name)
+        for name, plain_value in payloads.plain_node_values(F.get("_pieces", number)).items()
+    ]
+    kept = [name for name in audit.columns if name != "details"]
     explode = F.explode_outer if keep_empty else F.explode
-    index = F.col("node_number") - 1
-    from_text = payloads.plain_node_values(F.get("_texts", index))
-    from_struct = payloads.parsed_node_values(F.get("_structs", index))
-    raw = {f"_{name}": F.coalesce(from_text[name], from_struct[name]) for name in from_text}
-    return (
-        split.withColumn("node_number", explode(numbers))
-        .withColumns(raw)
-        .select(
-            *[name for name in audit.columns if name != "details"],
-            F.col("node_number").cast("long"),
-            F.col("_id").try_cast("long").alias("field_id"),
-            F.col("_name").alias("field_name"),
-            _choice_text("_first_set").alias("set_choice"),
-            _choice_text("_first_unset").alias("unset_choice"),
-            F.col("_steps").alias("steps"),
-        )
-    )
+    numbered = opened.withColumn("node_number", explode(numbers))
+    return numbered.select(*kept, number.cast("long"), *values)
 
 
 def choice_events(nodes: DataFrame) -> DataFrame:

@@ -56,7 +56,9 @@ def field_candidates(artifacts: DataFrame) -> DataFrame:
 def sequence_gaps(listings: DataFrame) -> DataFrame:
     """The runs of numbers that are missing from each workspace's delivered Bates series."""
     used = listings.select(
-        WORKSPACE, bates_prefix("bates").alias("bates_prefix"), bates_number("bates").alias("number")
+        WORKSPACE,
+        bates_prefix("bates").alias("bates_prefix"),
+        bates_number("bates").alias("number"),
     ).dropna(subset=["number"])
     length = F.col("gap_end") - F.col("gap_start") + 1
     return missing_runs(used, _SERIES, "number").withColumn("missing_pages", length)

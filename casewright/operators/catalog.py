@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casewright.functions.columns import is_true
 from casewright.functions.text import is_one_of, same_text, text_key
+from casewright.functions.times import format_time
 from casewright.operators.artifacts import of_kind
 from casewright.operators.directory import is_client_work
 from casewright.primitives.merge import update_from
@@ -126,7 +126,7 @@ def attribute_changes(catalog: DataFrame, directory: DataFrame) -> DataFrame:
     def change(attribute: str) -> Column:
         values = [F.col(attribute), F.col("new")[attribute]]
         if attribute == "created_on":
-            values = [F.date_format(value, _EXACT_TIME_FORMAT) for value in values]
+            values = [format_time(value, _EXACT_TIME_FORMAT) for value in values]
         return F.struct(
             F.lit(attribute).alias("attribute_name"),
             F.col(WORKSPACE),

@@ -14,15 +14,30 @@ from casewright.sources.schemas import ARTIFACT_KEY, WORKSPACE
 
 DATE_COLUMNS = ("primary_at", "sort_at")
 
-# A condition on a document's columns, or a DataFrame of workspace and artifact ids.
-SavedSearch = Column | DataFrame
+# A condition on a document's columns, also as SQL, or a DataFrame of workspace and artifact ids.
+SavedSearch = Column | str | DataFrame
 
 
 def with_search_scope(documents: DataFrame, search: SavedSearch) -> DataFrame:
     """Add ``in_scope``: whether the search selects the document. Families are not pulled in."""
     if isinstance(search, DataFrame):
         return flag_members(documents, search, ARTIFACT_KEY, "in_scope")
-    return documents.withColumn("in_scope", is_true(search))
+    condition = F.expr(search) if isinstance(search, str) else search
+    return documents.withColumn("in_scope", is_true(condition))
+
+
+def date_sources(documents: DataFrame, search: SavedSearch) -> DataFrame:
+    """What a fill would go by: each selected document's family, its role and its best date."""
+    return (
+        with_search_scope(documents, search)
+        .where("in_scope")
+        .select(
+            *ARTIFACT_KEY,
+            family_key().alias("family_key"),
+            is_family_head().alias("is_head"),
+            best_date().alias("best_date"),
+        )
+    )
 
 
 def _head_date() -> Column:

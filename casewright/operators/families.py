@@ -29,8 +29,9 @@ def family_roots(documents: DataFrame) -> DataFrame:
     Of several documents with the parent's control number, the one with the lowest id is meant.
     """
     role = F.col("role")
+    own_number = non_blank_key("control_number")
     parents = with_group_values(
-        _mentions(documents, ("own", non_blank_key("control_number")), ("parent", _parent_number())),
+        _mentions(documents, ("own", own_number), ("parent", _parent_number())),
         ["value", WORKSPACE],
         {"parent": F.min(F.when(role == "own", F.col("artifact_id")))},
         spread_by=id_block("artifact_id"),

@@ -46,7 +46,7 @@ def _per_instant(mentions: DataFrame, measure: Column) -> DataFrame:
 
 
 def documents_per_instant(mentions: DataFrame) -> DataFrame:
-    """The distinct documents of :func:`field_mentions` per user, field and instant, newest first."""
+    """Distinct documents of :func:`field_mentions` per user, field and instant, newest first."""
     return _per_instant(mentions, F.count_distinct("artifact_id").alias("doc_count"))
 
 

@@ -88,11 +88,9 @@ def published_size(artifacts: DataFrame, eligible: DataFrame, period: Period) ->
 
 def translation_units(artifacts: DataFrame) -> DataFrame:
     """The units of each dated translation. Its text is measured in the scan and goes no further."""
-    return (
-        of_kind(artifacts, "translation")
-        .where(F.col("created_on").isNotNull())
-        .select(*ARTIFACT_KEY, "created_on", translation_unit_count("translated_text").alias("units"))
-    )
+    dated = of_kind(artifacts, "translation").where(F.col("created_on").isNotNull())
+    units = translation_unit_count("translated_text")
+    return dated.select(*ARTIFACT_KEY, "created_on", units.alias("units"))
 
 
 def translation_daily(artifacts: DataFrame, eligible: DataFrame, period: Period) -> DataFrame:

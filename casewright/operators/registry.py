@@ -79,6 +79,24 @@ def sync_registry(registry: DataFrame, directory: DataFrame, rules: DirectoryRul
     return add_new_workspaces(refresh_registry(registry, directory), directory, rules)
 
 
+def registry_changes(registry: DataFrame, directory: DataFrame) -> DataFrame:
+    """One row per value of a registered workspace that :func:`refresh_registry` would overwrite."""
+    synced = ("workspace_name", *_MATTER_COLUMNS, "status")
+    changes = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.col("before")[name].alias("old_value"),
+            F.col(name).alias("new_value"),
+        )
+        for name in synced
+    ]
+    return (
+        refresh_registry(registry.withColumn("before", F.struct(*synced)), directory)
+        .select(WORKSPACE, F.inline(F.array(*changes)))
+        .where(~F.equal_null("old_value", "new_value"))
+    )
+
+
 def close_in_registry(
     registry: DataFrame, workspaces: DataFrame, closed_on: date, archive: bool = False
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewright.operators.artifacts import artifact_names, choices_named, of_kind
-from casewright.sources.schemas import ARTIFACT_KEY, WORKSPACE
+from casewright.sources.schemas import WORKSPACE
 
 CHOICE_KEY = [WORKSPACE, "choice_id"]
 
@@ -17,13 +17,8 @@ def document_tags(documents: DataFrame) -> DataFrame:
 
 
 def tagged_documents(documents: DataFrame, artifacts: DataFrame, tag: str) -> DataFrame:
-    """The ids of the documents that carry a choice with the given name."""
-    return (
-        document_tags(documents)
-        .join(choices_named(artifacts, tag), CHOICE_KEY, "left_semi")
-        .select(*ARTIFACT_KEY)
-        .distinct()
-    )
+    """The documents that carry a choice named ``tag``, once per ``choice_id`` of that name."""
+    return document_tags(documents).join(choices_named(artifacts, tag), CHOICE_KEY, "left_semi")
 
 
 def tag_counts(documents: DataFrame, artifacts: DataFrame) -> DataFrame:

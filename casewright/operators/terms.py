@@ -1,4 +1,4 @@
-"""Search-term reports. They resolve stored links between terms and documents; no text is searched."""
+"""Search-term reports, from stored links between terms and documents; no text is searched."""
 
 from __future__ import annotations
 

@@ -1,6 +1,7 @@
 """Operators put together into the work that a team runs, one package per subject.
 
 ``jobs`` modules change tables in a warehouse. ``queries`` modules hold functions of a session and
-a data folder that return a report; where one stands for a job, it runs the job in a trial
-warehouse and reports from the saved tables. The ``.sql`` files state the same results for DuckDB.
+a source of tables, usually a folder, that return a report. Where one stands for a job, it runs the
+job in a trial warehouse and reports from the saved tables. The ``.sql`` files state the same
+results for DuckDB.
 """

@@ -29,7 +29,7 @@ def validate_audit_payloads(warehouse: Warehouse, run_id: str | None = None) ->
     run = warehouse.begin(run_id)
     unreadable = F.col("verdict").isin(*audit_log.UNREADABLE_VERDICTS)
     saved = run.save_split(
-        audit_log.judged_records(run.base["audit_records"]),
+        audit_log.checked_records(run.base["audit_records"]),
         F.when(unreadable, QUARANTINED).otherwise(ACCEPTED),
         [ACCEPTED, QUARANTINED],
     )

@@ -11,105 +11,105 @@ from casewright.operators import access, audit_log, coding, estimates, mass_edit
 from casewright.plans.audit import jobs
 from casewright.plans.audit.jobs import audit_for_parsing
 from casewright.settings import DEFAULT_MONTH, Period
-from casewright.sources.tables import FolderTables
+from casewright.sources.tables import Source, open_tables
 from casewright.sources.warehouse import Warehouse
 
 
-def workspace_user_lookup(spark: SparkSession, data_dir: str, text: str = "ar") -> DataFrame:
+def workspace_user_lookup(spark: SparkSession, source: Source, text: str = "ar") -> DataFrame:
     """Find, in every workspace, the users with access whose name contains a text."""
-    tables = FolderTables(spark, data_dir)
+    tables = open_tables(spark, source)
     directory, users = tables["workspace_directory"], tables["platform_users"]
     return access.find_workspace_users(directory, users, text)
 
 
-def audit_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_time_range(spark: SparkSession, source: Source) -> DataFrame:
     """Show the period that each workspace's audit log covers."""
-    return audit_log.time_range(FolderTables(spark, data_dir)["audit_records"])
+    return audit_log.time_range(open_tables(spark, source)["audit_records"])
 
 
-def audit_payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_payload_validation(spark: SparkSession, source: Source) -> DataFrame:
     """Check every payload, quarantine the unreadable records and count the verdicts."""
-    return jobs.validate_audit_payloads(Warehouse.trial(spark, data_dir))
+    return jobs.validate_audit_payloads(Warehouse.trial(spark, source))
 
 
-def audit_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_field_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Flatten the XML of document audits into one row per changed field."""
-    tables = FolderTables(spark, data_dir)
+    tables = open_tables(spark, source)
     return audit_log.field_changes(audit_for_parsing(tables), tables["case_documents"])
 
 
 def audit_choice_history(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     user_ids: Collection[int] | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Show the choices that each user set and unset on documents, by name and newest first."""
-    return jobs.user_choice_history(FolderTables(spark, data_dir), user_ids, strict)
+    return jobs.user_choice_history(open_tables(spark, source), user_ids, strict)
 
 
-def _mass_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mass_edits.mass_edit_rows(FolderTables(spark, data_dir)["audit_records"])
+def _mass_edits(spark: SparkSession, source: Source) -> DataFrame:
+    return mass_edits.mass_edit_rows(open_tables(spark, source)["audit_records"])
 
 
 def audit_edit_documents(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     period: Period = DEFAULT_MONTH,
     user_ids: Collection[int] | None = None,
     field_ids: Collection[int] | None = None,
 ) -> DataFrame:
     """Count the distinct documents that each user mass-edited in a field at each instant."""
-    edits = _mass_edits(spark, data_dir).where(period.covers("ts"))
+    edits = _mass_edits(spark, source).where(period.covers("ts"))
     return mass_edits.documents_per_instant(mass_edits.field_mentions(edits, user_ids, field_ids))
 
 
 def audit_edit_events(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     user_ids: Collection[int] | None = None,
     field_ids: Collection[int] | None = None,
 ) -> DataFrame:
     """Count mass-edit audit rows per user, field and instant over the whole log."""
-    mentions = mass_edits.field_mentions(_mass_edits(spark, data_dir), user_ids, field_ids)
+    mentions = mass_edits.field_mentions(_mass_edits(spark, source), user_ids, field_ids)
     return mass_edits.events_per_instant(mentions)
 
 
-def mass_edit_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def mass_edit_bursts(spark: SparkSession, source: Source) -> DataFrame:
     """Rebuild whole mass edits from the audit rows that they left within moments of each other."""
-    return mass_edits.bursts(_mass_edits(spark, data_dir))
+    return mass_edits.bursts(_mass_edits(spark, source))
 
 
 def mass_edit_undo_overlay(
-    spark: SparkSession, data_dir: str, period: Period = DEFAULT_MONTH
+    spark: SparkSession, source: Source, period: Period = DEFAULT_MONTH
 ) -> DataFrame:
     """Build the overlay that undoes a period's mass edits wherever nobody changed them since."""
-    tables = FolderTables(spark, data_dir)
+    tables = open_tables(spark, source)
     return mass_edits.undo_overlay(audit_for_parsing(tables), tables["case_documents"], period)
 
 
 def coding_as_of(
-    spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_MONTH.first
+    spark: SparkSession, source: Source, moment: datetime = DEFAULT_MONTH.first
 ) -> DataFrame:
     """Replay the audit log to show which choices stood on each artifact at a past moment."""
-    return coding.coding_as_of(audit_for_parsing(FolderTables(spark, data_dir)), moment)
+    return coding.coding_as_of(audit_for_parsing(open_tables(spark, source)), moment)
 
 
-def coding_overturns(spark: SparkSession, data_dir: str) -> DataFrame:
+def coding_overturns(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how often each user's coding decisions were overturned by someone else."""
-    return coding.overturn_rates(audit_for_parsing(FolderTables(spark, data_dir)))
+    return coding.overturn_rates(audit_for_parsing(open_tables(spark, source)))
 
 
 def privileged_after_production(
-    spark: SparkSession, data_dir: str, choice: str = "Privileged"
+    spark: SparkSession, source: Source, choice: str = "Privileged"
 ) -> DataFrame:
     """Find delivered documents marked privileged after production, as candidates to claw back."""
-    tables = FolderTables(spark, data_dir)
+    tables = open_tables(spark, source)
     return coding.marked_after_production(
         audit_for_parsing(tables), tables["production_files"], tables["case_artifacts"], choice
     )
 
 
-def approx_documents_touched(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_documents_touched(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the distinct artifacts worked on per workspace and month, and over longer spans."""
-    return estimates.artifacts_touched(FolderTables(spark, data_dir)["audit_records"])
+    return estimates.artifacts_touched(open_tables(spark, source)["audit_records"])

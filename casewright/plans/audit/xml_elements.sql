@@ -23,7 +23,9 @@ nested AS (
 ),
 well_formed AS (
     SELECT details
-    FROM (SELECT *, lag(tag) OVER (PARTITION BY details, depth ORDER BY place) AS opened FROM nested)
+    FROM (
+        SELECT *, lag(tag) OVER (PARTITION BY details, depth ORDER BY place) AS opened FROM nested
+    )
     GROUP BY details
     HAVING sum(step) = 0 AND bool_and(depth > 0 AND token <> '<' AND (step >= 0 OR tag = opened))
 )

@@ -59,6 +59,12 @@ class Meters:
         eligible = self._having(self.rules.processing_app)
         return metering.published_size(self.tables["case_artifacts"], eligible, self.period)
 
+    def translation_items(self) -> DataFrame:
+        """Translation units per translated document."""
+        eligible = self._having(self.rules.translation_app).select(WORKSPACE)
+        items = metering.translation_units(self.tables["case_artifacts"])
+        return items.where(self.period.covers("created_on")).join(eligible, WORKSPACE, "left_semi")
+
     def translation_daily(self) -> DataFrame:
         """Translation units per day."""
         eligible = self._having(self.rules.translation_app)
@@ -165,7 +171,9 @@ def post_usage(
     return run.publish()
 
 
-def refresh_linked_split(warehouse: Warehouse, month: Period, run_id: str | None = None) -> Snapshot:
+def refresh_linked_split(
+    warehouse: Warehouse, month: Period, run_id: str | None = None
+) -> Snapshot:
     """Replace the split of repository storage, without posting anything."""
     run = warehouse.begin(run_id)
     hosted = Meters(run.base, month).hosted_size()
@@ -183,6 +191,13 @@ def sync_registry(
     return run.publish()
 
 
+def open_month(warehouse: Warehouse, month: Period, run_id: str | None = None) -> Snapshot:
+    """Give every registered workspace, deleted ones too, a ledger row for the month."""
+    run = warehouse.begin(run_id)
+    run.save(LEDGER, ledger.seed_ledger(run.base[LEDGER], run.base[REGISTRY], month))
+    return run.publish()
+
+
 def close_requests(tables: Tables, request: str) -> DataFrame:
     """The ids of the workspaces that staff asked to ``delete`` or to ``archive``."""
     return tables[REGISTRY].where(F.col("close_request") == request).select(WORKSPACE)

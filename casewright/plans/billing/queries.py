@@ -8,67 +8,84 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewright.functions.columns import any_of
-from casewright.operators import access, directory, invoice_checks, ledger, metering
+from casewright.operators import access, directory, invoice_checks, ledger, metering, registry
 from casewright.plans.billing import jobs
 from casewright.plans.billing.jobs import LEDGER, REGISTRY, Meters
 from casewright.settings import DEFAULT_MONTH, DEFAULT_YEAR_TO_DATE, BillingRules, Period
 from casewright.sources.schemas import LEDGER_KEY, WORKSPACE
-from casewright.sources.tables import FolderTables, Tables
+from casewright.sources.tables import Source, Tables, open_tables
 from casewright.sources.warehouse import Snapshot, Warehouse
 
 
 def monthly_billing_run(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     month: Period = DEFAULT_MONTH,
     rules: BillingRules = BillingRules(),
 ) -> DataFrame:
     """Close a billing month, and show what was posted for each workspace."""
-    snapshot = jobs.run_monthly_billing(Warehouse.trial(spark, data_dir), month, rules)
+    snapshot = jobs.run_monthly_billing(Warehouse.trial(spark, source), month, rules)
     return jobs.month_statement(snapshot, month)
 
 
 def registry_sync(
-    spark: SparkSession, data_dir: str, rules: BillingRules = BillingRules()
+    spark: SparkSession, source: Source, rules: BillingRules = BillingRules()
 ) -> DataFrame:
     """Merge the directory into the billing registry, and show the saved registry."""
-    snapshot = jobs.sync_registry(Warehouse.trial(spark, data_dir), rules)
+    snapshot = jobs.sync_registry(Warehouse.trial(spark, source), rules)
     return snapshot[REGISTRY].drop("close_request")
 
 
-def workspace_delete(spark: SparkSession, data_dir: str, month: Period = DEFAULT_MONTH) -> DataFrame:
+def registry_changes(spark: SparkSession, source: Source) -> DataFrame:
+    """Preview, value by value, what a sync would overwrite in the billing registry."""
+    tables = open_tables(spark, source)
+    return registry.registry_changes(tables[REGISTRY], tables["workspace_directory"])
+
+
+def ledger_seed(spark: SparkSession, source: Source, month: Period = DEFAULT_MONTH) -> DataFrame:
+    """Open a month with an empty row per registered workspace, and show the whole ledger."""
+    return jobs.open_month(Warehouse.trial(spark, source), month)[LEDGER]
+
+
+def workspace_delete(
+    spark: SparkSession, source: Source, month: Period = DEFAULT_MONTH
+) -> DataFrame:
     """Record the requested deletions in the registry and the month's ledger."""
-    warehouse = Warehouse.trial(spark, data_dir)
+    warehouse = Warehouse.trial(spark, source)
     requested = jobs.close_requests(warehouse.source, "delete")
     return jobs.close_workspaces(warehouse, requested, month).drop("hosted_gb", "archive_gb")
 
 
 def workspace_archive(
-    spark: SparkSession, data_dir: str, month: Period = DEFAULT_MONTH
+    spark: SparkSession, source: Source, month: Period = DEFAULT_MONTH
 ) -> DataFrame:
     """Archive the requested workspaces, carrying their hosted size over to archive size."""
-    warehouse = Warehouse.trial(spark, data_dir)
+    warehouse = Warehouse.trial(spark, source)
     requested = jobs.close_requests(warehouse.source, "archive")
     return jobs.close_workspaces(warehouse, requested, month, archive=True)
 
 
-def hosted_size_post(spark: SparkSession, data_dir: str, month: Period = DEFAULT_MONTH) -> DataFrame:
+def hosted_size_post(
+    spark: SparkSession, source: Source, month: Period = DEFAULT_MONTH
+) -> DataFrame:
     """Post the month's hosted size for the ledger's workspaces, and show it beside the old one."""
-    warehouse = Warehouse.trial(spark, data_dir)
-    before = ledger.entries_of(warehouse.source[LEDGER], month)
+    warehouse = Warehouse.trial(spark, source)
+    before = ledger.entries_of(warehouse.source[LEDGER], month).select(
+        WORKSPACE, F.col("hosted_gb").alias("old_hosted_gb")
+    )
     after = jobs.post_usage(warehouse, month, ["hosted_gb"], workspaces_of=LEDGER)[LEDGER]
     return (
         ledger.entries_of(after, month)
-        .join(before.select(WORKSPACE, F.col("hosted_gb").alias("old_hosted_gb")), WORKSPACE, "left")
+        .join(before, WORKSPACE, "left")
         .select(WORKSPACE, "hosted_gb", "old_hosted_gb", "archive_gb")
     )
 
 
 def linked_size_split(
-    spark: SparkSession, data_dir: str, month: Period = DEFAULT_MONTH
+    spark: SparkSession, source: Source, month: Period = DEFAULT_MONTH
 ) -> DataFrame:
     """Split each repository's hosted size into the share linked into review and the rest."""
-    snapshot = jobs.refresh_linked_split(Warehouse.trial(spark, data_dir), month)
+    snapshot = jobs.refresh_linked_split(Warehouse.trial(spark, source), month)
     return snapshot[jobs.LINKED_SPLIT].drop("billing_month")
 
 
@@ -78,21 +95,21 @@ def _registered_entries(snapshot: Snapshot, period: Period) -> DataFrame:
 
 
 def billing_backfill(
-    spark: SparkSession, data_dir: str, period: Period = DEFAULT_YEAR_TO_DATE
+    spark: SparkSession, source: Source, period: Period = DEFAULT_YEAR_TO_DATE
 ) -> DataFrame:
     """Meter many months in one run and merge them into the ledger."""
-    snapshot = jobs.post_usage(Warehouse.trial(spark, data_dir), period)
+    snapshot = jobs.post_usage(Warehouse.trial(spark, source), period)
     return _registered_entries(snapshot, period).select(*LEDGER_KEY, *jobs.METERED_MEASURES)
 
 
 def billing_late_row_rerun(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     month: Period = DEFAULT_MONTH,
     closed_at: datetime = datetime(2024, 7, 2),
 ) -> DataFrame:
     """Post a month as known when it closed, then with the late rows, and show what changed."""
-    warehouse = Warehouse.trial(spark, data_dir)
+    warehouse = Warehouse.trial(spark, source)
     measures = ["hosted_gb", "page_count"]
 
     def posting(name: str, loaded_before: datetime | None) -> DataFrame:
@@ -108,34 +125,48 @@ def billing_late_row_rerun(
 
 
 def app_workspaces(
-    spark: SparkSession, data_dir: str, rules: BillingRules = BillingRules()
+    spark: SparkSession, source: Source, rules: BillingRules = BillingRules()
 ) -> DataFrame:
     """List the workspaces that have a metered application, with their database servers."""
     apps = [rules.processing_app, rules.translation_app]
-    return directory.app_workspaces(FolderTables(spark, data_dir)["workspace_directory"], apps)
+    return directory.app_workspaces(open_tables(spark, source)["workspace_directory"], apps)
 
 
-def storage_peaks(spark: SparkSession, data_dir: str, month: Period = DEFAULT_MONTH) -> DataFrame:
+def storage_peaks(spark: SparkSession, source: Source, month: Period = DEFAULT_MONTH) -> DataFrame:
     """Show the month's peak storage per workspace, date key and cold-storage state."""
-    tables = FolderTables(spark, data_dir)
+    tables = open_tables(spark, source)
     return metering.storage_peaks(tables["storage_stats"], tables[LEDGER], month)
 
 
-def published_size(spark: SparkSession, data_dir: str, month: Period = DEFAULT_MONTH) -> DataFrame:
+def published_size(spark: SparkSession, source: Source, month: Period = DEFAULT_MONTH) -> DataFrame:
     """Meter the data that each workspace published through processing in the month."""
-    return Meters(FolderTables(spark, data_dir), month).published_size().drop("billing_month")
+    return Meters(open_tables(spark, source), month).published_size().drop("billing_month")
+
+
+def translation_units(
+    spark: SparkSession, source: Source, month: Period = DEFAULT_MONTH
+) -> DataFrame:
+    """Itemize the month's billed translations, to answer a client's question about a charge."""
+    return Meters(open_tables(spark, source), month).translation_items()
+
+
+def translation_total(
+    spark: SparkSession, source: Source, month: Period = DEFAULT_MONTH
+) -> DataFrame:
+    """Total the month's translation units per workspace, as they are posted to the ledger."""
+    return Meters(open_tables(spark, source), month).reading("translation_units")
 
 
 def translation_daily(
-    spark: SparkSession, data_dir: str, month: Period = DEFAULT_MONTH
+    spark: SparkSession, source: Source, month: Period = DEFAULT_MONTH
 ) -> DataFrame:
     """Meter the month's translations in billing units, per workspace and day."""
-    return Meters(FolderTables(spark, data_dir), month).translation_daily().drop("billing_month")
+    return Meters(open_tables(spark, source), month).translation_daily().drop("billing_month")
 
 
-def imaged_pages(spark: SparkSession, data_dir: str, month: Period = DEFAULT_MONTH) -> DataFrame:
+def imaged_pages(spark: SparkSession, source: Source, month: Period = DEFAULT_MONTH) -> DataFrame:
     """Meter the pages of processed documents that were imaged in the month."""
-    return Meters(FolderTables(spark, data_dir), month).imaged_pages().drop("billing_month")
+    return Meters(open_tables(spark, source), month).imaged_pages().drop("billing_month")
 
 
 def _grants(tables: Tables, rules: BillingRules) -> DataFrame:
@@ -145,52 +176,52 @@ def _grants(tables: Tables, rules: BillingRules) -> DataFrame:
 
 
 def billable_users(
-    spark: SparkSession, data_dir: str, rules: BillingRules = BillingRules()
+    spark: SparkSession, source: Source, rules: BillingRules = BillingRules()
 ) -> DataFrame:
     """List the people who are billed for access to each registered workspace."""
-    return access.billable_users(_grants(FolderTables(spark, data_dir), rules))
+    return access.billable_users(_grants(open_tables(spark, source), rules))
 
 
 def user_roster(
-    spark: SparkSession, data_dir: str, rules: BillingRules = BillingRules()
+    spark: SparkSession, source: Source, rules: BillingRules = BillingRules()
 ) -> DataFrame:
     """Count and name each workspace's billable users for the invoice."""
-    return access.user_roster(billable_users(spark, data_dir, rules))
+    return access.user_roster(billable_users(spark, source, rules))
 
 
 def idle_billable_users(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     month: Period = DEFAULT_MONTH,
     rules: BillingRules = BillingRules(),
 ) -> DataFrame:
     """Find accounts that are billed in a workspace but did nothing there during the month."""
-    tables = FolderTables(spark, data_dir)
+    tables = open_tables(spark, source)
     return invoice_checks.idle_accounts(_grants(tables, rules), tables["audit_records"], month)
 
 
-def unbilled_usage(spark: SparkSession, data_dir: str, month: Period = DEFAULT_MONTH) -> DataFrame:
+def unbilled_usage(spark: SparkSession, source: Source, month: Period = DEFAULT_MONTH) -> DataFrame:
     """Find workspaces in use during the month that billing does not know or has closed."""
-    tables = FolderTables(spark, data_dir)
+    tables = open_tables(spark, source)
     return invoice_checks.unbilled_usage(
         tables["storage_stats"], tables["audit_records"], tables[REGISTRY], month
     )
 
 
-def usage_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def usage_month_over_month(spark: SparkSession, source: Source) -> DataFrame:
     """Compare each month's storage peak with the month before and with what was posted."""
-    tables = FolderTables(spark, data_dir)
+    tables = open_tables(spark, source)
     return invoice_checks.month_over_month(tables["storage_stats"], tables[LEDGER])
 
 
 def ledger_wide(
-    spark: SparkSession, data_dir: str, period: Period = DEFAULT_YEAR_TO_DATE
+    spark: SparkSession, source: Source, period: Period = DEFAULT_YEAR_TO_DATE
 ) -> DataFrame:
     """Show the ledger with one row per workspace and one column per measure and month."""
-    return ledger.wide_ledger(FolderTables(spark, data_dir)[LEDGER], period)
+    return ledger.wide_ledger(open_tables(spark, source)[LEDGER], period)
 
 
-def client_matter_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_matter_statement(spark: SparkSession, source: Source) -> DataFrame:
     """Roll posted usage up to matter, client and firm totals for each month."""
-    tables = FolderTables(spark, data_dir)
+    tables = open_tables(spark, source)
     return ledger.client_matter_statement(tables[LEDGER], tables[REGISTRY])

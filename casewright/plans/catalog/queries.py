@@ -10,61 +10,61 @@ from casewright.plans.catalog import jobs
 from casewright.plans.catalog.jobs import CATALOG
 from casewright.settings import CatalogRules
 from casewright.sources.schemas import WORKSPACE
-from casewright.sources.tables import FolderTables
+from casewright.sources.tables import Source, open_tables
 from casewright.sources.warehouse import Warehouse
 
 
 def catalog_reconcile(
-    spark: SparkSession, data_dir: str, rules: CatalogRules = CatalogRules()
+    spark: SparkSession, source: Source, rules: CatalogRules = CatalogRules()
 ) -> DataFrame:
     """Bring the catalog in line with the directory, and show its workspaces afterwards."""
-    snapshot = jobs.reconcile_catalog(Warehouse.trial(spark, data_dir), rules)
+    snapshot = jobs.reconcile_catalog(Warehouse.trial(spark, source), rules)
     return of_kind(snapshot[CATALOG], "workspace").select(
         "object_id", WORKSPACE, *catalog.ATTRIBUTE_SOURCES, "status_code_id"
     )
 
 
 def workspace_load_file(
-    spark: SparkSession, data_dir: str, rules: CatalogRules = CatalogRules()
+    spark: SparkSession, source: Source, rules: CatalogRules = CatalogRules()
 ) -> DataFrame:
     """Write the load file that imports uncatalogued workspaces, and show its lines."""
-    snapshot = jobs.export_workspace_load_file(Warehouse.trial(spark, data_dir), rules)
+    snapshot = jobs.export_workspace_load_file(Warehouse.trial(spark, source), rules)
     return catalog.workspace_load_lines(snapshot[jobs.NEW_WORKSPACES])
 
 
 def new_clients(
-    spark: SparkSession, data_dir: str, rules: CatalogRules = CatalogRules()
+    spark: SparkSession, source: Source, rules: CatalogRules = CatalogRules()
 ) -> DataFrame:
     """Report the clients that are in the directory but not in the catalog."""
-    tables = FolderTables(spark, data_dir)
+    tables = open_tables(spark, source)
     return catalog.new_clients(tables["workspace_directory"], tables[CATALOG], rules)
 
 
 def new_matters(
-    spark: SparkSession, data_dir: str, rules: CatalogRules = CatalogRules()
+    spark: SparkSession, source: Source, rules: CatalogRules = CatalogRules()
 ) -> DataFrame:
     """Report the matters that the catalog lacks, each with an identifier for import."""
-    tables = FolderTables(spark, data_dir)
+    tables = open_tables(spark, source)
     return catalog.new_matters(tables["workspace_directory"], tables[CATALOG], rules)
 
 
 def new_workspaces(
-    spark: SparkSession, data_dir: str, rules: CatalogRules = CatalogRules()
+    spark: SparkSession, source: Source, rules: CatalogRules = CatalogRules()
 ) -> DataFrame:
     """Report the workspaces that the catalog lacks, with the ids of their matter and client."""
-    tables = FolderTables(spark, data_dir)
+    tables = open_tables(spark, source)
     return catalog.new_workspaces(tables["workspace_directory"], tables[CATALOG], rules)
 
 
 def catalog_status_drift(
-    spark: SparkSession, data_dir: str, rules: CatalogRules = CatalogRules()
+    spark: SparkSession, source: Source, rules: CatalogRules = CatalogRules()
 ) -> DataFrame:
     """List catalog workspaces whose status disagrees with the directory, and their right code."""
-    tables = FolderTables(spark, data_dir)
+    tables = open_tables(spark, source)
     return catalog.status_drift(tables[CATALOG], tables["workspace_directory"], rules)
 
 
-def catalog_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_attribute_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Preview, value by value, what reconciliation would overwrite in the catalog."""
-    tables = FolderTables(spark, data_dir)
+    tables = open_tables(spark, source)
     return catalog.attribute_changes(tables[CATALOG], tables["workspace_directory"])

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from casewright.operators import document_dates
+from casewright.operators import dates
+from casewright.operators.dates import SavedSearch
 from casewright.operators.directory import app_workspaces
-from casewright.operators.document_dates import SavedSearch
 from casewright.sources.schemas import SCHEMAS
 from casewright.sources.shards import scan_shards
 from casewright.sources.warehouse import Snapshot, Warehouse
@@ -24,9 +24,9 @@ def fill_document_dates(warehouse: Warehouse, search: SavedSearch, run_id: str)
     """
     run = warehouse.begin(run_id)
     documents = run.base[DOCUMENTS]
-    backup = document_dates.date_backup(documents, search, run.run_id)
+    backup = dates.date_backup(documents, search, run.run_id)
     run.add_partitions(DATE_BACKUPS, backup, run.run_id)
-    run.save(DOCUMENTS, document_dates.fill_dates(documents, search))
+    run.save(DOCUMENTS, dates.fill_dates(documents, search))
     return run.publish()
 
 
@@ -38,7 +38,7 @@ def restore_document_dates(
     if backup_id not in run.base.partition_labels(DATE_BACKUPS):
         raise ValueError(f"there is no date backup {backup_id!r} in {warehouse.root}")
     backup = run.base.partitions(DATE_BACKUPS, [backup_id])
-    run.save(DOCUMENTS, document_dates.restore_dates(run.base[DOCUMENTS], backup))
+    run.save(DOCUMENTS, dates.restore_dates(run.base[DOCUMENTS], backup))
     return run.publish()
 
 

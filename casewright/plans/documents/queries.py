@@ -5,32 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewright.operators import custodians, document_dates, estimates, families, tags
-from casewright.operators.document_dates import DATE_COLUMNS
+from casewright.operators import custodians, dates, estimates, families, tags
+from casewright.operators.dates import DATE_COLUMNS
 from casewright.plans.documents import jobs
 from casewright.plans.documents.jobs import DOCUMENTS
+from casewright.settings import REPLACEMENT_TAG
 from casewright.sources.schemas import ARTIFACT_KEY
-from casewright.sources.tables import FolderTables
+from casewright.sources.tables import Source, open_tables
 from casewright.sources.warehouse import Warehouse
 
 PROCESSED_DOCUMENTS = "processing_file_id IS NOT NULL"
 
 
 def document_date_fill(
-    spark: SparkSession, data_dir: str, search: str = PROCESSED_DOCUMENTS, run_id: str = "r1"
+    spark: SparkSession, source: Source, search: str = PROCESSED_DOCUMENTS, run_id: str = "r1"
 ) -> DataFrame:
     """Fill the missing primary and sort dates of the documents that a search selects."""
-    snapshot = jobs.fill_document_dates(Warehouse.trial(spark, data_dir), F.expr(search), run_id)
-    scoped = document_dates.with_search_scope(snapshot[DOCUMENTS], F.expr(search))
+    snapshot = jobs.fill_document_dates(Warehouse.trial(spark, source), search, run_id)
+    scoped = dates.with_search_scope(snapshot[DOCUMENTS], search)
     return scoped.select(*ARTIFACT_KEY, "in_scope", *DATE_COLUMNS)
 
 
 def document_date_restore(
-    spark: SparkSession, data_dir: str, search: str = PROCESSED_DOCUMENTS, run_id: str = "r1"
+    spark: SparkSession, source: Source, search: str = PROCESSED_DOCUMENTS, run_id: str = "r1"
 ) -> DataFrame:
     """Fill dates, roll the fill back from its backup, and show which dates were undone."""
-    warehouse = Warehouse.trial(spark, data_dir)
-    filled = jobs.fill_document_dates(warehouse, F.expr(search), run_id)
+    warehouse = Warehouse.trial(spark, source)
+    filled = jobs.fill_document_dates(warehouse, search, run_id)
     restored = jobs.restore_document_dates(warehouse, run_id)
     before = filled[DOCUMENTS].select(*ARTIFACT_KEY, F.struct(*DATE_COLUMNS).alias("filled"))
     return (
@@ -47,45 +48,59 @@ def document_date_restore(
     )
 
 
-def family_head_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_dates(
+    spark: SparkSession, source: Source, search: str = PROCESSED_DOCUMENTS
+) -> DataFrame:
+    """Show the family key and best date that a fill would use for each selected document."""
+    return dates.date_sources(open_tables(spark, source)[DOCUMENTS], search)
+
+
+def family_head_dates(spark: SparkSession, source: Source) -> DataFrame:
     """Show each family's head date, revealing the families that cannot get a sort date."""
-    return document_dates.family_head_dates(FolderTables(spark, data_dir)[DOCUMENTS])
+    return dates.family_head_dates(open_tables(spark, source)[DOCUMENTS])
 
 
-def chronological_review_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def chronological_review_order(spark: SparkSession, source: Source) -> DataFrame:
     """Number each workspace's documents by date, with families together and heads first."""
-    return document_dates.review_order(FolderTables(spark, data_dir)[DOCUMENTS])
+    return dates.review_order(open_tables(spark, source)[DOCUMENTS])
 
 
-def family_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+def family_roots(spark: SparkSession, source: Source) -> DataFrame:
     """Resolve attachments of attachments to their top document, and flag cycles."""
-    return families.family_roots(FolderTables(spark, data_dir)[DOCUMENTS])
+    return families.family_roots(open_tables(spark, source)[DOCUMENTS])
 
 
-def family_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def family_components(spark: SparkSession, source: Source) -> DataFrame:
     """Group the documents that belong together by any family evidence."""
-    return families.family_components(FolderTables(spark, data_dir)[DOCUMENTS])
+    return families.family_components(open_tables(spark, source)[DOCUMENTS])
+
+
+def tagged_documents(spark: SparkSession, source: Source, tag: str = REPLACEMENT_TAG) -> DataFrame:
+    """List the documents that carry a choice, to check a selection before a job acts on it."""
+    tables = open_tables(spark, source)
+    tagged = tags.tagged_documents(tables[DOCUMENTS], tables["case_artifacts"], tag)
+    return tagged.select(*ARTIFACT_KEY, "control_number").distinct()
 
 
-def tagged_document_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def tagged_document_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Count the documents and pages that carry each choice."""
-    tables = FolderTables(spark, data_dir)
+    tables = open_tables(spark, source)
     return tags.tag_counts(tables[DOCUMENTS], tables["case_artifacts"])
 
 
-def custodians_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
+def custodians_per_document(spark: SparkSession, source: Source) -> DataFrame:
     """Roll all custodians of a control number into one sorted list."""
-    return custodians.custodians_per_document(FolderTables(spark, data_dir)[DOCUMENTS])
+    return custodians.custodians_per_document(open_tables(spark, source)[DOCUMENTS])
 
 
-def custodian_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def custodian_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Show per custodian how many documents were collected, hit by terms and produced."""
-    tables = FolderTables(spark, data_dir)
+    tables = open_tables(spark, source)
     return custodians.custodian_summary(
         tables[DOCUMENTS], tables["term_links"], tables["production_files"]
     )
 
 
-def approx_file_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_file_size_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Profile file sizes per workspace and file type, to explain and plan hosted storage."""
-    return estimates.file_size_profile(FolderTables(spark, data_dir)["case_files"])
+    return estimates.file_size_profile(open_tables(spark, source)["case_files"])

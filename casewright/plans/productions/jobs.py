@@ -21,6 +21,7 @@ DOCUMENTS = "case_documents"
 FILES = "case_files"
 LISTINGS = "production_files"
 FAMILY_LINKS = "family_links"
+LINKED_PRODUCTIONS = "linked_productions"
 PRODUCTION_INDEX = "production_index"
 INDEX_LOAD_FILE = "production_index_load_file"
 IMAGE_MANIFEST = "image_manifest"
@@ -47,8 +48,8 @@ def link_production_families(
     """Fill the parent and child Bates fields of one production's documents in each workspace.
 
     ``chosen`` pairs workspace ids with production ids; by default each workspace's latest is
-    taken. Old and new values are swapped in one step, and the new ones are also saved on their
-    own as ``FAMILY_LINKS``.
+    taken. Old and new values are swapped in one step. ``LINKED_PRODUCTIONS`` and ``FAMILY_LINKS``
+    record what was chosen and what was written.
     """
     run = warehouse.begin(run_id)
     documents, listings = run.base[DOCUMENTS], run.base[LISTINGS]
@@ -59,7 +60,7 @@ def link_production_families(
         chosen = productions.latest_productions(listings)
     else:
         chosen = _one_per_workspace(warehouse, chosen)
-    in_scope = listings.join(chosen, PRODUCTION_KEY, "left_semi")
+    in_scope = listings.join(run.save(LINKED_PRODUCTIONS, chosen), PRODUCTION_KEY, "left_semi")
     produced = productions.produced_documents(documents, in_scope, columns)
     links = run.save(FAMILY_LINKS, productions.family_links(produced, columns))
     run.save(DOCUMENTS, update_from(documents, links, ARTIFACT_KEY))

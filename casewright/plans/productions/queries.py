@@ -8,82 +8,91 @@ from casewright.operators import bates, images, productions
 from casewright.plans.productions import jobs
 from casewright.plans.productions.jobs import DOCUMENTS, FILES, LISTINGS
 from casewright.primitives.merge import flag_members
-from casewright.sources.schemas import ARTIFACT_KEY
-from casewright.sources.tables import FolderTables
+from casewright.settings import REPLACEMENT_PREFIX, REPLACEMENT_TAG
+from casewright.sources.schemas import ARTIFACT_KEY, PRODUCTION_KEY
+from casewright.sources.tables import Source, open_tables
 from casewright.sources.warehouse import Warehouse
 
-REPLACEMENT_TAG = "Replace Images"
-REPLACEMENT_PREFIX = "/replacement"
 
-
-def production_family_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def production_family_links(spark: SparkSession, source: Source) -> DataFrame:
     """Fill the parent and child Bates fields for each workspace's latest production."""
-    snapshot = jobs.link_production_families(Warehouse.trial(spark, data_dir))
-    flagged = flag_members(snapshot[DOCUMENTS], snapshot[jobs.FAMILY_LINKS], ARTIFACT_KEY, "in_scope")
+    snapshot = jobs.link_production_families(Warehouse.trial(spark, source))
+    documents, links = snapshot[DOCUMENTS], snapshot[jobs.FAMILY_LINKS]
+    flagged = flag_members(documents, links, ARTIFACT_KEY, "in_scope")
     return flagged.select(*ARTIFACT_KEY, "in_scope", "parent_bates", "child_bates")
 
 
-def production_index_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def production_index_export(spark: SparkSession, source: Source) -> DataFrame:
     """Export each production's document index with pages, family links, dates and custodians."""
-    return jobs.export_production_index(Warehouse.trial(spark, data_dir))[jobs.PRODUCTION_INDEX]
+    return jobs.export_production_index(Warehouse.trial(spark, source))[jobs.PRODUCTION_INDEX]
 
 
-def production_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def production_list(spark: SparkSession, source: Source) -> DataFrame:
     """List every workspace's productions by name, with their sizes."""
-    tables = FolderTables(spark, data_dir)
+    tables = open_tables(spark, source)
     return productions.production_list(tables["case_artifacts"], tables[LISTINGS])
 
 
-def production_families(spark: SparkSession, data_dir: str) -> DataFrame:
+def family_roles(spark: SparkSession, source: Source) -> DataFrame:
+    """Show each document of every production with its family, and whether it is the parent."""
+    tables = open_tables(spark, source)
+    produced = productions.produced_documents(tables[DOCUMENTS], tables[LISTINGS])
+    return produced.select(*PRODUCTION_KEY, "artifact_id", "begin_bates", "family_key", "is_parent")
+
+
+def production_families(spark: SparkSession, source: Source) -> DataFrame:
     """Show the families of every production: parents, attachments and the child Bates list."""
-    tables = FolderTables(spark, data_dir)
+    tables = open_tables(spark, source)
     produced = productions.produced_documents(tables[DOCUMENTS], tables[LISTINGS])
     return productions.production_families(produced)
 
 
-def incomplete_produced_families(spark: SparkSession, data_dir: str) -> DataFrame:
+def incomplete_produced_families(spark: SparkSession, source: Source) -> DataFrame:
     """Find the families that a production delivers only in part."""
-    tables = FolderTables(spark, data_dir)
+    tables = open_tables(spark, source)
     return productions.incomplete_families(tables[DOCUMENTS], tables[LISTINGS])
 
 
-def production_page_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def production_page_check(spark: SparkSession, source: Source) -> DataFrame:
     """Find produced documents whose pages disagree with their image count or Bates labels."""
-    tables = FolderTables(spark, data_dir)
+    tables = open_tables(spark, source)
     return productions.page_faults(tables[DOCUMENTS], tables[LISTINGS])
 
 
-def production_file_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+def production_file_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     """Reconcile production listings with the produced image files and their XML details."""
-    tables = FolderTables(spark, data_dir)
+    tables = open_tables(spark, source)
     return images.listing_mismatches(tables[FILES], tables[LISTINGS])
 
 
-def bates_field_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def bates_field_candidates(spark: SparkSession, source: Source) -> DataFrame:
     """Find in every workspace the fields that can serve as each of the six Bates columns."""
-    return bates.field_candidates(FolderTables(spark, data_dir)["case_artifacts"])
+    return bates.field_candidates(open_tables(spark, source)["case_artifacts"])
 
 
-def bates_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def bates_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Find the runs of numbers missing from each workspace's delivered Bates sequence."""
-    return bates.sequence_gaps(FolderTables(spark, data_dir)[LISTINGS])
+    return bates.sequence_gaps(open_tables(spark, source)[LISTINGS])
 
 
-def bates_range_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def bates_range_overlaps(spark: SparkSession, source: Source) -> DataFrame:
     """Find the pairs of documents that claim the same Bates numbers."""
-    return bates.range_overlaps(FolderTables(spark, data_dir)[DOCUMENTS])
+    return bates.range_overlaps(open_tables(spark, source)[DOCUMENTS])
 
 
-def image_extensions(spark: SparkSession, data_dir: str, tag: str = REPLACEMENT_TAG) -> DataFrame:
+def image_extensions(spark: SparkSession, source: Source, tag: str = REPLACEMENT_TAG) -> DataFrame:
     """Show which extensions the replacement images must have, before any location changes."""
-    return images.extension_counts(jobs.tagged_images(FolderTables(spark, data_dir), tag))
+    return images.extension_counts(jobs.tagged_images(open_tables(spark, source), tag))
 
 
 def image_manifest(
-    spark: SparkSession, data_dir: str, tag: str = REPLACEMENT_TAG, prefix: str = REPLACEMENT_PREFIX
+    spark: SparkSession,
+    source: Source,
+    tag: str = REPLACEMENT_TAG,
+    prefix: str = REPLACEMENT_PREFIX,
 ) -> DataFrame:
     """List the images to replace with old and new locations, revealing paths that would clash."""
-    snapshot = jobs.plan_image_relocation(Warehouse.trial(spark, data_dir), tag, prefix)
+    snapshot = jobs.plan_image_relocation(Warehouse.trial(spark, source), tag, prefix)
     return images.with_path_uses(snapshot[jobs.IMAGE_MANIFEST]).select(
         *images.MANIFEST_KEY,
         "doc_id",
@@ -96,9 +105,26 @@ def image_manifest(
 
 
 def produced_image_relocation(
-    spark: SparkSession, data_dir: str, tag: str = REPLACEMENT_TAG, prefix: str = REPLACEMENT_PREFIX
+    spark: SparkSession,
+    source: Source,
+    tag: str = REPLACEMENT_TAG,
+    prefix: str = REPLACEMENT_PREFIX,
 ) -> DataFrame:
     """Point tagged documents' produced images at replacement files, and show every file after."""
-    snapshot = jobs.relocate_images(Warehouse.trial(spark, data_dir), tag, prefix)
+    snapshot = jobs.relocate_images(Warehouse.trial(spark, source), tag, prefix)
     files = snapshot[FILES].select(*images.MANIFEST_KEY, "file_location")
     return flag_members(files, snapshot[jobs.IMAGE_MANIFEST], images.MANIFEST_KEY, "moved")
+
+
+def image_relocation_revert(
+    spark: SparkSession,
+    source: Source,
+    tag: str = REPLACEMENT_TAG,
+    prefix: str = REPLACEMENT_PREFIX,
+) -> DataFrame:
+    """Relocate images, take that back from the saved manifest, and show every file after."""
+    warehouse = Warehouse.trial(spark, source)
+    relocation = jobs.relocate_images(warehouse, tag, prefix)
+    snapshot = jobs.revert_image_relocation(warehouse, relocation.run_id)
+    files = snapshot[FILES].select(*images.MANIFEST_KEY, "file_location")
+    return flag_members(files, snapshot[jobs.IMAGE_MANIFEST], images.MANIFEST_KEY, "reverted")

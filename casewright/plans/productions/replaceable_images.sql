@@ -3,11 +3,5 @@ SELECT f.*, production_id, bates,
     concat('/replacement/', workspace_id, '/', production_id, '/', bates, extension) AS new_location
 FROM (${described_files}) AS f
 JOIN production_files USING (workspace_id, file_id, doc_id)
-SEMI JOIN (
-    SELECT workspace_id, d.artifact_id AS doc_id
-    FROM case_documents AS d
-    JOIN case_artifacts AS c USING (workspace_id)
-    WHERE kind = 'choice' AND lower(rtrim(artifact_name)) = 'replace images'
-        AND list_contains(choice_ids, c.artifact_id)
-) USING (workspace_id, doc_id)
+SEMI JOIN (${tagged_documents}) AS tagged(workspace_id, doc_id) USING (workspace_id, doc_id)
 WHERE file_type = 3 AND named_production_id = production_id

@@ -6,45 +6,45 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casewright.operators import estimates, terms
 from casewright.plans.terms import jobs
-from casewright.sources.tables import FolderTables
+from casewright.sources.tables import Source, open_tables
 from casewright.sources.warehouse import Warehouse
 
 
-def search_term_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_term_report(spark: SparkSession, source: Source) -> DataFrame:
     """List, for every search-term report, the terms that hit each document."""
-    return jobs.publish_term_reports(Warehouse.trial(spark, data_dir))[jobs.TERM_LISTS]
+    return jobs.publish_term_reports(Warehouse.trial(spark, source))[jobs.TERM_LISTS]
 
 
-def term_report_lookup(spark: SparkSession, data_dir: str, name_start: str = "2024") -> DataFrame:
+def term_report_lookup(spark: SparkSession, source: Source, name_start: str = "2024") -> DataFrame:
     """Find search-term reports by the start of their name, with their result fields."""
-    return terms.find_reports(FolderTables(spark, data_dir)["case_artifacts"], name_start)
+    return terms.find_reports(open_tables(spark, source)["case_artifacts"], name_start)
 
 
-def term_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_hits(spark: SparkSession, source: Source) -> DataFrame:
     """Resolve stored search-term links to term text, control number and Bates number."""
-    tables = FolderTables(spark, data_dir)
+    tables = open_tables(spark, source)
     return terms.term_hits(tables["term_links"], tables["case_artifacts"], tables["case_documents"])
 
 
-def term_hit_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_hit_count(spark: SparkSession, source: Source) -> DataFrame:
     """Count the documents that each report hits, without family members."""
-    return terms.hit_counts(term_hits(spark, data_dir))
+    return terms.hit_counts(term_hits(spark, source))
 
 
-def term_hits_with_family(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_hits_with_family(spark: SparkSession, source: Source) -> DataFrame:
     """Show per term how many documents it hits, hits alone, and brings in with families."""
-    tables = FolderTables(spark, data_dir)
+    tables = open_tables(spark, source)
     return terms.hits_with_family(
         tables["term_links"], tables["case_artifacts"], tables["case_documents"]
     )
 
 
-def term_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how far the terms of a report hit the same documents, to find redundant ones."""
-    return terms.term_overlap(FolderTables(spark, data_dir)["term_links"])
+    return terms.term_overlap(open_tables(spark, source)["term_links"])
 
 
-def approx_term_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_term_reach(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate how many documents each term hits across all workspaces, to spot overbroad ones."""
-    tables = FolderTables(spark, data_dir)
+    tables = open_tables(spark, source)
     return estimates.term_reach(tables["term_links"], tables["case_artifacts"])

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from casewright.functions.columns import ColumnOrName, as_column
 from casewright.functions.text import text_key
-from casewright.primitives.skew import salted_join
 
 
 def _entry(item: Column, repeats: Column) -> Column:
@@ -51,18 +50,21 @@ def list_per_label(
     """One row per ``label`` and ``variant`` in a scope, listing the items of the whole label.
 
     Both texts group the way the platform compares them and show their smallest spelling. A null
-    label is a group of its own, but has no list.
+    label has no list, so its variants, which may be very many, never meet in one task.
     """
-    label_key = [*scope, "_label"]
-    keyed = entries.withColumns({"_label": text_key(label), "_variant": text_key(variant)})
-    rows = keyed.groupBy(*label_key, "_variant").agg(
-        F.min(label).alias(label), F.min(variant).alias(variant)
-    )
-    lists = (
-        keyed.groupBy(*label_key, item)
+    variant_key = text_key(variant)
+    group = [*scope, text_key(label), F.when(F.col(label).isNull(), variant_key)]
+    listed_item = F.when(F.col(label).isNotNull(), F.col(item)).alias(item)
+    labels = (
+        entries.groupBy(*scope, label, variant, listed_item)
         .count()
-        .groupBy(*label_key)
-        .agg(sorted_list(item, "; ", repeats="count").alias(name))
+        .groupBy(*group)
+        .agg(
+            sorted_list(item, "; ", repeats="count").alias(name),
+            F.collect_set(F.struct(variant_key.alias("key"), label, variant)).alias("_spellings"),
+        )
     )
-    listed = salted_join(rows, lists, label_key, spread_by="_variant", how="left")
-    return listed.select(*scope, label, variant, name)
+    spellings = F.filter("_spellings", lambda spelling: spelling["key"].eqNullSafe(F.col("_key")))
+    smallest = [F.array_min(spellings[text]).alias(text) for text in (label, variant)]
+    variants = labels.withColumn("_key", F.explode(F.array_distinct("_spellings.key")))
+    return variants.select(*scope, *smallest, name)

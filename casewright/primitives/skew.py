@@ -61,7 +61,7 @@ def with_group_values(
     )
     # A negative salt matches nothing, yet spreads the rows just as well.
     salted = rows.withColumn(SALT, F.coalesce(wanted_salt, -1 - salt))
-    return salted.join(groups, [*keys, SALT], "left").drop(SALT)
+    return salted.join(groups, [SALT, *keys], "left").drop(SALT)
 
 
 def salted_join(
@@ -74,4 +74,4 @@ def salted_join(
     """Inner or left join in which the ``rows`` of one key are spread over many tasks."""
     salted = rows.withColumn(SALT, salt_of(spread_by))
     copies = salted.select(*keys, SALT).distinct().join(lookup, list(keys))
-    return salted.join(copies, [*keys, SALT], how).drop(SALT)
+    return salted.join(copies, [SALT, *keys], how).drop(SALT)

@@ -23,6 +23,10 @@ PRODUCED_IMAGE = 3
 PLATFORM_WORKSPACE_ID = -1
 DELETED_STATUS = "Deleted"
 
+# The choice that marks documents whose produced images are to be replaced, and where those lie.
+REPLACEMENT_TAG = "Replace Images"
+REPLACEMENT_PREFIX = "/replacement"
+
 _TICK = timedelta(microseconds=1)
 
 

@@ -21,6 +21,10 @@ class FileSystem:
         """Whether there is a file or folder at the path."""
         return self._hadoop.exists(self._path(path))
 
+    def make_folder(self, path: str) -> None:
+        """Create a folder and its parents, unless they exist."""
+        self._hadoop.mkdirs(self._path(path))
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if the folder does not exist."""
         if not self.exists(folder):

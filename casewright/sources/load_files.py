@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from casewright.functions.times import format_time
+
 QUOTE = "^"
 SEPARATOR = "|"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -32,7 +34,7 @@ def printed_fields(records: DataFrame, time_format: str = TIME_FORMAT) -> list[C
     """Every column as the text that a load file shows for it."""
 
     def printed(name: str, kind: str) -> Column:
-        value = F.date_format(name, time_format) if kind.startswith("timestamp") else F.col(name)
+        value = format_time(name, time_format) if kind == "timestamp_ntz" else F.col(name)
         return F.coalesce(value.cast("string"), F.lit("")).alias(name)
 
     return [printed(name, kind) for name, kind in records.dtypes]

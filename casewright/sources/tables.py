@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from os import PathLike
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,14 @@ class CatalogTables:
         return stored.select([F.col(field.name).cast(field.dataType) for field in declared])
 
 
+Source = str | PathLike | Tables
+
+
+def open_tables(spark: SparkSession, source: Source) -> Tables:
+    """The tables of a folder, or the tables given, such as a warehouse's current snapshot."""
+    return FolderTables(spark, source) if isinstance(source, str | PathLike) else source
+
+
 def on_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
     """Spread a table with fewer splits than cores before costly per-row work such as parsing.
 

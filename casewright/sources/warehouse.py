@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from casewright.sources.filesystem import FileSystem
 from casewright.sources.scratch import scratch_path
-from casewright.sources.tables import FolderTables, Tables
+from casewright.sources.tables import Source, Tables, open_tables
 
 _RUN_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 _PARTITION_COLUMN = "partition_label"
@@ -91,9 +91,9 @@ class Warehouse:
         self.files = FileSystem(spark, self.root)
 
     @classmethod
-    def trial(cls, spark: SparkSession, data_dir: str) -> Warehouse:
+    def trial(cls, spark: SparkSession, source: Source) -> Warehouse:
         """A new warehouse in the shared scratch folder, to see what a job would save."""
-        return cls(spark, scratch_path(spark, "warehouse"), FolderTables(spark, data_dir))
+        return cls(spark, scratch_path(spark, "warehouse"), open_tables(spark, source))
 
     def current(self) -> Snapshot:
         """The latest published snapshot."""
@@ -166,6 +166,7 @@ class Run:
         self.run_id = run_id
         self.version = base.version + 1
         self._warehouse = base.warehouse
+        self._folder = f"{base.warehouse.root}/runs/{run_id}/{self.version}"
         self._tables: dict[str, StoredTable] = {}
         self._exports: dict[str, str] = {}
 
@@ -225,6 +226,8 @@ class Run:
             "tables": {name: asdict(table) for name, table in tables.items()},
             "exports": exports,
         }
+        # A run is found by its folder, so one that wrote nothing needs it too.
+        self._warehouse.files.make_folder(self._folder)
         path = self._warehouse.manifest_path(self.version)
         try:
             self._warehouse.files.create_text(path, json.dumps(manifest))
@@ -235,9 +238,8 @@ class Run:
     def _write_once(self, name: str, write: Callable[[str], None]) -> str:
         if name in self._tables or name in self._exports:
             raise ValueError(f"run {self.run_id!r} has already written {name!r}")
-        root = self._warehouse.root
-        folder = f"{root}/runs/{self.run_id}/{self.version}/{name}"
-        return self._warehouse.files.write_once(folder, write).removeprefix(f"{root}/")
+        path = self._warehouse.files.write_once(f"{self._folder}/{name}", write)
+        return path.removeprefix(f"{self._warehouse.root}/")
 
     def _write_partitions(
         self, name: str, rows: DataFrame, label: Column, rebalance: bool = False

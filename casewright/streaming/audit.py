@@ -107,8 +107,8 @@ def start_mass_edit_alerts(
         week = week_of("window_start")
         new = sink.append_new(run, MASS_EDITED_ARTIFACTS, edits.select(*key), key, week)
         counts = new.select(*_WINDOW_KEY, F.lit(1).alias("doc_count"))
-        times = edits.select(*_WINDOW_KEY, *[F.col("ts").alias(it) for it in ("first_ts", "last_ts")])
-        parts = counts.unionByName(times, allowMissingColumns=True)
+        times = edits.withColumns({"first_ts": F.col("ts"), "last_ts": F.col("ts")})
+        parts = counts.unionByName(times.drop("artifact_id", "ts"), allowMissingColumns=True)
         windows = sink.merge_partitions(run, MASS_EDIT_WINDOWS, parts, month, _window_totals)
         alerts = windows.where(F.col("doc_count") >= min_documents)
         rewritten = sink.touched_partitions(windows, month)

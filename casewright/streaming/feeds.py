@@ -5,33 +5,36 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from casewright.sources.filesystem import FileSystem
-from casewright.sources.tables import FolderTables
+from casewright.sources.tables import FolderTables, Tables
 
 
 def watch_folder(
-    spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1000
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000
 ) -> DataFrame:
     """The rows of the Parquet files that are, and will be, delivered to a folder."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(str(folder))
 
 
-def replay_table(tables: FolderTables, name: str, staging_dir: str, batches: int = 3) -> DataFrame:
+def replay_table(tables: Tables, name: str, staging_dir: str, batches: int = 3) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches, to catch a new stream up on history.
 
-    A batch is made of whole files. A table with enough files is read where it lies; one with too
-    few is first cut into files under ``staging_dir``, which a restart finds and uses again.
+    A batch is made of whole files. A table folder with enough files is read where it lies. Any
+    other table is first cut into files under ``staging_dir``, which a restart uses again.
     """
-    spark, stored = tables.spark, tables[name]
-    folder, file_count = tables.path(name), len(stored.inputFiles())
+    stored = tables[name]
+    spark, files = stored.sparkSession, stored.inputFiles()
 
     def cut_into_files(path: str) -> None:
         stored.write.option("maxRecordsPerFile", math.ceil(stored.count() / batches)).parquet(path)
 
-    if file_count < max(batches, 2):
-        files = FileSystem(spark, staging_dir)
-        folder = files.write_once(f"{staging_dir}/{name}", cut_into_files)
-        file_count = sum(file.endswith(".parquet") for file in files.names_in(folder))
-    return watch_folder(spark, folder, tables.schemas[name], math.ceil(file_count / batches))
+    if isinstance(tables, FolderTables) and len(files) >= max(batches, 2):
+        folder = tables.path(name)
+    else:
+        staging = FileSystem(spark, staging_dir)
+        folder = staging.write_once(f"{staging_dir}/{name}", cut_into_files)
+        files = [file for file in staging.names_in(folder) if file.endswith(".parquet")]
+    return watch_folder(spark, folder, stored.schema, math.ceil(len(files) / batches))

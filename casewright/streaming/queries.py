@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from casewright.sources.tables import FolderTables
+from casewright.sources.tables import Source
 from casewright.sources.warehouse import Snapshot, Warehouse
 from casewright.streaming import audit, usage
 from casewright.streaming.feeds import replay_table
@@ -15,51 +15,51 @@ from casewright.streaming.feeds import replay_table
 
 def _catch_up(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     table: str,
     start: Callable[[DataFrame, Warehouse], StreamingQuery],
 ) -> Snapshot:
-    warehouse = Warehouse.trial(spark, data_dir)
-    feed = replay_table(FolderTables(spark, data_dir), table, f"{warehouse.root}/replay")
+    warehouse = Warehouse.trial(spark, source)
+    feed = replay_table(warehouse.source, table, f"{warehouse.root}/replay")
     start(feed, warehouse).awaitTermination()
     return warehouse.current()
 
 
-def stream_audit_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_audit_ingest(spark: SparkSession, source: Source) -> DataFrame:
     """Land the audit log exactly once, and count each day's records and late arrivals."""
-    snapshot = _catch_up(spark, data_dir, "audit_records", audit.start_audit_ingest)
+    snapshot = _catch_up(spark, source, "audit_records", audit.start_audit_ingest)
     return audit.arrival_summary(snapshot[audit.LANDED_AUDIT])
 
 
-def stream_latest_coding(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_coding(spark: SparkSession, source: Source) -> DataFrame:
     """Keep the latest change to each field of each artifact."""
-    snapshot = _catch_up(spark, data_dir, "audit_records", audit.start_latest_coding)
+    snapshot = _catch_up(spark, source, "audit_records", audit.start_latest_coding)
     return audit.latest_coding(snapshot)
 
 
-def stream_mass_edit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_mass_edit_alerts(spark: SparkSession, source: Source) -> DataFrame:
     """Raise an alert when a user mass-edits ten documents of a workspace within ten minutes."""
-    snapshot = _catch_up(spark, data_dir, "audit_records", audit.start_mass_edit_alerts)
+    snapshot = _catch_up(spark, source, "audit_records", audit.start_mass_edit_alerts)
     return snapshot[audit.MASS_EDIT_ALERTS]
 
 
-def stream_review_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_review_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Track each user's working sessions, with the views and edits made in them."""
-    return _catch_up(spark, data_dir, "audit_records", audit.start_review_sessions)[audit.SESSIONS]
+    return _catch_up(spark, source, "audit_records", audit.start_review_sessions)[audit.SESSIONS]
 
 
-def stream_hosted_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hosted_size(spark: SparkSession, source: Source) -> DataFrame:
     """Keep each workspace's monthly storage peak and latest size as samples arrive."""
-    return _catch_up(spark, data_dir, "storage_stats", usage.start_hosted_size)[usage.HOSTED_USAGE]
+    return _catch_up(spark, source, "storage_stats", usage.start_hosted_size)[usage.HOSTED_USAGE]
 
 
-def stream_imaged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_imaged_pages(spark: SparkSession, source: Source) -> DataFrame:
     """Meter imaged pages as audit rows arrive, charging each document once a month."""
-    snapshot = _catch_up(spark, data_dir, "audit_records", usage.start_imaged_pages)
+    snapshot = _catch_up(spark, source, "audit_records", usage.start_imaged_pages)
     return snapshot[usage.IMAGING_USAGE]
 
 
-def stream_translation_units(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_translation_units(spark: SparkSession, source: Source) -> DataFrame:
     """Meter translation units as translated documents arrive."""
-    snapshot = _catch_up(spark, data_dir, "case_artifacts", usage.start_translation_units)
+    snapshot = _catch_up(spark, source, "case_artifacts", usage.start_translation_units)
     return snapshot[usage.TRANSLATION_USAGE]

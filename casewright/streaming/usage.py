@@ -23,7 +23,9 @@ TRANSLATION_USAGE = "translation_usage"
 _USAGE_KEY = [WORKSPACE, "usage_month"]
 
 
-def _peak_and_latest(sizes: DataFrame, peak: str = "peak_gb", latest: str = "latest_gb") -> DataFrame:
+def _peak_and_latest(
+    sizes: DataFrame, peak: str = "peak_gb", latest: str = "latest_gb"
+) -> DataFrame:
     newest = F.max(F.struct("last_sample_at", latest))
     return sizes.groupBy(*_USAGE_KEY).agg(
         F.max(peak).alias("peak_gb"),
