@@ -17,6 +17,7 @@ from casewright.primitives.ordering import with_next
 from casewright.primitives.skew import id_block, salted_join
 from casewright.settings import EDIT_ACTION, MASS_EDIT_ACTION
 from casewright.sources.schemas import ARTIFACT_KEY, PRODUCTION_KEY, WORKSPACE, WORKSPACE_USER_KEY
+from casewright.sources.scratch import materialize
 
 FIELD_KEY = [*ARTIFACT_KEY, "field_id"]
 
@@ -82,12 +83,13 @@ def marked_after_production(
     audit: DataFrame, listings: DataFrame, artifacts: DataFrame, choice: str
 ) -> DataFrame:
     """Delivered documents on which ``choice`` was set after their production was made."""
-    markings = (
+    markings = materialize(
         choice_events(field_nodes(audit))
         .where("is_set")
         .join(choices_named(artifacts, choice), CHOICE_KEY, "left_semi")
         .select(*ARTIFACT_KEY, "ts", "audit_id", "user_id")
-        .distinct()
+        .distinct(),
+        "markings",
     )
     productions = of_kind(artifacts, "production").select(
         WORKSPACE,

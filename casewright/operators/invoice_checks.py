@@ -48,27 +48,32 @@ def month_over_month(
 def unbilled_usage(
     samples: DataFrame, audit: DataFrame, registry: DataFrame, month: Period
 ) -> DataFrame:
-    """Workspaces in use during the month that billing does not know or has closed."""
-    stored = monthly_peaks(samples.where(month.covers("ts"))).select(WORKSPACE, "peak_gb")
+    """Workspaces in use during the month that billing does not know or has closed.
+
+    Nearly all audit rows belong to workspaces that are billed, and go before anything is counted.
+    """
+    reason = F.when(F.col("deleted_on") < month.month, "closed").when(
+        is_one_of("status", [DELETED_STATUS]), "marked_deleted"
+    )
+    standing = registry.select(WORKSPACE, reason.alias("reason"))
+    billed = standing.where(F.col("reason").isNull())
+
+    def unbilled(rows: DataFrame) -> DataFrame:
+        return rows.where(month.covers("ts")).join(billed, WORKSPACE, "left_anti")
+
     worked = (
-        audit.where(month.covers("ts"))
+        unbilled(audit)
         .select(*AUDIT_KEY, "user_id")
         .distinct()
         .groupBy(WORKSPACE)
         .agg(F.count("*").alias("audit_count"), F.count_distinct("user_id").alias("active_users"))
     )
-    standing = registry.select(WORKSPACE, F.lit(True).alias("registered"), "deleted_on", "status")
-    reason = (
-        F.when(F.col("registered").isNull(), "unregistered")
-        .when(F.col("deleted_on") < month.month, "closed")
-        .when(is_one_of("status", [DELETED_STATUS]), "marked_deleted")
-    )
     return (
-        stored.join(worked, WORKSPACE, "full")
+        monthly_peaks(unbilled(samples))
+        .join(worked, WORKSPACE, "full")
         .join(standing, WORKSPACE, "left")
-        .select(WORKSPACE, reason.alias("reason"), "peak_gb", "audit_count", "active_users")
-        .dropna(subset=["reason"])
-        .fillna(0, ["audit_count", "active_users"])
+        .select(WORKSPACE, "reason", "peak_gb", "audit_count", "active_users")
+        .fillna({"reason": "unregistered", "audit_count": 0, "active_users": 0})
     )
 
 

@@ -15,6 +15,7 @@ from casewright.primitives.ordering import number_rows
 from casewright.primitives.skew import id_block, salted_join, with_group_values
 from casewright.settings import BatesColumns
 from casewright.sources.schemas import ARTIFACT_KEY, PRODUCTION_KEY, WORKSPACE
+from casewright.sources.scratch import materialize
 
 CHILD_SEPARATOR = ";"
 
@@ -86,24 +87,31 @@ def family_links(produced: DataFrame, columns: BatesColumns = BatesColumns()) ->
     """The new parent and child Bates fields of :func:`produced_documents`.
 
     A parent lists its attachments. An attachment names its family's first page, even if the
-    parent was not produced, provided that the family has a numbered attachment. Nearly every
-    attachment is numbered itself, so it need not look at its family at all.
+    parent was not produced, provided that the family has a numbered attachment. Families are
+    sized up first, so that a huge one without a parent to show its list never has one built.
     """
-    is_parent = F.col("is_parent")
-    numbered_attachment = ~is_parent & F.col(columns.begin).isNotNull()
-    listed = with_group_values(
-        produced,
-        _PRODUCED_FAMILY_KEY,
-        {"children": _child_list(columns)},
-        spread_by=id_block("artifact_id"),
-        needed_by=~numbered_attachment,
+    is_parent, spread_by = F.col("is_parent"), id_block("artifact_id")
+    facts = {
+        "has_parent": F.bool_or(is_parent),
+        "has_list": F.bool_or(~is_parent & F.col(columns.begin).isNotNull()),
+    }
+    roles = produced.select(
+        *_PRODUCED_FAMILY_KEY, "artifact_id", "is_parent", columns.begin, columns.attachment_begin
     )
-    has_parent = numbered_attachment | (~is_parent & F.col("children").isNotNull())
-    return listed.select(
+    members = materialize(with_group_values(roles, _PRODUCED_FAMILY_KEY, facts, spread_by), "roles")
+    attachments = members.where(~is_parent).select(
         *ARTIFACT_KEY,
-        F.when(has_parent, F.col(columns.attachment_begin)).alias(columns.parent),
-        F.when(is_parent, F.col("children")).alias(columns.child),
+        F.when(F.col("has_list"), F.col(columns.attachment_begin)).alias(columns.parent),
+    )
+    listed = with_group_values(
+        members.where("has_parent"),
+        _PRODUCED_FAMILY_KEY,
+        {columns.child: _child_list(columns)},
+        spread_by,
+        needed_by=is_parent,
     )
+    parents = listed.where(is_parent).select(*ARTIFACT_KEY, columns.child)
+    return attachments.unionByName(parents, allowMissingColumns=True)
 
 
 def production_index(documents: DataFrame, listings: DataFrame) -> DataFrame:

@@ -49,11 +49,12 @@ def with_next(
     sliced = materialize(
         rows.repartitionByRange(*sort_key).withColumn("_slice", F.spark_partition_id()), "sliced"
     )
-    # Every slice borrows the first row of the slice after it: one row per slice in all.
+    # Every slice borrows the first row of the slice after it. Each range bound is one of the
+    # rows, so no empty slice lies between two others.
     borrowed = (
         sliced.groupBy("_slice")
         .agg(F.min_by(F.struct(*rows.columns), F.struct(*sort_key)).alias("_first"))
-        .select("_first.*", F.lag("_slice").over(Window.orderBy("_slice")).alias("_slice"))
+        .select("_first.*", (F.col("_slice") - 1).alias("_slice"))
     )
     following = F.lead(F.struct(*values)).over(Window.partitionBy("_slice", *group).orderBy(*order))
     return (

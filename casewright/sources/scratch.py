@@ -7,6 +7,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casewright.sources.filesystem import FileSystem
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -26,11 +28,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write the rows to the shared folder and read them back.
+    """Write the rows to the shared folder, where they stay until the application ends.
 
-    This cuts the lineage, freezes values that depend on partitioning, and tells the optimizer
-    the real size of the rows.
+    Reading them back cuts the lineage, freezes values that depend on partitioning, and tells the
+    optimizer their real size.
     """
-    path = scratch_path(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = scratch_path(spark, purpose)
+    FileSystem(spark, folder).make_temporary_folder(folder)
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")

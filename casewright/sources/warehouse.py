@@ -32,6 +32,7 @@ from casewright.sources.tables import Source, Tables, open_tables
 _RUN_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 _PARTITION_COLUMN = "partition_label"
 _UNPARTITIONED = ""
+_COMPACTED = ".compacted"
 
 
 class RunAlreadyPublished(RuntimeError):
@@ -205,7 +206,7 @@ class Run:
             folder = self._write_once(name, rows.write.parquet)
             written = StoredTable(rows.schema.jsonValue(), {label: [folder]})
         else:
-            written = self._write_partitions(name, rows, label, rebalance=True)
+            written = self._write_partitions(name, rows, label)
         before = self.base.tables[name].folders if name in self.base else {}
         folders = {kept: before[kept] for kept in before if kept not in replacing}
         for added, new_folders in written.folders.items():
@@ -213,6 +214,20 @@ class Run:
         self._tables[name] = StoredTable(written.schema, folders)
         return self._warehouse.read(written)
 
+    def compact(self, name: str, max_folders: int) -> None:
+        """Join a partition's appended folders into one wherever this run took them over the limit.
+
+        A joined folder is not joined again, so each row is copied at most once.
+        """
+        table = self._tables[name]
+        for label, folders in table.folders.items():
+            appended = [folder for folder in folders if f"/{name}{_COMPACTED}/" not in folder]
+            if len(appended) > max_folders:
+                rows = self._warehouse.read(StoredTable(table.schema, {label: appended}))
+                write = rows.hint("rebalance").write.parquet
+                joined = self._write_once(f"{name}{_COMPACTED}/{label}", write)
+                table.folders[label] = [it for it in folders if it not in appended] + [joined]
+
     def export(self, name: str, write: Callable[[str], None]) -> None:
         """Publish files that are not a table; ``write`` receives the path to create."""
         self._exports[name] = self._write_once(name, write)
@@ -241,12 +256,8 @@ class Run:
         path = self._warehouse.files.write_once(f"{self._folder}/{name}", write)
         return path.removeprefix(f"{self._warehouse.root}/")
 
-    def _write_partitions(
-        self, name: str, rows: DataFrame, label: Column, rebalance: bool = False
-    ) -> StoredTable:
+    def _write_partitions(self, name: str, rows: DataFrame, label: Column) -> StoredTable:
         labelled = rows.withColumn(_PARTITION_COLUMN, label.cast("string"))
-        if rebalance:
-            labelled = labelled.hint("rebalance", _PARTITION_COLUMN)
         folder = self._write_once(name, labelled.write.partitionBy(_PARTITION_COLUMN).parquet)
         prefix = f"{_PARTITION_COLUMN}="
         folders = {

@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 from casewright.sources.filesystem import FileSystem
 from casewright.sources.tables import FolderTables, Tables
 
+_MAX_ROWS_PER_STAGED_FILE = 250_000
+
 
 def watch_folder(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000
@@ -29,7 +31,8 @@ def replay_table(tables: Tables, name: str, staging_dir: str, batches: int = 3)
     spark, files = stored.sparkSession, stored.inputFiles()
 
     def cut_into_files(path: str) -> None:
-        stored.write.option("maxRecordsPerFile", math.ceil(stored.count() / batches)).parquet(path)
+        rows_per_file = min(math.ceil(stored.count() / batches), _MAX_ROWS_PER_STAGED_FILE)
+        stored.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
 
     if isinstance(tables, FolderTables) and len(files) >= max(batches, 2):
         folder = tables.path(name)

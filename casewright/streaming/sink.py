@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casewright.sources.warehouse import Run, RunAlreadyPublished, Snapshot, Warehouse
@@ -15,6 +16,10 @@ from casewright.sources.warehouse import Run, RunAlreadyPublished, Snapshot, War
 Combine = Callable[[DataFrame], DataFrame]
 
 TIER_FAN_OUT = 8
+MAX_FOLDERS_PER_PARTITION = 48
+
+# Up to this many rows, a batch's 8-byte key hashes are broadcast.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def start_stream(
@@ -47,9 +52,9 @@ def start_stream(
     )
 
 
-def touched_partitions(rows: DataFrame, partition: Column) -> list[str]:
-    """The labels of the calendar partitions that the rows fall into."""
-    return [row[0] for row in rows.select(partition.cast("string")).distinct().collect()]
+def touched_partitions(rows: DataFrame, partition: Column) -> dict[str, int]:
+    """The labels of the calendar partitions that the rows fall into, with their numbers of rows."""
+    return dict(rows.groupBy(partition.cast("string")).count().collect())
 
 
 def append_new(
@@ -57,13 +62,20 @@ def append_new(
 ) -> DataFrame:
     """Append, and return, one row for each key that the table does not have yet.
 
-    Copies of a row fall into the same partition, so only those partitions' keys are read.
+    Copies of a row fall into the same partition, so only those partitions' keys are read. Unless
+    the batch is very large, the keys that it cannot contain are dropped before any shuffle.
     """
     fresh = rows.dropDuplicates(list(keys))
     if name in run.base:
-        known = run.base.partitions(name, touched_partitions(rows, partition))
-        fresh = fresh.join(known.select(*keys), list(keys), "left_anti")
-    return run.add_partitions(name, fresh.select(rows.columns), partition)
+        touched = touched_partitions(rows, partition)
+        known = run.base.partitions(name, touched).select(*keys)
+        if sum(touched.values()) <= MAX_BROADCAST_KEYS:
+            hashes = F.broadcast(rows.select(F.xxhash64(*keys).alias("key_hash")))
+            known = known.join(hashes, F.xxhash64(*keys) == F.col("key_hash"), "left_semi")
+        fresh = fresh.join(known, list(keys), "left_anti")
+    appended = run.add_partitions(name, fresh.select(rows.columns), partition)
+    run.compact(name, MAX_FOLDERS_PER_PARTITION)
+    return appended
 
 
 def merge_partitions(

@@ -222,6 +222,7 @@ def test_deleting_changes_both_tables_or_neither(closable):
 
 def test_a_skipped_month_has_nothing_to_compare_with(spark, tables_with):
     sizes = [(at("01-05"), 4 * GIB), (at("02-05"), 5 * GIB), (at("03-05"), 7 * GIB)]
-    tables = tables_with(storage_stats=records("ts billable_bytes", *sizes, (at("05-05"), 90 * GIB)))
+    sizes += [(at("05-05"), 90 * GIB)]
+    tables = tables_with(storage_stats=records("ts billable_bytes", *sizes))
     expected = [(4, None, False), (5, 1, False), (7, 2, True), (90, None, False)]
     assert_rows(queries.usage_month_over_month(spark, tables), "peak_gb change_gb jumped", expected)

@@ -140,7 +140,8 @@ def test_import_merges_good_records_and_quarantines_the_rest(warehouse_with, tmp
     assert_rows(outcomes, "workspace_id outcome", accepted + rejected)
 
     first = warehouse.current()
-    objects = [(10, "Renamed", None, "two\nlines"), (20, "Client", None, None), (21, "New", "T", "A")]
+    objects = [(10, "Renamed", None, "two\nlines"), (20, "Client", None, None)]
+    objects += [(21, "New", "T", "A")]
     assert_rows(first[CATALOG], "object_id object_name team analyst", objects)
     reasons = [
         ("3", "no workspace_name; invalid created_on"),

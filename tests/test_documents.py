@@ -54,7 +54,8 @@ def test_backups_are_kept_and_restore_the_documents(undated):
 
     repeated = jobs.fill_document_dates(undated, "true", "second")
     assert_same(repeated[DOCUMENTS], filled[DOCUMENTS])
-    assert_rows(repeated[DATE_BACKUPS].groupBy("run_id").count(), "*", [("first", 6), ("second", 6)])
+    backups = repeated[DATE_BACKUPS].groupBy("run_id").count()
+    assert_rows(backups, "*", [("first", 6), ("second", 6)])
 
     assert_same(jobs.restore_document_dates(undated, "first")[DOCUMENTS], undated.source[DOCUMENTS])
     with pytest.raises(ValueError, match="no date backup"):

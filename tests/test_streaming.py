@@ -14,7 +14,15 @@ from casewright.sources.warehouse import Run
 from casewright.statements import statement
 from casewright.streaming import audit, sink, usage
 from casewright.streaming.feeds import replay_table, watch_folder
-from tests.helpers import Stopped, assert_matches_sql, assert_rows, at, read_rows, records, write_rows
+from tests.helpers import (
+    Stopped,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    read_rows,
+    records,
+    write_rows,
+)
 
 # For each stream: the table that feeds it, how it starts, and how its result is read.
 STREAMS = {
@@ -111,6 +119,21 @@ def test_a_late_record_joins_two_sessions_across_months(warehouse_with, inbox):
     assert all("review-sessions-0/" in file for file in january.inputFiles())
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_appended_folders_are_joined(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(sink, "MAX_FOLDERS_PER_PARTITION", 2)
+    monkeypatch.setattr(sink, "MAX_BROADCAST_KEYS", broadcast_limit)
+    warehouse = Warehouse(spark, tmp_path)
+    for size in range(1, 5):
+        run = warehouse.begin(f"batch-{size}")
+        appended = sink.append_new(run, "t", spark.range(size), ["id"], F.lit("all"))
+        assert_rows(appended, "id", [(size - 1,)])
+        saved = run.publish()
+    assert len(saved.tables["t"].folders["all"]) == 2
+    assert_rows(saved["t"], "id", [(0,), (1,), (2,), (3,)])
+    assert warehouse.published_by("batch-2")["t"].count() == 2
+
+
 def test_tiers_keep_the_newest_value_without_rewriting_everything(spark, tmp_path):
     def newest(rows):
         return rows.groupBy("key").agg(F.max("value").alias("value"))
