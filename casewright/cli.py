@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
@@ -21,6 +22,7 @@ from casewright.plans.terms import jobs as terms
 from casewright.reports import REPORTS
 from casewright.session import build_session
 from casewright.settings import Period
+from casewright.sources.layout import write_partitioned
 from casewright.sources.tables import FolderTables
 from casewright.sources.warehouse import Warehouse
 from casewright.streaming import audit as audit_streams
@@ -79,7 +81,7 @@ _IDS = {"type": int, "nargs": "+", "metavar": "ID"}
 
 # How the parameters of jobs, streams and reports are given on the command line.
 _OPTIONS = {
-    "month": {"type": _period, "help": "yyyy-MM"},
+    "month": {"type": _period, "help": "yyyy-MM, or a billing cycle as FIRST..LAST in ISO times"},
     "period": {"type": _period, "help": "yyyy-MM, or FIRST..LAST as months or ISO times"},
     "rules": {"help": "JSON file with the rules that differ from the defaults"},
     "columns": {"help": "JSON file with the Bates column names that differ from the defaults"},
@@ -102,7 +104,8 @@ _OPTIONS = {
     "choice": {"help": "name of a choice"},
     "prefix": {"help": "folder of the replacement images"},
     "text": {"help": "text to look for"},
-    "name_start": {"help": "start of the report names"},
+    "name_start": {"help": "start of the search-term reports' names"},
+    "reports": {"help": "start of the search-term reports' names"},
     "threshold": {"type": float, "help": "lowest score to report"},
     "min_documents": {"type": int, "help": "documents in a window that raise an alert"},
     "interval": {"help": "keep running at this interval, such as '5 minutes'"},
@@ -116,7 +119,7 @@ def _add_commands(
 ) -> None:
     commands = parser.add_subparsers(dest="name", required=True, metavar="NAME")
     for name, function in functions.items():
-        about = inspect.getdoc(function)
+        about = re.sub(":func:|`", "", inspect.getdoc(function))
         summary = about.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=about, parents=shared)
         for parameter in inspect.signature(function).parameters.values():
@@ -151,6 +154,9 @@ def build_parser() -> argparse.ArgumentParser:
     _add_commands(kinds.add_parser("report", help="change nothing"), REPORTS, data, saved, out)
     table = kinds.add_parser("table", help="read a saved table", parents=[data, warehouse, out])
     table.add_argument("name")
+    copy = _location("--out", "the new folder of input tables", True)
+    kinds.add_parser("partition", help="copy the inputs to a faster layout", parents=[data, copy])
+    parser.set_defaults(warehouse=None)
     return parser
 
 
@@ -174,6 +180,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         _deliver(REPORTS[args.name](spark, tables, **options), args.out)
     elif args.kind == "table":
         _deliver(warehouse.current()[args.name], args.out)
+    elif args.kind == "partition":
+        write_partitioned(inputs, FolderTables(spark, args.out))
     elif args.kind == "stream":
         start, table = STREAMS[args.name]
         feed = watch_folder(spark, args.feed, inputs.schemas[table])

@@ -126,5 +126,5 @@ def payload_verdict(details: Column) -> Column:
 
 def mentioned_field_ids(details: Column) -> Column:
     """The distinct N for which the text contains ``field id="N"``, well-formed or not."""
-    mentions = F.regexp_extract_all(details, F.lit(r'(?i)field id="(0|[1-9][0-9]{0,17})"'))
+    mentions = F.regexp_extract_all(details, F.lit(r'(?i)field id="([1-9][0-9]{0,17})"'))
     return F.array_distinct(mentions.cast("array<long>"))

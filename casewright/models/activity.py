@@ -20,7 +20,10 @@ from casewright.sources.schemas import AUDIT_KEY
 from casewright.sources.scratch import materialize
 
 MIN_DAYS_FOR_OWN_BASELINE = 5
-SCORE_THRESHOLD = 3.5
+SCORE_THRESHOLD = 4.0
+
+# A stray click at night is no incident, so odd hours count in full only from this many records.
+RECORDS_FOR_ODD_HOURS = 10
 
 # Each signal, and the least variation that is assumed for it however regular a user is. The
 # first two are logarithms of counts and the others are hours.
@@ -69,7 +72,11 @@ def _signals() -> dict[str, Column]:
 
 
 def score_days(days: DataFrame, min_days: int = MIN_DAYS_FOR_OWN_BASELINE) -> DataFrame:
-    """Add ``score``, by how many deviations the day's worst signal is high, and that ``reason``."""
+    """Add ``score``, how many deviations the day lies above normal, and its main ``reason``.
+
+    The signals that are high add up like the sides of a right angle, so a mass edit at night
+    outranks either a mass edit or a night shift.
+    """
     signals = _signals()
     # The exact percentile keeps one counter per distinct value, and the signals have few.
     quartiles = days.agg(
@@ -84,14 +91,19 @@ def score_days(days: DataFrame, min_days: int = MIN_DAYS_FOR_OWN_BASELINE) -> Da
         own_spread = F.median(F.abs(signals[name] - own_middle)).over(user)
         spread = F.when(has_history, own_spread).otherwise((high - low) / 2) * _MAD_TO_SIGMA
         excess = signals[name] - F.when(has_history, own_middle).otherwise(middle)
-        score = F.round(excess / F.greatest(spread, F.lit(SIGNAL_FLOORS[name])), 3)
-        return F.struct(score.alias("score"), F.lit(name).alias("reason"))
+        if name == "odd_hours":
+            excess *= F.least(F.col("record_count") / RECORDS_FOR_ODD_HOURS, F.lit(1.0))
+        return F.greatest(excess, F.lit(0.0)) / F.greatest(spread, F.lit(SIGNAL_FLOORS[name]))
 
     middles = {f"_{name}": F.median(value).over(user) for name, value in signals.items()}
+    score = F.round(F.sqrt(sum(F.col(name) ** 2 for name in signals)), 3)
+    worst = F.greatest(
+        *[F.struct(F.col(name).alias("deviations"), F.lit(name).alias("name")) for name in signals]
+    )
     return (
         days.withColumns({"active_days": F.count("*").over(user), **middles})
-        .withColumn("worst", F.greatest(*map(deviations, signals)))
-        .select(*days.columns, "active_days", "worst.*")
+        .withColumns({name: deviations(name) for name in signals})
+        .select(*days.columns, "active_days", score.alias("score"), worst["name"].alias("reason"))
     )
 
 

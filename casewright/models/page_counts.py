@@ -24,6 +24,9 @@ PRIOR_DOCUMENTS = 1.0
 # Stands for the extension of a document without a sized native; real ones start with a dot.
 NO_NATIVE = "none"
 
+# Keeps a line that was fitted to very few documents from running off to infinity.
+MAX_PAGES = 1e7
+
 
 def native_features(documents: DataFrame, files: DataFrame) -> DataFrame:
     """Each document's ``native_bytes``, its largest native's ``extension`` and its ``fold``."""
@@ -81,6 +84,6 @@ class PageCountModel:
             F.col("intercept") + F.col("slope") * _log_size(),
             self.intercept + self.slope * _log_size(),
         )
-        pages = F.greatest(F.exp(log_pages), F.lit(1.0)).alias("predicted_pages")
+        pages = F.least(F.greatest(F.exp(log_pages), F.lit(1.0)), F.lit(MAX_PAGES))
         with_lines = features.join(self.by_extension, "extension", "left")
-        return with_lines.select(*features.columns, pages)
+        return with_lines.select(*features.columns, pages.alias("predicted_pages"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casewright.functions.times import instant, seconds_since
+from casewright.functions.times import seconds_since
 from casewright.functions.units import BYTES_PER_GIB
 from casewright.settings import Period
 from casewright.sources.schemas import WORKSPACE
@@ -37,7 +37,7 @@ def fit_trends(samples: DataFrame, month: Period) -> DataFrame:
     Samples shrink to one per week before they meet in a window, however often they were taken.
     """
     weekly = (
-        _sizes(samples.where(F.col("ts") < instant(month.first)), month)
+        _sizes(Period.before(month.first).restrict(samples), month)
         .groupBy(WORKSPACE, F.floor(F.col("day") / 7))
         .agg(F.max(F.struct("ts", "gb", "day")).alias("closing"))
         .select(WORKSPACE, "closing.*")
@@ -66,7 +66,7 @@ def forecast_peaks(samples: DataFrame, month: Period) -> DataFrame:
     gain = F.greatest(F.col("gb_per_day") * days_of_growth, F.lit(0.0))
     forecast = F.greatest(F.col("opening_gb") + gain, F.lit(0.0))
     actual = (
-        _sizes(samples.where(month.covers("ts")), month)
+        _sizes(month.restrict(samples), month)
         .groupBy(WORKSPACE)
         .agg(F.max("gb").alias("actual_gb"))
     )

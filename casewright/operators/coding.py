@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewright.functions.times import instant
 from casewright.operators.artifacts import choices_named, of_kind
 from casewright.operators.audit_log import choice_events, field_nodes
 from casewright.operators.productions import deliveries
@@ -15,7 +14,7 @@ from casewright.operators.tags import CHOICE_KEY
 from casewright.primitives.merge import latest_per_key
 from casewright.primitives.ordering import with_next
 from casewright.primitives.skew import id_block, salted_join
-from casewright.settings import EDIT_ACTION, MASS_EDIT_ACTION
+from casewright.settings import EDIT_ACTION, MASS_EDIT_ACTION, Period
 from casewright.sources.schemas import ARTIFACT_KEY, PRODUCTION_KEY, WORKSPACE, WORKSPACE_USER_KEY
 from casewright.sources.scratch import materialize
 
@@ -48,7 +47,7 @@ def coding_as_of(audit: DataFrame, moment: datetime) -> DataFrame:
     """The choices that stood on each artifact just before ``moment``, and who set them when."""
     key = [*FIELD_KEY, "choice_id"]
     order = [*CHANGE_ORDER, "step_number"]
-    events = choice_events(_identified_nodes(audit.where(F.col("ts") < instant(moment))))
+    events = choice_events(_identified_nodes(Period.before(moment).restrict(audit)))
     return (
         latest_per_key(events.select(*key, *order, "is_set", "user_id"), key, order)
         .where("is_set")

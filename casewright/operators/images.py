@@ -57,12 +57,20 @@ def extension_counts(manifest: DataFrame) -> DataFrame:
     return manifest.groupBy(extension).agg(F.count("*").alias("file_count"))
 
 
-def point_files_at(files: DataFrame, manifest: DataFrame, location: str) -> DataFrame:
-    """Set the manifest's files to its ``new_location``, or back to its ``original_location``."""
-    locations = manifest.select(*MANIFEST_KEY, F.col(location).alias("file_location"))
+def relocate(files: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Give the manifest's files their ``new_location``."""
+    locations = manifest.select(*MANIFEST_KEY, F.col("new_location").alias("file_location"))
     return update_from(files, locations, MANIFEST_KEY)
 
 
+def revert_relocation(files: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Restore the ``original_location`` of the manifest's files that are still at the new one."""
+    key = [*MANIFEST_KEY, "new_location"]
+    locations = manifest.select(*key, F.col("original_location").alias("file_location"))
+    placed = files.withColumn("new_location", F.col("file_location"))
+    return update_from(placed, locations, key).drop("new_location")
+
+
 def listing_mismatches(files: DataFrame, listings: DataFrame) -> DataFrame:
     """Listings that disagree with their file, and produced images that no production lists."""
     stored = files.select(*FILE_KEY, F.struct("doc_id", "file_type").alias("file"), "details")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from casewright.functions.columns import is_true
 from casewright.functions.text import is_one_of
-from casewright.functions.times import instant
 from casewright.operators.metering import monthly_peaks
 from casewright.settings import DELETED_STATUS, Period
 from casewright.sources.schemas import AUDIT_KEY, LEDGER_KEY, WORKSPACE, WORKSPACE_USER_KEY
@@ -59,7 +58,7 @@ def unbilled_usage(
     billed = standing.where(F.col("reason").isNull())
 
     def unbilled(rows: DataFrame) -> DataFrame:
-        return rows.where(month.covers("ts")).join(billed, WORKSPACE, "left_anti")
+        return month.restrict(rows).join(billed, WORKSPACE, "left_anti")
 
     worked = (
         unbilled(audit)
@@ -69,7 +68,7 @@ def unbilled_usage(
         .agg(F.count("*").alias("audit_count"), F.count_distinct("user_id").alias("active_users"))
     )
     return (
-        monthly_peaks(unbilled(samples))
+        monthly_peaks(unbilled(samples), month)
         .join(worked, WORKSPACE, "full")
         .join(standing, WORKSPACE, "left")
         .select(WORKSPACE, "reason", "peak_gb", "audit_count", "active_users")
@@ -80,7 +79,8 @@ def unbilled_usage(
 def idle_accounts(grants: DataFrame, audit: DataFrame, month: Period) -> DataFrame:
     """Billed accounts that did nothing in a workspace during the month, and when they last did."""
     last_seen = (
-        audit.where(F.col("ts") <= instant(month.last))
+        month.with_past()
+        .restrict(audit)
         .groupBy(*WORKSPACE_USER_KEY)
         .agg(F.max("ts").alias("last_active_at"))
     )

@@ -24,13 +24,13 @@ MEASURES = (
 
 def ledger_keys(workspaces: DataFrame, period: Period) -> DataFrame:
     """One row per distinct workspace and month of the period."""
-    months = F.explode(F.lit(period.month_starts)).alias("billing_month")
+    months = F.explode(F.lit(period.billing_months)).alias("billing_month")
     return workspaces.select(WORKSPACE).distinct().select(WORKSPACE, months)
 
 
 def entries_of(ledger: DataFrame, period: Period) -> DataFrame:
     """The ledger rows of the period's months."""
-    return ledger.where(F.col("billing_month").isin(period.month_starts))
+    return ledger.where(F.col("billing_month").isin(period.billing_months))
 
 
 def seed_ledger(ledger: DataFrame, workspaces: DataFrame, period: Period) -> DataFrame:
@@ -86,7 +86,7 @@ def closure_report(
 def wide_ledger(ledger: DataFrame, period: Period) -> DataFrame:
     """One row per workspace and one column, ``<measure>_<yyyyMM>``, per measure and month."""
     entry = F.struct(*MEASURES)
-    months = {f"{month:%Y%m}": F.col("billing_month") == month for month in period.month_starts}
+    months = {f"{day:%Y%m}": F.col("billing_month") == day for day in period.billing_months}
     by_month = ledger.groupBy(WORKSPACE).agg(
         *[F.any_value(F.when(test, entry), True).alias(name) for name, test in months.items()]
     )

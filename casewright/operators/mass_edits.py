@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewright.functions.audit_payloads import mentioned_field_ids
-from casewright.functions.times import instant, time_slot
+from casewright.functions.times import time_slot
 from casewright.operators.coding import FIELD_KEY, last_changes
 from casewright.primitives.episodes import slot_spans, with_episode_start
 from casewright.primitives.skew import SALT, id_block, salt_of
@@ -88,7 +88,7 @@ def undo_overlay(audit: DataFrame, documents: DataFrame, period: Period) -> Data
     Changes from before the period cannot be the last one of such a field and are not read.
     """
     return (
-        last_changes(audit.where(F.col("ts") >= instant(period.first)))
+        last_changes(period.with_future().restrict(audit))
         .where((F.col("action_code") == MASS_EDIT_ACTION) & period.covers("ts"))
         .join(documents.select(*ARTIFACT_KEY), ARTIFACT_KEY, "left_semi")
         .select(

@@ -6,7 +6,7 @@ large share of the facts is a single row by the time it is joined on the workspa
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewright.functions.times import day_of, month_of
@@ -19,8 +19,12 @@ from casewright.sources.schemas import ARTIFACT_KEY, LEDGER_KEY, WORKSPACE
 USAGE_DAY_FORMAT = "MM/dd/yyyy"
 
 
-def _billing_month(timestamp: str) -> Column:
-    return month_of(timestamp).alias("billing_month")
+def _by_month(rows: DataFrame, timestamp: str, period: Period | None) -> DataFrame:
+    """The period's rows with their ``billing_month``; without a period, all by calendar month."""
+    if period is None:
+        return rows.withColumn("billing_month", month_of(timestamp))
+    in_period = period.restrict(rows, timestamp)
+    return in_period.withColumn("billing_month", period.billing_month_of(timestamp))
 
 
 def _for_every(eligible: DataFrame, period: Period, usage: DataFrame, count: str) -> DataFrame:
@@ -31,17 +35,18 @@ def _for_every(eligible: DataFrame, period: Period, usage: DataFrame, count: str
 def storage_peaks(samples: DataFrame, ledger: DataFrame, period: Period) -> DataFrame:
     """The peak size per date key and cold-storage state, for workspaces in the ledger."""
     return (
-        samples.where(period.covers("ts"))
+        period.restrict(samples)
         .groupBy(WORKSPACE, "date_key", "cold_state")
         .agg(gib(F.max("billable_bytes")).alias("peak_gb"))
         .join(ledger.select(WORKSPACE), WORKSPACE, "left_semi")
     )
 
 
-def monthly_peaks(samples: DataFrame) -> DataFrame:
+def monthly_peaks(samples: DataFrame, period: Period | None = None) -> DataFrame:
     """Each month's peak size and, for a repository, the peak of what is linked into review."""
     is_repository = F.col("is_repository")
-    return samples.groupBy(WORKSPACE, _billing_month("ts")).agg(
+    months = _by_month(samples, "ts", period).groupBy(*LEDGER_KEY)
+    return months.agg(
         gib(F.max("billable_bytes")).alias("peak_gb"),
         gib(F.max(F.when(is_repository, F.col("linked_bytes")))).alias("review_gb"),
         F.bool_or(is_repository).alias("is_repository"),
@@ -52,7 +57,7 @@ def hosted_size(samples: DataFrame, ledger: DataFrame, period: Period) -> DataFr
     """:func:`monthly_peaks` with ``hosted_gb``: the peak, unless the month is billed as archive."""
     archived = ledger.select(*LEDGER_KEY, "archive_gb").dropna(subset=["archive_gb"])
     return (
-        monthly_peaks(samples.where(period.covers("ts")))
+        monthly_peaks(samples, period)
         .join(archived, LEDGER_KEY, "left")
         .withColumn("hosted_gb", F.when(F.col("archive_gb").isNull(), F.col("peak_gb")))
         .drop("archive_gb")
@@ -75,9 +80,8 @@ def linked_split(hosted: DataFrame, billed_workspaces: DataFrame) -> DataFrame:
 def published_size(artifacts: DataFrame, eligible: DataFrame, period: Period) -> DataFrame:
     """The data sources created in each month and their size, which is summed before rounding."""
     published = (
-        of_kind(artifacts, "data_source")
-        .where(period.covers("created_on"))
-        .groupBy(WORKSPACE, _billing_month("created_on"))
+        _by_month(of_kind(artifacts, "data_source"), "created_on", period)
+        .groupBy(*LEDGER_KEY)
         .agg(
             F.count("*").alias("source_count"),
             gib(F.sum("published_bytes")).alias("published_gb"),
@@ -96,14 +100,12 @@ def translation_units(artifacts: DataFrame) -> DataFrame:
 def translation_daily(artifacts: DataFrame, eligible: DataFrame, period: Period) -> DataFrame:
     """Translations and their units per day, with the month's total on each of its days."""
     return (
-        translation_units(artifacts)
-        .where(period.covers("created_on"))
-        .groupBy(WORKSPACE, day_of("created_on").alias("day"))
+        _by_month(translation_units(artifacts), "created_on", period)
+        .groupBy(*LEDGER_KEY, day_of("created_on").alias("day"))
         .agg(F.count("*").alias("doc_count"), F.sum("units").alias("units"))
         .join(eligible.select(WORKSPACE), WORKSPACE, "left_semi")
         .select(
-            WORKSPACE,
-            _billing_month("day"),
+            *LEDGER_KEY,
             F.date_format("day", USAGE_DAY_FORMAT).alias("usage_day"),
             "doc_count",
             "units",
@@ -118,14 +120,14 @@ def translation_total(daily: DataFrame) -> DataFrame:
 
 
 def imaging_charges(
-    audit: DataFrame, documents: DataFrame, action: int = IMAGING_ACTION
+    audit: DataFrame,
+    documents: DataFrame,
+    period: Period | None = None,
+    action: int = IMAGING_ACTION,
 ) -> DataFrame:
     """One row, with its pages, per processed document and month in which it was imaged."""
-    imaged = (
-        audit.where(F.col("action_code") == action)
-        .select(*ARTIFACT_KEY, _billing_month("ts"))
-        .distinct()
-    )
+    imagings = _by_month(audit.where(F.col("action_code") == action), "ts", period)
+    imaged = imagings.select(*ARTIFACT_KEY, "billing_month").distinct()
     processed = F.col("processing_file_id").isNotNull() & F.col("image_count").isNotNull()
     pages = documents.where(processed).select(*ARTIFACT_KEY, "image_count")
     return imaged.join(pages, ARTIFACT_KEY)
@@ -140,7 +142,7 @@ def imaged_pages(
 ) -> DataFrame:
     """The documents and pages of :func:`imaging_charges` per month."""
     imaged = (
-        imaging_charges(audit.where(period.covers("ts")), documents, action)
+        imaging_charges(audit, documents, period, action)
         .groupBy(*LEDGER_KEY)
         .agg(F.count("*").alias("doc_count"), F.sum("image_count").alias("page_count"))
     )

@@ -60,7 +60,7 @@ def audit_edit_documents(
     field_ids: Collection[int] | None = None,
 ) -> DataFrame:
     """Count the distinct documents that each user mass-edited in a field at each instant."""
-    edits = _mass_edits(spark, source).where(period.covers("ts"))
+    edits = period.restrict(_mass_edits(spark, source))
     return mass_edits.documents_per_instant(mass_edits.field_mentions(edits, user_ids, field_ids))
 
 

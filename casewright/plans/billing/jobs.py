@@ -6,7 +6,7 @@ finishes it, and running a finished one again under a new id changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -63,7 +63,7 @@ class Meters:
         """Translation units per translated document."""
         eligible = self._having(self.rules.translation_app).select(WORKSPACE)
         items = metering.translation_units(self.tables["case_artifacts"])
-        return items.where(self.period.covers("created_on")).join(eligible, WORKSPACE, "left_semi")
+        return self.period.restrict(items, "created_on").join(eligible, WORKSPACE, "left_semi")
 
     def translation_daily(self) -> DataFrame:
         """Translation units per day."""
@@ -104,7 +104,7 @@ def run_monthly_billing(
     Beside the registry and the ledger it saves the workings: ``hosted_size``, ``published_size``,
     ``user_roster``, ``translation_daily``, ``imaged_pages`` and ``linked_split``.
     """
-    run = warehouse.begin(run_id)
+    run = warehouse.begin(run_id, month=month, rules=rules)
     tables = run.base
     meters = Meters(tables, month, rules)
     directory, posted = tables["workspace_directory"], tables[LEDGER]
@@ -163,7 +163,14 @@ def post_usage(
     Every table is scanned once however many months there are. The measures are replaced for the
     workspaces of the table ``workspaces_of``, and all else in the ledger is kept.
     """
-    run = warehouse.begin(run_id)
+    run = warehouse.begin(
+        run_id,
+        period=period,
+        measures=measures,
+        workspaces_of=workspaces_of,
+        rules=rules,
+        loaded_before=loaded_before,
+    )
     meters = Meters(run.base, period, rules, loaded_before)
     readings = [meters.reading(measure) for measure in measures]
     workspaces = run.base[workspaces_of]
@@ -175,7 +182,7 @@ def refresh_linked_split(
     warehouse: Warehouse, month: Period, run_id: str | None = None
 ) -> Snapshot:
     """Replace the split of repository storage, without posting anything."""
-    run = warehouse.begin(run_id)
+    run = warehouse.begin(run_id, month=month)
     hosted = Meters(run.base, month).hosted_size()
     run.save(LINKED_SPLIT, metering.linked_split(hosted, run.base[LEDGER]))
     return run.publish()
@@ -185,7 +192,7 @@ def sync_registry(
     warehouse: Warehouse, rules: BillingRules = BillingRules(), run_id: str | None = None
 ) -> Snapshot:
     """Merge the workspace directory into the registry, without billing."""
-    run = warehouse.begin(run_id)
+    run = warehouse.begin(run_id, rules=rules)
     directory = run.base["workspace_directory"]
     run.save(REGISTRY, registry.sync_registry(run.base[REGISTRY], directory, rules))
     return run.publish()
@@ -193,7 +200,7 @@ def sync_registry(
 
 def open_month(warehouse: Warehouse, month: Period, run_id: str | None = None) -> Snapshot:
     """Give every registered workspace, deleted ones too, a ledger row for the month."""
-    run = warehouse.begin(run_id)
+    run = warehouse.begin(run_id, month=month)
     run.save(LEDGER, ledger.seed_ledger(run.base[LEDGER], run.base[REGISTRY], month))
     return run.publish()
 
@@ -205,7 +212,7 @@ def close_requests(tables: Tables, request: str) -> DataFrame:
 
 def close_workspaces(
     warehouse: Warehouse,
-    workspaces: DataFrame | Iterable[int],
+    workspaces: DataFrame | Collection[int],
     month: Period,
     archive: bool = False,
     run_id: str | None = None,
@@ -214,7 +221,7 @@ def close_workspaces(
 
     Ids that are not registered are ignored. Returns the closure report from the saved tables.
     """
-    run = warehouse.begin(run_id)
+    run = warehouse.begin(run_id, workspaces=workspaces, month=month, archive=archive)
     registered, posted = run.base[REGISTRY], run.base[LEDGER]
     if isinstance(workspaces, DataFrame):
         closing = registered.join(workspaces.select(WORKSPACE), WORKSPACE, "left_semi")

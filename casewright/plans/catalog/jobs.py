@@ -29,7 +29,7 @@ def reconcile_catalog(
     Nothing is added to the catalog: ``new_clients``, ``new_matters``, ``new_workspaces`` and the
     workspace load file are saved for staff to check and import.
     """
-    run = warehouse.begin(run_id)
+    run = warehouse.begin(run_id, rules=rules)
     objects, directory = run.base[CATALOG], run.base["workspace_directory"]
     drift = catalog.status_drift(objects, directory, rules)
     saved = run.save_all(
@@ -48,7 +48,7 @@ def export_workspace_load_file(
     warehouse: Warehouse, rules: CatalogRules = CatalogRules(), run_id: str | None = None
 ) -> Snapshot:
     """Write the load file of uncatalogued workspaces. Its parts, in name order, form one file."""
-    run = warehouse.begin(run_id)
+    run = warehouse.begin(run_id, rules=rules)
     missing = catalog.new_workspaces(run.base["workspace_directory"], run.base[CATALOG], rules)
     _export_load_file(run, run.save(NEW_WORKSPACES, missing))
     return run.publish()
@@ -61,7 +61,7 @@ def import_workspace_load_file(
 
     Returns every record with its outcome. Importing the same file again adds nothing.
     """
-    run = warehouse.begin(run_id)
+    run = warehouse.begin(run_id, path=path)
     objects = run.base[CATALOG]
     records = read_load_file(warehouse.spark, path, list(catalog_import.IMPORT_FIELDS))
     destination = F.when(F.col("outcome") == "rejected", QUARANTINED).otherwise(IMPORTED)

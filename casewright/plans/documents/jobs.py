@@ -22,7 +22,7 @@ def fill_document_dates(warehouse: Warehouse, search: SavedSearch, run_id: str)
 
     A run id that was used before is refused, and a restart keeps the backup that it had written.
     """
-    run = warehouse.begin(run_id)
+    run = warehouse.begin(run_id, search=search)
     documents = run.base[DOCUMENTS]
     backup = dates.date_backup(documents, search, run.run_id)
     run.add_partitions(DATE_BACKUPS, backup, run.run_id)
@@ -34,7 +34,7 @@ def restore_document_dates(
     warehouse: Warehouse, backup_id: str, run_id: str | None = None
 ) -> Snapshot:
     """Put back the dates that the fill ``backup_id`` found. Other columns keep later changes."""
-    run = warehouse.begin(run_id)
+    run = warehouse.begin(run_id, backup_id=backup_id)
     if backup_id not in run.base.partition_labels(DATE_BACKUPS):
         raise ValueError(f"there is no date backup {backup_id!r} in {warehouse.root}")
     backup = run.base.partitions(DATE_BACKUPS, [backup_id])

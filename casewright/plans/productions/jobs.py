@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import astuple
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from casewright.functions.documents import bates_number, bates_prefix
 from casewright.operators import images, productions, tags
@@ -27,21 +27,27 @@ INDEX_LOAD_FILE = "production_index_load_file"
 IMAGE_MANIFEST = "image_manifest"
 IMAGE_EXTENSIONS = "image_extensions"
 
+# Productions: a DataFrame of workspace and production ids, or a mapping from one to the other.
+Chosen = DataFrame | Mapping[int, int]
 
-def _one_per_workspace(warehouse: Warehouse, chosen: DataFrame | Mapping[int, int]) -> DataFrame:
-    if not isinstance(chosen, DataFrame):
-        schema = "workspace_id long, production_id long"
-        return warehouse.spark.createDataFrame(list(chosen.items()), schema)
-    chosen = chosen.select(*PRODUCTION_KEY).distinct()
-    ambiguous = chosen.groupBy(WORKSPACE).count().where("count > 1").first()
+
+def _production_ids(spark: SparkSession, chosen: Chosen) -> DataFrame:
+    if isinstance(chosen, DataFrame):
+        return chosen.select(*PRODUCTION_KEY)
+    return spark.createDataFrame(list(chosen.items()), "workspace_id long, production_id long")
+
+
+def _one_per_workspace(production_ids: DataFrame) -> DataFrame:
+    distinct = production_ids.distinct()
+    ambiguous = distinct.groupBy(WORKSPACE).count().where("count > 1").first()
     if ambiguous:
         raise ValueError(f"more than one production was chosen in workspace {ambiguous[WORKSPACE]}")
-    return chosen
+    return distinct
 
 
 def link_production_families(
     warehouse: Warehouse,
-    chosen: DataFrame | Mapping[int, int] | None = None,
+    chosen: Chosen | None = None,
     columns: BatesColumns = BatesColumns(),
     run_id: str | None = None,
 ) -> Snapshot:
@@ -51,7 +57,7 @@ def link_production_families(
     taken. Old and new values are swapped in one step. ``LINKED_PRODUCTIONS`` and ``FAMILY_LINKS``
     record what was chosen and what was written.
     """
-    run = warehouse.begin(run_id)
+    run = warehouse.begin(run_id, chosen=chosen, columns=columns)
     documents, listings = run.base[DOCUMENTS], run.base[LISTINGS]
     unknown = [name for name in astuple(columns) if name not in documents.columns]
     if unknown:
@@ -59,7 +65,7 @@ def link_production_families(
     if chosen is None:
         chosen = productions.latest_productions(listings)
     else:
-        chosen = _one_per_workspace(warehouse, chosen)
+        chosen = _one_per_workspace(_production_ids(warehouse.spark, chosen))
     in_scope = listings.join(run.save(LINKED_PRODUCTIONS, chosen), PRODUCTION_KEY, "left_semi")
     produced = productions.produced_documents(documents, in_scope, columns)
     links = run.save(FAMILY_LINKS, productions.family_links(produced, columns))
@@ -78,39 +84,52 @@ def export_production_index(warehouse: Warehouse, run_id: str | None = None) ->
     return run.publish()
 
 
-def tagged_images(tables: Tables, tag: str) -> DataFrame:
-    """The produced images of the documents that carry the choice named ``tag``."""
+def tagged_images(tables: Tables, tag: str, chosen: Chosen | None = None) -> DataFrame:
+    """The produced images of the documents tagged ``tag``, in the chosen productions or in all."""
+    listings = tables[LISTINGS]
+    if chosen is not None:
+        wanted = _production_ids(listings.sparkSession, chosen)
+        listings = listings.join(wanted, PRODUCTION_KEY, "left_semi")
     tagged = tags.tagged_documents(tables[DOCUMENTS], tables["case_artifacts"], tag)
-    return images.image_manifest(tables[FILES], tables[LISTINGS], tagged)
+    return images.image_manifest(tables[FILES], listings, tagged)
 
 
-def _save_manifest(run: Run, tag: str, prefix: str) -> DataFrame:
-    return run.save(IMAGE_MANIFEST, images.with_new_locations(tagged_images(run.base, tag), prefix))
+def _save_manifest(run: Run, tag: str, prefix: str, chosen: Chosen | None) -> DataFrame:
+    manifest = images.with_new_locations(tagged_images(run.base, tag, chosen), prefix)
+    return run.save(IMAGE_MANIFEST, manifest)
 
 
 def plan_image_relocation(
-    warehouse: Warehouse, tag: str, prefix: str, run_id: str | None = None
+    warehouse: Warehouse,
+    tag: str,
+    prefix: str,
+    chosen: Chosen | None = None,
+    run_id: str | None = None,
 ) -> Snapshot:
     """Save the manifest that :func:`relocate_images` would follow, and change no file."""
-    run = warehouse.begin(run_id)
-    _save_manifest(run, tag, prefix)
+    run = warehouse.begin(run_id, tag=tag, prefix=prefix, chosen=chosen)
+    _save_manifest(run, tag, prefix, chosen)
     return run.publish()
 
 
 def relocate_images(
-    warehouse: Warehouse, tag: str, prefix: str, run_id: str | None = None
+    warehouse: Warehouse,
+    tag: str,
+    prefix: str,
+    chosen: Chosen | None = None,
+    run_id: str | None = None,
 ) -> Snapshot:
     """Point the produced images of tagged documents at replacements named by Bates number.
 
     The manifest of original and new locations is saved first, and the extensions in it are
     reported as ``IMAGE_EXTENSIONS``. Only metadata changes; no image is moved.
     """
-    run = warehouse.begin(run_id)
-    manifest = _save_manifest(run, tag, prefix)
+    run = warehouse.begin(run_id, tag=tag, prefix=prefix, chosen=chosen)
+    manifest = _save_manifest(run, tag, prefix, chosen)
     run.save_all(
         {
             IMAGE_EXTENSIONS: images.extension_counts(manifest),
-            FILES: images.point_files_at(run.base[FILES], manifest, "new_location"),
+            FILES: images.relocate(run.base[FILES], manifest),
         }
     )
     return run.publish()
@@ -121,9 +140,8 @@ def revert_image_relocation(
 ) -> Snapshot:
     """Point the images that the run ``relocation_id`` moved back at their original locations."""
     relocation = warehouse.published_by(relocation_id)
-    if relocation is None or IMAGE_MANIFEST not in relocation:
+    if relocation is None or not (relocation.wrote(IMAGE_MANIFEST) and relocation.wrote(FILES)):
         raise ValueError(f"there is no image relocation {relocation_id!r} in {warehouse.root}")
-    run = warehouse.begin(run_id)
-    manifest = relocation[IMAGE_MANIFEST]
-    run.save(FILES, images.point_files_at(run.base[FILES], manifest, "original_location"))
+    run = warehouse.begin(run_id, relocation_id=relocation_id)
+    run.save(FILES, images.revert_relocation(run.base[FILES], relocation[IMAGE_MANIFEST]))
     return run.publish()

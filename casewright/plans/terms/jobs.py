@@ -14,15 +14,17 @@ TERM_LISTS = "term_lists"
 
 
 def publish_term_reports(
-    warehouse: Warehouse, reports: DataFrame | None = None, run_id: str | None = None
+    warehouse: Warehouse, reports: DataFrame | str | None = None, run_id: str | None = None
 ) -> Snapshot:
     """Save each report's count of control numbers hit, and the list of terms for each of them.
 
-    ``reports`` holds workspace and report ids, such as those that ``find_reports`` gives; by
-    default all reports are taken.
+    ``reports`` holds workspace and report ids, or is the start of the reports' names. By default
+    all reports are taken.
     """
-    run = warehouse.begin(run_id)
+    run = warehouse.begin(run_id, reports=reports)
     links = run.base["term_links"]
+    if isinstance(reports, str):
+        reports = terms.find_reports(run.base["case_artifacts"], reports)
     if reports is not None:
         links = links.join(reports.select(*REPORT_KEY), REPORT_KEY, "left_semi")
     hits = terms.term_hits(links, run.base["case_artifacts"], run.base["case_documents"])

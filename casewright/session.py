@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Parquet rows take several times their file size in memory, which matters for broadcasts.
+    "spark.sql.sources.fileCompressionFactor": "5",
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

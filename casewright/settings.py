@@ -5,10 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from casewright.functions.columns import ColumnOrName, as_column
-from casewright.functions.times import instant
+from casewright.functions.times import instant, month_of
 
 # The action codes of the platform's audit log.
 VIEW_ACTION = 1
@@ -27,7 +28,11 @@ DELETED_STATUS = "Deleted"
 REPLACEMENT_TAG = "Replace Images"
 REPLACEMENT_PREFIX = "/replacement"
 
+# A table partitioned by the month of its column "ts" calls the partition column "ts_month".
+MONTH_PARTITION_SUFFIX = "_month"
+
 _TICK = timedelta(microseconds=1)
+_LONGEST_CYCLE = timedelta(days=31)
 
 
 def _next_month(day: date) -> date:
@@ -51,25 +56,55 @@ class Period:
         start = datetime.strptime(first, "%Y-%m")
         return cls(start, _next_month(datetime.strptime(last or first, "%Y-%m")) - _TICK)
 
+    @classmethod
+    def before(cls, moment: datetime) -> Period:
+        """All time up to, but without, a moment."""
+        return cls(datetime.min, moment - _TICK)
+
+    def with_past(self) -> Period:
+        """The period and all time before it."""
+        return Period(datetime.min, self.last)
+
+    def with_future(self) -> Period:
+        """The period and all time after it."""
+        return Period(self.first, datetime.max)
+
     @property
-    def month_starts(self) -> list[date]:
-        """The first day of every month that the period touches."""
+    def billing_months(self) -> list[date]:
+        """The first day of each ledger month that the period is billed under.
+
+        A period of up to 31 days, such as the 26th to the 25th, is one billing cycle and goes
+        under the month in which it starts. A longer one is billed by calendar month.
+        """
         starts = [self.first.date().replace(day=1)]
-        while _next_month(starts[-1]) <= self.last.date():
-            starts.append(_next_month(starts[-1]))
+        if self.last - self.first >= _LONGEST_CYCLE:
+            while _next_month(starts[-1]) <= self.last.date():
+                starts.append(_next_month(starts[-1]))
         return starts
 
     @property
     def month(self) -> date:
-        """The ledger month of a period that lies within one month."""
-        if len(self.month_starts) > 1:
+        """The ledger month of a period that is one billing cycle."""
+        if len(self.billing_months) > 1:
             raise ValueError(f"expected a single month, got {self.first} to {self.last}")
-        return self.month_starts[0]
+        return self.billing_months[0]
+
+    def billing_month_of(self, timestamp: ColumnOrName) -> Column:
+        """The ledger month of a time within the period."""
+        return month_of(timestamp) if len(self.billing_months) > 1 else F.lit(self.month)
 
     def covers(self, timestamp: ColumnOrName) -> Column:
-        """A plain range test on the raw column, so that it is pushed down to the scan."""
+        """Whether a time lies in the period."""
         return as_column(timestamp).between(instant(self.first), instant(self.last))
 
+    def restrict(self, rows: DataFrame, timestamp: str = "ts") -> DataFrame:
+        """The rows of the period. Of a table partitioned by month, no other month is read."""
+        partition = timestamp + MONTH_PARTITION_SUFFIX
+        if partition in rows.columns:
+            months = [month_of(instant(end)) for end in (self.first, self.last)]
+            rows = rows.where(F.col(partition).between(*months))
+        return rows.where(self.covers(timestamp))
+
 
 DEFAULT_MONTH = Period.months("2024-06")
 DEFAULT_YEAR_TO_DATE = Period.months("2024-01", "2024-06")

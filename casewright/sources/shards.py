@@ -11,9 +11,9 @@ from pyspark.sql.types import StructType
 from casewright.sources.schemas import WORKSPACE
 
 
-def write_shards(rows: DataFrame, root: str, shard_column: str) -> None:
+def write_shards(rows: DataFrame, root: str, *shard_columns: str) -> None:
     """Write one folder per shard. A large shard is written by many tasks, a small one by one."""
-    rows.hint("rebalance", shard_column).write.partitionBy(shard_column).parquet(root)
+    rows.hint("rebalance", *shard_columns).write.partitionBy(*shard_columns).parquet(root)
 
 
 def scan_shards(

@@ -4,6 +4,7 @@ Parquet has neither updates nor transactions. A *run* therefore writes the next
 table into a folder of its own, and publishes them together by creating one small manifest::
 
     <root>/runs/<run id>/<version>/<table>/attempt-<n>/    data, never changed once written
+    <root>/arguments/<run id>.txt                          what a named run was asked to do
     <root>/versions/<version>.json                         the folders that make up each table
 
 Readers follow the highest version. Nothing is overwritten or removed, so earlier versions stay
@@ -69,6 +70,11 @@ class Snapshot:
             return self.warehouse.read(self.tables[name])
         return self.warehouse.source[name]
 
+    def wrote(self, name: str) -> bool:
+        """Whether the snapshot's own run wrote to the table, rather than inheriting it."""
+        parts = self.tables[name].folders.values() if name in self else []
+        return any(folder.startswith(f"runs/{self.run_id}/") for part in parts for folder in part)
+
     def partition_labels(self, name: str) -> list[str]:
         """The partitions of a saved table; none if it was never saved."""
         return sorted(self.tables[name].folders) if name in self else []
@@ -115,13 +121,24 @@ class Warehouse:
                     return snapshot
         return None
 
-    def begin(self, run_id: str | None = None) -> Run:
-        """Start a run, or resume the stopped run of that id, which must have the same arguments."""
-        run_id = run_id or uuid4().hex
+    def begin(self, run_id: str | None = None, **arguments: object) -> Run:
+        """Start a run, or resume the stopped run of that id.
+
+        A resumed run reuses the tables that it had completed, so it is refused unless the job's
+        ``arguments`` are those that it began with. Of a DataFrame only the columns are compared.
+        """
+        if run_id is None:
+            return Run(self.current(), uuid4().hex)
         if not _RUN_ID.fullmatch(run_id):
             raise ValueError(f"a run id holds only letters, digits, '_', '.' and '-': {run_id!r}")
         if self.published_by(run_id):
             raise RunAlreadyPublished(f"run {run_id!r} is already published in {self.root}")
+        note = f"{self.root}/arguments/{run_id}.txt"
+        if self.files.exists(note):
+            if (began_with := self.files.read_text(note)) != repr(arguments):
+                raise ValueError(f"run {run_id!r} began with other arguments: {began_with}")
+        elif arguments:
+            self.files.create_text(note, repr(arguments))
         return Run(self.current(), run_id)
 
     def publish(self, tables: Mapping[str, DataFrame], run_id: str | None = None) -> Snapshot:

@@ -43,10 +43,13 @@ def start_stream(
         apply_batch(run, batch)
         run.publish()
 
+    checkpoint = f"{warehouse.root}/checkpoints/{name}"
+    if warehouse.published_by(f"{name}-0") and not warehouse.files.exists(checkpoint):
+        raise RuntimeError(f"{checkpoint} is gone, so new batches would pass for published ones")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         feed.writeStream.foreachBatch(commit)
-        .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )

@@ -73,7 +73,8 @@ def start_imaged_pages(
     """Keep ``IMAGING_USAGE``. ``IMAGING_CHARGES`` remembers each document charged in a month."""
 
     def apply_batch(run: Run, batch: DataFrame) -> None:
-        imaged = metering.imaging_charges(batch, run.base["case_documents"], rules.imaging_action)
+        documents = run.base["case_documents"]
+        imaged = metering.imaging_charges(batch, documents, action=rules.imaging_action)
         due = _with_app(imaged, run, rules.processing_app)
         month = F.col("billing_month")
         charged = append_new(run, IMAGING_CHARGES, due, [*ARTIFACT_KEY, "billing_month"], month)

@@ -139,6 +139,16 @@ def test_monthly_run(spark, tables_with):
     assert_rows(result, f"{columns} review_gb repository_gb", expected)
 
 
+def test_a_cycle_across_two_months_is_billed_under_the_first(warehouse_with):
+    sizes = [(at("05-25"), 9 * GIB), (at("05-26"), GIB), (at("06-25"), 2 * GIB)]
+    warehouse = warehouse_with(
+        workspace_directory=listed(1),
+        storage_stats=records("ts billable_bytes", *sizes, (at("06-25 00:00:01"), 9 * GIB)),
+    )
+    snapshot = jobs.run_monthly_billing(warehouse, Period(at("05-26"), at("06-25")))
+    assert_rows(snapshot[LEDGER], "billing_month hosted_gb", [(MAY_1, 2)])
+
+
 def test_monthly_run_survives_a_stop_and_a_repeat(spark, sample_warehouse, tmp_path):
     source = sample_warehouse.source
     with stop_before_saving(LEDGER):

@@ -75,7 +75,7 @@ def test_time_slots_ignore_daylight_saving(spark):
 
 def test_periods():
     winter = Period.months("2023-12", "2024-02")
-    assert winter.month_starts == [date(2023, 12, 1), date(2024, 1, 1), date(2024, 2, 1)]
+    assert winter.billing_months == [date(2023, 12, 1), date(2024, 1, 1), date(2024, 2, 1)]
     assert winter.last == datetime(2024, 2, 29, 23, 59, 59, 999_999)
     with pytest.raises(ValueError, match="single month"):
         assert winter.month

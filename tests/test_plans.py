@@ -5,7 +5,10 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from casewright.cli import main
 from casewright.reports import REPORTS
+from casewright.statements import statement
+from tests.helpers import assert_matches_sql
 
 BATCH_QUERIES = [name for name in REPORTS if not name.startswith("stream_")]
 UNWANTED = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|CollectLimit")
@@ -41,7 +44,7 @@ def test_no_step_pairs_all_rows_or_leaves_the_jvm(spark, sample_data, monkeypatc
         ("storage_peaks", "storage_stats", "GreaterThanOrEqual(ts,2024-06-01", "linked_bytes"),
         ("published_size", "case_artifacts", "EqualTo(kind,data_source)", "translated_text"),
         ("mass_edit_bursts", "audit_records", "EqualTo(action_code,4)", "details"),
-        ("coding_as_of", "audit_records", "LessThan(ts,2024-06-01", "loaded_at"),
+        ("coding_as_of", "audit_records", "LessThanOrEqual(ts,2024-05-31T23:59:59.9", "loaded_at"),
         ("image_extensions", "case_files", "EqualTo(file_type,3)", "file_location"),
         ("production_families", "case_documents", "IsNotNull(begin_attach)", "custodians"),
     ],
@@ -57,3 +60,35 @@ def test_filters_and_columns_reach_the_scan(spark, sample_data, name, table, pus
 )
 def test_no_filter_repeats_the_xml_parsing(spark, sample_data, name):
     assert plan_of(REPORTS[name](spark, sample_data / "sf0.001")).count("from_xml(") == 1
+
+
+@pytest.fixture(scope="module")
+def partitioned(spark, sample_data, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("p")
+    main(["partition", "--data", str(sample_data / "sf0.001"), "--out", str(folder)])
+    return folder
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "imaged_pages",
+        "storage_peaks",
+        "unbilled_usage",
+        "idle_billable_users",
+        "audit_edit_documents",
+        "mass_edit_undo_overlay",
+        "coding_as_of",
+    ],
+)
+def test_other_months_of_a_partitioned_log_are_skipped(spark, sample_data, partitioned, name):
+    result = REPORTS[name](spark, partitioned)
+    assert re.search(r"PartitionFilters: .*ts_month#\d+ [<>]= 2024-0[56]-01", plan_of(result))
+    assert_matches_sql(result, sample_data / "sf0.001", statement(name))
+
+
+@pytest.mark.parametrize(
+    "name", ["monthly_billing_run", "audit_payload_validation", "stream_review_sessions"]
+)
+def test_jobs_and_streams_accept_partitioned_tables(spark, sample_data, partitioned, name):
+    assert_matches_sql(REPORTS[name](spark, partitioned), sample_data / "sf0.001", statement(name))

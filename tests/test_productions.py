@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from casewright import BatesColumns
-from casewright.operators.images import point_files_at
+from casewright.operators.images import relocate
 from casewright.plans.productions import jobs, queries
 from casewright.plans.productions.jobs import DOCUMENTS, FILES, LISTINGS
 from tests.helpers import assert_rows, assert_same, records, stop_before_saving
@@ -125,7 +125,7 @@ def test_manifest_reveals_clashing_paths(spark, imaged):
 
 
 def test_relocation_can_be_repeated_and_reverted(imaged):
-    moved = jobs.relocate_images(imaged, "Redo", "/new", "move")
+    moved = jobs.relocate_images(imaged, "Redo", "/new", run_id="move")
     changed = moved[FILES].where("file_location <> 'old'")
     assert_rows(changed, "file_id file_location", [(1, "/new/1/7/P1.tif"), (2, "/new/1/7/")])
     assert_rows(moved[jobs.IMAGE_EXTENSIONS], "*", [(".tif", 2), ("", 1)])
@@ -133,8 +133,22 @@ def test_relocation_can_be_repeated_and_reverted(imaged):
     assert_same(jobs.revert_image_relocation(imaged, "move")[FILES], imaged.source[FILES])
 
 
+def test_a_revert_leaves_later_moves_alone(imaged):
+    jobs.relocate_images(imaged, "Redo", "/new", run_id="first")
+    later = jobs.relocate_images(imaged, "Redo", "/newer")
+    assert_same(jobs.revert_image_relocation(imaged, "first", "undo")[FILES], later[FILES])
+    with pytest.raises(ValueError, match="no image relocation"):
+        jobs.revert_image_relocation(imaged, "undo")
+
+
+@pytest.mark.parametrize(("production", "images"), [(7, 3), (8, 0)])
+def test_relocation_can_be_limited_to_a_production(imaged, production, images):
+    snapshot = jobs.plan_image_relocation(imaged, "Redo", "/new", chosen={1: production})
+    assert snapshot[jobs.IMAGE_MANIFEST].count() == images
+
+
 def test_a_file_whose_guid_changed_is_left_alone(imaged):
     manifest = jobs.plan_image_relocation(imaged, "Redo", "/new")[jobs.IMAGE_MANIFEST]
     files = imaged.current()[FILES].replace("g1", "replaced")
-    relocated = point_files_at(files, manifest, "new_location")
+    relocated = relocate(files, manifest)
     assert_rows(relocated.where("file_location <> 'old'"), "file_id", [(2,)])

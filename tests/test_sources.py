@@ -51,6 +51,13 @@ def test_restart_after_another_run_starts_over(spark, warehouse):
     assert sizes(warehouse.publish({"a": spark.range(3)}, "slow")) == ("slow", 3, 2)
 
 
+def test_restart_with_other_arguments_is_refused(warehouse):
+    warehouse.begin("run", month="May")
+    with pytest.raises(ValueError, match="began with other arguments.*May"):
+        warehouse.begin("run", month="June")
+    assert warehouse.begin("run", month="May").publish().run_id == "run"
+
+
 def test_completed_and_overtaken_runs_are_refused(warehouse):
     overtaken = warehouse.begin("slow")
     warehouse.begin("fast").publish()

@@ -119,6 +119,13 @@ def test_a_late_record_joins_two_sessions_across_months(warehouse_with, inbox):
     assert all("review-sessions-0/" in file for file in january.inputFiles())
 
 
+def test_a_stream_without_its_checkpoint_does_not_start(warehouse_with, inbox):
+    warehouse = warehouse_with()
+    warehouse.begin("hosted-size-0").publish()
+    with pytest.raises(RuntimeError, match="is gone"):
+        drain(usage.start_hosted_size, warehouse, inbox, "storage_stats")
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
 def test_appended_folders_are_joined(spark, tmp_path, monkeypatch, broadcast_limit):
     monkeypatch.setattr(sink, "MAX_FOLDERS_PER_PARTITION", 2)

@@ -5,7 +5,6 @@ from itertools import combinations
 
 import pytest
 
-from casewright.operators.terms import find_reports
 from casewright.plans.terms import jobs, queries
 from tests.helpers import assert_rows, records
 
@@ -37,8 +36,7 @@ def searched(warehouse_with):
 
 
 def test_chosen_reports_are_listed_by_control_number(searched):
-    reports = find_reports(searched.source["case_artifacts"], "100%")
-    snapshot = jobs.publish_term_reports(searched, reports)
+    snapshot = jobs.publish_term_reports(searched, reports="100%")
     assert_rows(snapshot[jobs.HIT_COUNTS], "report_id doc_count", [(8, 1)])
     terms = "Bribe; fraud & <co>; fraud & <co>; fraud & <co>"
     expected = [("N1", "B1", terms), ("n1 ", "B2", terms), (None, None, None)]
