@@ -63,11 +63,13 @@ def _anchors(documents: DataFrame) -> DataFrame:
     )
     anchor = F.when(F.count("*") > 1, F.min("artifact_id"))
     keys = ["value", "role", WORKSPACE]
+    by_number = F.when(F.col("role") == "number", F.col("anchor"))
+    by_bates = F.when(F.col("role") == "bates", F.col("anchor"))
     return (
         with_group_values(mentions, keys, {"anchor": anchor}, id_block("artifact_id"))
         .where(F.col("anchor").isNotNull())
         .groupBy(*ARTIFACT_KEY)
-        .agg(F.collect_set("anchor").alias("anchors"))
+        .agg(F.array(F.min(by_number), F.max(by_number), F.min(by_bates)).alias("anchors"))
         .withColumn("node", F.array_min("anchors"))
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from casewright.functions.columns import is_true
 from casewright.functions.text import is_one_of
 from casewright.operators.metering import monthly_peaks
+from casewright.primitives.skew import MAX_BROADCAST_KEYS
 from casewright.settings import DELETED_STATUS, Period
 from casewright.sources.schemas import AUDIT_KEY, LEDGER_KEY, WORKSPACE, WORKSPACE_USER_KEY
 
@@ -49,30 +50,32 @@ def unbilled_usage(
 ) -> DataFrame:
     """Workspaces in use during the month that billing does not know or has closed.
 
-    Nearly all audit rows belong to workspaces that are billed, and go before anything is counted.
+    Nearly all audit rows belong to workspaces that are billed. If those are few enough to be
+    broadcast, their rows are dropped in the scan; otherwise once they have been counted.
     """
-    reason = F.when(F.col("deleted_on") < month.month, "closed").when(
-        is_one_of("status", [DELETED_STATUS]), "marked_deleted"
+    reason = (
+        F.when(F.col("deleted_on") < month.first.date(), "closed")
+        .when(is_one_of("status", [DELETED_STATUS]), "marked_deleted")
+        .otherwise("billed")
     )
     standing = registry.select(WORKSPACE, reason.alias("reason"))
-    billed = standing.where(F.col("reason").isNull())
-
-    def unbilled(rows: DataFrame) -> DataFrame:
-        return month.restrict(rows).join(billed, WORKSPACE, "left_anti")
-
+    billed = standing.where(F.col("reason") == "billed").select(WORKSPACE)
+    if billed.count() <= MAX_BROADCAST_KEYS:
+        audit = audit.join(F.broadcast(billed), WORKSPACE, "left_anti")
     worked = (
-        unbilled(audit)
+        month.restrict(audit)
         .select(*AUDIT_KEY, "user_id")
         .distinct()
         .groupBy(WORKSPACE)
         .agg(F.count("*").alias("audit_count"), F.count_distinct("user_id").alias("active_users"))
     )
     return (
-        monthly_peaks(unbilled(samples), month)
+        monthly_peaks(samples, month)
         .join(worked, WORKSPACE, "full")
         .join(standing, WORKSPACE, "left")
         .select(WORKSPACE, "reason", "peak_gb", "audit_count", "active_users")
         .fillna({"reason": "unregistered", "audit_count": 0, "active_users": 0})
+        .where(F.col("reason") != "billed")
     )
 
 

@@ -68,7 +68,7 @@ def hits_with_family(links: DataFrame, artifacts: DataFrame, documents: DataFram
         WORKSPACE, F.col("artifact_id").alias("doc_id"), family_key().alias("family")
     )
     known_terms = artifacts.select(WORKSPACE, F.col("artifact_id").alias("term_id"))
-    hits = links.join(known_terms, _TERM_KEY, "left_semi").distinct().join(members, _DOCUMENT_KEY)
+    hits = links.distinct().join(known_terms, _TERM_KEY, "left_semi").join(members, _DOCUMENT_KEY)
     family_sizes = members.groupBy(WORKSPACE, "family").agg(F.count("*").alias("size"))
     # A document without a family key matches no size and is a family of its own.
     reach = (
@@ -99,20 +99,22 @@ def _shared_documents(links: DataFrame) -> DataFrame:
     """For each two terms of a report that have a document in common, how many they have.
 
     A document's terms are hashed into a fixed number of tiles, so it yields a bounded number of
-    tile combinations however many terms hit it. Equal combinations are counted across documents,
-    and that shuffle also spreads those of one heavy document. Only then is each distinct
-    combination expanded, into term pairs that are all part of the result.
+    tile combinations however many terms hit it. Equal combinations are counted across documents
+    and dealt out to all cores, as their size does not show the work in them. Only then is each
+    distinct combination expanded, into term pairs that are all part of the result.
     """
     document = [*REPORT_KEY, "doc_id"]
     tile = F.pmod(F.xxhash64("term_id"), F.lit(_TILES_PER_DOCUMENT)).alias("tile")
     tiles = links.groupBy(*document, tile).agg(F.sort_array(F.collect_set("term_id")).alias("ids"))
     others = tiles.withColumnsRenamed({"tile": "other_tile", "ids": "other_ids"})
     one, other = F.col("one"), F.col("other")
+    cores = links.sparkSession.sparkContext.defaultParallelism
     return (
-        tiles.join(others, document)
+        tiles.join(others.hint("merge"), document)
         .where("tile < other_tile OR (tile = other_tile AND size(ids) > 1)")
         .groupBy(*REPORT_KEY, "tile", "other_tile", "ids", "other_ids")
         .agg(F.count("*").alias("docs"))
+        .repartition(cores, *REPORT_KEY, "tile", "other_tile")
         .withColumn("one", F.explode("ids"))
         .withColumn("other", F.explode("other_ids"))
         .where((F.col("tile") < F.col("other_tile")) | (one < other))

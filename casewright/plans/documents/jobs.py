@@ -25,7 +25,7 @@ def fill_document_dates(warehouse: Warehouse, search: SavedSearch, run_id: str)
     run = warehouse.begin(run_id, search=search)
     documents = run.base[DOCUMENTS]
     backup = dates.date_backup(documents, search, run.run_id)
-    run.add_partitions(DATE_BACKUPS, backup, run.run_id)
+    run.append(DATE_BACKUPS, backup, run.run_id)
     run.save(DOCUMENTS, dates.fill_dates(documents, search))
     return run.publish()
 

@@ -66,9 +66,9 @@ def link_production_families(
         chosen = productions.latest_productions(listings)
     else:
         chosen = _one_per_workspace(_production_ids(warehouse.spark, chosen))
-    in_scope = listings.join(run.save(LINKED_PRODUCTIONS, chosen), PRODUCTION_KEY, "left_semi")
-    produced = productions.produced_documents(documents, in_scope, columns)
-    links = run.save(FAMILY_LINKS, productions.family_links(produced, columns))
+    produced = productions.produced_documents(documents, listings, columns)
+    in_scope = produced.join(run.save(LINKED_PRODUCTIONS, chosen), PRODUCTION_KEY, "left_semi")
+    links = run.save(FAMILY_LINKS, productions.family_links(in_scope, columns))
     run.save(DOCUMENTS, update_from(documents, links, ARTIFACT_KEY))
     return run.publish()
 

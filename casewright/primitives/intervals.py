@@ -103,8 +103,9 @@ def overlapping_pairs(ranges: DataFrame, group: Sequence[str]) -> DataFrame:
             whole.alias("later"),
         )
     )
+    # Spark's size estimate does not see how tiling multiplies rows, so it must not broadcast them.
     return (
-        starts.join(tiles, ["block", "level", *group])
+        starts.join(tiles.hint("merge"), ["block", "level", *group])
         .where(F.col("earlier") < F.col("later"))
         .select(
             *group,

@@ -19,6 +19,9 @@ from casewright.functions.columns import ColumnOrName
 SALT = "_salt"
 SALT_COUNT = 4096
 
+# The most 8-byte keys that are ever broadcast on purpose.
+MAX_BROADCAST_KEYS = 2_000_000
+
 _ID_BLOCK_BITS = 10
 
 

@@ -35,6 +35,9 @@ _PARTITION_COLUMN = "partition_label"
 _UNPARTITIONED = ""
 _COMPACTED = ".compacted"
 
+# The partition of each row, or the one partition of all of them.
+Label = Column | str
+
 
 class RunAlreadyPublished(RuntimeError):
     """The run id belongs to a run that was completed."""
@@ -190,8 +193,7 @@ class Run:
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a whole table."""
-        folder = self._write_once(name, rows.write.parquet)
-        self._tables[name] = StoredTable(rows.schema.jsonValue(), {_UNPARTITIONED: [folder]})
+        self._tables[name] = self._write_partitions(name, rows, _UNPARTITIONED)
         return self._warehouse.read(self._tables[name])
 
     def save_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -212,25 +214,25 @@ class Run:
             self._tables[name] = StoredTable(written.schema, folders)
         return self._warehouse.read(written)
 
-    def add_partitions(
-        self, name: str, rows: DataFrame, label: Column | str, replacing: Collection[str] = ()
-    ) -> DataFrame:
-        """Append rows to a partitioned table, after dropping the partitions in ``replacing``.
-
-        ``label`` gives each row's partition, or is the one label for all of them.
-        """
-        if isinstance(label, str):
-            folder = self._write_once(name, rows.write.parquet)
-            written = StoredTable(rows.schema.jsonValue(), {label: [folder]})
-        else:
-            written = self._write_partitions(name, rows, label)
-        before = self.base.tables[name].folders if name in self.base else {}
-        folders = {kept: before[kept] for kept in before if kept not in replacing}
+    def append(self, name: str, rows: DataFrame, label: Label) -> DataFrame:
+        """Add rows to a partitioned table."""
+        written = self._write_partitions(name, rows, label)
+        folders = self._folders_before(name)
         for added, new_folders in written.folders.items():
             folders[added] = folders.get(added, []) + new_folders
         self._tables[name] = StoredTable(written.schema, folders)
         return self._warehouse.read(written)
 
+    def replace_partitions(
+        self, name: str, rows: DataFrame, label: Label, dropping: Collection[str] = ()
+    ) -> DataFrame:
+        """Replace the partitions that the rows fall into, and empty any others in ``dropping``."""
+        written = self._write_partitions(name, rows, label)
+        before = self._folders_before(name)
+        kept = {partition: before[partition] for partition in before if partition not in dropping}
+        self._tables[name] = StoredTable(written.schema, kept | written.folders)
+        return self._warehouse.read(written)
+
     def compact(self, name: str, max_folders: int) -> None:
         """Join a partition's appended folders into one wherever this run took them over the limit.
 
@@ -273,7 +275,13 @@ class Run:
         path = self._warehouse.files.write_once(f"{self._folder}/{name}", write)
         return path.removeprefix(f"{self._warehouse.root}/")
 
-    def _write_partitions(self, name: str, rows: DataFrame, label: Column) -> StoredTable:
+    def _folders_before(self, name: str) -> dict[str, list[str]]:
+        return dict(self.base.tables[name].folders) if name in self.base else {}
+
+    def _write_partitions(self, name: str, rows: DataFrame, label: Label) -> StoredTable:
+        if isinstance(label, str):
+            folder = self._write_once(name, rows.write.parquet)
+            return StoredTable(rows.schema.jsonValue(), {label: [folder]})
         labelled = rows.withColumn(_PARTITION_COLUMN, label.cast("string"))
         folder = self._write_once(name, labelled.write.partitionBy(_PARTITION_COLUMN).parquet)
         prefix = f"{_PARTITION_COLUMN}="

@@ -111,8 +111,7 @@ def start_mass_edit_alerts(
         parts = counts.unionByName(times.drop("artifact_id", "ts"), allowMissingColumns=True)
         windows = sink.merge_partitions(run, MASS_EDIT_WINDOWS, parts, month, _window_totals)
         alerts = windows.where(F.col("doc_count") >= min_documents)
-        rewritten = sink.touched_partitions(windows, month)
-        run.add_partitions(MASS_EDIT_ALERTS, alerts, month, replacing=rewritten)
+        run.replace_partitions(MASS_EDIT_ALERTS, alerts, month)
 
     window_start = F.window("ts", ALERT_WINDOW, ALERT_SLIDE)["start"].alias("window_start")
     feed = (
@@ -164,7 +163,7 @@ def start_review_sessions(
             in_reach = [month for month in saved if reached and month >= min(reached)]
             spans = spans.unionByName(run.base.partitions(SESSIONS, in_reach))
         sessions = _merge_sessions(spans, gap)
-        run.add_partitions(SESSIONS, sessions, month_of("ended_at"), replacing=in_reach)
+        run.replace_partitions(SESSIONS, sessions, month_of("ended_at"), dropping=in_reach)
 
     is_work = F.col("action_code").isin(VIEW_ACTION, EDIT_ACTION) & F.col("user_id").isNotNull()
     feed = audit.where(is_work).select(*AUDIT_KEY, "user_id", "action_code", "ts")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from casewright.primitives.skew import MAX_BROADCAST_KEYS
 from casewright.sources.warehouse import Run, RunAlreadyPublished, Snapshot, Warehouse
 
 # Reduces rows to one per key. Applying it to earlier results plus new rows must give the same as
@@ -18,9 +19,6 @@ Combine = Callable[[DataFrame], DataFrame]
 TIER_FAN_OUT = 8
 MAX_FOLDERS_PER_PARTITION = 48
 
-# Up to this many rows, a batch's 8-byte key hashes are broadcast.
-MAX_BROADCAST_KEYS = 2_000_000
-
 
 def start_stream(
     name: str,
@@ -76,7 +74,7 @@ def append_new(
             hashes = F.broadcast(rows.select(F.xxhash64(*keys).alias("key_hash")))
             known = known.join(hashes, F.xxhash64(*keys) == F.col("key_hash"), "left_semi")
         fresh = fresh.join(known, list(keys), "left_anti")
-    appended = run.add_partitions(name, fresh.select(rows.columns), partition)
+    appended = run.append(name, fresh.select(rows.columns), partition)
     run.compact(name, MAX_FOLDERS_PER_PARTITION)
     return appended
 
@@ -85,11 +83,9 @@ def merge_partitions(
     run: Run, name: str, rows: DataFrame, partition: Column, combine: Combine
 ) -> DataFrame:
     """Upsert the rows by rewriting the partitions that they fall into, and return those."""
-    if name not in run.base:
-        return run.add_partitions(name, combine(rows), partition)
-    touched = touched_partitions(rows, partition)
-    merged = combine(rows.unionByName(run.base.partitions(name, touched)))
-    return run.add_partitions(name, merged, partition, replacing=touched)
+    if name in run.base:
+        rows = rows.unionByName(run.base.partitions(name, touched_partitions(rows, partition)))
+    return run.replace_partitions(name, combine(rows), partition)
 
 
 def merge_tiered(run: Run, name: str, rows: DataFrame, combine: Combine) -> None:
@@ -102,7 +98,7 @@ def merge_tiered(run: Run, name: str, rows: DataFrame, combine: Combine) -> None
     absorbed = [f"tier-{tier}" for tier in range(top + 1)]
     if name in run.base:
         rows = rows.unionByName(run.base.partitions(name, absorbed))
-    run.add_partitions(name, combine(rows), absorbed[-1], replacing=absorbed)
+    run.replace_partitions(name, combine(rows), absorbed[-1], dropping=absorbed)
 
 
 def read_tiered(snapshot: Snapshot, name: str, combine: Combine) -> DataFrame:

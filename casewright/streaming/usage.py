@@ -75,7 +75,7 @@ def start_imaged_pages(
     def apply_batch(run: Run, batch: DataFrame) -> None:
         documents = run.base["case_documents"]
         imaged = metering.imaging_charges(batch, documents, action=rules.imaging_action)
-        due = _with_app(imaged, run, rules.processing_app)
+        due = run.save("last_imaging_batch", _with_app(imaged, run, rules.processing_app))
         month = F.col("billing_month")
         charged = append_new(run, IMAGING_CHARGES, due, [*ARTIFACT_KEY, "billing_month"], month)
         increments = charged.select(

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from casewright import BillingRules, Period, Warehouse
-from casewright.operators import registry
+from casewright.operators import invoice_checks, registry
 from casewright.plans.billing import jobs, queries
 from casewright.plans.billing.jobs import LEDGER, REGISTRY
 from tests.helpers import GIB, assert_rows, assert_same, at, records, stop_before_saving
@@ -236,3 +236,23 @@ def test_a_skipped_month_has_nothing_to_compare_with(spark, tables_with):
     tables = tables_with(storage_stats=records("ts billable_bytes", *sizes))
     expected = [(4, None, False), (5, 1, False), (7, 2, True), (90, None, False)]
     assert_rows(queries.usage_month_over_month(spark, tables), "peak_gb change_gb jumped", expected)
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_unbilled_usage_gives_the_first_reason(spark, tables_with, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(invoice_checks, "MAX_BROADCAST_KEYS", broadcast_limit)
+    work = records("workspace_id", (1,), (2,), (4,), (4,), audit_id=1, ts=at("06-05"))
+    tables = tables_with(
+        billing_registry=records(
+            "workspace_id status deleted_on",
+            (1, "Active", JUNE_1),
+            (2, "Deleted", MAY_1),
+            (3, "deleted ", None),
+            (5, "Deleted", MAY_1),
+        ),
+        storage_stats=records("workspace_id ts billable_bytes", (3, at("06-05"), GIB)),
+        audit_records=work,
+    )
+    expected = [(2, "closed", None, 1), (3, "marked_deleted", 1, 0), (4, "unregistered", None, 1)]
+    unbilled = queries.unbilled_usage(spark, tables)
+    assert_rows(unbilled, "workspace_id reason peak_gb audit_count", expected)

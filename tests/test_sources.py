@@ -76,14 +76,16 @@ def test_current_is_the_last_of_many_versions(warehouse):
 
 
 def test_partitions_are_appended_or_replaced(spark, warehouse):
-    def add(numbers, replacing=()):
+    label = F.col("id") % 3
+    for numbers in (spark.range(0, 3), spark.range(3, 5)):
         run = warehouse.begin()
-        run.add_partitions("t", spark.range(*numbers), F.col("id") % 3, replacing)
-        return run.publish()
+        run.append("t", numbers, label)
+        appended = run.publish()
+    assert_rows(appended.partitions("t", ["0"]), "id", [(0,), (3,)])
 
-    add((0, 3))
-    assert_rows(add((3, 5)).partitions("t", ["0"]), "id", [(0,), (3,)])
-    assert_rows(add((6, 7), replacing=["0", "1"])["t"], "id", [(2,), (6,)])
+    run = warehouse.begin()
+    run.replace_partitions("t", spark.range(6, 7), label, dropping=["1"])
+    assert_rows(run.publish()["t"], "id", [(2,), (6,)])
 
 
 def test_a_split_leaves_unused_tables_empty(spark, warehouse):
