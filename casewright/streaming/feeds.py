@@ -17,8 +17,9 @@ def watch_folder(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000
 ) -> DataFrame:
     """The rows of the Parquet files that are, and will be, delivered to a folder."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(folder))
+    # By default Spark ignores a delivered file that is dated a week before the newest one.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options).parquet(str(folder))
 
 
 def replay_table(tables: Tables, name: str, staging_dir: str, batches: int = 3) -> DataFrame:

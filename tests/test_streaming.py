@@ -1,5 +1,6 @@
 """Streams end in the same table for any arrival order, batch split or stop."""
 
+import os
 import random
 from contextlib import suppress
 from unittest.mock import patch
@@ -15,6 +16,7 @@ from casewright.statements import statement
 from casewright.streaming import audit, sink, usage
 from casewright.streaming.feeds import replay_table, watch_folder
 from tests.helpers import (
+    GIB,
     Stopped,
     assert_matches_sql,
     assert_rows,
@@ -119,6 +121,16 @@ def test_a_late_record_joins_two_sessions_across_months(warehouse_with, inbox):
     assert all("review-sessions-0/" in file for file in january.inputFiles())
 
 
+def test_a_file_with_an_old_date_still_counts(warehouse_with, inbox):
+    warehouse = warehouse_with()
+    for size, dated in [(1, at("06-20")), (2, at("06-01"))]:
+        path = inbox / f"{size}.parquet"
+        write_rows(path, "storage_stats", records("ts billable_bytes", (dated, size * GIB)))
+        os.utime(path, (dated.timestamp(), dated.timestamp()))
+        drain(usage.start_hosted_size, warehouse, inbox, "storage_stats")
+    assert_rows(warehouse.current()[usage.HOSTED_USAGE], "peak_gb latest_gb", [(2, 1)])
+
+
 def test_a_stream_without_its_checkpoint_does_not_start(warehouse_with, inbox):
     warehouse = warehouse_with()
     warehouse.begin("hosted-size-0").publish()
@@ -159,7 +171,7 @@ def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
     stored = tmp_path / "storage_stats.parquet"
     stored.mkdir()
     for part in range(6):
-        sample = records("ts billable_bytes", (at("06-01"), part * 2**30))
+        sample = records("ts billable_bytes", (at("06-01"), part * GIB))
         write_rows(stored / f"{part}.parquet", "storage_stats", sample)
     warehouse = Warehouse(spark, tmp_path / "saved")
     feed = replay_table(FolderTables(spark, tmp_path), "storage_stats", str(tmp_path / "staging"))
