@@ -24,7 +24,7 @@ from casewright.session import build_session
 from casewright.settings import Period
 from casewright.sources.layout import write_partitioned
 from casewright.sources.tables import FolderTables
-from casewright.sources.warehouse import Warehouse
+from casewright.sources.warehouse import ConcurrentRun, RunAlreadyPublished, Snapshot, Warehouse
 from casewright.streaming import audit as audit_streams
 from casewright.streaming import usage as usage_streams
 from casewright.streaming.feeds import watch_folder
@@ -167,9 +167,15 @@ def _deliver(result: DataFrame, out: str | None) -> None:
         result.show()
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command."""
-    args = build_parser().parse_args(arguments)
+def _saved_table(snapshot: Snapshot, name: str) -> DataFrame:
+    if name not in snapshot:
+        raise ValueError(f"no table {name!r} is saved; there are: {', '.join(snapshot.tables)}")
+    if name == audit_streams.LATEST_CODING:
+        return audit_streams.latest_coding(snapshot)
+    return snapshot[name]
+
+
+def _run(args: argparse.Namespace) -> None:
     options = {name: value for name, value in vars(args).items() if name in _OPTIONS}
     spark = build_session()
     inputs = FolderTables(spark, args.data)
@@ -179,7 +185,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         tables = warehouse.current() if warehouse else inputs
         _deliver(REPORTS[args.name](spark, tables, **options), args.out)
     elif args.kind == "table":
-        _deliver(warehouse.current()[args.name], args.out)
+        _deliver(_saved_table(warehouse.current(), args.name), args.out)
     elif args.kind == "partition":
         write_partitioned(inputs, FolderTables(spark, args.out))
     elif args.kind == "stream":
@@ -190,5 +196,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result = JOBS[args.name](warehouse, **options)
         if isinstance(result, DataFrame):
             _deliver(result, args.out)
-        published = warehouse.current()
-        print(f"published run {published.run_id} as version {published.version}")
+        _describe(warehouse.current())
+
+
+def _describe(published: Snapshot) -> None:
+    print(f"published run {published.run_id} as version {published.version}")
+    print("tables written:", ", ".join(filter(published.wrote, published.tables)))
+    for name in published.exports:
+        print(f"{name}: {published.export_path(name)}")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. A refusal ends it with one line and a failing exit status."""
+    try:
+        _run(build_parser().parse_args(arguments))
+    except (RunAlreadyPublished, ConcurrentRun, ValueError) as refusal:
+        raise SystemExit(f"casewright: {refusal}") from refusal

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from casewright.settings import MONTH_PARTITION_SUFFIX
 from casewright.sources.schemas import SCHEMAS
 
 
@@ -49,7 +50,9 @@ class CatalogTables:
     def __getitem__(self, name: str) -> DataFrame:
         declared = StructType.fromDDL(self.schemas[name])
         stored = self.spark.table(f"{self.namespace}.{name}")
-        return stored.select([F.col(field.name).cast(field.dataType) for field in declared])
+        months = {field.name + MONTH_PARTITION_SUFFIX for field in declared} & set(stored.columns)
+        typed = [F.col(field.name).cast(field.dataType) for field in declared]
+        return stored.select(*typed, *sorted(months))
 
 
 Source = str | PathLike | Tables

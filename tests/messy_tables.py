@@ -1,7 +1,7 @@
 """A deliberately damaged copy of the sample tables, made up for the tests.
 
 Keys stay intact. Any other value may be null, respelled, blank or borrowed from another row, and
-the tables without a key get repeated rows.
+the tables without a key get repeated rows. Some crowded workspaces are added to them.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ import random
 from pathlib import Path
 
 from casewright.sources.schemas import SCHEMAS
+from tests.crowded_workspaces import crowded_workspaces
 from tests.helpers import read_rows, write_tables
 
 _INTACT = {
@@ -47,6 +48,7 @@ def _damage(value: object, other: object, rng: random.Random) -> object:
 def write_messy_copy(source: Path, target: Path, seed: int) -> Path:
     """Write the damaged tables into ``target``."""
     rng = random.Random(seed)
+    crowded = crowded_workspaces(rng)
     tables = {}
     for table in SCHEMAS:
         # Copies of a row must stay equal, so they are made after the damage.
@@ -58,6 +60,7 @@ def write_messy_copy(source: Path, target: Path, seed: int) -> Path:
             }
             for row, other in zip(rows, rng.choices(rows, k=len(rows)))
         ]
+        damaged += crowded[table]
         if table in _WITHOUT_KEY:
             damaged += rng.choices(damaged, k=len(rows) // 5)
         rng.shuffle(damaged)

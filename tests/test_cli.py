@@ -45,3 +45,11 @@ def test_missing_and_bad_options_are_refused(run, command, capsys):
     with pytest.raises(SystemExit):
         run(command)
     assert "--month" in capsys.readouterr().err
+
+
+def test_a_refusal_is_one_line(run):
+    run("job open_month --month 2024-06 --run-id once")
+    with pytest.raises(SystemExit, match="run 'once' is already published"):
+        run("job open_month --month 2024-06 --run-id once")
+    with pytest.raises(SystemExit, match="there are: billing_ledger"):
+        run("table ledger")

@@ -22,6 +22,8 @@ ATTRIBUTES = [' id="7" name="Issue"', ' id="70" name="R&amp;D &amp;lt; é"'] * 8
     ' id="1.5" name=" padded "',
     ' id="99999999999999999999" name="&#233; &apos; > 📎"',
     ' id="11" id="11"',
+    ' ID="13" Name="Other case"',
+    " id='14' name='quotes ID=\"1\"'",
     ' id="12" name="a & b"',
 ]
 CHILDREN = ["<setChoice>1</setChoice>", "<unsetChoice>1</unsetChoice>"] * 12 + [
