@@ -30,11 +30,6 @@ def day_of(timestamp: ColumnOrName) -> Column:
     return as_column(timestamp).cast("date")
 
 
-def week_of(timestamp: ColumnOrName) -> Column:
-    """The Monday of the week."""
-    return F.trunc(day_of(timestamp), "week")
-
-
 def month_of(timestamp: ColumnOrName) -> Column:
     """The first day of the month."""
     return F.trunc(day_of(timestamp), "month")

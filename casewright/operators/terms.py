@@ -59,6 +59,19 @@ def terms_per_document(hits: DataFrame) -> DataFrame:
     return list_per_label(hits, REPORT_KEY, "control_number", "begin_bates", "term", "terms")
 
 
+def _sole_hits(links: DataFrame, artifacts: DataFrame, members: DataFrame) -> DataFrame:
+    """Per term, the ``unique_count`` of documents that no other known term of its report hits."""
+    return (
+        with_term_names(links, artifacts)
+        .groupBy(*REPORT_KEY, "doc_id")
+        .agg(F.min("term_id").alias("term_id"), F.max("term_id").alias("last_term_id"))
+        .where(F.col("term_id") == F.col("last_term_id"))
+        .join(members, _DOCUMENT_KEY, "left_semi")
+        .groupBy(*_REPORT_TERM_KEY)
+        .agg(F.count("*").alias("unique_count"))
+    )
+
+
 def hits_with_family(links: DataFrame, artifacts: DataFrame, documents: DataFrame) -> DataFrame:
     """Per term: the documents it hits, those that only it hits, and all of their families.
 
@@ -67,29 +80,23 @@ def hits_with_family(links: DataFrame, artifacts: DataFrame, documents: DataFram
     members = documents.select(
         WORKSPACE, F.col("artifact_id").alias("doc_id"), family_key().alias("family")
     )
-    known_terms = artifacts.select(WORKSPACE, F.col("artifact_id").alias("term_id"))
-    hits = links.distinct().join(known_terms, _TERM_KEY, "left_semi").join(members, _DOCUMENT_KEY)
     family_sizes = members.groupBy(WORKSPACE, "family").agg(F.count("*").alias("size"))
-    # A document without a family key matches no size and is a family of its own.
+    # A document that is alone in its family, or has no family key, matches no size.
     reach = (
-        hits.groupBy(*_REPORT_TERM_KEY, "family")
+        links.distinct()
+        .join(members, _DOCUMENT_KEY)
+        .groupBy(*_REPORT_TERM_KEY, "family")
         .agg(F.count("*").alias("docs"))
-        .join(family_sizes, [WORKSPACE, "family"], "left")
+        .join(family_sizes.where(F.col("size") > 1), [WORKSPACE, "family"], "left")
         .groupBy(*_REPORT_TERM_KEY)
         .agg(
             F.sum("docs").alias("doc_count"),
             F.sum(F.coalesce("size", "docs")).alias("with_family_count"),
         )
     )
-    alone = (
-        hits.groupBy(*REPORT_KEY, "doc_id")
-        .agg(F.count("*").alias("terms"), F.min("term_id").alias("term_id"))
-        .where(F.col("terms") == 1)
-        .groupBy(*_REPORT_TERM_KEY)
-        .agg(F.count("*").alias("unique_count"))
-    )
+    counts = reach.join(_sole_hits(links, artifacts, members), _REPORT_TERM_KEY, "left")
     return (
-        with_term_names(reach.join(alone, _REPORT_TERM_KEY, "left"), artifacts)
+        with_term_names(counts, artifacts)
         .select(*_REPORT_TERM_KEY, "term", "doc_count", "unique_count", "with_family_count")
         .fillna(0, ["unique_count"])
     )

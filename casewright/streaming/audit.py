@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from casewright.functions.times import day_of, month_of, week_of
+from casewright.functions.times import day_of, month_of
 from casewright.operators.coding import CHANGE_ORDER, FIELD_KEY, artifact_changes
 from casewright.operators.mass_edits import mass_edit_rows
 from casewright.primitives.episodes import slot_spans, with_episode_start
@@ -41,7 +41,7 @@ def start_audit_ingest(
     """Land each record once in ``LANDED_AUDIT``, however often and however late it arrives."""
 
     def apply_batch(run: Run, batch: DataFrame) -> None:
-        sink.append_new(run, LANDED_AUDIT, batch, AUDIT_KEY, week_of("ts"))
+        sink.append_new(run, LANDED_AUDIT, batch, AUDIT_KEY, month_of("ts"))
 
     return sink.start_stream("audit-ingest", audit, warehouse, apply_batch, interval)
 
@@ -104,8 +104,7 @@ def start_mass_edit_alerts(
 
     def apply_batch(run: Run, edits: DataFrame) -> None:
         key, month = [*_WINDOW_KEY, "artifact_id"], month_of("window_start")
-        week = week_of("window_start")
-        new = sink.append_new(run, MASS_EDITED_ARTIFACTS, edits.select(*key), key, week)
+        new = sink.append_new(run, MASS_EDITED_ARTIFACTS, edits.select(*key), key, month)
         counts = new.select(*_WINDOW_KEY, F.lit(1).alias("doc_count"))
         times = edits.withColumns({"first_ts": F.col("ts"), "last_ts": F.col("ts")})
         parts = counts.unionByName(times.drop("artifact_id", "ts"), allowMissingColumns=True)
@@ -148,7 +147,7 @@ def start_review_sessions(
     """
 
     def apply_batch(run: Run, records: DataFrame) -> None:
-        new = sink.append_new(run, SESSION_RECORDS, records, AUDIT_KEY, week_of("ts"))
+        new = sink.append_new(run, SESSION_RECORDS, records, AUDIT_KEY, month_of("ts"))
         spans = slot_spans(
             new,
             WORKSPACE_USER_KEY,

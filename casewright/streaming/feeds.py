@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from casewright.sources.filesystem import FileSystem
 from casewright.sources.tables import FolderTables, Tables
 
-_MAX_ROWS_PER_STAGED_FILE = 250_000
+_MIN_ROWS_PER_TASK = 20_000
 
 
 def watch_folder(
@@ -32,7 +32,9 @@ def replay_table(tables: Tables, name: str, staging_dir: str, batches: int = 3)
     spark, files = stored.sparkSession, stored.inputFiles()
 
     def cut_into_files(path: str) -> None:
-        rows_per_file = min(math.ceil(stored.count() / batches), _MAX_ROWS_PER_STAGED_FILE)
+        batch_rows = stored.count() / batches
+        tasks = min(batch_rows // _MIN_ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
+        rows_per_file = math.ceil(batch_rows / max(tasks, 1))
         stored.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
 
     if isinstance(tables, FolderTables) and len(files) >= max(batches, 2):
