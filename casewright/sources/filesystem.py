@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Iterable
 from contextlib import closing
 from itertools import count
 from uuid import uuid4
@@ -39,6 +40,11 @@ class FileSystem:
         entries = self._hadoop.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def date_in_order(self, paths: Iterable[str]) -> None:
+        """Give files modification times that increase in the order given."""
+        for milliseconds, path in enumerate(paths, start=int(time.time() * 1000)):
+            self._hadoop.setTimes(self._path(path), milliseconds, -1)
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._hadoop.open(self._path(path))) as stream:

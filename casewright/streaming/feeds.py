@@ -43,4 +43,6 @@ def replay_table(tables: Tables, name: str, staging_dir: str, batches: int = 3)
         staging = FileSystem(spark, staging_dir)
         folder = staging.write_once(f"{staging_dir}/{name}", cut_into_files)
         files = [file for file in staging.names_in(folder) if file.endswith(".parquet")]
+        # Spark takes files oldest first. In stored order, a batch of a log touches few months.
+        staging.date_in_order(f"{folder}/{file}" for file in files)
     return watch_folder(spark, folder, stored.schema, math.ceil(len(files) / batches))

@@ -179,3 +179,13 @@ def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
     assert warehouse.current().version == 3
     assert not (tmp_path / "staging").exists()
     assert_rows(warehouse.current()[usage.HOSTED_USAGE], "peak_gb latest_gb", [(5, 5)])
+
+
+def test_any_other_table_is_replayed_in_stored_order(spark, tmp_path):
+    feed = replay_table({"t": spark.range(0, 90, 1, 6)}, "t", str(tmp_path / "staging"))
+    warehouse = Warehouse(spark, tmp_path / "saved")
+    stream = sink.start_stream("copy", feed, warehouse, lambda run, batch: run.save("t", batch))
+    stream.awaitTermination()
+    for number in range(3):
+        batch = warehouse.published_by(f"copy-{number}")["t"]
+        assert_rows(batch, "id", list(zip(range(30 * number, 30 * number + 30))))
