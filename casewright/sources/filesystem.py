@@ -26,12 +26,16 @@ class FileSystem:
         """Create a folder and its parents, unless they exist."""
         self._hadoop.mkdirs(self._path(path))
 
-    def make_temporary_folder(self, path: str) -> None:
-        """Create a new folder that is removed when this application ends."""
+    def make_temporary_folder(self, path: str) -> Callable[[], object]:
+        """Create a new folder that is removed when this application ends.
+
+        Returns a function that removes it sooner.
+        """
         if self.exists(path):
             raise FileExistsError(path)
         self.make_folder(path)
         self._hadoop.deleteOnExit(self._path(path))
+        return lambda: self._hadoop.delete(self._path(path), True)
 
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if the folder does not exist."""

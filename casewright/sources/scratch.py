@@ -21,10 +21,22 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+class ScratchFolder:
+    """A new folder under ``<spark.checkpoint.dir>/casewright/<application id>``.
+
+    It is removed when the application ends, or sooner by ``remove``.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        application = spark.sparkContext.applicationId
+        shared = _shared_folder(spark).rstrip("/")
+        self.path = f"{shared}/casewright/{application}/{purpose}-{uuid4().hex}"
+        self.remove = FileSystem(spark, self.path).make_temporary_folder(self.path)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path under ``<spark.checkpoint.dir>/casewright/<application id>``."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark).rstrip('/')}/casewright/{application}/{purpose}-{uuid4().hex}"
+    """An unused path in the shared folder. What is put there goes when the application ends."""
+    return f"{ScratchFolder(spark, purpose).path}/{purpose}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -34,7 +46,6 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     optimizer their real size.
     """
     spark = rows.sparkSession
-    folder = scratch_path(spark, purpose)
-    FileSystem(spark, folder).make_temporary_folder(folder)
-    rows.write.parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    path = scratch_path(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
