@@ -62,6 +62,10 @@ class WorkingTables:
         return self
 
     def __exit__(self, *_: object) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        """Remove the tables that were saved here."""
         self._folder.remove()
 
     def save(self, rows: DataFrame) -> DataFrame:

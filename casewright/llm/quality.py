@@ -97,25 +97,29 @@ def _words_in_repeats(phrases: Column) -> Column:
 
 def _measures(stop_words: Sequence[str]) -> dict[str, Column]:
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
+    word_text = F.array_join(words, "")
 
-    def characters_besides(pattern: str) -> Column:
-        return F.length(F.regexp_replace(text, pattern, ""))
+    def ascii_count(characters: str) -> Column:
+        return F.octet_length(text) - F.octet_length(F.regexp_replace(text, f"[{characters}]", ""))
 
-    def lines_like(pattern: str) -> Column:
-        return F.size(F.filter(lines, lambda line: line.rlike(pattern)))
+    def has_bullet(line: Column) -> Column:
+        return F.left(F.ltrim(line, F.lit(" \t")), F.lit(2)).rlike(f"^[-*•‣◦][{_SPACE}]")
+
+    def has_ellipsis(line: Column) -> Column:
+        return any_of(F.rtrim(line, F.lit(" \t\r")).endswith(dots) for dots in ("...", "…"))
 
     return {
         "n_words": F.size(words),
-        "word_chars": F.length(F.array_join(words, "")),
-        "n_symbols": F.length(text) - characters_besides("[#*$%&|<>]+"),
+        "word_chars": F.length(word_text),
+        "n_symbols": ascii_count("#*$%&|<>"),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _words_in_repeats(F.col("phrases")),
-        "n_exclamations": F.length(text) - characters_besides("!+"),
-        "n_letters": characters_besides(r"[^\p{L}\p{M}]+"),
+        "n_exclamations": ascii_count("!"),
+        "n_letters": F.length(F.regexp_replace(word_text, r"[^\p{L}\p{M}]+", "")),
         "n_stop_words": F.size(F.filter(words, lambda word: word.isin(*stop_words))),
         "n_lines": F.size(lines),
-        "n_bullet_lines": lines_like(f"\\A[{_SPACE}]*+[-*•‣◦][{_SPACE}]"),
-        "n_ellipsis_lines": lines_like(f"(?:\\.\\.\\.|…)[{_SPACE}]*+\\z"),
+        "n_bullet_lines": F.size(F.filter(lines, has_bullet)),
+        "n_ellipsis_lines": F.size(F.filter(lines, has_ellipsis)),
     }
 
 

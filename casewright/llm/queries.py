@@ -2,15 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewright.llm import bpe, packing, quality, search, sharding, warc
+from casewright.llm import bpe, language, packing, quality, search, sharding, toxicity, warc
 from casewright.llm.frames import text_of
+from casewright.llm.near_duplicates import Similarity, find_near_duplicates
+from casewright.llm.repeats import remove_repeats
 from casewright.llm.tables import Folder, read_table
 from casewright.sources.scratch import scratch_path
 
 SEQUENCE_TOKENS = 2048
+TOXIC_FROM = 0.3
+
+
+def is_held_out() -> Column:
+    """The quarter of the documents whose labels are never learned from, so as to judge a model."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def toxicity_model(spark: SparkSession, sf_dir: Folder) -> toxicity.ToxicityModel:
+    """The classifier that the folder's labelled documents give, without those held out."""
+    labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
+    docs = read_table(spark, sf_dir, "documents")
+    return toxicity.train_toxicity(toxicity.attach_labels(docs, labels))
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: Folder) -> DataFrame:
+    """Each document's group, linking those whose five-word shingles are at least 85% the same."""
+    docs = read_table(spark, sf_dir, "documents")
+    return find_near_duplicates(docs, Similarity(threshold=0.85, shingle_words=5))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: Folder) -> DataFrame:
+    """Each document's probability of being toxic, the verdict, and whether it was held out."""
+    docs = read_table(spark, sf_dir, "documents")
+    return toxicity.score_toxicity(docs, toxicity_model(spark, sf_dir)).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
 
 
 def packed_pieces(spark: SparkSession, sf_dir: Folder) -> DataFrame:
@@ -32,6 +64,13 @@ def token_round_trip(spark: SparkSession, sf_dir: Folder) -> DataFrame:
     )
 
 
+def texts_without_repeats(spark: SparkSession, sf_dir: Folder) -> DataFrame:
+    """Each document's text without the lines and passages seen before, and where those were."""
+    cleaned = remove_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    size = F.aggregate("removed", F.lit(0).cast("long"), lambda n, cut: n + cut.end - cut.start)
+    return cleaned.select("doc_id", "text", size.alias("removed_chars"), "removed")
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: Folder) -> DataFrame:
     """Each document's quality measures, the rules that it fails, and whether it is kept."""
     base_rules = F.lit([rule.name for rule in quality.BASE_RULES])
@@ -81,3 +120,15 @@ def nearest_vectors(spark: SparkSession, sf_dir: Folder) -> DataFrame:
         "vec_id", search.quantize("embedding", 256).alias("vector")
     )
     return search.top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def page_languages(spark: SparkSession, sf_dir: Folder) -> DataFrame:
+    """Each page's language, from its text, markup and address. The documents teach the model."""
+    return language.identify_languages(
+        read_table(spark, sf_dir, "pages"),
+        language.train_language_model(read_table(spark, sf_dir, "documents")),
+        keys=["page_id"],
+        text=language.visible_text("html"),
+        address="url",
+        declared=language.declared_language("html"),
+    )
