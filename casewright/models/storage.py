@@ -1,8 +1,8 @@
-"""Forecasting a workspace's monthly storage peak from its own recent growth.
+"""Forecasting a workspace's monthly storage peak from its own growth.
 
 Samples have spikes and workspaces are purged now and then, so the trend line is built from
-medians: its slope is the median week-on-week growth, and its level the median of the last few
-weeks carried forward along that slope.
+medians over the whole history: its slope is the median week-on-week growth, and its level the
+median of all weeks carried forward along that slope, with recent weeks weighing more.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from casewright.functions.units import BYTES_PER_GIB
 from casewright.settings import Period
 from casewright.sources.schemas import WORKSPACE
 
-TREND_WEEKS = 12
-LEVEL_WEEKS = 3
+# What a week weighs against the one after it. Above a half, no single week outweighs the rest.
+WEEKLY_DECAY = 0.65
 
 _SECONDS_PER_DAY = 86_400
 
@@ -31,8 +31,8 @@ def _sizes(samples: DataFrame, month: Period) -> DataFrame:
     )
 
 
-def fit_trends(samples: DataFrame, month: Period) -> DataFrame:
-    """Each workspace's trend, from the samples before the month only.
+def fit_trends(samples: DataFrame, month: Period, decay: float = WEEKLY_DECAY) -> DataFrame:
+    """Each workspace's trend, from all of its samples before the month.
 
     Samples shrink to one per week before they meet in a window, however often they were taken.
     """
@@ -46,20 +46,22 @@ def fit_trends(samples: DataFrame, month: Period) -> DataFrame:
     newest_first = history.orderBy(F.desc("ts"))
     gb, day, age = F.col("gb"), F.col("day"), F.col("age")
     growth = F.try_divide(gb - F.lead(gb).over(newest_first), day - F.lead(day).over(newest_first))
-    slope = F.median(F.when(age <= TREND_WEEKS, F.col("growth"))).over(history)
-    carried_forward = gb - day * F.col("gb_per_day")
+    weight = F.pow(F.lit(decay), age)
+    weight_up_to = F.sum(weight).over(history.orderBy("level"))
     return (
         weekly.withColumns({"age": F.row_number().over(newest_first), "growth": growth})
-        .withColumn("gb_per_day", F.zeroifnull(slope))
+        .withColumn("gb_per_day", F.zeroifnull(F.median("growth").over(history)))
+        .withColumn("level", gb - day * F.col("gb_per_day"))
+        .withColumn("upper_half", 2 * weight_up_to >= F.sum(weight).over(history))
         .groupBy(WORKSPACE, "gb_per_day")
         .agg(
             F.max(F.when(age == 1, gb)).alias("last_gb"),
-            F.median(F.when(age <= LEVEL_WEEKS, carried_forward)).alias("opening_gb"),
+            F.min(F.when(F.col("upper_half"), F.col("level"))).alias("opening_gb"),
         )
     )
 
 
-def forecast_peaks(samples: DataFrame, month: Period) -> DataFrame:
+def forecast_peaks(samples: DataFrame, month: Period, decay: float = WEEKLY_DECAY) -> DataFrame:
     """The month's forecast peak beside the last size before it and, once known, the real peak."""
     # The last weekly sample falls half a week before the month's end on average.
     days_of_growth = max((month.last - month.first).total_seconds() / _SECONDS_PER_DAY - 3.5, 0.0)
@@ -71,7 +73,7 @@ def forecast_peaks(samples: DataFrame, month: Period) -> DataFrame:
         .agg(F.max("gb").alias("actual_gb"))
     )
     return (
-        fit_trends(samples, month)
+        fit_trends(samples, month, decay)
         .join(actual, WORKSPACE, "left")
         .select(WORKSPACE, "last_gb", "actual_gb", forecast.alias("forecast_gb"))
     )

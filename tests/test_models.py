@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from casewright import FolderTables
 from casewright.models import queries
+from casewright.models.storage import fit_trends
+from casewright.settings import DEFAULT_MONTH
 from tests.helpers import GIB, assert_rows, assert_same, at, ordered, records
 
 
@@ -42,6 +44,13 @@ def test_forecast_ignores_spikes_and_the_future(spark, tables_with):
     assert_rows(forecast.withColumn("forecast_gb", F.round("forecast_gb", 3)), "*", expected)
 
 
+def test_forecast_learns_from_the_whole_history(spark, tables_with):
+    sizes = [(at("06-01") - timedelta(weeks=age), min(800 - 7 * age, 700)) for age in range(1, 60)]
+    samples = records("ts billable_bytes", *[(ts, size * GIB) for ts, size in sizes])
+    trend = fit_trends(tables_with(storage_stats=samples)["storage_stats"], DEFAULT_MONTH)
+    assert_rows(trend, "gb_per_day last_gb", [(1, 700)])
+
+
 def test_responsive_documents_rank_higher(spark, tables):
     result = queries.responsiveness_model(spark, tables).toPandas()
     assert len(result) == tables["case_documents"].count() and result.score.between(0, 1).all()
