@@ -74,11 +74,16 @@ def new_matters(directory: DataFrame, catalog: DataFrame, rules: CatalogRules) -
 
 
 def new_workspaces(directory: DataFrame, catalog: DataFrame, rules: CatalogRules) -> DataFrame:
-    """The workspaces that the catalog lacks, once per catalog id of their matter and client."""
+    """The :func:`workspace_records` of the clients' workspaces that the catalog lacks."""
+    catalogued = of_kind(catalog, "workspace").select(WORKSPACE)
+    missing = directory.where(is_client_work(rules)).join(catalogued, WORKSPACE, "left_anti")
+    return workspace_records(missing, catalog)
+
+
+def workspace_records(directory: DataFrame, catalog: DataFrame) -> DataFrame:
+    """What a load file says of each workspace, once per catalog id of its matter and client."""
     return (
-        directory.where(is_client_work(rules))
-        .join(of_kind(catalog, "workspace").select(WORKSPACE), WORKSPACE, "left_anti")
-        .join(_catalogued(catalog, "matter"), _number_matches("matter"), "left")
+        directory.join(_catalogued(catalog, "matter"), _number_matches("matter"), "left")
         .join(_catalogued(catalog, "client"), _number_matches("client"), "left")
         .select(
             WORKSPACE,

@@ -2,44 +2,65 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewright.operators.artifacts import of_kind
-from casewright.primitives.merge import flag_members, latest_per_key, update_from
+from casewright.primitives.merge import flag_members, update_from
 from casewright.primitives.ordering import number_rows
 from casewright.sources.load_files import UNPARSED
 from casewright.sources.schemas import WORKSPACE
 
 IMPORT_FIELDS = {
     "workspace_id": "long",
-    "workspace_name": "string",
+    "created_by": "string",
     "created_on": "timestamp_ntz",
+    "workspace_name": "string",
     "matter_number": "string",
+    "matter_id": "long",
+    "client_number": "string",
+    "client_id": "long",
     "team": "string",
     "analyst": "string",
+    "status": "string",
 }
+# The leading field only makes the header sort in front of the records.
+HEADER = ("1", *IMPORT_FIELDS)
 REQUIRED_FIELDS = ("workspace_id", "workspace_name", "created_on", "matter_number")
 
 
+def without_header(lines: DataFrame) -> DataFrame:
+    """The records of a file, which is refused unless it has the ``HEADER`` and no other."""
+    is_header = F.col(HEADER[0]).eqNullSafe(HEADER[0])
+    if lines.where(is_header).distinct().take(2) != [(*HEADER, None)]:
+        raise ValueError(f"the load file's header must be: {', '.join(HEADER)}")
+    return lines.where(~is_header)
+
+
 def check_records(text_records: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Type each record and give it an ``outcome``: rejected, updated or inserted.
+    """Type each record and give it an ``outcome``: rejected, duplicate, updated or inserted.
 
-    A rejected record has a ``reason`` that names all its faults, and its text ``as_delivered``.
+    A rejected record has a ``reason`` that names all its faults, and its text ``as_delivered``. Of
+    a workspace's other records, all but the first by matter id and client id are duplicates; the
+    latest creation time settles a tie.
     """
     typed = {name: F.col(name).try_cast(kind) for name, kind in IMPORT_FIELDS.items()}
-    faults = [F.when(F.col(UNPARSED).isNotNull(), "wrong number of fields")] + [
-        F.when(F.col(name).isNull(), f"no {name}").when(typed[name].isNull(), f"invalid {name}")
-        for name in REQUIRED_FIELDS
-    ]
+    faults = [F.when(F.col(UNPARSED).isNotNull(), "wrong number of fields")]
+    for name, value in typed.items():
+        if_empty = f"no {name}" if name in REQUIRED_FIELDS else None
+        faults.append(F.when(F.isnull(name), if_empty).when(value.isNull(), f"invalid {name}"))
     reason = F.nullif(F.concat_ws("; ", *faults), F.lit(""))
     checked = text_records.select(
         *[value.alias(name) for name, value in typed.items()],
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.struct(*text_records.columns)).alias("as_delivered"),
     )
+    # Rejected records, which may all lack an id, are set apart by their text.
+    rivals = Window.partitionBy(WORKSPACE, "as_delivered")
+    in_order = rivals.orderBy("matter_id", "client_id", F.desc("created_on"), *IMPORT_FIELDS)
     outcome = (
         F.when(F.col("reason").isNotNull(), "rejected")
+        .when(F.row_number().over(in_order) > 1, "duplicate")
         .when(F.col("catalogued"), "updated")
         .otherwise("inserted")
     )
@@ -48,14 +69,10 @@ def check_records(text_records: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def merge_records(catalog: DataFrame, checked: DataFrame) -> DataFrame:
-    """Upsert the accepted records by workspace id. New objects get the next free object ids.
-
-    If a file repeats a workspace, the record with the latest creation time wins.
-    """
-    accepted = checked.where(F.col("outcome") != "rejected").select(
-        WORKSPACE, F.col("workspace_name").alias("object_name"), "created_on", "team", "analyst"
-    )
-    records = latest_per_key(accepted, [WORKSPACE], ["created_on"])
+    """Upsert the accepted records by workspace id. New objects get the next free object ids."""
+    name = F.col("workspace_name").alias("object_name")
+    accepted = checked.where(F.col("outcome").isin("updated", "inserted"))
+    records = accepted.select(WORKSPACE, name, "created_by", "created_on", "team", "analyst")
     workspaces = of_kind(catalog, "workspace")
     highest_id = F.zeroifnull(catalog.agg(F.max("object_id")).scalar())
     inserted = number_rows(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +19,13 @@ IMPORTED = "imported_workspaces"
 QUARANTINED = "quarantined_workspaces"
 
 
+def write_workspaces(workspaces: DataFrame, path: str) -> None:
+    """Write workspace records as a load file, whose parts in name order form one file."""
+    catalog.workspace_load_lines(workspaces).write.text(path)
+
+
 def _export_load_file(run: Run, new_workspaces: DataFrame) -> None:
-    run.export(WORKSPACE_LOAD_FILE, catalog.workspace_load_lines(new_workspaces).write.text)
+    run.export(WORKSPACE_LOAD_FILE, partial(write_workspaces, new_workspaces))
 
 
 def reconcile_catalog(
@@ -59,11 +66,13 @@ def import_workspace_load_file(
 ) -> DataFrame:
     """Merge a load file's good records into the catalog and quarantine the others with a reason.
 
-    Returns every record with its outcome. Importing the same file again adds nothing.
+    The file has the layout of :func:`export_workspace_load_file`. Returns every record with its
+    outcome. Importing the same file again adds nothing.
     """
     run = warehouse.begin(run_id, path=path)
     objects = run.base[CATALOG]
-    records = read_load_file(warehouse.spark, path, list(catalog_import.IMPORT_FIELDS))
+    lines = read_load_file(warehouse.spark, path, catalog_import.HEADER, header=False)
+    records = catalog_import.without_header(lines)
     destination = F.when(F.col("outcome") == "rejected", QUARANTINED).otherwise(IMPORTED)
     checked = run.save_split(
         catalog_import.check_records(records, objects), destination, [IMPORTED, QUARANTINED]

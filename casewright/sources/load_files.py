@@ -47,21 +47,26 @@ def load_file_line(fields: Iterable[Column]) -> Column:
     return F.concat_ws(SEPARATOR, *wrapped)
 
 
-def write_load_file(records: DataFrame, path: str) -> None:
-    """Write one volume per partition, each with the header. Volume names follow the row order."""
-    printed = records.select(printed_fields(records))
-    printed.write.options(**_DIALECT, quoteAll=True, emptyValue="").csv(path)
+def write_load_file(records: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
+    """Write one volume per partition, each with the header. Volume names follow the row order.
+
+    The columns ``folders`` are not printed; their values name the folder that a record goes to.
+    """
+    printed = records.select(*folders, *printed_fields(records.drop(*folders)))
+    printed.write.partitionBy(*folders).options(**_DIALECT, quoteAll=True, emptyValue="").csv(path)
 
 
-def read_load_file(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+def read_load_file(
+    spark: SparkSession, path: str, columns: Sequence[str], header: bool = True
+) -> DataFrame:
     """Read a load file, or a folder of volumes, as text columns; empty fields are null.
 
-    The read fails if a volume's header does not name ``columns`` in order. A record with another
-    number of fields is kept whole in ``UNPARSED``. Records may span lines, so volumes are read
-    in parallel but each by one task.
+    With ``header``, the read fails unless each volume starts by naming ``columns`` in order. A
+    record with another number of fields is kept whole in ``UNPARSED``. Records may span lines, so
+    volumes are read in parallel but each by one task.
     """
     schema = StructType([StructField(name, StringType()) for name in [*columns, UNPARSED]])
     records = spark.read.options(
         **_DIALECT, multiLine=True, enforceSchema=False, columnNameOfCorruptRecord=UNPARSED
-    ).csv(path, schema=schema)
+    ).csv(path, schema=schema, header=header)
     return records.select([F.nullif(name, F.lit("")).alias(name) for name in records.columns])

@@ -2,8 +2,10 @@
 
 from pathlib import Path
 
+import pytest
+
 from casewright import CatalogRules
-from casewright.operators.catalog_import import IMPORT_FIELDS
+from casewright.operators.catalog_import import HEADER
 from casewright.plans.catalog import jobs, queries
 from casewright.plans.catalog.jobs import CATALOG
 from tests.helpers import assert_rows, assert_same, at, ordered, records, stop_before_saving
@@ -115,15 +117,19 @@ def test_load_file_is_sorted_with_the_header_first(spark, warehouse_with, like_a
 
 
 def test_import_merges_good_records_and_quarantines_the_rest(warehouse_with, tmp_path):
+    def line(workspace, name, created, matter_id="", team="", analyst="", *extra):
+        fields = [2, workspace, "", created, name, "M", matter_id, "", "", team, analyst, ""]
+        return "|".join(f"^{field}^" for field in [*fields, *extra])
+
     # The last three records are faulty, and made up to be.
     lines = [
-        "|".join(f"^{name}^" for name in IMPORT_FIELDS),
-        "^1^|^Renamed^|^2024-01-02 03:04:05^|^M^|^^|^two\nlines^",
-        "^2^|^Older^|^2024-01-01 00:00:00^|^M^|^T^|^A^",
-        "^2^|^New^|^2024-01-02 00:00:00^|^M^|^T^|^A^",
-        "^3^|^^|^yesterday^|^M^|^^|^^",
-        "^x^|^Bad id^|^2024-01-02 00:00:00^|^M^|^^|^^",
-        "^5^|^Long^|^2024-01-02 00:00:00^|^M^|^^|^^|^extra^",
+        "|".join(f"^{name}^" for name in HEADER),
+        line(1, "Renamed", "2024-01-02 03:04:05", "", "", "two\nlines"),
+        line(2, "Other matter", "2024-01-03 00:00:00", 10, "T", "A"),
+        line(2, "New", "2024-01-02 00:00:00", 9, "T", "A"),
+        line(3, "", "yesterday"),
+        line("x", "Bad id", "2024-01-02 00:00:00"),
+        line(5, "Long", "2024-01-02 00:00:00", "", "", "", "extra"),
     ]
     path = tmp_path / "workspaces.dat"
     path.write_text("\n".join(lines))
@@ -135,7 +141,7 @@ def test_import_merges_good_records_and_quarantines_the_rest(warehouse_with, tmp
         )
     )
     outcomes = jobs.import_workspace_load_file(warehouse, str(path))
-    accepted = [(1, "updated"), (2, "inserted"), (2, "inserted")]
+    accepted = [(1, "updated"), (2, "inserted"), (2, "duplicate")]
     rejected = [(3, "rejected"), (None, "rejected"), (5, "rejected")]
     assert_rows(outcomes, "workspace_id outcome", accepted + rejected)
 
@@ -144,7 +150,7 @@ def test_import_merges_good_records_and_quarantines_the_rest(warehouse_with, tmp
     objects += [(21, "New", "T", "A")]
     assert_rows(first[CATALOG], "object_id object_name team analyst", objects)
     reasons = [
-        ("3", "no workspace_name; invalid created_on"),
+        ("3", "invalid created_on; no workspace_name"),
         ("x", "invalid workspace_id"),
         ("5", "wrong number of fields"),
     ]
@@ -152,3 +158,22 @@ def test_import_merges_good_records_and_quarantines_the_rest(warehouse_with, tmp
 
     jobs.import_workspace_load_file(warehouse, str(path))
     assert_same(warehouse.current()[CATALOG], first[CATALOG])
+
+
+def test_an_exported_file_of_several_parts_can_be_imported(warehouse_with, like_a_cluster):
+    values = {"workspace_name": "a^|\nb", "created_on": at("03-10"), "matter_number": "M"}
+    directory = records("workspace_id", *zip(range(1, 40)), status="Active", **values)
+    warehouse = warehouse_with(workspace_directory=directory)
+    path = jobs.export_workspace_load_file(warehouse).export_path(jobs.WORKSPACE_LOAD_FILE)
+    assert len(list(Path(path).glob("part-*"))) > 1
+    outcomes = jobs.import_workspace_load_file(warehouse, path)
+    assert_rows(outcomes, "workspace_name outcome", [("a^|\nb", "inserted")] * 39)
+    assert jobs.export_workspace_load_file(warehouse)[jobs.NEW_WORKSPACES].isEmpty()
+
+
+@pytest.mark.parametrize("header", [HEADER[1:], (*HEADER[:-2], "status", "analyst")])
+def test_a_file_without_the_right_header_is_not_imported(warehouse_with, tmp_path, header):
+    path = tmp_path / "workspaces.dat"
+    path.write_text("|".join(f"^{name}^" for name in header))
+    with pytest.raises(ValueError, match="header must be"):
+        jobs.import_workspace_load_file(warehouse_with(), str(path))
