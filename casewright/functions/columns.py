@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# The ids to select; None selects all.
+Ids = Collection[int] | None
+
 
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
@@ -30,3 +33,8 @@ def any_of(conditions: Iterable[Column]) -> Column:
 def all_of(conditions: Iterable[Column]) -> Column:
     """True if every condition holds; true if there are none."""
     return reduce(operator.and_, conditions, F.lit(True))
+
+
+def among(rows: DataFrame, column: str, ids: Ids) -> DataFrame:
+    """The rows whose column holds one of the ids."""
+    return rows if ids is None else rows.where(F.col(column).isin(list(ids)))

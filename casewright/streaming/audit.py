@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from casewright.functions.times import day_of, month_of
+from casewright.functions.times import day_of
 from casewright.operators.coding import CHANGE_ORDER, FIELD_KEY, artifact_changes
 from casewright.operators.mass_edits import mass_edit_rows
 from casewright.primitives.episodes import slot_spans, with_episode_start
@@ -33,15 +34,19 @@ SESSION_GAP = timedelta(minutes=30)
 LATE_AFTER = timedelta(hours=24)
 
 _WINDOW_KEY = [*WORKSPACE_USER_KEY, "window_start"]
+_UNTIL = "_to_"
 
 
 def start_audit_ingest(
     audit: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Land each record once in ``LANDED_AUDIT``, however often and however late it arrives."""
+    """Land each record once in ``LANDED_AUDIT``, however often and however late it arrives.
+
+    Copies share their time, so a batch is checked against the days that it has records of.
+    """
 
     def apply_batch(run: Run, batch: DataFrame) -> None:
-        sink.append_new(run, LANDED_AUDIT, batch, AUDIT_KEY, month_of("ts"))
+        sink.append_new(run, LANDED_AUDIT, batch, AUDIT_KEY, day_of("ts"))
 
     return sink.start_stream("audit-ingest", audit, warehouse, apply_batch, interval)
 
@@ -60,20 +65,24 @@ def _newest_changes(changes: DataFrame) -> DataFrame:
 
 
 def start_latest_coding(
-    audit: DataFrame, warehouse: Warehouse, interval: str | None = None
+    audit: DataFrame, warehouse: Warehouse, interval: str | None = None, buckets: int = sink.BUCKETS
 ) -> StreamingQuery:
-    """Keep the last change of each artifact's fields, which :func:`latest_coding` reads."""
+    """Keep ``LATEST_CODING``: one row per artifact and field, with its last change.
+
+    A batch rewrites the buckets that it touches; choose enough of them to keep each one small.
+    """
+    bucket = sink.artifact_bucket(warehouse.current(), LATEST_CODING, buckets)
 
     def apply_batch(run: Run, changes: DataFrame) -> None:
-        sink.merge_tiered(run, LATEST_CODING, changes, _newest_changes)
+        sink.merge_partitions(run, LATEST_CODING, changes, bucket, _newest_changes)
 
     feed = artifact_changes(audit)
     return sink.start_stream("latest-coding", feed, warehouse, apply_batch, interval)
 
 
 def latest_coding(snapshot: Snapshot) -> DataFrame:
-    """One row per artifact and field: when and by whom it was last changed, and to what."""
-    return sink.read_tiered(snapshot, LATEST_CODING, _newest_changes).select(
+    """When and by whom each artifact's fields were last changed, and to what."""
+    return snapshot[LATEST_CODING].select(
         *FIELD_KEY,
         F.col("ts").alias("changed_at"),
         F.col("user_id").alias("changed_by"),
@@ -103,14 +112,15 @@ def start_mass_edit_alerts(
     """
 
     def apply_batch(run: Run, edits: DataFrame) -> None:
-        key, month = [*_WINDOW_KEY, "artifact_id"], month_of("window_start")
-        new = sink.append_new(run, MASS_EDITED_ARTIFACTS, edits.select(*key), key, month)
-        counts = new.select(*_WINDOW_KEY, F.lit(1).alias("doc_count"))
-        times = edits.withColumns({"first_ts": F.col("ts"), "last_ts": F.col("ts")})
-        parts = counts.unionByName(times.drop("artifact_id", "ts"), allowMissingColumns=True)
-        windows = sink.merge_partitions(run, MASS_EDIT_WINDOWS, parts, month, _window_totals)
+        key, day = [*_WINDOW_KEY, "artifact_id"], day_of("window_start")
+        with sink.held(edits):
+            new = sink.append_new(run, MASS_EDITED_ARTIFACTS, edits.select(*key), key, day)
+            counts = new.select(*_WINDOW_KEY, F.lit(1).alias("doc_count"))
+            times = edits.withColumns({"first_ts": F.col("ts"), "last_ts": F.col("ts")})
+            parts = counts.unionByName(times.drop("artifact_id", "ts"), allowMissingColumns=True)
+            windows = sink.merge_partitions(run, MASS_EDIT_WINDOWS, parts, day, _window_totals)
         alerts = windows.where(F.col("doc_count") >= min_documents)
-        run.replace_partitions(MASS_EDIT_ALERTS, alerts, month)
+        run.replace_partitions(MASS_EDIT_ALERTS, alerts, day)
 
     window_start = F.window("ts", ALERT_WINDOW, ALERT_SLIDE)["start"].alias("window_start")
     feed = (
@@ -133,6 +143,19 @@ def _merge_sessions(spans: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
+def _sessions_in_reach(saved: Snapshot, records: DataFrame, gap: timedelta) -> list[str]:
+    """The partitions of ``SESSIONS`` that span a day within ``gap`` of some record."""
+    ends = [day_of(F.col("ts") + F.lit(shift)) for shift in (-gap, gap)]
+    nearby = records.select(F.explode(F.sequence(*ends)).alias("day"))
+    days = sorted(sink.touched_partitions(nearby, F.col("day")))
+
+    def spans_one(label: str) -> bool:
+        first, last = label.split(_UNTIL)
+        return bisect_left(days, first) < bisect_right(days, last)
+
+    return list(filter(spans_one, saved.partition_labels(SESSIONS)))
+
+
 def start_review_sessions(
     audit: DataFrame,
     warehouse: Warehouse,
@@ -142,12 +165,13 @@ def start_review_sessions(
     """Keep ``SESSIONS``: each user's stretches of viewing and editing without a long pause.
 
     New records form short sessions that merge with the saved ones, so a late record can join two.
-    Sessions are stored by the month of their end, and those that ended too early to be reached
-    by the batch are left alone.
+    Sessions are stored by their first and last day, and a batch rewrites only those whose days
+    come within ``gap`` of one of its records.
     """
+    days = F.concat_ws(_UNTIL, day_of("started_at"), day_of("ended_at"))
 
     def apply_batch(run: Run, records: DataFrame) -> None:
-        new = sink.append_new(run, SESSION_RECORDS, records, AUDIT_KEY, month_of("ts"))
+        new = sink.append_new(run, SESSION_RECORDS, records, AUDIT_KEY, day_of("ts"))
         spans = slot_spans(
             new,
             WORKSPACE_USER_KEY,
@@ -157,12 +181,10 @@ def start_review_sessions(
         ).drop("slot")
         in_reach = []
         if SESSIONS in run.base:
-            reached = sink.touched_partitions(new, month_of(F.col("ts") - F.lit(gap)))
-            saved = run.base.partition_labels(SESSIONS)
-            in_reach = [month for month in saved if reached and month >= min(reached)]
+            in_reach = _sessions_in_reach(run.base, new, gap)
             spans = spans.unionByName(run.base.partitions(SESSIONS, in_reach))
-        sessions = _merge_sessions(spans, gap)
-        run.replace_partitions(SESSIONS, sessions, month_of("ended_at"), dropping=in_reach)
+        sessions = sink.by_partition(_merge_sessions(spans, gap), days)
+        run.replace_partitions(SESSIONS, sessions, days, dropping=in_reach)
 
     is_work = F.col("action_code").isin(VIEW_ACTION, EDIT_ACTION) & F.col("user_id").isNotNull()
     feed = audit.where(is_work).select(*AUDIT_KEY, "user_id", "action_code", "ts")

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from itertools import count
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from casewright.primitives.skew import MAX_BROADCAST_KEYS
+from casewright.primitives.skew import MAX_BROADCAST_KEYS, id_block
+from casewright.sources.schemas import WORKSPACE
 from casewright.sources.warehouse import Run, RunAlreadyPublished, Snapshot, Warehouse
 
 # Reduces rows to one per key. Applying it to earlier results plus new rows must give the same as
 # applying it to all rows, which is what makes a table independent of order and batch split.
 Combine = Callable[[DataFrame], DataFrame]
 
-TIER_FAN_OUT = 8
+BUCKETS = 32
 MAX_FOLDERS_PER_PARTITION = 48
 
 
@@ -53,28 +54,64 @@ def start_stream(
     )
 
 
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Rows that several steps of a batch read, computed once."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def artifact_bucket(saved: Snapshot, name: str, buckets: int) -> Column:
+    """The label of one of ``buckets`` partitions; neighbouring artifacts of a workspace share it.
+
+    A batch costs the buckets that it touches. Their number is fixed by the table's first batch.
+    """
+    ending = f"-of-{buckets}"
+    if not all(label.endswith(ending) for label in saved.partition_labels(name)):
+        raise ValueError(f"{name} was saved with another number of buckets than {buckets}")
+    bucket = F.pmod(F.xxhash64(WORKSPACE, id_block("artifact_id")), F.lit(buckets))
+    return F.concat(bucket.cast("string"), F.lit(ending))
+
+
 def touched_partitions(rows: DataFrame, partition: Column) -> dict[str, int]:
-    """The labels of the calendar partitions that the rows fall into, with their numbers of rows."""
+    """The labels of the days, months or buckets that the rows fall into, with their row counts."""
     return dict(rows.groupBy(partition.cast("string")).count().collect())
 
 
+def narrowed_to(table: DataFrame, rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """The table without most rows whose keys are not among the ``size`` rows of a batch.
+
+    They are dropped in the scan, before any shuffle. For a very large batch all are kept.
+    """
+    if size > MAX_BROADCAST_KEYS:
+        return table
+    hashes = F.broadcast(rows.select(F.xxhash64(*keys).alias("key_hash")))
+    return table.join(hashes, F.xxhash64(*keys) == F.col("key_hash"), "left_semi")
+
+
+def by_partition(rows: DataFrame, partition: Column) -> DataFrame:
+    """The rows dealt so that a small partition is written as one file and a large one as many."""
+    labelled = rows.withColumn("_partition", partition)
+    return labelled.hint("rebalance", "_partition").drop("_partition")
+
+
 def append_new(
     run: Run, name: str, rows: DataFrame, keys: Sequence[str], partition: Column
 ) -> DataFrame:
     """Append, and return, one row for each key that the table does not have yet.
 
-    Copies of a row fall into the same partition, so only those partitions' keys are read. Unless
-    the batch is very large, the keys that it cannot contain are dropped before any shuffle.
+    Copies of a row fall into the same partition, so only those partitions' keys are read.
     """
-    fresh = rows.dropDuplicates(list(keys))
-    if name in run.base:
-        touched = touched_partitions(rows, partition)
-        known = run.base.partitions(name, touched).select(*keys)
-        if sum(touched.values()) <= MAX_BROADCAST_KEYS:
-            hashes = F.broadcast(rows.select(F.xxhash64(*keys).alias("key_hash")))
-            known = known.join(hashes, F.xxhash64(*keys) == F.col("key_hash"), "left_semi")
-        fresh = fresh.join(known, list(keys), "left_anti")
-    appended = run.append(name, fresh.select(rows.columns), partition)
+    with held(rows):
+        fresh = rows.dropDuplicates(list(keys))
+        if name in run.base:
+            touched = touched_partitions(rows, partition)
+            known = run.base.partitions(name, touched).select(*keys)
+            known = narrowed_to(known, rows, keys, sum(touched.values()))
+            fresh = fresh.join(known, list(keys), "left_anti")
+        appended = run.append(name, by_partition(fresh.select(rows.columns), partition), partition)
     run.compact(name, MAX_FOLDERS_PER_PARTITION)
     return appended
 
@@ -83,25 +120,9 @@ def merge_partitions(
     run: Run, name: str, rows: DataFrame, partition: Column, combine: Combine
 ) -> DataFrame:
     """Upsert the rows by rewriting the partitions that they fall into, and return those."""
-    if name in run.base:
-        rows = rows.unionByName(run.base.partitions(name, touched_partitions(rows, partition)))
-    return run.replace_partitions(name, combine(rows), partition)
-
-
-def merge_tiered(run: Run, name: str, rows: DataFrame, combine: Combine) -> None:
-    """Upsert into a large table whose keys a batch touches all over, without rewriting it all.
-
-    A batch is merged into the smallest tier. Every eighth merge also takes in the next tier,
-    every 64th the one after that, and so on, so a row is rewritten a logarithmic number of times.
-    """
-    top = next(tier for tier in count() if run.version % TIER_FAN_OUT ** (tier + 1))
-    absorbed = [f"tier-{tier}" for tier in range(top + 1)]
-    if name in run.base:
-        rows = rows.unionByName(run.base.partitions(name, absorbed))
-    run.replace_partitions(name, combine(rows), absorbed[-1], dropping=absorbed)
-
-
-def read_tiered(snapshot: Snapshot, name: str, combine: Combine) -> DataFrame:
-    """The one row per key of a table kept by :func:`merge_tiered`."""
-    rows = snapshot[name]
-    return combine(rows) if len(snapshot.partition_labels(name)) > 1 else rows
+    if name not in run.base:
+        return run.replace_partitions(name, by_partition(combine(rows), partition), partition)
+    with held(rows):
+        saved = run.base.partitions(name, touched_partitions(rows, partition))
+        merged = combine(rows.unionByName(saved))
+        return run.replace_partitions(name, by_partition(merged, partition), partition)

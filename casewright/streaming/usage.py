@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from casewright.functions.columns import among
 from casewright.functions.times import month_of
 from casewright.functions.units import gib
 from casewright.operators import metering
@@ -13,7 +14,7 @@ from casewright.operators.directory import app_workspaces
 from casewright.settings import BillingRules
 from casewright.sources.schemas import ARTIFACT_KEY, WORKSPACE
 from casewright.sources.warehouse import Run, Warehouse
-from casewright.streaming.sink import append_new, merge_partitions, start_stream
+from casewright.streaming import sink
 
 HOSTED_USAGE = "hosted_usage"
 IMAGING_USAGE = "imaging_usage"
@@ -21,6 +22,7 @@ IMAGING_CHARGES = "imaging_charges"
 TRANSLATION_USAGE = "translation_usage"
 
 _USAGE_KEY = [WORKSPACE, "usage_month"]
+_MAX_LISTED_WORKSPACES = 1000
 
 
 def _peak_and_latest(
@@ -35,9 +37,11 @@ def _peak_and_latest(
 
 
 def _add_usage(run: Run, name: str, increments: DataFrame) -> None:
-    sums = [F.sum(it).alias(it) for it in increments.columns if it not in _USAGE_KEY]
-    month = F.col("usage_month")
-    merge_partitions(run, name, increments, month, lambda rows: rows.groupBy(_USAGE_KEY).agg(*sums))
+    def totals(rows: DataFrame) -> DataFrame:
+        sums = [F.sum(it).alias(it) for it in rows.columns if it not in _USAGE_KEY]
+        return rows.groupBy(_USAGE_KEY).agg(*sums)
+
+    sink.merge_partitions(run, name, increments, F.col("usage_month"), totals)
 
 
 def _with_app(rows: DataFrame, run: Run, app: str) -> DataFrame:
@@ -45,6 +49,15 @@ def _with_app(rows: DataFrame, run: Run, app: str) -> DataFrame:
     return rows.join(eligible.select(WORKSPACE), WORKSPACE, "left_semi")
 
 
+def _documents_for(batch: DataFrame, run: Run) -> DataFrame:
+    """The documents that a batch may mean. If it has few workspaces, no other's are even read."""
+    sizes = dict(batch.groupBy(WORKSPACE).count().take(_MAX_LISTED_WORKSPACES + 1))
+    listed = len(sizes) <= _MAX_LISTED_WORKSPACES
+    documents = among(run.base["case_documents"], WORKSPACE, sizes if listed else None)
+    size = sum(sizes.values()) if listed else batch.count()
+    return sink.narrowed_to(documents, batch, ARTIFACT_KEY, size)
+
+
 def start_hosted_size(
     samples: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
@@ -53,7 +66,7 @@ def start_hosted_size(
     def apply_batch(run: Run, batch: DataFrame) -> None:
         in_bytes = _peak_and_latest(batch, "billable_bytes", "billable_bytes")
         sizes = in_bytes.withColumns({name: gib(name) for name in ("peak_gb", "latest_gb")})
-        merge_partitions(run, HOSTED_USAGE, sizes, F.col("usage_month"), _peak_and_latest)
+        sink.merge_partitions(run, HOSTED_USAGE, sizes, F.col("usage_month"), _peak_and_latest)
 
     feed = samples.where(F.col("billable_bytes").isNotNull()).select(
         WORKSPACE,
@@ -61,7 +74,7 @@ def start_hosted_size(
         F.col("ts").alias("last_sample_at"),
         "billable_bytes",
     )
-    return start_stream("hosted-size", feed, warehouse, apply_batch, interval)
+    return sink.start_stream("hosted-size", feed, warehouse, apply_batch, interval)
 
 
 def start_imaged_pages(
@@ -69,15 +82,22 @@ def start_imaged_pages(
     warehouse: Warehouse,
     rules: BillingRules = BillingRules(),
     interval: str | None = None,
+    buckets: int = sink.BUCKETS,
 ) -> StreamingQuery:
-    """Keep ``IMAGING_USAGE``. ``IMAGING_CHARGES`` remembers each document charged in a month."""
+    """Keep ``IMAGING_USAGE``. ``IMAGING_CHARGES`` remembers each document charged in a month.
+
+    Charges are stored by month and bucket, and a batch reads only those that it falls into.
+    """
+    month = F.col("billing_month")
+    bucket = sink.artifact_bucket(warehouse.current(), IMAGING_CHARGES, buckets)
+    charge_key, partition = [*ARTIFACT_KEY, "billing_month"], F.concat_ws("_", month, bucket)
 
     def apply_batch(run: Run, batch: DataFrame) -> None:
-        documents = run.base["case_documents"]
-        imaged = metering.imaging_charges(batch, documents, action=rules.imaging_action)
-        due = run.save("last_imaging_batch", _with_app(imaged, run, rules.processing_app))
-        month = F.col("billing_month")
-        charged = append_new(run, IMAGING_CHARGES, due, [*ARTIFACT_KEY, "billing_month"], month)
+        with sink.held(batch):
+            documents = _documents_for(batch, run)
+            imaged = metering.imaging_charges(batch, documents, action=rules.imaging_action)
+            due = _with_app(imaged, run, rules.processing_app)
+            charged = sink.append_new(run, IMAGING_CHARGES, due, charge_key, partition)
         increments = charged.select(
             WORKSPACE,
             month.alias("usage_month"),
@@ -88,7 +108,7 @@ def start_imaged_pages(
 
     imagings = audit.where(F.col("action_code") == rules.imaging_action)
     feed = imagings.select(*ARTIFACT_KEY, "action_code", "ts")
-    return start_stream("imaged-pages", feed, warehouse, apply_batch, interval)
+    return sink.start_stream("imaged-pages", feed, warehouse, apply_batch, interval)
 
 
 def start_translation_units(
@@ -108,4 +128,4 @@ def start_translation_units(
     feed = metering.translation_units(artifacts).select(
         WORKSPACE, month_of("created_on").alias("usage_month"), "units"
     )
-    return start_stream("translation-units", feed, warehouse, apply_batch, interval)
+    return sink.start_stream("translation-units", feed, warehouse, apply_batch, interval)

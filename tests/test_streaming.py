@@ -3,6 +3,7 @@
 import os
 import random
 from contextlib import suppress
+from functools import partial
 from unittest.mock import patch
 
 import pytest
@@ -21,6 +22,7 @@ from tests.helpers import (
     assert_matches_sql,
     assert_rows,
     at,
+    edit,
     read_rows,
     records,
     write_rows,
@@ -117,7 +119,8 @@ def test_a_late_record_joins_two_sessions_across_months(warehouse_with, inbox):
     expected = [(early, early, 1), (first, last, 3)]
     assert_rows(deliver((4, at("06-01 00:15"))), "started_at ended_at view_count", expected)
     assert_rows(deliver((4, at("06-01 00:15"))), "started_at ended_at view_count", expected)
-    january = warehouse.current().partitions(audit.SESSIONS, ["2024-01-01"])
+    january = warehouse.current().partitions(audit.SESSIONS, ["2024-01-01_to_2024-01-01"])
+    assert january.count() == 1
     assert all("review-sessions-0/" in file for file in january.inputFiles())
 
 
@@ -153,18 +156,53 @@ def test_appended_folders_are_joined(spark, tmp_path, monkeypatch, broadcast_lim
     assert warehouse.published_by("batch-2")["t"].count() == 2
 
 
-def test_tiers_keep_the_newest_value_without_rewriting_everything(spark, tmp_path):
-    def newest(rows):
-        return rows.groupBy("key").agg(F.max("value").alias("value"))
-
-    warehouse = Warehouse(spark, tmp_path)
-    for value in range(sink.TIER_FAN_OUT + 2, 0, -1):
-        run = warehouse.begin()
-        batch = spark.range(1).selectExpr(f"{value % 3} AS key", f"{value} AS value")
-        sink.merge_tiered(run, "t", batch, newest)
-        saved = run.publish()
-    assert_rows(sink.read_tiered(saved, "t", newest), "*", [(0, 9), (1, 10), (2, 8)])
-    assert_rows(saved.partitions("t", ["tier-0"]), "*", [(1, 1), (2, 2)])
+def test_saved_coding_has_one_row_per_key_after_many_batches(warehouse_with, inbox):
+    warehouse = warehouse_with()
+    for batch in range(20):
+        change = (batch, batch % 2 * 5000, at(f"06-{20 - batch:02}"), edit(7, batch + 1))
+        rows = records("audit_id artifact_id ts details", change)
+        write_rows(inbox / f"{batch:02}.parquet", "audit_records", rows)
+    drain(audit.start_latest_coding, warehouse, inbox, "audit_records")
+    saved = warehouse.current()
+    assert_rows(saved[audit.LATEST_CODING], "artifact_id set_choice_id", [(0, 1), (5000, 2)])
+    rewritten = [f"/{saved.run_id}/" in file for file in saved[audit.LATEST_CODING].inputFiles()]
+    assert sorted(rewritten) == [False, True]
+    with pytest.raises(ValueError, match="another number of buckets"):
+        drain(partial(audit.start_latest_coding, buckets=7), warehouse, inbox, "audit_records")
+
+
+@pytest.mark.parametrize(
+    ("start", "action"),
+    [
+        (audit.start_audit_ingest, 1),
+        (audit.start_review_sessions, 1),
+        (audit.start_mass_edit_alerts, 4),
+        (usage.start_imaged_pages, 13),
+    ],
+)
+def test_a_small_batch_reads_only_its_own_day_or_bucket(warehouse_with, inbox, start, action):
+    month = [(day, day * 5000, at(f"06-{day:02} 12:00")) for day in range(1, 31)]
+    processing = [{"app": "Processing", "installed": True}]
+    warehouse = warehouse_with(
+        workspace_directory=records("applications", (processing,)),
+        case_documents=records("image_count artifact_id sent_at", *month, processing_file_id=1),
+    )
+
+    def deliver(*rows):
+        delivered = records("audit_id artifact_id ts", *rows, user_id=5, action_code=action)
+        write_rows(inbox / f"{len(rows)}.parquet", "audit_records", delivered)
+        drain(start, warehouse, inbox, "audit_records")
+
+    deliver(*month)
+    rows_read, read = [], warehouse.read
+
+    def count_and_read(*arguments):
+        rows_read.append(read(*arguments).count())
+        return read(*arguments)
+
+    with patch.object(warehouse, "read", count_and_read):
+        deliver((99, 5000, at("06-02 12:01")))
+    assert 0 < max(rows_read) <= 4
 
 
 def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
