@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casewright.functions.columns import ColumnOrName, as_column
-from casewright.primitives.skew import MAX_BROADCAST_KEYS
 from casewright.sources.scratch import ScratchFolder
 
 CARRIED = "carried"
@@ -81,15 +80,6 @@ def saved(rows: DataFrame, purpose: str) -> DataFrame:
     return WorkingTables(rows.sparkSession, purpose).save(rows)
 
 
-def broadcast_if_few(numbers: DataFrame) -> DataFrame:
-    """Mark a saved table of numbers for broadcast if a count shows it to be small.
-
-    This spares the texts that it is joined to a shuffle. A larger table is joined by shuffle.
-    """
-    few = numbers.count() * len(numbers.columns) <= MAX_BROADCAST_KEYS
-    return F.broadcast(numbers) if few else numbers
-
-
 def number_by_hash(
     rows: DataFrame, group: Sequence[str], key: Sequence[str], name: str
 ) -> DataFrame:

@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from casewright.functions.columns import ColumnOrName, as_column
 from casewright.llm.arrays import text_chunks
-from casewright.llm.frames import CARRIED, broadcast_if_few, carry, restore, saved, text_of
+from casewright.llm.frames import CARRIED, carry, restore, saved, text_of
 from casewright.llm.ngrams import NgramReader, Ngrams, count_by_class
+from casewright.primitives.skew import broadcast_if_few
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -53,8 +54,9 @@ _STRAY_TRIGRAMS = 0.1
 _NOT_CONTENT = (
     r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|footer)\b.*?(?:</\1\s*+>|\z)|<[^<>]*+>|&#?\w++;"
 )
-_HTML_LANG = r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z]{2,3})(?![a-z])"""
-_META_LANG = r"""(?i)<meta\b[^<>]*?content-language[^<>]*?content\s*=\s*["']?([a-z]{2,3})(?![a-z])"""
+_IS_TAG = r"""\s*=\s*["']?([a-z]{2,3})(?![a-z])"""
+_HTML_LANG = rf"(?i)<html\b[^<>]*?[\s:]lang{_IS_TAG}"
+_META_LANG = rf"(?i)<meta\b[^<>]*?content-language[^<>]*?content{_IS_TAG}"
 _HOST = r"^(?:[a-z][a-z0-9+.-]*+://|//)?(?:[^/?#@]*+@)?([^/?#:]*+)"
 _DOMAIN = r"(?:^|\.)([^.]++\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]++))$"
 
@@ -72,7 +74,7 @@ class Trust:
     """How far each kind of evidence is believed.
 
     ``declared`` and ``suffix`` are the odds in favour of the language that they point to.
-    ``smoothing`` is the number of texts at which a host or domain counts as much as the level above.
+    With ``smoothing`` texts, a host or domain counts as much as the level above it.
     """
 
     declared: float = 50.0

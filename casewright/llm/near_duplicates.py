@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 from casewright.llm.arrays import binaries, bounds_of, flat_lists, mix, opens_run, text_chunks
 from casewright.llm.chosen_path import Forest, find_neighbourhoods, minwise_tokens, smallest_linked
-from casewright.llm.frames import WorkingTables, broadcast_if_few, carry, restore, saved, text_of
+from casewright.llm.frames import WorkingTables, carry, restore, saved, text_of
 from casewright.llm.words import shingle_sets
 from casewright.primitives.graph import connected_components
+from casewright.primitives.skew import broadcast_if_few
 
 _SKETCHES = "doc_id long, member long, n_shingles long, high long, low long, signature binary"
 _LINKS = "anchor long, member long, source long, target long, settled boolean"

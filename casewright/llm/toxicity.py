@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from casewright.llm.arrays import rows_of, text_chunks
-from casewright.llm.frames import WorkingTables, broadcast_if_few, saved, text_of
+from casewright.llm.frames import WorkingTables, saved, text_of
 from casewright.llm.ngrams import NgramReader, Ngrams, count_by_class
+from casewright.primitives.skew import broadcast_if_few
 
 NGRAMS = Ngrams(shortest=4, longest=8, bits=21, categories="LMNS")
 

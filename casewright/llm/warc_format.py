@@ -12,8 +12,7 @@ from urllib.parse import quote
 
 _LINE_END = b"\r\n"
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
-_CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
-_CHUNK_END = re.compile(rb"\r?\n")
+_CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?(\r?\n)")
 _BREAKS_A_FIELD = re.compile(r"[\x00-\x1f\x7f]")
 _GZIP_MAGIC = b"\x1f\x8b"
 
@@ -80,13 +79,14 @@ def unframe_chunks(body: bytes) -> bytes:
     """The payload of a chunked body. Chunk extensions and trailer fields are skipped."""
     parts, at = [], 0
     while header := _CHUNK_SIZE.match(body, at):
-        size = int(header[1], 16)
-        if size == 0:
+        start, line_end = header.end(), header[2]
+        end = start + int(header[1], 16)
+        if end == start:
             return b"".join(parts)
-        if size > len(body) or not (ending := _CHUNK_END.match(body, header.end() + size)):
+        at = end + len(line_end)
+        if body[end:at] != line_end:
             break
-        parts.append(body[header.end() : ending.start()])
-        at = ending.end()
+        parts.append(body[start:end])
     raise FormatError("bad_chunks")
 
 
