@@ -1,7 +1,9 @@
 """Back-office jobs for a multi-tenant legal document review platform, on PySpark."""
 
+from casewright.operators.tags import Choice
 from casewright.settings import BatesColumns, BillingRules, CatalogRules, Period
-from casewright.sources.tables import CatalogTables, FolderTables
+from casewright.sources.servers import ServerTables
+from casewright.sources.tables import CatalogTables, FolderTables, WorkspaceTables
 from casewright.sources.warehouse import Warehouse
 
 __all__ = [
@@ -9,7 +11,10 @@ __all__ = [
     "BillingRules",
     "CatalogRules",
     "CatalogTables",
+    "Choice",
     "FolderTables",
     "Period",
+    "ServerTables",
     "Warehouse",
+    "WorkspaceTables",
 ]

@@ -11,8 +11,9 @@ from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from casewright.operators.tags import Choice, Tag
 from casewright.plans.audit import jobs as audit
 from casewright.plans.billing import jobs as billing
 from casewright.plans.catalog import jobs as catalog
@@ -21,10 +22,18 @@ from casewright.plans.productions import jobs as productions
 from casewright.plans.terms import jobs as terms
 from casewright.reports import REPORTS
 from casewright.session import build_session
-from casewright.settings import Period
+from casewright.settings import BillingRules, Period
 from casewright.sources.layout import write_partitioned
-from casewright.sources.tables import FolderTables
-from casewright.sources.warehouse import ConcurrentRun, RunAlreadyPublished, Snapshot, Warehouse
+from casewright.sources.schemas import SCHEMAS
+from casewright.sources.servers import ServerTables
+from casewright.sources.tables import CatalogTables, FolderTables, Tables
+from casewright.sources.warehouse import (
+    ConcurrentRun,
+    RunAlreadyPublished,
+    Snapshot,
+    Warehouse,
+    edits_of,
+)
 from casewright.streaming import audit as audit_streams
 from casewright.streaming import usage as usage_streams
 from casewright.streaming.feeds import watch_folder
@@ -73,6 +82,11 @@ def _id_pairs(text: str) -> dict[int, int]:
     return dict(map(int, pair.split("=")) for pair in text.split(","))
 
 
+def _tag(text: str) -> Tag:
+    ids = [re.fullmatch(r"((?:workspace|field|choice)_id)=(\d+)", part) for part in text.split(",")]
+    return Choice(**{found[1]: int(found[2]) for found in ids}) if all(ids) else text
+
+
 def _overrides_of(defaults: object) -> Callable[[str], object]:
     return lambda path: replace(defaults, **json.loads(Path(path).read_text(encoding="utf-8")))
 
@@ -91,6 +105,8 @@ _OPTIONS = {
     "closed_at": {"type": datetime.fromisoformat, "help": "when the month was first posted"},
     "moment": {"type": datetime.fromisoformat, "help": "ISO time"},
     "workspaces": _IDS,
+    "workspace_ids": _IDS,
+    "report_ids": _IDS,
     "user_ids": _IDS,
     "field_ids": _IDS,
     "chosen": {"type": _id_pairs, "help": "WORKSPACE=PRODUCTION,..."},
@@ -100,7 +116,7 @@ _OPTIONS = {
     "path": {"help": "load file, or folder of its volumes"},
     "backup_id": {"help": "run id of the date fill"},
     "relocation_id": {"help": "run id of the relocation"},
-    "tag": {"help": "name of the choice that selects documents"},
+    "tag": {"type": _tag, "help": "a choice's name, or [workspace_id=N,][field_id=N,]choice_id=N"},
     "choice": {"help": "name of a choice"},
     "prefix": {"help": "folder of the replacement images"},
     "text": {"help": "text to look for"},
@@ -140,7 +156,11 @@ def _location(flag: str, description: str, required: bool) -> argparse.ArgumentP
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
-    data = _location("--data", "the input tables", True)
+    data = argparse.ArgumentParser(add_help=False)
+    inputs = data.add_mutually_exclusive_group(required=True)
+    inputs.add_argument("--data", metavar="FOLDER", help="the input tables")
+    inputs.add_argument("--catalog", metavar="NAMESPACE", help="read them from a Spark catalog")
+    data.add_argument("--servers", metavar="FOLDER", help="workspace tables, stored per server")
     warehouse = _location("--warehouse", "where saved tables live", True)
     saved = _location("--warehouse", "prefer the tables saved here to the input tables", False)
     out = _location("--out", "write the result to this new folder as Parquet", False)
@@ -168,17 +188,25 @@ def _deliver(result: DataFrame, out: str | None) -> None:
 
 
 def _saved_table(snapshot: Snapshot, name: str) -> DataFrame:
-    if name not in snapshot:
+    if name not in snapshot and edits_of(name) not in snapshot:
         raise ValueError(f"no table {name!r} is saved; there are: {', '.join(snapshot.tables)}")
-    if name == audit_streams.LATEST_CODING:
-        return audit_streams.latest_coding(snapshot)
     return snapshot[name]
 
 
+def _inputs(spark: SparkSession, args: argparse.Namespace) -> Tables:
+    central = CatalogTables(spark, args.catalog) if args.catalog else FolderTables(spark, args.data)
+    if not args.servers:
+        return central
+    rules = getattr(args, "rules", BillingRules())
+    is_metering = args.kind == "job" and args.name in ("monthly_billing", "post_usage")
+    apps = [rules.processing_app, rules.translation_app] if is_metering else None
+    return ServerTables(central, args.servers, apps)
+
+
 def _run(args: argparse.Namespace) -> None:
     options = {name: value for name, value in vars(args).items() if name in _OPTIONS}
     spark = build_session()
-    inputs = FolderTables(spark, args.data)
+    inputs = _inputs(spark, args)
     warehouse = Warehouse(spark, args.warehouse, inputs) if args.warehouse else None
 
     if args.kind == "report":
@@ -190,7 +218,7 @@ def _run(args: argparse.Namespace) -> None:
         write_partitioned(inputs, FolderTables(spark, args.out))
     elif args.kind == "stream":
         start, table = STREAMS[args.name]
-        feed = watch_folder(spark, args.feed, inputs.schemas[table])
+        feed = watch_folder(spark, args.feed, SCHEMAS[table])
         start(feed, warehouse, **options).awaitTermination()
     else:
         result = JOBS[args.name](warehouse, **options)

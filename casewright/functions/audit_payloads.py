@@ -41,8 +41,12 @@ _PLAIN_PAYLOAD = rf"\A<auditElement(?:/|>(?:(?:{_PLAIN_NODE})++|{_PLAIN_OTHER})<
 # from_xml gathers children by name. Wrapping each choice in a step keeps their mutual order.
 _CHOICE_START = r"<(?:un)?setChoice[\s/>]"
 _CHOICE_END = r"""</(?:un)?setChoice\s*>|<(?:un)?setChoice(?:\s(?:"[^"]*"|'[^']*'|[^"'>/])*+)?/>"""
-# It also takes "ID" for "id", so such attributes are renamed where the rest of a tag follows.
-_OTHER_CASE = r"""\s(?!id|name)(?=(?i:id|name)\s*=(?:"[^"<]*"|'[^'<]*'|[^"'<>])*+>)"""
+# It also takes "ID" for "id", so such attributes are renamed. They are reached from the start of
+# their tag, or from the last one renamed, by whole attributes, which leaves quoted text alone.
+_VALUE = r"""\s*+=\s*+(?:"[^"<]*+"|'[^'<]*+')"""
+_LOOK_ALIKE = rf"(?!id|name)(?i:id|name){_VALUE}"
+_OTHER_ATTRIBUTES = rf"(?:\s++(?!{_LOOK_ALIKE})[^\s=<>/]++{_VALUE})*+"
+_OTHER_CASE = rf"((?:<[^\s<>/]++|\G(?!\A)){_OTHER_ATTRIBUTES}\s++)({_LOOK_ALIKE})"
 _SCHEMA = """auditElement array<struct<field: array<struct<
     _id: string, _name: string, choiceStep: array<struct<setChoice: string, unsetChoice: string>>
 >>>>"""
@@ -95,7 +99,7 @@ def _parsed_node_values(node: Column) -> Column:
 
 
 def _read_payload(details: Column, read: Callable[[Column], Column]) -> Column:
-    renamed = F.regexp_replace(details, _OTHER_CASE, "$0other-")
+    renamed = F.regexp_replace(details, _OTHER_CASE, "$1other-$2")
     stepped = F.regexp_replace(renamed, _CHOICE_START, "<choiceStep>$0")
     stepped = F.regexp_replace(stepped, _CHOICE_END, "$0</choiceStep>")
     return read_fragment(stepped, _SCHEMA, ["auditElement", "field"], read)

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from casewright.functions import audit_payloads as payloads
 from casewright.operators.artifacts import artifact_names, of_kind
 from casewright.sources.schemas import ARTIFACT_KEY, AUDIT_KEY, WORKSPACE
+from casewright.sources.scratch import materialize
 
 UNREADABLE_VERDICTS = ("malformed", "other_root")
 
+# The most bytes of choice ids and names that are broadcast.
+MAX_BROADCAST_BYTES = 64 << 20
+
 
 def time_range(audit: DataFrame) -> DataFrame:
     """The first and last instant of each workspace's log."""
@@ -101,13 +105,30 @@ def field_changes(audit: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
+def _with_choice_names(changes: DataFrame, choices: DataFrame) -> DataFrame:
+    """Add ``set_name`` and ``unset_name``, without a shuffle if the choices are few.
+
+    Otherwise only the rows that have a choice id are shuffled to its name. The steps are then
+    saved, so that neither splitting the rows nor sorting them later repeats any work.
+    """
+    size = choices.agg(F.sum(F.zeroifnull(F.octet_length("artifact_name")) + 32)).first()[0]
+    few = (size or 0) <= MAX_BROADCAST_BYTES
+    named = changes if few else materialize(changes, "changes")
+    for side in ("set", "unset"):
+        choice_id = f"{side}_id"
+        keyed = named.withColumn(choice_id, F.col(f"{side}_choice").try_cast("long"))
+        names = artifact_names(choices, choice_id, f"{side}_name")
+        if few:
+            named = keyed.join(F.broadcast(names), [WORKSPACE, choice_id], "left")
+        else:
+            found = keyed.where(F.isnotnull(choice_id)).join(names, [WORKSPACE, choice_id], "left")
+            named = found.unionByName(keyed.where(F.isnull(choice_id)), allowMissingColumns=True)
+    return named if few else materialize(named, "named-changes")
+
+
 def choice_history(changes: DataFrame, artifacts: DataFrame) -> DataFrame:
     """:func:`field_changes` with the names of their choices, each user's newest first."""
-    choices = of_kind(artifacts, "choice")
-    for side in ("set", "unset"):
-        names = artifact_names(choices, f"{side}_id", f"{side}_name")
-        changes = changes.withColumn(f"{side}_id", F.col(f"{side}_choice").try_cast("long"))
-        changes = changes.join(names, [WORKSPACE, f"{side}_id"], "left")
-    return changes.orderBy("user_id", F.desc("ts"), *AUDIT_KEY, "node_number").select(
+    named = _with_choice_names(changes, of_kind(artifacts, "choice"))
+    return named.orderBy("user_id", F.desc("ts"), *AUDIT_KEY, "node_number").select(
         *AUDIT_KEY, "user_id", "ts", "control_number", "field_name", "set_name", "unset_name"
     )

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from casewright.functions.columns import is_true
 from casewright.functions.documents import best_date, family_key, is_family_head
-from casewright.primitives.merge import flag_members, update_from, update_where
+from casewright.primitives.edits import cell_edits
+from casewright.primitives.merge import flag_members
 from casewright.primitives.ordering import number_rows
 from casewright.primitives.skew import id_block, with_group_values
 from casewright.sources.schemas import ARTIFACT_KEY, WORKSPACE
@@ -27,16 +28,17 @@ def with_search_scope(documents: DataFrame, search: SavedSearch) -> DataFrame:
 
 
 def date_sources(documents: DataFrame, search: SavedSearch) -> DataFrame:
-    """What a fill would go by: each selected document's family, its role and its best date."""
-    return (
-        with_search_scope(documents, search)
-        .where("in_scope")
-        .select(
-            *ARTIFACT_KEY,
-            family_key().alias("family_key"),
-            is_family_head().alias("is_head"),
-            best_date().alias("best_date"),
-        )
+    """What a fill goes by: each selected document's family, role, best date and present dates."""
+    if isinstance(search, DataFrame):
+        selected = documents.join(search.select(*ARTIFACT_KEY), ARTIFACT_KEY, "left_semi")
+    else:
+        selected = documents.where(search)
+    return selected.select(
+        *ARTIFACT_KEY,
+        family_key().alias("family_key"),
+        is_family_head().alias("is_head"),
+        best_date().alias("best_date"),
+        *DATE_COLUMNS,
     )
 
 
@@ -44,35 +46,30 @@ def _head_date() -> Column:
     return F.min(F.when(is_family_head(), best_date()))
 
 
-def date_backup(documents: DataFrame, search: SavedSearch, run_id: str) -> DataFrame:
-    """Both dates of every selected document, as they stand."""
-    selected = with_search_scope(documents, search).where("in_scope")
-    return selected.select(F.lit(run_id).alias("run_id"), *ARTIFACT_KEY, *DATE_COLUMNS)
-
-
-def restore_dates(documents: DataFrame, backup: DataFrame) -> DataFrame:
-    """Put back the dates of one :func:`date_backup`, nulls included."""
-    return update_from(documents, backup.select(*ARTIFACT_KEY, *DATE_COLUMNS), ARTIFACT_KEY)
-
-
-def fill_dates(documents: DataFrame, search: SavedSearch) -> DataFrame:
-    """Fill the null dates of the selected documents.
+def filled_dates(sources: DataFrame) -> DataFrame:
+    """The edits that fill the null dates of :func:`date_sources`.
 
     The primary date is the document's own best date. The sort date is the best date of its
     family's head, so that a family sorts as one; it stays null unless a dated head is selected.
     """
-    in_scope = F.col("in_scope")
     dated = with_group_values(
-        with_search_scope(documents, search).withColumn("family", F.when(in_scope, family_key())),
-        [WORKSPACE, "family"],
-        {"head_date": _head_date()},
+        sources.where("primary_at IS NULL OR sort_at IS NULL OR is_head"),
+        [WORKSPACE, "family_key"],
+        {"head_date": F.min(F.when(F.col("is_head"), F.col("best_date")))},
         spread_by=id_block("artifact_id"),
     )
-    filled = {
-        "primary_at": F.coalesce("primary_at", best_date()),
-        "sort_at": F.coalesce("sort_at", "head_date"),
+    changes = {
+        "primary_at": ("primary_at", F.coalesce("primary_at", "best_date")),
+        "sort_at": ("sort_at", F.coalesce("sort_at", "head_date")),
     }
-    return update_where(dated, in_scope, filled).select(documents.columns)
+    return cell_edits(dated, ARTIFACT_KEY, changes)
+
+
+def restored_dates(documents: DataFrame, backup: DataFrame) -> DataFrame:
+    """The edits that put back the dates of a backup, nulls included."""
+    earlier = backup.select(*ARTIFACT_KEY, F.struct(*DATE_COLUMNS).alias("backup"))
+    changes = {name: (name, f"backup.{name}") for name in DATE_COLUMNS}
+    return cell_edits(documents.join(earlier, ARTIFACT_KEY), ARTIFACT_KEY, changes)
 
 
 def family_head_dates(documents: DataFrame) -> DataFrame:

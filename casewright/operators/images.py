@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from casewright.functions.columns import is_true
 from casewright.functions.text import file_extension
 from casewright.functions.xml import named_production
-from casewright.primitives.merge import update_from
+from casewright.primitives.edits import cell_edits
 from casewright.primitives.skew import id_block, with_group_values
 from casewright.settings import PRODUCED_IMAGE
 from casewright.sources.schemas import FILE_KEY, WORKSPACE
@@ -57,18 +57,16 @@ def extension_counts(manifest: DataFrame) -> DataFrame:
     return manifest.groupBy(extension).agg(F.count("*").alias("file_count"))
 
 
-def relocate(files: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Give the manifest's files their ``new_location``."""
-    locations = manifest.select(*MANIFEST_KEY, F.col("new_location").alias("file_location"))
-    return update_from(files, locations, MANIFEST_KEY)
+def relocations(manifest: DataFrame) -> DataFrame:
+    """The edits that give the manifest's files their ``new_location``."""
+    changes = {"file_location": ("original_location", "new_location")}
+    return cell_edits(manifest.dropna(subset=MANIFEST_KEY), MANIFEST_KEY, changes)
 
 
-def revert_relocation(files: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Restore the ``original_location`` of the manifest's files that are still at the new one."""
-    key = [*MANIFEST_KEY, "new_location"]
-    locations = manifest.select(*key, F.col("original_location").alias("file_location"))
-    placed = files.withColumn("new_location", F.col("file_location"))
-    return update_from(placed, locations, key).drop("new_location")
+def reverted_relocations(manifest: DataFrame) -> DataFrame:
+    """The edits that restore the ``original_location`` of the files still at the new one."""
+    changes = {"file_location": ("new_location", "original_location")}
+    return cell_edits(manifest.dropna(subset=MANIFEST_KEY), MANIFEST_KEY, changes)
 
 
 def listing_mismatches(files: DataFrame, listings: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from casewright.functions.columns import is_true
 from casewright.functions.documents import best_date, family_key, is_family_head
 from casewright.functions.text import same_text, text_key
 from casewright.operators.artifacts import artifact_names, of_kind
+from casewright.primitives.edits import cell_edits
 from casewright.primitives.lists import join_sorted, sorted_list
 from casewright.primitives.merge import flag_members
 from casewright.primitives.ordering import number_rows
@@ -84,7 +85,7 @@ def production_families(produced: DataFrame, columns: BatesColumns = BatesColumn
 
 
 def family_links(produced: DataFrame, columns: BatesColumns = BatesColumns()) -> DataFrame:
-    """The new parent and child Bates fields of :func:`produced_documents`.
+    """The edits to the parent and child Bates fields of :func:`produced_documents`.
 
     A parent lists its attachments. An attachment names its family's first page, even if the
     parent was not produced, provided that the family has a numbered attachment. Families are
@@ -95,12 +96,19 @@ def family_links(produced: DataFrame, columns: BatesColumns = BatesColumns()) ->
         "has_parent": F.bool_or(is_parent),
         "has_list": F.bool_or(~is_parent & F.col(columns.begin).isNotNull()),
     }
+    linked = [columns.parent, columns.child]
     roles = produced.select(
-        *_PRODUCED_FAMILY_KEY, "artifact_id", "is_parent", columns.begin, columns.attachment_begin
+        *_PRODUCED_FAMILY_KEY,
+        "artifact_id",
+        "is_parent",
+        columns.begin,
+        columns.attachment_begin,
+        F.struct(*linked).alias("old"),
     )
     members = materialize(with_group_values(roles, _PRODUCED_FAMILY_KEY, facts, spread_by), "roles")
     attachments = members.where(~is_parent).select(
         *ARTIFACT_KEY,
+        "old",
         F.when(F.col("has_list"), F.col(columns.attachment_begin)).alias(columns.parent),
     )
     listed = with_group_values(
@@ -110,8 +118,9 @@ def family_links(produced: DataFrame, columns: BatesColumns = BatesColumns()) ->
         spread_by,
         needed_by=is_parent,
     )
-    parents = listed.where(is_parent).select(*ARTIFACT_KEY, columns.child)
-    return attachments.unionByName(parents, allowMissingColumns=True)
+    parents = listed.where(is_parent).select(*ARTIFACT_KEY, "old", columns.child)
+    links = attachments.unionByName(parents, allowMissingColumns=True)
+    return cell_edits(links, ARTIFACT_KEY, {name: (F.col("old")[name], name) for name in linked})
 
 
 def production_index(documents: DataFrame, listings: DataFrame) -> DataFrame:

@@ -2,23 +2,59 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewright.operators.artifacts import artifact_names, choices_named, of_kind
+from casewright.functions.columns import all_of
+from casewright.functions.text import is_one_of
+from casewright.operators.artifacts import artifact_names, of_kind
 from casewright.sources.schemas import WORKSPACE
 
 CHOICE_KEY = [WORKSPACE, "choice_id"]
 
 
+@dataclass(frozen=True)
+class Choice:
+    """The choices that match all that is given. Field and choice ids are local to a workspace."""
+
+    name: str | None = None
+    field_id: int | None = None
+    choice_id: int | None = None
+    workspace_id: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.name is None and self.choice_id is None:
+            raise ValueError("a choice is given by its name or its choice_id")
+
+    def among(self, artifacts: DataFrame) -> DataFrame:
+        """The workspace and ``choice_id`` of each matching choice."""
+        ids = {
+            WORKSPACE: self.workspace_id,
+            "parent_id": self.field_id,
+            "artifact_id": self.choice_id,
+        }
+        conditions = [F.col(column) == value for column, value in ids.items() if value is not None]
+        if self.name is not None:
+            conditions.append(is_one_of("artifact_name", [self.name]))
+        matching = of_kind(artifacts, "choice").where(all_of(conditions))
+        return matching.select(WORKSPACE, F.col("artifact_id").alias("choice_id"))
+
+
+# What selects documents: a choice, or just its name.
+Tag = Choice | str
+
+
 def document_tags(documents: DataFrame) -> DataFrame:
     """Each document once per distinct ``choice_id`` that it carries."""
     return documents.withColumn("choice_id", F.explode(F.array_distinct("choice_ids")))
 
 
-def tagged_documents(documents: DataFrame, artifacts: DataFrame, tag: str) -> DataFrame:
-    """The documents that carry a choice named ``tag``, once per ``choice_id`` of that name."""
-    return document_tags(documents).join(choices_named(artifacts, tag), CHOICE_KEY, "left_semi")
+def tagged_documents(documents: DataFrame, artifacts: DataFrame, tag: Tag) -> DataFrame:
+    """The documents that carry the tag, once per ``choice_id`` that matches it."""
+    choice = Choice(tag) if isinstance(tag, str) else tag
+    return document_tags(documents).join(choice.among(artifacts), CHOICE_KEY, "left_semi")
 
 
 def tag_counts(documents: DataFrame, artifacts: DataFrame) -> DataFrame:

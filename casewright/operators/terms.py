@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,12 +12,14 @@ from casewright.functions.text import text_key
 from casewright.operators.artifacts import artifact_names, of_kind
 from casewright.primitives.lists import list_per_label
 from casewright.sources.schemas import REPORT_KEY, WORKSPACE
+from casewright.sources.scratch import materialize
 
 _TERM_KEY = [WORKSPACE, "term_id"]
 _DOCUMENT_KEY = [WORKSPACE, "doc_id"]
 _REPORT_TERM_KEY = [*REPORT_KEY, "term_id"]
 
 _TILES_PER_DOCUMENT = 32
+_PAIRS_PER_TASK = 2_000_000
 
 
 def find_reports(artifacts: DataFrame, prefix: str) -> DataFrame:
@@ -107,21 +111,25 @@ def _shared_documents(links: DataFrame) -> DataFrame:
 
     A document's terms are hashed into a fixed number of tiles, so it yields a bounded number of
     tile combinations however many terms hit it. Equal combinations are counted across documents
-    and dealt out to all cores, as their size does not show the work in them. Only then is each
-    distinct combination expanded, into term pairs that are all part of the result.
+    and dealt out to as many tasks as the pairs in them call for. Only then is each distinct
+    combination expanded, into term pairs that are all part of the result.
     """
     document = [*REPORT_KEY, "doc_id"]
     tile = F.pmod(F.xxhash64("term_id"), F.lit(_TILES_PER_DOCUMENT)).alias("tile")
     tiles = links.groupBy(*document, tile).agg(F.sort_array(F.collect_set("term_id")).alias("ids"))
     others = tiles.withColumnsRenamed({"tile": "other_tile", "ids": "other_ids"})
     one, other = F.col("one"), F.col("other")
-    cores = links.sparkSession.sparkContext.defaultParallelism
-    return (
+    combinations = materialize(
         tiles.join(others.hint("merge"), document)
         .where("tile < other_tile OR (tile = other_tile AND size(ids) > 1)")
         .groupBy(*REPORT_KEY, "tile", "other_tile", "ids", "other_ids")
-        .agg(F.count("*").alias("docs"))
-        .repartition(cores, *REPORT_KEY, "tile", "other_tile")
+        .agg(F.count("*").alias("docs")),
+        "tile-combinations",
+    )
+    pairs = combinations.agg(F.sum(F.size("ids").cast("long") * F.size("other_ids"))).first()[0]
+    tasks = math.ceil((pairs or 1) / _PAIRS_PER_TASK)
+    return (
+        combinations.repartition(tasks, *REPORT_KEY, "ids", "other_ids")
         .withColumn("one", F.explode("ids"))
         .withColumn("other", F.explode("other_ids"))
         .where((F.col("tile") < F.col("other_tile")) | (one < other))

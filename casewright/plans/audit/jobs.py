@@ -2,25 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casewright.functions.columns import Ids, among
 from casewright.operators import audit_log
-from casewright.sources.schemas import AUDIT_KEY
-from casewright.sources.tables import Tables, on_all_cores
+from casewright.settings import Period
+from casewright.sources.tables import Tables
 from casewright.sources.warehouse import Warehouse
 
 ACCEPTED = "accepted_audit"
 QUARANTINED = "quarantined_audit"
 
 
-def audit_for_parsing(tables: Tables) -> DataFrame:
-    """The audit log, in enough partitions to keep every core busy with its payloads."""
-    return on_all_cores(tables["audit_records"], *AUDIT_KEY)
-
-
 def validate_audit_payloads(warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
     """Save each record once: to ``QUARANTINED`` if its payload is unreadable, else ``ACCEPTED``.
 
@@ -37,17 +31,25 @@ def validate_audit_payloads(warehouse: Warehouse, run_id: str | None = None) ->
     return audit_log.verdict_counts(saved)
 
 
-def user_choice_history(
-    tables: Tables, user_ids: Collection[int] | None = None, strict: bool = False
+def user_field_changes(
+    tables: Tables, user_ids: Ids = None, strict: bool = False, period: Period | None = None
 ) -> DataFrame:
-    """The choices that the users, by default all, set and unset on documents, newest first.
+    """The document fields that the users changed in the period; by default all and at any time.
 
-    A malformed payload gives a row without field and choices. With ``strict`` it fails the job.
+    Only the payloads of the selected records are parsed. A malformed one gives a row without field
+    and choices. With ``strict`` it fails the job.
     """
-    audit = audit_for_parsing(tables)
-    if user_ids is not None:
-        audit = audit.where(F.col("user_id").isin(list(user_ids)))
+    audit = among(tables["audit_records"], "user_id", user_ids)
+    if period is not None:
+        audit = period.restrict(audit)
     if strict:
         audit = audit_log.require_well_formed(audit)
-    changes = audit_log.field_changes(audit, tables["case_documents"])
+    return audit_log.field_changes(audit, tables["case_documents"])
+
+
+def user_choice_history(
+    tables: Tables, user_ids: Ids = None, strict: bool = False, period: Period | None = None
+) -> DataFrame:
+    """:func:`user_field_changes` with the names of the choices, each user's newest first."""
+    changes = user_field_changes(tables, user_ids, strict, period)
     return audit_log.choice_history(changes, tables["case_artifacts"])

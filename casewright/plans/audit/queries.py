@@ -2,29 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casewright.functions.columns import Ids
 from casewright.operators import access, audit_log, coding, estimates, mass_edits
 from casewright.plans.audit import jobs
-from casewright.plans.audit.jobs import audit_for_parsing
 from casewright.settings import DEFAULT_MONTH, Period
 from casewright.sources.tables import Source, open_tables
 from casewright.sources.warehouse import Warehouse
 
 
-def workspace_user_lookup(spark: SparkSession, source: Source, text: str = "ar") -> DataFrame:
+def _audit(spark: SparkSession, source: Source, workspace_ids: Ids) -> DataFrame:
+    return open_tables(spark, source, workspace_ids)["audit_records"]
+
+
+def workspace_user_lookup(
+    spark: SparkSession, source: Source, text: str = "ar", workspace_ids: Ids = None
+) -> DataFrame:
     """Find, in every workspace, the users with access whose name contains a text."""
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source, workspace_ids)
     directory, users = tables["workspace_directory"], tables["platform_users"]
     return access.find_workspace_users(directory, users, text)
 
 
-def audit_time_range(spark: SparkSession, source: Source) -> DataFrame:
+def audit_time_range(spark: SparkSession, source: Source, workspace_ids: Ids = None) -> DataFrame:
     """Show the period that each workspace's audit log covers."""
-    return audit_log.time_range(open_tables(spark, source)["audit_records"])
+    return audit_log.time_range(_audit(spark, source, workspace_ids))
 
 
 def audit_payload_validation(spark: SparkSession, source: Source) -> DataFrame:
@@ -32,84 +37,100 @@ def audit_payload_validation(spark: SparkSession, source: Source) -> DataFrame:
     return jobs.validate_audit_payloads(Warehouse.trial(spark, source))
 
 
-def audit_field_changes(spark: SparkSession, source: Source) -> DataFrame:
+def audit_field_changes(
+    spark: SparkSession,
+    source: Source,
+    user_ids: Ids = None,
+    period: Period | None = None,
+    workspace_ids: Ids = None,
+) -> DataFrame:
     """Flatten the XML of document audits into one row per changed field."""
-    tables = open_tables(spark, source)
-    return audit_log.field_changes(audit_for_parsing(tables), tables["case_documents"])
+    tables = open_tables(spark, source, workspace_ids)
+    return jobs.user_field_changes(tables, user_ids, period=period)
 
 
 def audit_choice_history(
     spark: SparkSession,
     source: Source,
-    user_ids: Collection[int] | None = None,
+    user_ids: Ids = None,
     strict: bool = False,
+    period: Period | None = None,
+    workspace_ids: Ids = None,
 ) -> DataFrame:
     """Show the choices that each user set and unset on documents, by name and newest first."""
-    return jobs.user_choice_history(open_tables(spark, source), user_ids, strict)
+    tables = open_tables(spark, source, workspace_ids)
+    return jobs.user_choice_history(tables, user_ids, strict, period)
 
 
-def _mass_edits(spark: SparkSession, source: Source) -> DataFrame:
-    return mass_edits.mass_edit_rows(open_tables(spark, source)["audit_records"])
+def _mass_edits(spark: SparkSession, source: Source, workspace_ids: Ids) -> DataFrame:
+    return mass_edits.mass_edit_rows(_audit(spark, source, workspace_ids))
 
 
 def audit_edit_documents(
     spark: SparkSession,
     source: Source,
     period: Period = DEFAULT_MONTH,
-    user_ids: Collection[int] | None = None,
-    field_ids: Collection[int] | None = None,
+    user_ids: Ids = None,
+    field_ids: Ids = None,
+    workspace_ids: Ids = None,
 ) -> DataFrame:
     """Count the distinct documents that each user mass-edited in a field at each instant."""
-    edits = period.restrict(_mass_edits(spark, source))
+    edits = period.restrict(_mass_edits(spark, source, workspace_ids))
     return mass_edits.documents_per_instant(mass_edits.field_mentions(edits, user_ids, field_ids))
 
 
 def audit_edit_events(
     spark: SparkSession,
     source: Source,
-    user_ids: Collection[int] | None = None,
-    field_ids: Collection[int] | None = None,
+    user_ids: Ids = None,
+    field_ids: Ids = None,
+    workspace_ids: Ids = None,
 ) -> DataFrame:
     """Count mass-edit audit rows per user, field and instant over the whole log."""
-    mentions = mass_edits.field_mentions(_mass_edits(spark, source), user_ids, field_ids)
-    return mass_edits.events_per_instant(mentions)
+    edits = _mass_edits(spark, source, workspace_ids)
+    return mass_edits.events_per_instant(mass_edits.field_mentions(edits, user_ids, field_ids))
 
 
-def mass_edit_bursts(spark: SparkSession, source: Source) -> DataFrame:
+def mass_edit_bursts(spark: SparkSession, source: Source, workspace_ids: Ids = None) -> DataFrame:
     """Rebuild whole mass edits from the audit rows that they left within moments of each other."""
-    return mass_edits.bursts(_mass_edits(spark, source))
+    return mass_edits.bursts(_mass_edits(spark, source, workspace_ids))
 
 
 def mass_edit_undo_overlay(
-    spark: SparkSession, source: Source, period: Period = DEFAULT_MONTH
+    spark: SparkSession, source: Source, period: Period = DEFAULT_MONTH, workspace_ids: Ids = None
 ) -> DataFrame:
     """Build the overlay that undoes a period's mass edits wherever nobody changed them since."""
-    tables = open_tables(spark, source)
-    return mass_edits.undo_overlay(audit_for_parsing(tables), tables["case_documents"], period)
+    tables = open_tables(spark, source, workspace_ids)
+    return mass_edits.undo_overlay(tables["audit_records"], tables["case_documents"], period)
 
 
 def coding_as_of(
-    spark: SparkSession, source: Source, moment: datetime = DEFAULT_MONTH.first
+    spark: SparkSession,
+    source: Source,
+    moment: datetime = DEFAULT_MONTH.first,
+    workspace_ids: Ids = None,
 ) -> DataFrame:
     """Replay the audit log to show which choices stood on each artifact at a past moment."""
-    return coding.coding_as_of(audit_for_parsing(open_tables(spark, source)), moment)
+    return coding.coding_as_of(_audit(spark, source, workspace_ids), moment)
 
 
-def coding_overturns(spark: SparkSession, source: Source) -> DataFrame:
+def coding_overturns(spark: SparkSession, source: Source, workspace_ids: Ids = None) -> DataFrame:
     """Measure how often each user's coding decisions were overturned by someone else."""
-    return coding.overturn_rates(audit_for_parsing(open_tables(spark, source)))
+    return coding.overturn_rates(_audit(spark, source, workspace_ids))
 
 
 def privileged_after_production(
-    spark: SparkSession, source: Source, choice: str = "Privileged"
+    spark: SparkSession, source: Source, choice: str = "Privileged", workspace_ids: Ids = None
 ) -> DataFrame:
     """Find delivered documents marked privileged after production, as candidates to claw back."""
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source, workspace_ids)
     return coding.marked_after_production(
-        audit_for_parsing(tables), tables["production_files"], tables["case_artifacts"], choice
+        tables["audit_records"], tables["production_files"], tables["case_artifacts"], choice
     )
 
 
-def approx_documents_touched(spark: SparkSession, source: Source) -> DataFrame:
+def approx_documents_touched(
+    spark: SparkSession, source: Source, workspace_ids: Ids = None
+) -> DataFrame:
     """Estimate the distinct artifacts worked on per workspace and month, and over longer spans."""
-    return estimates.artifacts_touched(open_tables(spark, source)["audit_records"])
+    return estimates.artifacts_touched(_audit(spark, source, workspace_ids))

@@ -24,6 +24,7 @@ from casewright.sources.warehouse import Snapshot, Warehouse
 REGISTRY = "billing_registry"
 LEDGER = "billing_ledger"
 LINKED_SPLIT = "linked_split"
+CLOSED_WORKSPACES = "closed_workspaces"
 
 METERED_MEASURES = ("hosted_gb", "published_gb", "translation_units", "page_count")
 
@@ -108,31 +109,33 @@ def run_monthly_billing(
     tables = run.base
     meters = Meters(tables, month, rules)
     directory, posted = tables["workspace_directory"], tables[LEDGER]
-    synced = registry.sync_registry(tables[REGISTRY], directory, rules)
-    grants = access.billable_grants(synced, directory, tables["platform_users"], rules)
-    roster = access.user_roster(access.billable_users(grants))
-    saved = run.save_all(
-        {
-            REGISTRY: synced,
-            "hosted_size": meters.hosted_size(),
-            "published_size": meters.published_size(),
-            "user_roster": roster.withColumn("billing_month", F.lit(month.month)),
-            "translation_daily": meters.translation_daily(),
-            "imaged_pages": meters.imaged_pages(),
-        }
+    billing_month = F.lit(month.month)
+
+    def sync_and_count_users() -> tuple[DataFrame, DataFrame]:
+        synced = run.save(REGISTRY, registry.sync_registry(tables[REGISTRY], directory, rules))
+        grants = access.billable_grants(synced, directory, tables["platform_users"], rules)
+        roster = access.user_roster(access.billable_users(grants))
+        return synced, run.save("user_roster", roster.withColumn("billing_month", billing_month))
+
+    (synced, roster), hosted, published, translated, imaged = run.side_by_side(
+        sync_and_count_users,
+        lambda: run.save("hosted_size", meters.hosted_size()),
+        lambda: run.save("published_size", meters.published_size()),
+        lambda: run.save("translation_daily", meters.translation_daily()),
+        lambda: run.save("imaged_pages", meters.imaged_pages()),
     )
     readings = [
-        saved["hosted_size"].select(*LEDGER_KEY, "hosted_gb"),
-        saved["published_size"].select(*LEDGER_KEY, "published_gb"),
-        saved["user_roster"],
-        metering.translation_total(saved["translation_daily"]),
-        saved["imaged_pages"].select(*LEDGER_KEY, "page_count"),
+        hosted.select(*LEDGER_KEY, "hosted_gb"),
+        published.select(*LEDGER_KEY, "published_gb"),
+        roster,
+        metering.translation_total(translated),
+        imaged.select(*LEDGER_KEY, "page_count"),
     ]
-    billed = saved[REGISTRY].select(WORKSPACE).union(posted.select(WORKSPACE))
+    billed = synced.select(WORKSPACE).union(posted.select(WORKSPACE))
     run.save_all(
         {
             LEDGER: ledger.post_to_ledger(posted, billed, month, readings),
-            LINKED_SPLIT: metering.linked_split(saved["hosted_size"], billed),
+            LINKED_SPLIT: metering.linked_split(hosted, billed),
         }
     )
     return run.publish()
@@ -219,7 +222,8 @@ def close_workspaces(
 ) -> DataFrame:
     """Delete or archive workspaces as of the month's end, in the registry and the ledger together.
 
-    Ids that are not registered are ignored. Returns the closure report from the saved tables.
+    Ids that are not registered are ignored. The others are saved first, as ``CLOSED_WORKSPACES``,
+    so a restart closes exactly those that the run began with. Returns the closure report.
     """
     run = warehouse.begin(run_id, workspaces=workspaces, month=month, archive=archive)
     registered, posted = run.base[REGISTRY], run.base[LEDGER]
@@ -227,6 +231,7 @@ def close_workspaces(
         closing = registered.join(workspaces.select(WORKSPACE), WORKSPACE, "left_semi")
     else:
         closing = registered.where(F.col(WORKSPACE).isin(list(workspaces)))
+    closing = run.save(CLOSED_WORKSPACES, closing.select(WORKSPACE))
     saved = run.save_all(
         {
             REGISTRY: registry.close_in_registry(registered, closing, month.last.date(), archive),

@@ -3,30 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from casewright.operators import dates
 from casewright.operators.dates import SavedSearch
-from casewright.operators.directory import app_workspaces
 from casewright.sources.schemas import SCHEMAS
+from casewright.sources.servers import SERVER, workspace_servers
 from casewright.sources.shards import scan_shards
 from casewright.sources.warehouse import Snapshot, Warehouse
 
 DOCUMENTS = "case_documents"
 DATE_BACKUPS = "document_date_backups"
-SERVER = "db_location"
-UNKNOWN_SERVER = "unknown"
 
 
 def fill_document_dates(warehouse: Warehouse, search: SavedSearch, run_id: str) -> Snapshot:
     """Back up the selected documents' dates under ``run_id``, then fill those that are null.
 
-    A run id that was used before is refused, and a restart keeps the backup that it had written.
+    A run id that was used before is refused. The fill is computed from the backup alone, so a
+    restart, which keeps the backup that it had written, changes no document that is not in it.
     """
     run = warehouse.begin(run_id, search=search)
-    documents = run.base[DOCUMENTS]
-    backup = dates.date_backup(documents, search, run.run_id)
-    run.append(DATE_BACKUPS, backup, run.run_id)
-    run.save(DOCUMENTS, dates.fill_dates(documents, search))
+    selected = dates.date_sources(run.base[DOCUMENTS], search)
+    backup = run.append(DATE_BACKUPS, selected.withColumn("run_id", F.lit(run.run_id)), run.run_id)
+    run.edit(DOCUMENTS, dates.filled_dates(backup))
     return run.publish()
 
 
@@ -38,7 +37,7 @@ def restore_document_dates(
     if backup_id not in run.base.partition_labels(DATE_BACKUPS):
         raise ValueError(f"there is no date backup {backup_id!r} in {warehouse.root}")
     backup = run.base.partitions(DATE_BACKUPS, [backup_id])
-    run.save(DOCUMENTS, dates.restore_dates(run.base[DOCUMENTS], backup))
+    run.edit(DOCUMENTS, dates.restored_dates(run.base[DOCUMENTS], backup))
     return run.publish()
 
 
@@ -47,5 +46,4 @@ def documents_across_servers(root: str, directory: DataFrame, app: str) -> DataF
 
     Each row is tagged with its server, and servers without such a workspace are not read.
     """
-    selection = app_workspaces(directory, [app]).fillna(UNKNOWN_SERVER, [SERVER])
-    return scan_shards(root, SCHEMAS[DOCUMENTS], selection, SERVER)
+    return scan_shards(root, SCHEMAS[DOCUMENTS], workspace_servers(directory, [app]), SERVER)

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casewright.functions.columns import Ids
 from casewright.operators import custodians, dates, estimates, families, tags
 from casewright.operators.dates import DATE_COLUMNS
+from casewright.operators.tags import Tag
 from casewright.plans.documents import jobs
 from casewright.plans.documents.jobs import DOCUMENTS
 from casewright.settings import REPLACEMENT_TAG
@@ -52,7 +54,7 @@ def document_dates(
     spark: SparkSession, source: Source, search: str = PROCESSED_DOCUMENTS
 ) -> DataFrame:
     """Show the family key and best date that a fill would use for each selected document."""
-    return dates.date_sources(open_tables(spark, source)[DOCUMENTS], search)
+    return dates.date_sources(open_tables(spark, source)[DOCUMENTS], search).drop(*DATE_COLUMNS)
 
 
 def family_head_dates(spark: SparkSession, source: Source) -> DataFrame:
@@ -75,27 +77,34 @@ def family_components(spark: SparkSession, source: Source) -> DataFrame:
     return families.family_components(open_tables(spark, source)[DOCUMENTS])
 
 
-def tagged_documents(spark: SparkSession, source: Source, tag: str = REPLACEMENT_TAG) -> DataFrame:
+def tagged_documents(
+    spark: SparkSession, source: Source, tag: Tag = REPLACEMENT_TAG, workspace_ids: Ids = None
+) -> DataFrame:
     """List the documents that carry a choice, to check a selection before a job acts on it."""
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source, workspace_ids)
     tagged = tags.tagged_documents(tables[DOCUMENTS], tables["case_artifacts"], tag)
     return tagged.select(*ARTIFACT_KEY, "control_number").distinct()
 
 
-def tagged_document_counts(spark: SparkSession, source: Source) -> DataFrame:
+def tagged_document_counts(
+    spark: SparkSession, source: Source, workspace_ids: Ids = None
+) -> DataFrame:
     """Count the documents and pages that carry each choice."""
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source, workspace_ids)
     return tags.tag_counts(tables[DOCUMENTS], tables["case_artifacts"])
 
 
-def custodians_per_document(spark: SparkSession, source: Source) -> DataFrame:
+def custodians_per_document(
+    spark: SparkSession, source: Source, workspace_ids: Ids = None
+) -> DataFrame:
     """Roll all custodians of a control number into one sorted list."""
-    return custodians.custodians_per_document(open_tables(spark, source)[DOCUMENTS])
+    tables = open_tables(spark, source, workspace_ids)
+    return custodians.custodians_per_document(tables[DOCUMENTS])
 
 
-def custodian_summary(spark: SparkSession, source: Source) -> DataFrame:
+def custodian_summary(spark: SparkSession, source: Source, workspace_ids: Ids = None) -> DataFrame:
     """Show per custodian how many documents were collected, hit by terms and produced."""
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source, workspace_ids)
     return custodians.custodian_summary(
         tables[DOCUMENTS], tables["term_links"], tables["production_files"]
     )

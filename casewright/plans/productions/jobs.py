@@ -7,20 +7,20 @@ from dataclasses import astuple
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casewright.functions.documents import bates_number, bates_prefix
 from casewright.operators import images, productions, tags
-from casewright.primitives.merge import update_from
+from casewright.operators.tags import Tag
 from casewright.settings import BatesColumns
 from casewright.sources.load_files import write_load_file
 from casewright.sources.schemas import ARTIFACT_KEY, PRODUCTION_KEY, WORKSPACE
-from casewright.sources.tables import Tables
-from casewright.sources.warehouse import Run, Snapshot, Warehouse
+from casewright.sources.tables import Tables, WorkspaceTables
+from casewright.sources.warehouse import Run, Snapshot, Warehouse, edits_of
 
 DOCUMENTS = "case_documents"
 FILES = "case_files"
 LISTINGS = "production_files"
-FAMILY_LINKS = "family_links"
 LINKED_PRODUCTIONS = "linked_productions"
 PRODUCTION_INDEX = "production_index"
 INDEX_LOAD_FILE = "production_index_load_file"
@@ -37,6 +37,10 @@ def _production_ids(spark: SparkSession, chosen: Chosen) -> DataFrame:
     return spark.createDataFrame(list(chosen.items()), "workspace_id long, production_id long")
 
 
+def _in_chosen_workspaces(tables: Tables, chosen: Chosen | None) -> Tables:
+    return WorkspaceTables(tables, chosen) if isinstance(chosen, Mapping) else tables
+
+
 def _one_per_workspace(production_ids: DataFrame) -> DataFrame:
     distinct = production_ids.distinct()
     ambiguous = distinct.groupBy(WORKSPACE).count().where("count > 1").first()
@@ -54,11 +58,12 @@ def link_production_families(
     """Fill the parent and child Bates fields of one production's documents in each workspace.
 
     ``chosen`` pairs workspace ids with production ids; by default each workspace's latest is
-    taken. Old and new values are swapped in one step. ``LINKED_PRODUCTIONS`` and ``FAMILY_LINKS``
-    record what was chosen and what was written.
+    taken. Old and new values are swapped in one step. ``LINKED_PRODUCTIONS`` records what was
+    chosen, and of the documents only the cells that change are saved.
     """
     run = warehouse.begin(run_id, chosen=chosen, columns=columns)
-    documents, listings = run.base[DOCUMENTS], run.base[LISTINGS]
+    tables = _in_chosen_workspaces(run.base, chosen)
+    documents, listings = tables[DOCUMENTS], tables[LISTINGS]
     unknown = [name for name in astuple(columns) if name not in documents.columns]
     if unknown:
         raise ValueError(f"the documents have no column {', '.join(unknown)}")
@@ -66,26 +71,32 @@ def link_production_families(
         chosen = productions.latest_productions(listings)
     else:
         chosen = _one_per_workspace(_production_ids(warehouse.spark, chosen))
-    produced = productions.produced_documents(documents, listings, columns)
-    in_scope = produced.join(run.save(LINKED_PRODUCTIONS, chosen), PRODUCTION_KEY, "left_semi")
-    links = run.save(FAMILY_LINKS, productions.family_links(in_scope, columns))
-    run.save(DOCUMENTS, update_from(documents, links, ARTIFACT_KEY))
+    listed = listings.join(run.save(LINKED_PRODUCTIONS, chosen), PRODUCTION_KEY, "left_semi")
+    produced = productions.produced_documents(documents, listed, columns)
+    run.edit(DOCUMENTS, productions.family_links(produced, columns))
     return run.publish()
 
 
 def export_production_index(warehouse: Warehouse, run_id: str | None = None) -> Snapshot:
-    """Save every production's document index, and write it as a load file in Bates order."""
+    """Save every production's document index, and write it as a load file in Bates order.
+
+    Each production gets a folder, ``workspace=<id>/production=<id>``, that can be delivered as is.
+    """
     run = warehouse.begin(run_id)
     index = productions.production_index(run.base[DOCUMENTS], run.base[LISTINGS])
-    ordered = run.save(PRODUCTION_INDEX, index).orderBy(
-        *PRODUCTION_KEY, bates_prefix("begin_bates"), bates_number("begin_bates"), "artifact_id"
+    folders = {"workspace": F.col(WORKSPACE), "production": F.col("production_id")}
+    ordered = (
+        run.save(PRODUCTION_INDEX, index)
+        .withColumns(folders)
+        .orderBy(*folders, bates_prefix("begin_bates"), bates_number("begin_bates"), "artifact_id")
     )
-    run.export(INDEX_LOAD_FILE, partial(write_load_file, ordered))
+    run.export(INDEX_LOAD_FILE, partial(write_load_file, ordered, folders=list(folders)))
     return run.publish()
 
 
-def tagged_images(tables: Tables, tag: str, chosen: Chosen | None = None) -> DataFrame:
+def tagged_images(tables: Tables, tag: Tag, chosen: Chosen | None = None) -> DataFrame:
     """The produced images of the documents tagged ``tag``, in the chosen productions or in all."""
+    tables = _in_chosen_workspaces(tables, chosen)
     listings = tables[LISTINGS]
     if chosen is not None:
         wanted = _production_ids(listings.sparkSession, chosen)
@@ -94,14 +105,14 @@ def tagged_images(tables: Tables, tag: str, chosen: Chosen | None = None) -> Dat
     return images.image_manifest(tables[FILES], listings, tagged)
 
 
-def _save_manifest(run: Run, tag: str, prefix: str, chosen: Chosen | None) -> DataFrame:
+def _save_manifest(run: Run, tag: Tag, prefix: str, chosen: Chosen | None) -> DataFrame:
     manifest = images.with_new_locations(tagged_images(run.base, tag, chosen), prefix)
     return run.save(IMAGE_MANIFEST, manifest)
 
 
 def plan_image_relocation(
     warehouse: Warehouse,
-    tag: str,
+    tag: Tag,
     prefix: str,
     chosen: Chosen | None = None,
     run_id: str | None = None,
@@ -114,7 +125,7 @@ def plan_image_relocation(
 
 def relocate_images(
     warehouse: Warehouse,
-    tag: str,
+    tag: Tag,
     prefix: str,
     chosen: Chosen | None = None,
     run_id: str | None = None,
@@ -126,11 +137,9 @@ def relocate_images(
     """
     run = warehouse.begin(run_id, tag=tag, prefix=prefix, chosen=chosen)
     manifest = _save_manifest(run, tag, prefix, chosen)
-    run.save_all(
-        {
-            IMAGE_EXTENSIONS: images.extension_counts(manifest),
-            FILES: images.relocate(run.base[FILES], manifest),
-        }
+    run.side_by_side(
+        partial(run.save, IMAGE_EXTENSIONS, images.extension_counts(manifest)),
+        partial(run.edit, FILES, images.relocations(manifest)),
     )
     return run.publish()
 
@@ -140,8 +149,8 @@ def revert_image_relocation(
 ) -> Snapshot:
     """Point the images that the run ``relocation_id`` moved back at their original locations."""
     relocation = warehouse.published_by(relocation_id)
-    if relocation is None or not (relocation.wrote(IMAGE_MANIFEST) and relocation.wrote(FILES)):
+    if relocation is None or not all(map(relocation.wrote, [IMAGE_MANIFEST, edits_of(FILES)])):
         raise ValueError(f"there is no image relocation {relocation_id!r} in {warehouse.root}")
     run = warehouse.begin(run_id, relocation_id=relocation_id)
-    run.save(FILES, images.revert_relocation(run.base[FILES], relocation[IMAGE_MANIFEST]))
+    run.edit(FILES, images.reverted_relocations(relocation[IMAGE_MANIFEST]))
     return run.publish()

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casewright.operators import bates, images, productions
+from casewright.operators.tags import Tag
 from casewright.plans.productions import jobs
 from casewright.plans.productions.jobs import DOCUMENTS, FILES, LISTINGS
 from casewright.primitives.merge import flag_members
 from casewright.settings import REPLACEMENT_PREFIX, REPLACEMENT_TAG
-from casewright.sources.schemas import ARTIFACT_KEY, PRODUCTION_KEY
+from casewright.sources.schemas import ARTIFACT_KEY, FILE_KEY, PRODUCTION_KEY
 from casewright.sources.tables import Source, open_tables
 from casewright.sources.warehouse import Warehouse
 
@@ -17,8 +19,9 @@ from casewright.sources.warehouse import Warehouse
 def production_family_links(spark: SparkSession, source: Source) -> DataFrame:
     """Fill the parent and child Bates fields for each workspace's latest production."""
     snapshot = jobs.link_production_families(Warehouse.trial(spark, source))
-    documents, links = snapshot[DOCUMENTS], snapshot[jobs.FAMILY_LINKS]
-    flagged = flag_members(documents, links, ARTIFACT_KEY, "in_scope")
+    listed = snapshot[LISTINGS].join(snapshot[jobs.LINKED_PRODUCTIONS], PRODUCTION_KEY, "left_semi")
+    produced = listed.withColumnRenamed("doc_id", "artifact_id")
+    flagged = flag_members(snapshot[DOCUMENTS], produced, ARTIFACT_KEY, "in_scope")
     return flagged.select(*ARTIFACT_KEY, "in_scope", "parent_bates", "child_bates")
 
 
@@ -80,7 +83,7 @@ def bates_range_overlaps(spark: SparkSession, source: Source) -> DataFrame:
     return bates.range_overlaps(open_tables(spark, source)[DOCUMENTS])
 
 
-def image_extensions(spark: SparkSession, source: Source, tag: str = REPLACEMENT_TAG) -> DataFrame:
+def image_extensions(spark: SparkSession, source: Source, tag: Tag = REPLACEMENT_TAG) -> DataFrame:
     """Show which extensions the replacement images must have, before any location changes."""
     return images.extension_counts(jobs.tagged_images(open_tables(spark, source), tag))
 
@@ -88,7 +91,7 @@ def image_extensions(spark: SparkSession, source: Source, tag: str = REPLACEMENT
 def image_manifest(
     spark: SparkSession,
     source: Source,
-    tag: str = REPLACEMENT_TAG,
+    tag: Tag = REPLACEMENT_TAG,
     prefix: str = REPLACEMENT_PREFIX,
 ) -> DataFrame:
     """List the images to replace with old and new locations, revealing paths that would clash."""
@@ -107,7 +110,7 @@ def image_manifest(
 def produced_image_relocation(
     spark: SparkSession,
     source: Source,
-    tag: str = REPLACEMENT_TAG,
+    tag: Tag = REPLACEMENT_TAG,
     prefix: str = REPLACEMENT_PREFIX,
 ) -> DataFrame:
     """Point tagged documents' produced images at replacement files, and show every file after."""
@@ -119,12 +122,14 @@ def produced_image_relocation(
 def image_relocation_revert(
     spark: SparkSession,
     source: Source,
-    tag: str = REPLACEMENT_TAG,
+    tag: Tag = REPLACEMENT_TAG,
     prefix: str = REPLACEMENT_PREFIX,
 ) -> DataFrame:
-    """Relocate images, take that back from the saved manifest, and show every file after."""
+    """Relocate images, take that back from the saved manifest, and show which files moved back."""
     warehouse = Warehouse.trial(spark, source)
     relocation = jobs.relocate_images(warehouse, tag, prefix)
     snapshot = jobs.revert_image_relocation(warehouse, relocation.run_id)
-    files = snapshot[FILES].select(*images.MANIFEST_KEY, "file_location")
-    return flag_members(files, snapshot[jobs.IMAGE_MANIFEST], images.MANIFEST_KEY, "reverted")
+    before = relocation[FILES].select(*FILE_KEY, F.col("file_location").alias("relocated_to"))
+    reverted = (~F.equal_null("file_location", "relocated_to")).alias("reverted")
+    compared = snapshot[FILES].join(before, FILE_KEY)
+    return compared.select(*images.MANIFEST_KEY, "file_location", reverted)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from casewright.functions.columns import Ids, among
 from casewright.operators import terms
 from casewright.sources.schemas import REPORT_KEY
 from casewright.sources.scratch import materialize
@@ -14,19 +15,21 @@ TERM_LISTS = "term_lists"
 
 
 def publish_term_reports(
-    warehouse: Warehouse, reports: DataFrame | str | None = None, run_id: str | None = None
+    warehouse: Warehouse, reports: DataFrame | str | Ids = None, run_id: str | None = None
 ) -> Snapshot:
     """Save each report's count of control numbers hit, and the list of terms for each of them.
 
-    ``reports`` holds workspace and report ids, or is the start of the reports' names. By default
-    all reports are taken.
+    ``reports`` is a table of workspace and report ids, the start of the reports' names, or a list
+    of report ids. By default all reports are taken.
     """
     run = warehouse.begin(run_id, reports=reports)
     links = run.base["term_links"]
     if isinstance(reports, str):
         reports = terms.find_reports(run.base["case_artifacts"], reports)
-    if reports is not None:
+    if isinstance(reports, DataFrame):
         links = links.join(reports.select(*REPORT_KEY), REPORT_KEY, "left_semi")
+    else:
+        links = among(links, "report_id", reports)
     hits = terms.term_hits(links, run.base["case_artifacts"], run.base["case_documents"])
     hits = materialize(hits.drop("term_id", "doc_id"), "hits")
     run.save_all({HIT_COUNTS: terms.hit_counts(hits), TERM_LISTS: terms.terms_per_document(hits)})

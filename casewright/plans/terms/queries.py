@@ -4,47 +4,67 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casewright.functions.columns import Ids, among
 from casewright.operators import estimates, terms
 from casewright.plans.terms import jobs
-from casewright.sources.tables import Source, open_tables
+from casewright.sources.tables import Source, Tables, open_tables
 from casewright.sources.warehouse import Warehouse
 
 
-def search_term_report(spark: SparkSession, source: Source) -> DataFrame:
+def _links(tables: Tables, report_ids: Ids) -> DataFrame:
+    return among(tables["term_links"], "report_id", report_ids)
+
+
+def search_term_report(
+    spark: SparkSession, source: Source, workspace_ids: Ids = None, report_ids: Ids = None
+) -> DataFrame:
     """List, for every search-term report, the terms that hit each document."""
-    return jobs.publish_term_reports(Warehouse.trial(spark, source))[jobs.TERM_LISTS]
+    warehouse = Warehouse.trial(spark, open_tables(spark, source, workspace_ids))
+    return jobs.publish_term_reports(warehouse, report_ids)[jobs.TERM_LISTS]
 
 
-def term_report_lookup(spark: SparkSession, source: Source, name_start: str = "2024") -> DataFrame:
+def term_report_lookup(
+    spark: SparkSession, source: Source, name_start: str = "2024", workspace_ids: Ids = None
+) -> DataFrame:
     """Find search-term reports by the start of their name, with their result fields."""
-    return terms.find_reports(open_tables(spark, source)["case_artifacts"], name_start)
+    tables = open_tables(spark, source, workspace_ids)
+    return terms.find_reports(tables["case_artifacts"], name_start)
 
 
-def term_hits(spark: SparkSession, source: Source) -> DataFrame:
+def term_hits(
+    spark: SparkSession, source: Source, workspace_ids: Ids = None, report_ids: Ids = None
+) -> DataFrame:
     """Resolve stored search-term links to term text, control number and Bates number."""
-    tables = open_tables(spark, source)
-    return terms.term_hits(tables["term_links"], tables["case_artifacts"], tables["case_documents"])
+    tables = open_tables(spark, source, workspace_ids)
+    links = _links(tables, report_ids)
+    return terms.term_hits(links, tables["case_artifacts"], tables["case_documents"])
 
 
-def term_hit_count(spark: SparkSession, source: Source) -> DataFrame:
+def term_hit_count(
+    spark: SparkSession, source: Source, workspace_ids: Ids = None, report_ids: Ids = None
+) -> DataFrame:
     """Count the documents that each report hits, without family members."""
-    return terms.hit_counts(term_hits(spark, source))
+    return terms.hit_counts(term_hits(spark, source, workspace_ids, report_ids))
 
 
-def term_hits_with_family(spark: SparkSession, source: Source) -> DataFrame:
+def term_hits_with_family(
+    spark: SparkSession, source: Source, workspace_ids: Ids = None, report_ids: Ids = None
+) -> DataFrame:
     """Show per term how many documents it hits, hits alone, and brings in with families."""
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source, workspace_ids)
     return terms.hits_with_family(
-        tables["term_links"], tables["case_artifacts"], tables["case_documents"]
+        _links(tables, report_ids), tables["case_artifacts"], tables["case_documents"]
     )
 
 
-def term_overlap(spark: SparkSession, source: Source) -> DataFrame:
+def term_overlap(
+    spark: SparkSession, source: Source, workspace_ids: Ids = None, report_ids: Ids = None
+) -> DataFrame:
     """Measure how far the terms of a report hit the same documents, to find redundant ones."""
-    return terms.term_overlap(open_tables(spark, source)["term_links"])
+    return terms.term_overlap(_links(open_tables(spark, source, workspace_ids), report_ids))
 
 
-def approx_term_reach(spark: SparkSession, source: Source) -> DataFrame:
+def approx_term_reach(spark: SparkSession, source: Source, workspace_ids: Ids = None) -> DataFrame:
     """Estimate how many documents each term hits across all workspaces, to spot overbroad ones."""
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source, workspace_ids)
     return estimates.term_reach(tables["term_links"], tables["case_artifacts"])

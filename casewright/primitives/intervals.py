@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewright.primitives.ordering import with_next
-from casewright.primitives.skew import id_block, with_group_values
+from casewright.primitives.skew import SALT, id_block, with_group_values
 
 _WORD_BITS = 6
 _LEVEL_BITS = 4
+_START_SALTS = 256
 
 
 def _shift_left(value: Column, bits: Column) -> Column:
@@ -76,6 +77,21 @@ def _tiling_blocks(low: Column, high: Column, level: Column) -> Column:
     return F.when(outer_start < outer_stop, margins).otherwise(_numbers(start, stop))
 
 
+def _join_in_many_tasks(
+    starts: DataFrame, tiles: DataFrame, keys: Sequence[str], spread_by: Column
+) -> DataFrame:
+    """Salt the starts of each block, and copy its tiles only to the salts that are in use.
+
+    The bytes of the two sides say nothing about the pairs that they make. So Spark may neither
+    broadcast a side nor merge partitions that look small.
+    """
+    partitions = int(starts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = starts.withColumn(SALT, F.pmod(F.xxhash64(spread_by), F.lit(_START_SALTS)))
+    copies = salted.select(*keys, SALT).distinct().join(tiles.hint("merge"), list(keys))
+    salted, copies = (side.repartition(partitions, SALT, *keys) for side in (salted, copies))
+    return salted.join(copies.hint("merge"), [SALT, *keys])
+
+
 def overlapping_pairs(ranges: DataFrame, group: Sequence[str]) -> DataFrame:
     """Each pair of a group's closed ranges (``id``, ``low``, ``high``) that share a number.
 
@@ -103,9 +119,8 @@ def overlapping_pairs(ranges: DataFrame, group: Sequence[str]) -> DataFrame:
             whole.alias("later"),
         )
     )
-    # Spark's size estimate does not see how tiling multiplies rows, so it must not broadcast them.
     return (
-        starts.join(tiles.hint("merge"), ["block", "level", *group])
+        _join_in_many_tasks(starts, tiles, ["block", "level", *group], F.col("later.id"))
         .where(F.col("earlier") < F.col("later"))
         .select(
             *group,

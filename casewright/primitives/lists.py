@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from casewright.functions.columns import ColumnOrName, as_column
 from casewright.functions.text import text_key
+from casewright.primitives.skew import SALT
+
+_VARIANT_SALTS = 256
 
 
 def _entry(item: Column, repeats: Column) -> Column:
@@ -50,21 +53,21 @@ def list_per_label(
     """One row per ``label`` and ``variant`` in a scope, listing the items of the whole label.
 
     Both texts group the way the platform compares them and show their smallest spelling. A null
-    label has no list, so its variants, which may be very many, never meet in one task.
+    label has no list. A label's variants, which may be very many, never meet in one task: they are
+    grouped apart from its list, and the list is copied to the few salts that they use.
     """
-    variant_key = text_key(variant)
-    group = [*scope, text_key(label), F.when(F.col(label).isNull(), variant_key)]
-    listed_item = F.when(F.col(label).isNotNull(), F.col(item)).alias(item)
-    labels = (
-        entries.groupBy(*scope, label, variant, listed_item)
+    group = [*scope, "_label"]
+    keyed = entries.withColumns({"_label": text_key(label), "_variant": text_key(variant)})
+    salted = keyed.withColumn(SALT, F.pmod(F.xxhash64("_variant"), F.lit(_VARIANT_SALTS)))
+    spellings = salted.groupBy(*group, SALT, "_variant").agg(
+        F.min(label).alias(label), F.min(variant).alias(variant)
+    )
+    lists = (
+        salted.dropna(subset=[label])
+        .groupBy(*group, SALT, item)
         .count()
         .groupBy(*group)
-        .agg(
-            sorted_list(item, "; ", repeats="count").alias(name),
-            F.collect_set(F.struct(variant_key.alias("key"), label, variant)).alias("_spellings"),
-        )
+        .agg(sorted_list(item, "; ", repeats="count").alias(name), F.collect_set(SALT).alias(SALT))
+        .withColumn(SALT, F.explode(SALT))
     )
-    spellings = F.filter("_spellings", lambda spelling: spelling["key"].eqNullSafe(F.col("_key")))
-    smallest = [F.array_min(spellings[text]).alias(text) for text in (label, variant)]
-    variants = labels.withColumn("_key", F.explode(F.array_distinct("_spellings.key")))
-    return variants.select(*scope, *smallest, name)
+    return spellings.join(lists, [*group, SALT], "left").select(*scope, label, variant, name)

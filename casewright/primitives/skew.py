@@ -34,6 +34,15 @@ def id_block(identifier: ColumnOrName) -> Column:
     return F.shiftright(identifier, _ID_BLOCK_BITS)
 
 
+def broadcast_if_few(numbers: DataFrame) -> DataFrame:
+    """Mark a saved table of numbers for broadcast if a count shows it to be small.
+
+    This spares the wide rows that it is joined to a shuffle. A larger table is left to Spark.
+    """
+    few = numbers.count() * len(numbers.columns) <= MAX_BROADCAST_KEYS
+    return F.broadcast(numbers) if few else numbers
+
+
 def salt_of(spread_by: ColumnOrName) -> Column:
     """A salt that depends on the row alone, so a retried task assigns it the same way."""
     return F.pmod(F.xxhash64(spread_by), F.lit(SALT_COUNT))

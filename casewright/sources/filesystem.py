@@ -44,6 +44,14 @@ class FileSystem:
         entries = self._hadoop.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def change_extension(self, folder: str, old: str, new: str) -> None:
+        """Rename the files of a folder whose names end in ``old``."""
+        for name in self.names_in(folder):
+            if name.endswith(old):
+                paths = (f"{folder}/{it}" for it in (name, name.removesuffix(old) + new))
+                if not self._hadoop.rename(*map(self._path, paths)):
+                    raise OSError(f"could not rename {folder}/{name}")
+
     def date_in_order(self, paths: Iterable[str]) -> None:
         """Give files modification times that increase in the order given."""
         for milliseconds, path in enumerate(paths, start=int(time.time() * 1000)):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from os import PathLike
 from typing import Protocol
 
@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from casewright.functions.columns import Ids, among
 from casewright.settings import MONTH_PARTITION_SUFFIX
-from casewright.sources.schemas import SCHEMAS
+from casewright.sources.schemas import SCHEMAS, WORKSPACE
 
 
 class Tables(Protocol):
@@ -55,18 +56,27 @@ class CatalogTables:
         return stored.select(*typed, *sorted(months))
 
 
-Source = str | PathLike | Tables
+class WorkspaceTables:
+    """Other tables, cut down to some workspaces by a filter that reaches the scans."""
+
+    def __init__(self, tables: Tables, workspace_ids: Collection[int]):
+        self.tables = tables
+        self.workspace_ids = list(workspace_ids)
 
+    def __getitem__(self, name: str) -> DataFrame:
+        rows = self.tables[name]
+        # The catalog also holds clients, matters and codes, which belong to no workspace.
+        is_shared = WORKSPACE not in rows.columns or name == "catalog_objects"
+        return rows if is_shared else among(rows, WORKSPACE, self.workspace_ids)
 
-def open_tables(spark: SparkSession, source: Source) -> Tables:
-    """The tables of a folder, or the tables given, such as a warehouse's current snapshot."""
-    return FolderTables(spark, source) if isinstance(source, str | PathLike) else source
+
+Source = str | PathLike | Tables
 
 
-def on_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
-    """Spread a table with fewer splits than cores before costly per-row work such as parsing.
+def open_tables(spark: SparkSession, source: Source, workspace_ids: Ids = None) -> Tables:
+    """The tables of a folder, or the tables given, such as a warehouse's current snapshot.
 
-    A large table has splits to spare and is returned as it is, without a shuffle.
+    With ``workspace_ids``, only the rows of those workspaces are read.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    tables = FolderTables(spark, source) if isinstance(source, str | PathLike) else source
+    return tables if workspace_ids is None else WorkspaceTables(tables, workspace_ids)

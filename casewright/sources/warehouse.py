@@ -9,6 +9,9 @@ table into a folder of its own, and publishes them together by creating one smal
 
 Readers follow the highest version. Nothing is overwritten or removed, so earlier versions stay
 readable and a run can stop at any point. One job or stream writes to a warehouse at a time.
+
+Documents and files keep arriving in the source, so jobs never copy those tables. They save the
+cells that they change as ``<table>_edits``, and readers see these laid over the live rows.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
+from functools import partial
 from itertools import count
 from uuid import uuid4
 
@@ -26,6 +30,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from casewright.primitives.edits import apply_edits, combine_edits
 from casewright.sources.filesystem import FileSystem
 from casewright.sources.scratch import scratch_path
 from casewright.sources.tables import Source, Tables, open_tables
@@ -39,6 +44,11 @@ _COMPACTED = ".compacted"
 Label = Column | str
 
 
+def edits_of(name: str) -> str:
+    """The name under which the edited cells of a table are saved."""
+    return f"{name}_edits"
+
+
 class RunAlreadyPublished(RuntimeError):
     """The run id belongs to a run that was completed."""
 
@@ -69,6 +79,11 @@ class Snapshot:
         return name in self.tables
 
     def __getitem__(self, name: str) -> DataFrame:
+        rows = self.unedited(name)
+        return apply_edits(rows, self[edits_of(name)]) if edits_of(name) in self else rows
+
+    def unedited(self, name: str) -> DataFrame:
+        """A table without the cells that runs have edited."""
         if name in self:
             return self.warehouse.read(self.tables[name])
         return self.warehouse.source[name]
@@ -102,7 +117,10 @@ class Warehouse:
 
     @classmethod
     def trial(cls, spark: SparkSession, source: Source) -> Warehouse:
-        """A new warehouse in the shared scratch folder, to see what a job would save."""
+        """A new warehouse in the shared scratch folder, to see what a job would save.
+
+        It is removed when the application ends.
+        """
         return cls(spark, scratch_path(spark, "warehouse"), open_tables(spark, source))
 
     def current(self) -> Snapshot:
@@ -128,7 +146,8 @@ class Warehouse:
         """Start a run, or resume the stopped run of that id.
 
         A resumed run reuses the tables that it had completed, so it is refused unless the job's
-        ``arguments`` are those that it began with. Of a DataFrame only the columns are compared.
+        ``arguments`` are those that it began with. Of a DataFrame only the columns are compared, so
+        a job saves its scope first and derives every other table from what was saved.
         """
         if run_id is None:
             return Run(self.current(), uuid4().hex)
@@ -198,13 +217,21 @@ class Run:
 
     def save_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent tables, as Spark jobs that run side by side."""
+        steps = [partial(self.save, name, rows) for name, rows in tables.items()]
+        return dict(zip(tables, self.side_by_side(*steps)))
+
+    def side_by_side(self, *steps: Callable[[], object]) -> list:
+        """The results of independent steps of this run, whose Spark jobs run at the same time."""
         spark = self._warehouse.spark
-        with ThreadPoolExecutor(len(tables)) as pool:
-            pending = {
-                name: pool.submit(inheritable_thread_target(spark)(self.save), name, rows)
-                for name, rows in tables.items()
-            }
-        return {name: saved.result() for name, saved in pending.items()}
+        with ThreadPoolExecutor(len(steps)) as pool:
+            pending = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in pending]
+
+    def edit(self, name: str, edits: DataFrame) -> None:
+        """Change single cells of a table, as ``cell_edits`` describes them, and save only those."""
+        if edits_of(name) in self.base:
+            edits = combine_edits(self.base.unedited(name), self.base[edits_of(name)], edits)
+        self.save(edits_of(name), edits)
 
     def save_split(self, rows: DataFrame, table_name: Column, names: Collection[str]) -> DataFrame:
         """Replace the tables ``names`` in one pass; ``table_name`` says where each row goes."""
@@ -253,7 +280,9 @@ class Run:
 
     def publish(self) -> Snapshot:
         """Switch readers to everything that this run wrote, in one step."""
-        tables = {**self.base.tables, **self._tables}
+        outdated = set(map(edits_of, self._tables))
+        inherited = {name: it for name, it in self.base.tables.items() if name not in outdated}
+        tables = {**inherited, **self._tables}
         exports = {**self.base.exports, **self._exports}
         manifest = {
             "run_id": self.run_id,

@@ -15,9 +15,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from casewright import FolderTables
 from casewright.sources.schemas import SCHEMAS
 from casewright.sources.warehouse import Run
 
@@ -64,6 +66,11 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[dict]]) -> Path:
     return folder
 
 
+def add_rows(tables: FolderTables, table: str, rows: Sequence[dict]) -> None:
+    """Let more rows arrive in an input table."""
+    write_rows(Path(tables.path(table)), table, [*read_rows(Path(tables.folder), table), *rows])
+
+
 def read_rows(folder: Path, table: str) -> list[dict]:
     """An input table as dicts."""
     return pq.read_table(folder / f"{table}.parquet").to_pylist()
@@ -85,6 +92,12 @@ def assert_same(left: DataFrame, right: DataFrame) -> None:
     assert sorted(map(repr, left.collect())) == sorted(map(repr, right.collect()))
 
 
+def largest_task_share(frame: DataFrame) -> float:
+    """The share of a result's rows that its busiest task produces."""
+    sizes = [size for (size,) in ordered(frame.groupBy(F.spark_partition_id()).count(), "count")]
+    return max(sizes) / sum(sizes)
+
+
 def run_sql(folder: Path | str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over a folder of tables."""
     with duckdb.connect() as connection:

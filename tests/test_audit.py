@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from casewright import Period
+from casewright.operators import audit_log
 from casewright.plans.audit import jobs, queries
 from tests.helpers import assert_rows, assert_same, at, edit, ordered, records
 
@@ -28,7 +30,9 @@ def audited(warehouse_with):
     )
 
 
-def test_choice_history_is_newest_first_per_user(audited):
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_choice_history_is_newest_first_per_user(audited, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(audit_log, "MAX_BROADCAST_BYTES", broadcast_limit)
     history = jobs.user_choice_history(audited.source)
     assert ordered(history, "audit_id field_name set_name unset_name") == [
         (2, "Issue", None, "Hot"),
@@ -40,6 +44,13 @@ def test_choice_history_is_newest_first_per_user(audited):
     ]
 
 
+@pytest.mark.parametrize("report", [queries.audit_field_changes, queries.audit_choice_history])
+def test_a_history_can_be_limited_to_users_a_period_and_workspaces(spark, audited, report):
+    scope = {"user_ids": [5], "period": Period(at("06-02"), at("06-04"))}
+    assert_rows(report(spark, audited.source, **scope), "audit_id", [(2,), (2,), (3,)])
+    assert report(spark, audited.source, **scope, workspace_ids=[2]).isEmpty()
+
+
 def test_strict_mode_names_the_malformed_record(audited):
     assert len(jobs.user_choice_history(audited.source, [5], strict=True).collect()) == 4
     with pytest.raises(Exception, match="malformed payload in workspace 1, audit record 4"):

@@ -5,11 +5,13 @@ from decimal import Decimal
 
 import pytest
 
-from casewright import BillingRules, Period, Warehouse
+from casewright import BillingRules, Period, ServerTables, Warehouse
 from casewright.operators import invoice_checks, registry
 from casewright.plans.billing import jobs, queries
 from casewright.plans.billing.jobs import LEDGER, REGISTRY
-from tests.helpers import GIB, assert_rows, assert_same, at, records, stop_before_saving
+from casewright.plans.documents.jobs import fill_document_dates
+from casewright.sources.servers import write_by_server
+from tests.helpers import GIB, add_rows, assert_rows, assert_same, at, records, stop_before_saving
 
 JUNE = Period.months("2024-06")
 MAY_1, JUNE_1, JUNE_30 = date(2024, 5, 1), date(2024, 6, 1), date(2024, 6, 30)
@@ -230,6 +232,47 @@ def test_deleting_changes_both_tables_or_neither(closable):
     assert_rows(report, columns, [("Active", None, JUNE_30, JUNE_30)])
 
 
+@pytest.mark.parametrize("archive", [False, True])
+def test_a_restart_closes_the_same_workspaces_in_both_tables(spark, closable, archive):
+    def close(workspace):
+        ids = spark.createDataFrame([(workspace,)], "workspace_id long")
+        return jobs.close_workspaces(closable, ids, JUNE, archive, "close")
+
+    with stop_before_saving(LEDGER):
+        close(3)
+    report = close(4).where("workspace_id > 2")
+    expected = [(3, JUNE_30, JUNE_30, True), (4, None, None, False)]
+    assert_rows(report, "workspace_id registry_deleted_on ledger_deleted_on closed", expected)
+
+
+def test_documents_that_arrive_after_a_date_fill_are_billed(warehouse_with):
+    def imaged(key, pages):
+        document = records("artifact_id image_count", (key, pages), processing_file_id=1)
+        imaging = records("audit_id artifact_id", (key, key), action_code=13, ts=at("06-05"))
+        return [{**document[0], "sent_at": at("01-01")}], imaging
+
+    documents, audit = imaged(1, 5)
+    warehouse = warehouse_with(
+        workspace_directory=listed(1), case_documents=documents, audit_records=audit
+    )
+    fill_document_dates(warehouse, "true", "fill")
+    for table, rows in zip(["case_documents", "audit_records"], imaged(2, 100)):
+        add_rows(warehouse.source, table, rows)
+    assert_rows(jobs.run_monthly_billing(warehouse, JUNE)[LEDGER], "page_count", [(105,)])
+
+
+def test_billing_over_servers_equals_billing_over_flat_tables(spark, sample_warehouse, tmp_path):
+    flat, root = sample_warehouse.source, tmp_path / "servers"
+    write_by_server(flat, str(root), ["case_artifacts", "case_documents", "audit_records"])
+    # A corrupt file, made up for the test, on a server that has no workspace to bill.
+    (root / "audit_records/db_location=idle").mkdir()
+    (root / "audit_records/db_location=idle/part.parquet").write_text("not parquet")
+    servers = ServerTables(flat, root, ["Processing", "Translate"])
+    sharded = Warehouse(spark, tmp_path / "other", servers)
+    ledgers = [jobs.run_monthly_billing(it, JUNE)[LEDGER] for it in (sharded, sample_warehouse)]
+    assert_same(*ledgers)
+
+
 def test_a_skipped_month_has_nothing_to_compare_with(spark, tables_with):
     sizes = [(at("01-05"), 4 * GIB), (at("02-05"), 5 * GIB), (at("03-05"), 7 * GIB)]
     sizes += [(at("05-05"), 90 * GIB)]

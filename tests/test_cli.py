@@ -53,3 +53,15 @@ def test_a_refusal_is_one_line(run):
         run("job open_month --month 2024-06 --run-id once")
     with pytest.raises(SystemExit, match="there are: billing_ledger"):
         run("table ledger")
+
+
+def test_a_report_is_scoped_and_read_from_a_catalog(spark, tables_with, tmp_path):
+    tables = tables_with(
+        case_artifacts=records("workspace_id", (1,), (2,), artifact_id=5, kind="choice"),
+        case_documents=records("workspace_id", (1,), (2,), artifact_id=9, choice_ids=[5]),
+    )
+    for name in ("case_artifacts", "case_documents"):
+        tables[name].createOrReplaceGlobalTempView(name)
+    command = "report tagged_documents --catalog global_temp --tag choice_id=5 --workspace-ids 2"
+    main([*command.split(), "--out", f"{tmp_path}/out"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), "workspace_id artifact_id", [(2, 9)])

@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from casewright import Choice
 from casewright.plans.documents import jobs, queries
 from casewright.plans.documents.jobs import DATE_BACKUPS, DOCUMENTS
 from casewright.sources.shards import write_shards
-from casewright.sources.warehouse import RunAlreadyPublished
-from tests.helpers import assert_rows, assert_same, at, records, stop_before_saving
+from casewright.sources.warehouse import RunAlreadyPublished, edits_of
+from tests.helpers import add_rows, assert_rows, assert_same, at, records, stop_before_saving
 
 
 def day(number):
@@ -46,7 +47,7 @@ def test_date_fill(undated, form):
 
 
 def test_backups_are_kept_and_restore_the_documents(undated):
-    with stop_before_saving(DOCUMENTS):
+    with stop_before_saving(edits_of(DOCUMENTS)):
         jobs.fill_document_dates(undated, "true", "first")
     filled = jobs.fill_document_dates(undated, "true", "first")
     with pytest.raises(RunAlreadyPublished):
@@ -62,6 +63,40 @@ def test_backups_are_kept_and_restore_the_documents(undated):
         jobs.restore_document_dates(undated, "third")
 
 
+def test_a_restart_fills_only_what_it_backed_up(undated):
+    with stop_before_saving(edits_of(DOCUMENTS)):
+        jobs.fill_document_dates(undated, "true", "fill")
+    add_rows(undated.source, DOCUMENTS, records("artifact_id sent_at", (7, day(8))))
+    filled = jobs.fill_document_dates(undated, "true", "fill")
+    assert_rows(filled[DOCUMENTS].where("primary_at IS NULL"), "artifact_id", [(7,)])
+    restored = jobs.restore_document_dates(undated, "fill")
+    assert_same(restored[DOCUMENTS], undated.source[DOCUMENTS])
+    assert restored[edits_of(DOCUMENTS)].isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("tag", "expected"),
+    [
+        ("yes", [(1, 10), (1, 11), (2, 10)]),
+        (Choice("yes", field_id=8), [(1, 11)]),
+        (Choice(field_id=7, choice_id=1), [(1, 10), (2, 10)]),
+        (Choice(field_id=8, choice_id=1), []),
+        (Choice(choice_id=1, workspace_id=2), [(2, 10)]),
+    ],
+)
+def test_a_tag_is_chosen_by_name_or_by_ids(spark, tables_with, tag, expected):
+    choices = [(1, 1, 7), (1, 2, 8), (2, 1, 7)]
+    tables = tables_with(
+        case_artifacts=records(
+            "workspace_id artifact_id parent_id", *choices, kind="choice", artifact_name="Yes"
+        ),
+        case_documents=records(
+            "workspace_id artifact_id choice_ids", (1, 10, [1]), (1, 11, [2]), (2, 10, [1, 2])
+        ),
+    )
+    assert_rows(queries.tagged_documents(spark, tables, tag), "workspace_id artifact_id", expected)
+
+
 def test_review_order_keeps_families_together(spark, undated):
     order = queries.chronological_review_order(spark, undated.source)
     expected = [(3, 1), (4, 2), (5, 3), (1, 4), (2, 5), (6, 6)]

@@ -23,6 +23,8 @@ ATTRIBUTES = [' id="7" name="Issue"', ' id="70" name="R&amp;D &amp;lt; é"'] * 8
     ' id="99999999999999999999" name="&#233; &apos; > 📎"',
     ' id="11" id="11"',
     ' ID="13" Name="Other case"',
+    ' name="Doc ID=5 > 3" id="7"',
+    """ NAME="x" Id='1' name="a ID='2' > b" id="8" iD="9\"""",
     " id='14' name='quotes ID=\"1\"'",
     ' id="12" name="a & b"',
 ]

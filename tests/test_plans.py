@@ -62,6 +62,25 @@ def test_no_filter_repeats_the_xml_parsing(spark, sample_data, name):
     assert plan_of(REPORTS[name](spark, sample_data / "sf0.001")).count("from_xml(") == 1
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "audit_choice_history",
+        "audit_edit_events",
+        "audit_field_changes",
+        "coding_as_of",
+        "custodian_summary",
+        "custodians_per_document",
+        "term_hit_count",
+        "term_hits_with_family",
+    ],
+)
+def test_chosen_workspaces_reach_every_scan(spark, sample_data, name):
+    plan = plan_of(REPORTS[name](spark, sample_data / "sf0.001", workspace_ids=[7, 8]))
+    scans = [part for part in plan.split("\n\n") if ".parquet]" in part]
+    assert scans and all("In(workspace_id, [7,8])" in scan for scan in scans)
+
+
 @pytest.fixture(scope="module")
 def partitioned(spark, sample_data, tmp_path_factory):
     folder = tmp_path_factory.mktemp("p")

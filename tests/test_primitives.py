@@ -7,13 +7,15 @@ from itertools import combinations, groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from casewright.primitives.edits import apply_edits, cell_edits, combine_edits
 from casewright.primitives.episodes import slot_spans, with_episode_start
 from casewright.primitives.graph import connected_components, find_roots
 from casewright.primitives.intervals import missing_runs, overlapping_pairs
+from casewright.primitives.lists import list_per_label
 from casewright.primitives.merge import update_from, upsert
 from casewright.primitives.ordering import number_rows, with_next
 from casewright.primitives.skew import id_block, salted_join, with_group_values
-from tests.helpers import assert_rows, at, ordered
+from tests.helpers import assert_rows, at, largest_task_share, ordered
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -33,11 +35,6 @@ def by_group(rows):
     return [list(members) for _, members in groupby(sorted(rows), key=lambda row: row[0])]
 
 
-def largest_task_share(frame):
-    sizes = [size for _, size in ordered(frame.groupBy(F.spark_partition_id()).count())]
-    return max(sizes) / sum(sizes)
-
-
 def test_number_rows(spark, grouped_values):
     frame = spark.createDataFrame(grouped_values, "g long, v long")
     expected = [
@@ -150,3 +147,35 @@ def test_connected_components(spark, rng):
     expected = [(*key, min(nodes)) for key, nodes in component.items() if key[1] != min(nodes)]
     frame = spark.createDataFrame(edges, "g long, source long, target long")
     assert_rows(connected_components(frame, ["g"]), "g node root", expected)
+
+
+def test_pairs_of_equal_ranges_are_made_by_many_tasks(spark):
+    ranges = spark.range(2000).selectExpr("1 AS scope", "id", "7L AS low", "7L AS high")
+    pairs = overlapping_pairs(ranges, ["scope"])
+    assert pairs.count() == 2000 * 1999 // 2
+    assert largest_task_share(pairs) < 0.25
+
+
+def test_variants_of_one_label_are_listed_by_many_tasks(spark):
+    entries = spark.range(100_000).selectExpr(
+        "1 AS scope", "'N1' AS label", "string(id) AS variant", "if(id = 5, 'Ann', NULL) AS item"
+    )
+    listed = list_per_label(entries, ["scope"], "label", "variant", "item", "items")
+    assert_rows(listed.groupBy("label", "items").count(), "*", [("N1", "Ann", 100_000)])
+    assert largest_task_share(listed) < 0.25
+
+
+def test_edits_hold_until_the_table_itself_changes(spark):
+    def table(*rows):
+        return spark.createDataFrame(rows, "key int, a string, b string")
+
+    stored = table((1, "x", "x"), (2, None, "x"), (3, "y", "x"))
+    first = cell_edits(stored, ["key"], {"a": ("a", F.lit("y"))})
+    assert_rows(first, "key", [(1,), (2,)])
+    live = table((1, "typed", "x"), (2, None, "x"), (3, "y", "x"), (4, "x", "x"))
+    assert_rows(apply_edits(live, first), "key a", [(1, "typed"), (2, "y"), (3, "y"), (4, "x")])
+
+    nothing = F.lit(None).cast("string")
+    edited = apply_edits(live, first).where("key = 2")
+    second = cell_edits(edited, ["key"], {"a": ("a", nothing), "b": ("b", nothing)})
+    assert_rows(combine_edits(live, first, second), "*", [(2, None, ("x", None))])

@@ -6,10 +6,10 @@ from pathlib import Path
 import pytest
 
 from casewright import BatesColumns
-from casewright.operators.images import relocate
 from casewright.plans.productions import jobs, queries
 from casewright.plans.productions.jobs import DOCUMENTS, FILES, LISTINGS
-from tests.helpers import assert_rows, assert_same, records, stop_before_saving
+from casewright.sources.warehouse import edits_of
+from tests.helpers import assert_rows, assert_same, records, stop_before_saving, write_rows
 
 LINKS = [
     (1, None, "B10;b2"),
@@ -52,7 +52,7 @@ def produced(warehouse_with):
 
 def test_family_links_survive_a_stop_and_a_repeat(produced):
     original = produced.source[DOCUMENTS]
-    with stop_before_saving(DOCUMENTS):
+    with stop_before_saving(edits_of(DOCUMENTS)):
         jobs.link_production_families(produced, run_id="link")
     assert_same(produced.current()[DOCUMENTS], original)
 
@@ -71,22 +71,25 @@ def test_family_links_for_a_chosen_production_and_other_columns(produced):
     with pytest.raises(ValueError, match="more than one production"):
         jobs.link_production_families(produced, produced.source[LISTINGS], columns)
 
-    linked = jobs.link_production_families(produced, {1: 1}, columns)[DOCUMENTS]
-    changed = linked.where("NOT parent_id <=> 'stale'")
+    linked = jobs.link_production_families(produced, {1: 1}, columns)
+    assert_rows(linked[edits_of(DOCUMENTS)], "artifact_id", [(4,)])
+    assert not linked.wrote(DOCUMENTS)
+    changed = linked[DOCUMENTS].where("NOT parent_id <=> 'stale'")
     assert_rows(changed, "artifact_id parent_id child_bates", [(4, "B1", None)])
 
 
-def test_index_volumes_are_in_bates_order(produced, like_a_cluster):
+def test_each_production_has_its_own_volumes_in_bates_order(produced, like_a_cluster):
     folder = Path(jobs.export_production_index(produced).export_path(jobs.INDEX_LOAD_FILE))
-    exported = [
-        record
-        for volume in sorted(folder.glob("part-*"))
-        for record in csv.DictReader(volume.read_text().splitlines(), delimiter="|", quotechar="^")
-    ]
-    assert [record["production_id"] for record in exported] == ["1"] + ["2"] * 8
-    labels = [record["begin_bates"] for record in exported]
-    assert labels == ["B3", "", "", "B1", "b2", "B4", "B6", "B7", "B10"]
-    assert (exported[3]["attachment_count"], exported[4]["page_count"]) == ("3", "2")
+
+    def exported(production):
+        volumes = sorted(folder.glob(f"workspace=1/production={production}/part-*"))
+        texts = [volume.read_text().splitlines() for volume in volumes]
+        return [row for text in texts for row in csv.DictReader(text, delimiter="|", quotechar="^")]
+
+    assert [(row["production_id"], row["begin_bates"]) for row in exported(1)] == [("1", "B3")]
+    later = exported(2)
+    assert [row["begin_bates"] for row in later] == ["", "", "B1", "b2", "B4", "B6", "B7", "B10"]
+    assert (later[2]["attachment_count"], later[3]["page_count"]) == ("3", "2")
 
 
 @pytest.fixture
@@ -148,7 +151,16 @@ def test_relocation_can_be_limited_to_a_production(imaged, production, images):
 
 
 def test_a_file_whose_guid_changed_is_left_alone(imaged):
-    manifest = jobs.plan_image_relocation(imaged, "Redo", "/new")[jobs.IMAGE_MANIFEST]
-    files = imaged.current()[FILES].replace("g1", "replaced")
-    relocated = relocate(files, manifest)
-    assert_rows(relocated.where("file_location <> 'old'"), "file_id", [(2,)])
+    moved = jobs.relocate_images(imaged, "Redo", "/new")
+    files = records("file_id guid", (1, "replaced"), (2, "g2"), (9, "new"), file_location="old")
+    write_rows(Path(imaged.source.path(FILES)), FILES, files)
+    assert_rows(moved[FILES], "file_id file_location", [(1, "old"), (2, "/new/1/7/"), (9, "old")])
+
+
+def test_reverted_shows_what_really_moved_back(spark, imaged, monkeypatch):
+    def reverted():
+        return queries.image_relocation_revert(spark, imaged.source, "Redo").where("reverted")
+
+    assert_rows(reverted(), "file_id file_location", [(1, "old"), (2, "old")])
+    monkeypatch.setattr(jobs, "revert_image_relocation", lambda saved, _: saved.current())
+    assert reverted().isEmpty()

@@ -100,6 +100,13 @@ def test_working_tables_go_to_the_shared_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_trial_warehouses_are_removed_at_exit(spark):
+    folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(Warehouse.trial(spark, {}).root)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    was_registered = files.cancelDeleteOnExit(folder.getParent())
+    assert was_registered
+
+
 def test_only_the_selected_shards_are_read(spark, tmp_path):
     schema = "workspace_id long, server string"
     rows = [(1, "db/1: a "), (1, "db/1: a "), (2, "db/1: a "), (3, ""), (4, "007"), (5, "broken")]

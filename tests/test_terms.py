@@ -43,6 +43,12 @@ def test_chosen_reports_are_listed_by_control_number(searched):
     assert_rows(snapshot[jobs.TERM_LISTS], "control_number begin_bates terms", expected)
 
 
+def test_hits_can_be_limited_to_reports(spark, searched):
+    assert_rows(queries.term_hit_count(spark, searched.source, report_ids=[9]), "*", [(1, 9, 1)])
+    listed = queries.search_term_report(spark, searched.source, [1], [9])
+    assert_rows(listed, "control_number terms", [("N5", "fraud & <co>")])
+
+
 def test_hits_with_family(spark, searched):
     counts = queries.term_hits_with_family(spark, searched.source)
     expected = [(8, 1, 2, 1, 3), (8, 2, 2, 1, 3), (9, 1, 1, 1, 2)]
