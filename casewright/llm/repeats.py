@@ -26,7 +26,7 @@ from casewright.llm.arrays import flat_lists, opens_run, spans, text_chunks, utf
 from casewright.llm.frames import CARRIED, WorkingTables, carry, restore, saved, text_of
 from casewright.llm.words import Words, find_words, hash_runs, hash_windows, hash_words
 
-_UNITS = "high long, low int, rank long, variant int, first int, count int, repeated boolean"
+_UNITS = "high long, low int, rank long, variant long, first int, count int, repeated boolean"
 _CUT = pa.struct(
     {"text": pa.string(), "removed": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))}
 )
@@ -52,12 +52,12 @@ class Repeats:
         if self.unit not in _LINE_FEEDS:
             raise ValueError(f"unknown unit: {self.unit}")
         if self.passage_words and (self.stride < 2 or self.window_words < self.min_words):
-            raise ValueError("passage_words must be at least 6, and about 1.5 times min_words")
+            raise ValueError("passage_words must be at least 8, and a third more than min_words")
 
     @property
     def stride(self) -> int:
         """The most words from one sampled window to the next."""
-        return self.passage_words // 3
+        return self.passage_words // 4
 
     @property
     def window_words(self) -> int:
@@ -145,7 +145,10 @@ def _cut(text: str, stretches: list[list[int]]) -> dict:
 
 
 def _later_occurrences(rows: DataFrame, repeats: Repeats) -> DataFrame:
-    """Per ``rank`` and ``variant``, the ``units`` of that text that occurred before."""
+    """Per ``rank`` and ``variant``, the ``units`` of that text that occurred before.
+
+    ``variant`` is a hash of the text, which tells apart the rows of one rank.
+    """
 
     def to_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -200,11 +203,11 @@ def remove_repeats(
         return pa.array(results, _CUT)
 
     rank = F.coalesce(F.col(id_column).cast("long"), F.lit(_LAST_RANK))
-    rows = carry(docs, rank=rank, variant=F.hash(text_column))
+    rows = carry(docs, rank=rank, variant=F.xxhash64(text_of(text_column)))
     text = text_of(F.col(CARRIED)[text_column])
     later = _later_occurrences(rows.withColumn("text", text), repeats)
     edited = (
-        rows.join(later.hint("shuffle_hash"), ["rank", "variant"], "left")
+        rows.join(later, ["rank", "variant"], "left")
         .withColumn("cut", cut(F.when(F.isnotnull("units"), text), "units"))
         .select(CARRIED, F.inline(F.array("cut")))
     )

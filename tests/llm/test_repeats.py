@@ -60,7 +60,7 @@ def test_passages_are_caught_wherever_they_stand_and_short_repeats_stay(spark):
     result = {key: text for key, text in ordered(remove_repeats(docs), "doc_id text")}
     for key, text, copied in rows:
         lost = len(text.split()) - len(result[key].split())
-        assert max(35, copied - 30) <= lost <= copied if copied >= 50 else result[key] == text
+        assert max(39, copied - 22) <= lost <= copied if copied >= 50 else result[key] == text
 
 
 def test_odd_rows(spark):
