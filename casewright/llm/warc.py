@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from casewright.llm import warc_format
 from casewright.llm.arrays import text_chunks
 from casewright.llm.frames import WorkingTables, saved, shuffles_released, text_of
+from casewright.sources.filesystem import FileSystem
 
 _HTTP_RESPONSE = "application/http; msgtype=response"
 _HTTP_HEADER = (
@@ -128,11 +129,10 @@ def write_warc(
     layout: ArchiveLayout = ArchiveLayout(),
     captured_at: datetime | None = None,
 ) -> None:
-    """Archive ``page_id``, ``url`` and ``html`` in a new folder, each record gzipped on its own.
+    """Archive ``page_id``, ``url`` and ``html`` in a new folder of ``.warc.gz`` files.
 
     Of pages with equal payloads of at least ``layout.revisit_from_bytes``, the one with the largest
-    id is stored as a response and the others as revisits of it. The files bear the names that
-    Spark's text writer gives them; readers recognize gzip by its content.
+    id is stored as a response and the others as revisits of it.
 
     Null html is an empty payload, and a null id or url leaves that field out. A page without an
     id is never revisited. Rows that tie for the largest id are all responses, and a repeated row is
@@ -163,12 +163,13 @@ def write_warc(
             .drop("copies")
         )
         lines = (
-            payloads.join(originals.hint("shuffle_hash"), "digest", "left")
+            payloads.join(originals, "digest", "left")
             .withColumn("original", F.nullif("original", "page_id"))
             .mapInArrow(to_lines, "line binary")
         )
         writer = lines.select(F.col("line").cast("string")).write
         writer.option("maxRecordsPerFile", layout.records_per_file).text(path, "none", "\0")
+    FileSystem(spark, path).change_extension(path, ".txt", ".warc.gz")
 
 
 def _decoded(block: bytes, content_type: str | None) -> dict:

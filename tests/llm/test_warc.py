@@ -55,7 +55,7 @@ def test_odd_pages_make_the_round_trip(spark, tmp_path):
     records = warc.resolve_revisits(warc.read_warc(spark, f"{tmp_path}/out"))
     assert_rows(records, "page_id payload_bytes payload_digest payload refers_to problem", expected)
 
-    stored = max((file.read_bytes() for file in tmp_path.glob("out/part-*")), key=len)
+    stored = max((file.read_bytes() for file in tmp_path.glob("out/*.warc.gz")), key=len)
     first_member = zlib.decompressobj(31).decompress(stored)
     assert len(list(parse_records(first_member))) == 1
     assert gzip.decompress(stored).endswith(b"\r\n\r\n")
