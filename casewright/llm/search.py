@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casewright.functions.columns import ColumnOrName
+from casewright.functions.columns import ColumnOrName, as_column
 from casewright.llm.arrays import flat_lists, opens_run, rows_of
 
 _HITS = "query_id long, query_hash long, vec_id long, score long"
@@ -25,8 +25,7 @@ _HITS = "query_id long, query_hash long, vec_id long, score long"
 # Scores that are accumulated at once: few enough to stay in cache while the terms go by.
 _SCORES_AT_ONCE = 1 << 17
 
-# Below this squared length, no inner product of two vectors leaves 64 bits.
-_MAX_SQUARED_LENGTH = 2.0**62
+_MAX_SCORE = 2**63 - 1
 
 
 class _Postings(NamedTuple):
@@ -37,14 +36,13 @@ class _Postings(NamedTuple):
 
 
 def quantize(vector: ColumnOrName, scale: int) -> Column:
-    """``floor(scale * x)`` of every component, as longs.
+    """``floor(scale * x)`` of every component, as the nearest long.
 
-    Null for a vector that cannot be scored exactly: one that is null, has a null or non-finite
-    component, or is longer than 2^31 after scaling.
+    Null for a vector that is null or has a null or non-finite component.
     """
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return F.when(squared_length <= _MAX_SQUARED_LENGTH, F.transform(scaled, lambda x: F.floor(x)))
+    values = as_column(vector).cast("array<double>")
+    is_finite = F.forall(values, lambda x: F.abs(x) < math.inf)
+    return F.when(is_finite, F.transform(values, lambda x: F.floor(x * scale)))
 
 
 def _invert(vectors: pa.Array, dtype: type) -> dict[int, _Postings]:
@@ -75,13 +73,13 @@ def _filled(postings: _Postings, size: int) -> _Postings:
 
 
 def _score_type(*sides: pa.Array) -> type:
-    """32-bit scores where the longest vectors prove that they are enough."""
+    """The narrowest integers that the longest vectors prove to be enough for every partial sum."""
     bound = 1.0
     for vectors in sides:
         values, bounds = flat_lists(vectors)
         squares = np.bincount(rows_of(bounds), values.to_numpy().astype(float) ** 2, 1)
         bound *= math.sqrt(max(squares.max(), 1))
-    return np.int32 if bound < 2**30 else np.int64
+    return np.int32 if bound < 2**30 else np.int64 if bound < 2**62 else object
 
 
 def _score_rows(queries: pa.Array, candidates: pa.Array) -> Iterator[np.ndarray]:
@@ -101,7 +99,7 @@ def _score_rows(queries: pa.Array, candidates: pa.Array) -> Iterator[np.ndarray]
                 scores[np.ix_(asking.rows, postings.rows)] += np.outer(
                     asking.weights, postings.weights
                 )
-        yield from scores
+        yield from scores.clip(-_MAX_SCORE, _MAX_SCORE).astype(int) if dtype is object else scores
 
 
 def _best(scores: np.ndarray, k: int) -> np.ndarray:
@@ -156,7 +154,7 @@ def top_k(
     id or vector take no part. Components that a short or empty vector lacks are 0. A repeated
     query is answered once, queries that only share an id separately, and a repeated candidate can
     take several ranks. With fewer than ``k`` candidates a query gets them all; with none, no row.
-    Other columns are ignored.
+    Sums never overflow; a score beyond 64 bits becomes the nearest long. Other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -11,12 +11,13 @@ from tests.helpers import assert_rows, ordered
 from tests.llm.helpers import assert_matches_statement, table, with_clashing_columns
 
 SCHEMA = "vec_id long, vector array<long>"
+LARGEST = 2**63 - 1
 
 
 def brute_force(asked, rows, k):
     for query_id, query in asked:
         scored = sorted(
-            (-sum(a * b for a, b in zip(query, vector)), key)
+            (-max(-LARGEST, min(LARGEST, sum(a * b for a, b in zip(query, vector)))), key)
             for key, vector in rows
             if key not in (None, query_id) and vector is not None
         )
@@ -25,8 +26,8 @@ def brute_force(asked, rows, k):
 
 @pytest.mark.parametrize(
     "values",
-    [(-1, 0, 1), (-9, 7, *[0] * 40), (-(2**27), 2**27 + 1, 3)],
-    ids=["ties", "sparse", "large"],
+    [(-1, 0, 1), (-9, 7, *[0] * 40), (-(2**27), 2**27 + 1, 3), (2**50, -(2**50), *[1] * 90)],
+    ids=["ties", "sparse", "large", "huge"],
 )
 def test_many_tiles(spark, values):
     rng = random.Random(1)
@@ -45,10 +46,10 @@ def test_fewer_candidates_than_asked_for(spark):
     assert top_k(two, none, 5).isEmpty() and top_k(none, two, 5).isEmpty()
 
 
-def test_only_vectors_that_can_be_scored_exactly_are_quantized(spark):
+def test_only_finite_vectors_are_quantized(spark):
     vectors = [[0.5, -0.001, 0.0], [], None, [None], [math.nan], [-math.inf], [1e30]]
     rows = table(spark, zip(vectors), "embedding array<float>")
-    expected = [[128, -1, 0], [], *[None] * 5]
+    expected = [[128, -1, 0], [], *[None] * 4, [LARGEST]]
     assert ordered(rows.select(quantize("embedding", 256))) == list(zip(expected))
 
 
