@@ -82,8 +82,8 @@ class _Stock:
                 yield first, *rest
 
 
-def _fill_exactly(stock: _Stock, capacity: int) -> Counter[int] | None:
-    """Start a sequence with the longest pieces until its gap has a complement."""
+def _fill(stock: _Stock, capacity: int) -> tuple[Counter[int], int]:
+    """Choose the longest pieces until the gap has a complement or takes no more; and that gap."""
     chosen, gap = Counter(), capacity
     while length := stock.longest(gap, chosen):
         spare = stock.counts[length] - chosen[length]
@@ -91,8 +91,8 @@ def _fill_exactly(stock: _Stock, capacity: int) -> Counter[int] | None:
         chosen[length] += uses
         gap -= uses * length
         if (rest := stock.complement(gap, chosen)) is not None:
-            return chosen + rest
-    return None
+            return chosen + rest, 0
+    return chosen, gap
 
 
 def best_fit(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
@@ -113,13 +113,18 @@ def best_fit(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
 
 
 def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Patterns that use every piece once: exactly full ones first, then the rest by best fit."""
+    """Patterns that use every piece once: exactly full ones first, then the rest by best fit.
+
+    A piece without a complement takes its best partners with it to the rest. Shorter pieces would
+    otherwise use those up, and leave it a sequence of its own.
+    """
     stock = _Stock(counts, capacity)
     full, residual = [], Counter()
     while stock.counts:
-        if pieces := _fill_exactly(stock, capacity):
-            full.append(Pattern(pieces, 0, stock.take(pieces)))
+        pieces, gap = _fill(stock, capacity)
+        repeats = stock.take(pieces)
+        if gap:
+            residual.update({length: uses * repeats for length, uses in pieces.items()})
         else:
-            length = max(stock.counts)
-            residual[length] = stock.take(Counter([length]))
+            full.append(Pattern(pieces, gap, repeats))
     return full + best_fit(residual, capacity)

@@ -64,6 +64,12 @@ def test_complements_beat_best_fit_alone():
     assert sequences_in(best_fit(counts, 2048)) > 1.03 * least
 
 
+def test_long_pieces_without_a_complement_keep_their_partners():
+    rng = random.Random(2)
+    counts = Counter(rng.randint(1, 2048) for _ in range(300))
+    assert sequences_in(plan_sequences(counts, 2048)) <= sequences_in(best_fit(counts, 2048))
+
+
 def test_sample_documents(spark, sample_data, tokenizer):
     expected = []
     for row in read_rows(sample_data / "sf0.01", "documents"):
