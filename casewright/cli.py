@@ -124,6 +124,7 @@ _OPTIONS = {
     "reports": {"help": "start of the search-term reports' names"},
     "threshold": {"type": float, "help": "lowest score to report"},
     "min_documents": {"type": int, "help": "documents in a window that raise an alert"},
+    "buckets": {"type": int, "help": "key buckets of the saved state; fixed by the first batch"},
     "interval": {"help": "keep running at this interval, such as '5 minutes'"},
 }
 
