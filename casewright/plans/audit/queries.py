@@ -32,9 +32,12 @@ def audit_time_range(spark: SparkSession, source: Source, workspace_ids: Ids = N
     return audit_log.time_range(_audit(spark, source, workspace_ids))
 
 
-def audit_payload_validation(spark: SparkSession, source: Source) -> DataFrame:
+def audit_payload_validation(
+    spark: SparkSession, source: Source, workspace_ids: Ids = None
+) -> DataFrame:
     """Check every payload, quarantine the unreadable records and count the verdicts."""
-    return jobs.validate_audit_payloads(Warehouse.trial(spark, source))
+    tables = open_tables(spark, source, workspace_ids)
+    return jobs.validate_audit_payloads(Warehouse.trial(spark, tables))
 
 
 def audit_field_changes(

@@ -14,7 +14,7 @@ from casewright.operators import images, productions, tags
 from casewright.operators.tags import Tag
 from casewright.settings import BatesColumns
 from casewright.sources.load_files import write_load_file
-from casewright.sources.schemas import ARTIFACT_KEY, PRODUCTION_KEY, WORKSPACE
+from casewright.sources.schemas import PRODUCTION_KEY, WORKSPACE
 from casewright.sources.tables import Tables, WorkspaceTables
 from casewright.sources.warehouse import Run, Snapshot, Warehouse, edits_of
 

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from casewright.operators.directory import app_workspaces
+from casewright.sources.filesystem import FileSystem
 from casewright.sources.schemas import SCHEMAS, WORKSPACE
-from casewright.sources.shards import scan_shards, write_shards
+from casewright.sources.shards import scan_shards, shard_folders, write_shards
 from casewright.sources.tables import Tables
 
 SERVER = "db_location"
@@ -34,7 +35,8 @@ class ServerTables:
     """The ``WORKSPACE_TABLES`` from ``<root>/<table>/db_location=<server>``, the rest ``central``.
 
     The workspaces of the central directory are read. With ``apps`` only those that have one are,
-    which is all that billing needs, and a server without any is not touched.
+    which is all that billing needs, and a server without any is not touched. A server whose folder
+    is missing is an error, so that it is never billed as if it had no usage.
     """
 
     def __init__(self, central: Tables, root: str, apps: Sequence[str] | None = None):
@@ -46,12 +48,19 @@ class ServerTables:
         if name not in WORKSPACE_TABLES:
             return self.central[name]
         selection = workspace_servers(self.central["workspace_directory"], self.apps)
-        return scan_shards(f"{self.root}/{name}", SCHEMAS[name], selection, SERVER).drop(SERVER)
+        root = f"{self.root}/{name}"
+        present = set(FileSystem(selection.sparkSession, root).names_in(root))
+        if missing := sorted(set(shard_folders(selection, SERVER).values()) - present):
+            raise ValueError(f"{root} lacks {', '.join(missing)}")
+        return scan_shards(root, SCHEMAS[name], selection, SERVER).drop(SERVER)
 
 
 def write_by_server(tables: Tables, root: str, names: Sequence[str] = WORKSPACE_TABLES) -> None:
-    """Store flat tables in the layout that :class:`ServerTables` reads."""
+    """Store flat tables in the layout that :class:`ServerTables` reads, a folder per server."""
     servers = workspace_servers(tables["workspace_directory"])
+    files, folders = FileSystem(servers.sparkSession, root), shard_folders(servers, SERVER).values()
     for name in names:
         placed = tables[name].join(servers, WORKSPACE, "left").fillna(UNKNOWN_SERVER, [SERVER])
         write_shards(placed, f"{root}/{name}", SERVER)
+        for folder in folders:
+            files.make_folder(f"{root}/{name}/{folder}")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,22 @@ def write_shards(rows: DataFrame, root: str, *shard_columns: str) -> None:
     rows.hint("rebalance", *shard_columns).write.partitionBy(*shard_columns).parquet(root)
 
 
+def shard_folders(selection: DataFrame, shard_column: str) -> dict[str, str]:
+    """The folder name of each shard that ``selection`` names.
+
+    Only these names are collected: one per folder, which Spark holds in its file listing anyway.
+    """
+    naming = "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils"
+    folder_of = getattr(selection.sparkSession._jvm, naming).getPartitionPathString
+    shards = selection.select(_shard_name(shard_column)).distinct().collect()
+    return {shard: folder_of(shard_column, shard) for (shard,) in shards}
+
+
+def _shard_name(shard_column: str) -> Column:
+    """A folder name cannot tell an empty shard name from a null one."""
+    return F.coalesce(F.col(shard_column).cast("string"), F.lit(""))
+
+
 def scan_shards(
     root: str,
     schema: str,
@@ -25,13 +41,10 @@ def scan_shards(
 ) -> DataFrame:
     """The rows whose ``keys`` are in ``selection``, each tagged with the shard it came from.
 
-    ``selection`` also has ``shard_column``, and shards that it does not name are not read. Only
-    their names are collected: one per folder, which Spark holds in its file listing anyway.
+    ``selection`` also has ``shard_column``, and shards that it does not name are not read.
     """
     shard_type = selection.schema[shard_column].dataType
-    # A folder name cannot tell an empty shard name from a null one.
-    shard_name = F.coalesce(F.col(shard_column).cast("string"), F.lit(""))
-    wanted = [row[0] for row in selection.select(shard_name).distinct().collect()]
+    shard_name, wanted = _shard_name(shard_column), list(shard_folders(selection, shard_column))
     declared = StructType.fromDDL(schema)
     if shard_column not in declared.fieldNames():
         declared = declared.add(shard_column, shard_type)

@@ -273,6 +273,15 @@ def test_billing_over_servers_equals_billing_over_flat_tables(spark, sample_ware
     assert_same(*ledgers)
 
 
+def test_a_missing_server_is_not_taken_for_one_without_usage(tables_with, tmp_path):
+    tables = tables_with(workspace_directory=listed(1, db_location="db/1"))
+    write_by_server(tables, str(tmp_path), ["audit_records"])
+    assert ServerTables(tables, tmp_path)["audit_records"].isEmpty()
+    add_rows(tables, "workspace_directory", listed(2, db_location="db2"))
+    with pytest.raises(ValueError, match="lacks db_location=db2"):
+        ServerTables(tables, tmp_path)["audit_records"]
+
+
 def test_a_skipped_month_has_nothing_to_compare_with(spark, tables_with):
     sizes = [(at("01-05"), 4 * GIB), (at("02-05"), 5 * GIB), (at("03-05"), 7 * GIB)]
     sizes += [(at("05-05"), 90 * GIB)]

@@ -15,7 +15,7 @@ from casewright.primitives.lists import list_per_label
 from casewright.primitives.merge import update_from, upsert
 from casewright.primitives.ordering import number_rows, with_next
 from casewright.primitives.skew import id_block, salted_join, with_group_values
-from tests.helpers import assert_rows, at, largest_task_share, ordered
+from tests.helpers import assert_rows, at, largest_task_share
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
