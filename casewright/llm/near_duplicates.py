@@ -145,7 +145,7 @@ def _similar_links(
 
     visitors = seated(unsettled, F.explode(_all_blocks("blocks")), _own_block("others"))
     hosts = seated(divided, _own_block("blocks"), F.explode(_all_blocks("others")))
-    return links.union(_confirm(visitors.union(hosts), texts, similarity))
+    return links.union(working.save(_confirm(visitors.union(hosts), texts, similarity)))
 
 
 def find_near_duplicates(
