@@ -35,7 +35,7 @@ from casewright.llm.arrays import (
     text_chunks,
     utf8,
 )
-from casewright.llm.frames import text_of
+from casewright.llm.frames import CARRIED, carry, restore, text_of
 from casewright.llm.pretokenize import WordSplitter
 
 STANDARD_TOKENIZER = "byte_bpe_50k.json"
@@ -232,6 +232,12 @@ class Encoder:
         return np.concatenate(ids), bounds_of(np.concatenate(lengths))
 
 
+def _id_lists(encoder: Encoder, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for texts in batches:
+        for ids, bounds in encoder.encode(texts):
+            yield pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
+
+
 def _decode_lists(lists: pa.Array, tokens: pa.Array) -> pa.Array:
     values, bounds = flat_lists(lists)
     ids = values.fill_null(_NONE).to_numpy()
@@ -257,10 +263,7 @@ def encode(
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(vocabulary, match_special)
-        for texts in batches:
-            for ids, bounds in encoder.encode(texts):
-                yield pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
+        return _id_lists(Encoder(vocabulary, match_special), batches)
 
     return docs.withColumn(ids_column, token_ids.asNondeterministic()(text_of(text_column)))
 
@@ -282,3 +285,19 @@ def decode(
                 yield _decode_lists(lists[few], tokens)
 
     return rows.withColumn(text_column, spelled(ids_column))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
+    """Add the ``ids`` of :func:`encode` and, as ``decoded``, what :func:`decode` makes of them.
+
+    Both run in one Python worker, where one after the other they would need two on every core.
+    """
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in _id_lists(Encoder(vocabulary), batches):
+            texts = _decode_lists(lists, vocabulary.tokens)
+            yield pa.StructArray.from_arrays([lists, texts], ["ids", "decoded"])
+
+    both = carry(docs, both=there_and_back.asNondeterministic()(text_of(text_column)))
+    return restore(both.select(CARRIED, "both.*"), "ids", "decoded")

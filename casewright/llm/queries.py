@@ -54,13 +54,11 @@ def packed_pieces(spark: SparkSession, sf_dir: Folder) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, sf_dir: Folder) -> DataFrame:
     """Each document's token count, and digests of its ids and of the text decoded from them."""
-    vocabulary = bpe.Vocabulary.load()
-    encoded = bpe.encode(read_table(spark, sf_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(read_table(spark, sf_dir, "documents"), bpe.Vocabulary.load()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -51,6 +51,8 @@ def test_odd_rows_make_the_round_trip(spark, vocabulary, tokenizer):
     whole = [text or "" for text in texts]
     assert ordered(result, "text ids") == list(zip(whole, expected_ids(tokenizer, whole)))
     assert_clashing_columns_kept(result)
+    assert ordered(bpe.round_trip(docs, vocabulary), "decoded ids") == ordered(result, "text ids")
+    assert bpe.round_trip(table(spark, []), vocabulary).isEmpty()
     assert bpe.decode(bpe.encode(table(spark, []), vocabulary), vocabulary).isEmpty()
 
 
