@@ -111,7 +111,7 @@ def _shared_documents(links: DataFrame) -> DataFrame:
 
     A document's terms are hashed into a fixed number of tiles, so it yields a bounded number of
     tile combinations however many terms hit it. Equal combinations are counted across documents
-    and dealt out to as many tasks as the pairs in them call for. Only then is each distinct
+    and dealt out to more tasks the more pairs they hold. Only then is each distinct
     combination expanded, into term pairs that are all part of the result.
     """
     document = [*REPORT_KEY, "doc_id"]
@@ -127,7 +127,8 @@ def _shared_documents(links: DataFrame) -> DataFrame:
         "tile-combinations",
     )
     pairs = combinations.agg(F.sum(F.size("ids").cast("long") * F.size("other_ids"))).first()[0]
-    tasks = math.ceil((pairs or 1) / _PAIRS_PER_TASK)
+    usual_tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(math.ceil((pairs or 0) / _PAIRS_PER_TASK), usual_tasks)
     return (
         combinations.repartition(tasks, *REPORT_KEY, "ids", "other_ids")
         .withColumn("one", F.explode("ids"))

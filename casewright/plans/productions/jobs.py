@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from casewright.functions.documents import bates_number, bates_prefix
 from casewright.operators import images, productions, tags
 from casewright.operators.tags import Tag
+from casewright.primitives.skew import id_block, keep_keys
 from casewright.settings import BatesColumns
 from casewright.sources.load_files import write_load_file
 from casewright.sources.schemas import PRODUCTION_KEY, WORKSPACE
@@ -71,7 +72,7 @@ def link_production_families(
         chosen = productions.latest_productions(listings)
     else:
         chosen = _one_per_workspace(_production_ids(warehouse.spark, chosen))
-    listed = listings.join(run.save(LINKED_PRODUCTIONS, chosen), PRODUCTION_KEY, "left_semi")
+    listed = keep_keys(listings, run.save(LINKED_PRODUCTIONS, chosen), id_block("file_id"))
     produced = productions.produced_documents(documents, listed, columns)
     run.edit(DOCUMENTS, productions.family_links(produced, columns))
     return run.publish()

@@ -34,13 +34,16 @@ def id_block(identifier: ColumnOrName) -> Column:
     return F.shiftright(identifier, _ID_BLOCK_BITS)
 
 
+def _are_few(numbers: DataFrame) -> bool:
+    return numbers.count() * len(numbers.columns) <= MAX_BROADCAST_KEYS
+
+
 def broadcast_if_few(numbers: DataFrame) -> DataFrame:
     """Mark a saved table of numbers for broadcast if a count shows it to be small.
 
     This spares the wide rows that it is joined to a shuffle. A larger table is left to Spark.
     """
-    few = numbers.count() * len(numbers.columns) <= MAX_BROADCAST_KEYS
-    return F.broadcast(numbers) if few else numbers
+    return F.broadcast(numbers) if _are_few(numbers) else numbers
 
 
 def salt_of(spread_by: ColumnOrName) -> Column:
@@ -87,3 +90,10 @@ def salted_join(
     salted = rows.withColumn(SALT, salt_of(spread_by))
     copies = salted.select(*keys, SALT).distinct().join(lookup, list(keys))
     return salted.join(copies, [SALT, *keys], how).drop(SALT)
+
+
+def keep_keys(rows: DataFrame, keys: DataFrame, spread_by: ColumnOrName) -> DataFrame:
+    """The rows with one of the saved, distinct ``keys``; without a shuffle if those are few."""
+    if _are_few(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return salted_join(rows, keys, keys.columns, spread_by)

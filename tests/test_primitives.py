@@ -7,6 +7,7 @@ from itertools import combinations, groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from casewright.primitives import skew
 from casewright.primitives.edits import apply_edits, cell_edits, combine_edits
 from casewright.primitives.episodes import slot_spans, with_episode_start
 from casewright.primitives.graph import connected_components, find_roots
@@ -73,6 +74,14 @@ def test_a_hot_key_is_spread_over_tasks(spark, hot_key):
     assert_rows(joined.groupBy("name").count(), "*", names)
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 10])
+def test_keeping_a_hot_key_does_not_gather_it(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", broadcast_limit)
+    rows = spark.range(0, 8000, 1, 8).selectExpr("id", "id % 2 AS key")
+    kept = skew.keep_keys(rows, spark.range(1).toDF("key"), "id")
+    assert kept.count() == 4000 and largest_task_share(kept) < 0.25
+
+
 def test_updates_can_write_nulls(spark):
     target = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], "k long, v string, w string")
     changes = spark.createDataFrame([(1, None), (3, "c")], "k long, v string")
