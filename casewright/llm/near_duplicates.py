@@ -4,9 +4,9 @@
    are linked at once and go on as one, so exact copies cost nothing more.
 2. ``chosen_path`` gathers the distinct sets into neighbourhoods that hold the similar pairs.
 3. Only the texts in some neighbourhood are shuffled, and compared there on their full sets. A
-   large neighbourhood is cut into blocks. Each block is first compared within itself and with the
-   anchor, which settles a group of true near copies in linear time. Whatever is not yet linked to
-   the anchor then meets every block, so no link is lost.
+   large neighbourhood is first compared with its anchor, in thin slices, which settles a group of
+   true near copies in linear time. Whatever is not yet linked to the anchor then meets the whole
+   neighbourhood, block by block, so no link is lost.
 4. A task returns one link per document, never all pairs, and the links are joined into components
    by a logarithmic number of passes.
 """
@@ -33,6 +33,7 @@ _SKETCHES = "doc_id long, member long, n_shingles long, high long, low long, sig
 _LINKS = "anchor long, member long, source long, target long, settled boolean"
 _MATRIX_CELLS = 1 << 22
 _BLOCK_BYTES_PER_DOCUMENT = 16 << 10
+_SLICES_PER_BLOCK = 4
 
 
 @dataclass(frozen=True)
@@ -123,25 +124,27 @@ def _similar_links(
 ) -> DataFrame:
     """Links that connect whatever is connected within each neighbourhood."""
 
-    def count_blocks(rows: DataFrame, name: str) -> DataFrame:
-        blocks = F.ceil(F.sum("weight") / similarity.block_size).alias(name)
-        return working.save(rows.join(texts, "member").groupBy("anchor").agg(blocks))
+    def count_parts(rows: DataFrame, **sizes: float) -> DataFrame:
+        parts = [F.ceil(F.sum("weight") / size).alias(name) for name, size in sizes.items()]
+        return working.save(rows.join(texts, "member").groupBy("anchor").agg(*parts))
 
-    members = members.join(count_blocks(members, "blocks"), "anchor")
+    size = similarity.block_size
+    parts = count_parts(members, blocks=size, slices=size / _SLICES_PER_BLOCK)
+    members = members.join(parts, "anchor")
     is_anchor = F.col("member") == F.col("anchor")
-    blocks = F.when(is_anchor, _all_blocks("blocks")).otherwise(F.array(_own_block("blocks")))
-    seats = members.withColumn("block", F.explode(blocks)).withColumn("other_block", F.lit(0))
+    places = F.when(is_anchor, _all_blocks("slices")).otherwise(F.array(_own_block("slices")))
+    seats = members.withColumn("block", F.explode(places)).withColumn("other_block", F.lit(0))
     links = working.save(_confirm(seats, texts, similarity))
 
-    divided = members.where("blocks > 1")
+    divided = members.where("slices > 1")
     unsettled = working.save(divided.join(links.where("not settled"), ["anchor", "member"], "semi"))
     if unsettled.isEmpty():
         return links
-    others = count_blocks(unsettled, "others")
+    others = count_parts(unsettled, others=size)
 
     def seated(rows: DataFrame, block: Column, other_block: Column) -> DataFrame:
-        places = [block.alias("block"), other_block.alias("other_block")]
-        return rows.join(others, "anchor").select("anchor", "member", *places)
+        tile = [block.alias("block"), other_block.alias("other_block")]
+        return rows.join(others, "anchor").select("anchor", "member", *tile)
 
     visitors = seated(unsettled, F.explode(_all_blocks("blocks")), _own_block("others"))
     hosts = seated(divided, _own_block("blocks"), F.explode(_all_blocks("others")))
