@@ -114,7 +114,7 @@ def train_language_model(
     languages = sorted(row.tag for row in tags)
     label = F.array_position(F.lit(languages).cast("array<string>"), F.col("tag")) - 1
     labelled = rows.withColumn("label", label).where("label >= 0")
-    counts = count_by_class(labelled, TRIGRAMS, len(languages), once_per_text=False)
+    counts = count_by_class(labelled, TRIGRAMS, len(languages))
     shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
     uniform = np.full(TRIGRAMS.buckets, 1 / TRIGRAMS.buckets)
     chances = np.vstack([(1 - _STRAY_TRIGRAMS) * shares + _STRAY_TRIGRAMS * uniform, uniform])

@@ -112,22 +112,28 @@ def _add_slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def count_by_class(
-    labelled: DataFrame, ngrams: Ngrams, classes: int, once_per_text: bool
+    labelled: DataFrame, ngrams: Ngrams, classes: int, most_per_text: int | None = None
 ) -> np.ndarray:
     """A matrix of classes by buckets, counted over all rows of ``label`` (from 0) and ``text``.
 
-    Each task sums its partition first and hands the sums on in slabs. So no n-gram is a hot key,
-    and what is collected is the size of the matrix, however large the corpus.
+    One text adds at most ``most_per_text`` to a bucket, if that is given. Each task sums its
+    partition first and hands the sums on in slabs. So no n-gram is a hot key, and what is collected
+    is the size of the matrix, however large the corpus.
     """
 
+    def occurrences(reader: NgramReader, texts: pa.Array) -> list[Tally]:
+        if most_per_text is None:
+            return [Tally(buckets, bounds, np.uint32(1)) for buckets, bounds in reader.read(texts)]
+        buckets, bounds, counts = reader.tally(texts)
+        return [Tally(buckets, bounds, np.minimum(counts, most_per_text).astype(np.uint32))]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, totals = NgramReader(ngrams), np.zeros(classes * ngrams.buckets, np.uint32)
         for batch in batches:
             for few in text_chunks(batch["text"]):
                 texts, rows = batch["text"][few], batch["label"][few].to_numpy() << ngrams.bits
-                found = [reader.tally(texts)[:2]] if once_per_text else reader.read(texts)
-                for buckets, bounds in found:
-                    np.add.at(totals, np.repeat(rows, np.diff(bounds)) + buckets, np.uint32(1))
+                for buckets, bounds, counts in occurrences(reader, texts):
+                    np.add.at(totals, np.repeat(rows, np.diff(bounds)) + buckets, counts)
         for slab, counts in enumerate(np.split(totals, _SLABS)):
             if counts.any():
                 yield pa.record_batch([[slab], [counts.tobytes()]], ["slab", "counts"])

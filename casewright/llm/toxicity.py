@@ -29,6 +29,9 @@ from casewright.primitives.skew import broadcast_if_few
 
 NGRAMS = Ngrams(shortest=4, longest=8, bits=21, categories="LMNS")
 
+# How often one text can count for an n-gram's ratio: telling words recur, but spam must not decide.
+_VOTES_PER_TEXT = 3
+
 # The G statistic that chance exceeds once in a thousand, and the n-grams kept regardless of it.
 _SIGNIFICANT = 10.83
 _MIN_FEATURES = 64
@@ -63,11 +66,11 @@ class _FeatureReader:
         return features, frequencies * self._model.weights[features], bounds
 
 
-def _evidence(containing: np.ndarray, texts: np.ndarray) -> np.ndarray:
+def _evidence(votes: np.ndarray, possible: np.ndarray) -> np.ndarray:
     """The G statistic of each n-gram against the guess that it has nothing to do with the label."""
-    total = np.zeros(containing.shape[1])
-    for seen in (containing, texts - containing):
-        expected = texts / texts.sum() * seen.sum(axis=0)
+    total = np.zeros(votes.shape[1])
+    for seen in (votes, possible - votes):
+        expected = possible / possible.sum() * seen.sum(axis=0)
         ratio = np.divide(seen, expected, out=np.ones(seen.shape), where=seen > 0)
         total += 2 * (seen * np.log(ratio)).sum(axis=0)
     return total
@@ -77,13 +80,13 @@ def _naive_bayes(
     labelled: DataFrame, texts: np.ndarray, ngrams: Ngrams, max_features: int
 ) -> ToxicityModel:
     """The most telling n-grams, weighted by their log-count ratios."""
-    containing = count_by_class(labelled, ngrams, classes=2, once_per_text=True)
-    seen = np.flatnonzero(containing.any(axis=0))
+    votes, possible = count_by_class(labelled, ngrams, 2, _VOTES_PER_TEXT), texts * _VOTES_PER_TEXT
+    seen = np.flatnonzero(votes.any(axis=0))
     parts = np.array_split(seen, 32)
-    evidence = np.concatenate([_evidence(containing[:, part], texts) for part in parts])
+    evidence = np.concatenate([_evidence(votes[:, part], possible) for part in parts])
     kept = min(max(np.count_nonzero(evidence >= _SIGNIFICANT), _MIN_FEATURES), max_features)
     buckets = np.sort(seen[np.argsort(-evidence, kind="stable")[:kept]])
-    clean, toxic = (containing[:, buckets] + texts / texts.sum()) / texts
+    clean, toxic = (votes[:, buckets] + texts / texts.sum()) / possible
     return ToxicityModel(ngrams, buckets, np.log(toxic / clean))
 
 

@@ -78,5 +78,5 @@ def test_ngrams_stay_within_their_text_and_are_counted_in_full(spark):
     assert tally.bounds.tolist() == [0, 6, 6, 9]
     assert sorted(tally.counts[:6]) == [1, 2, 2, 2, 2, 2]
     rows = table(spark, [(0, "Ab,  ab"), (1, "c")] * 50, "label int, text string").repartition(4)
-    for once_per_text, totals in [(True, [300, 150]), (False, [550, 150])]:
-        assert count_by_class(rows, ngrams, 2, once_per_text).sum(axis=1).tolist() == totals
+    for most_per_text, totals in [(1, [300, 150]), (2, [550, 150]), (None, [550, 150])]:
+        assert count_by_class(rows, ngrams, 2, most_per_text).sum(axis=1).tolist() == totals
