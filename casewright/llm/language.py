@@ -234,7 +234,9 @@ def identify_languages(
         "host": F.col("host"),
         "host_prior": likeliest("prior", "posterior"),
     }
-    return restore(_normalized(fused, "posterior", weights).withColumns(results), *results)
+    # Without inline, a caller's filter would be pushed below here and repeat every step per use.
+    verdict = F.inline(F.array(F.struct(*[value.alias(name) for name, value in results.items()])))
+    return restore(_normalized(fused, "posterior", weights).select(CARRIED, verdict), *results)
 
 
 def keep_languages(
