@@ -56,7 +56,7 @@ _NOT_CONTENT = (
 )
 _IS_TAG = r"""\s*=\s*["']?([a-z]{2,3})(?![a-z])"""
 _HTML_LANG = rf"(?i)<html\b[^<>]*?[\s:]lang{_IS_TAG}"
-_META_LANG = rf"(?i)<meta\b[^<>]*?content-language[^<>]*?content{_IS_TAG}"
+_META_LANG = rf"(?i)<meta\b(?>[^<>]*?content-language)[^<>]*?content{_IS_TAG}"
 _HOST = r"^(?:[a-z][a-z0-9+.-]*+://|//)?(?:[^/?#@]*+@)?([^/?#:]*+)"
 _DOMAIN = r"(?:^|\.)([^.]++\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]++))$"
 
