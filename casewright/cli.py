@@ -15,15 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casewright.operators.tags import Choice, Tag
 from casewright.plans.audit import jobs as audit
+from casewright.plans.billing import collection
 from casewright.plans.billing import jobs as billing
 from casewright.plans.catalog import jobs as catalog
 from casewright.plans.documents import jobs as documents
+from casewright.plans.handover import jobs as handover
 from casewright.plans.productions import jobs as productions
 from casewright.plans.terms import jobs as terms
 from casewright.reports import REPORTS
 from casewright.session import build_session
 from casewright.settings import BillingRules, Period
 from casewright.sources.layout import write_partitioned
+from casewright.sources.packages import DamagedPackage
 from casewright.sources.schemas import SCHEMAS
 from casewright.sources.servers import ServerTables
 from casewright.sources.tables import CatalogTables, FolderTables, Tables
@@ -41,15 +44,19 @@ from casewright.streaming.feeds import watch_folder
 JOBS = {
     "monthly_billing": billing.run_monthly_billing,
     "post_usage": billing.post_usage,
+    "collect_server_usage": collection.collect_server_usage,
     "open_month": billing.open_month,
     "sync_registry": billing.sync_registry,
     "refresh_linked_split": billing.refresh_linked_split,
     "close_workspaces": billing.close_workspaces,
+    "hand_over_workspaces": handover.hand_over_workspaces,
     "reconcile_catalog": catalog.reconcile_catalog,
+    "add_clients_and_matters": catalog.add_clients_and_matters,
     "export_workspaces": catalog.export_workspace_load_file,
     "import_workspaces": catalog.import_workspace_load_file,
     "fill_dates": documents.fill_document_dates,
     "restore_dates": documents.restore_document_dates,
+    "assemble_production": productions.assemble_next_production,
     "link_families": productions.link_production_families,
     "export_production_index": productions.export_production_index,
     "plan_image_relocation": productions.plan_image_relocation,
@@ -57,6 +64,7 @@ JOBS = {
     "revert_image_relocation": productions.revert_image_relocation,
     "publish_term_reports": terms.publish_term_reports,
     "validate_audit": audit.validate_audit_payloads,
+    "review_unauthorized_activity": audit.review_unauthorized_activity,
 }
 
 # Each stream, and the table whose rows its feed delivers.
@@ -82,9 +90,17 @@ def _id_pairs(text: str) -> dict[int, int]:
     return dict(map(int, pair.split("=")) for pair in text.split(","))
 
 
+def _choice(text: str) -> Choice | None:
+    pattern = r"(?:workspace|field|choice)_id=\d+|(?:field_)?name=.+"
+    if not all(re.fullmatch(pattern, part) for part in text.split(",")):
+        return None
+    given = (part.split("=", 1) for part in text.split(","))
+    return Choice(**{key: int(value) if key.endswith("_id") else value for key, value in given})
+
+
 def _tag(text: str) -> Tag:
-    ids = [re.fullmatch(r"((?:workspace|field|choice)_id)=(\d+)", part) for part in text.split(",")]
-    return Choice(**{found[1]: int(found[2]) for found in ids}) if all(ids) else text
+    choices = [_choice(part) for part in text.split(";")]
+    return choices if all(choices) else text
 
 
 def _overrides_of(defaults: object) -> Callable[[str], object]:
@@ -92,6 +108,11 @@ def _overrides_of(defaults: object) -> Callable[[str], object]:
 
 
 _IDS = {"type": int, "nargs": "+", "metavar": "ID"}
+_TAG = {
+    "type": _tag,
+    "help": "a choice's name, or KEY=VALUE,... of name, field_name, choice_id, field_id and "
+    "workspace_id; put ';' between several of those",
+}
 
 # How the parameters of jobs, streams and reports are given on the command line.
 _OPTIONS = {
@@ -116,7 +137,11 @@ _OPTIONS = {
     "path": {"help": "load file, or folder of its volumes"},
     "backup_id": {"help": "run id of the date fill"},
     "relocation_id": {"help": "run id of the relocation"},
-    "tag": {"type": _tag, "help": "a choice's name, or [workspace_id=N,][field_id=N,]choice_id=N"},
+    "root": {"help": "folder of the workspace tables, stored per server"},
+    "destination": {"help": "folder to write the packages to"},
+    "tag": _TAG,
+    "responsive": _TAG,
+    "privileged": _TAG,
     "choice": {"help": "name of a choice"},
     "prefix": {"help": "folder of the replacement images"},
     "text": {"help": "text to look for"},
@@ -239,5 +264,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A refusal ends it with one line and a failing exit status."""
     try:
         _run(build_parser().parse_args(arguments))
-    except (RunAlreadyPublished, ConcurrentRun, ValueError) as refusal:
+    except (RunAlreadyPublished, ConcurrentRun, DamagedPackage, ValueError) as refusal:
         raise SystemExit(f"casewright: {refusal}") from refusal

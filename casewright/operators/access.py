@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewright.functions.columns import any_of
+from casewright.functions.columns import any_of, is_true
 from casewright.functions.text import contains_text, full_name, is_one_of, text_key
 from casewright.primitives.lists import sorted_list
-from casewright.settings import BillingRules
-from casewright.sources.schemas import WORKSPACE, WORKSPACE_USER_KEY
+from casewright.primitives.merge import flag_members
+from casewright.settings import EDIT_ACTION, MASS_EDIT_ACTION, BillingRules
+from casewright.sources.schemas import ARTIFACT_KEY, WORKSPACE, WORKSPACE_USER_KEY
 
 
 def _memberships(users: DataFrame) -> DataFrame:
@@ -61,3 +62,50 @@ def find_workspace_users(directory: DataFrame, users: DataFrame, text: str) -> D
         .select(*WORKSPACE_USER_KEY, F.col("user_name").alias("full_name"))
         .distinct()
     )
+
+
+def users_without_access(audit: DataFrame, directory: DataFrame, users: DataFrame) -> DataFrame:
+    """Each listed workspace and user in its log who could not enter it now, with the ``reason``.
+
+    The reason is the first that applies of ``unknown_user``, ``disabled`` and ``no_group``.
+    """
+    accounts = users.select(
+        "user_id", is_true("enabled").alias("enabled"), F.col("memberships.group_id").alias("own")
+    )
+    reason = (
+        F.when(F.isnull("enabled"), "unknown_user")
+        .when(~F.col("enabled"), "disabled")
+        .when(~is_true(F.arrays_overlap("own", "group_ids")), "no_group")
+    )
+    return (
+        audit.select(*WORKSPACE_USER_KEY)
+        .dropna()
+        .distinct()
+        .join(accounts, "user_id", "left")
+        .join(directory.select(WORKSPACE, "group_ids"), WORKSPACE)
+        .select(*WORKSPACE_USER_KEY, reason.alias("reason"))
+        .dropna()
+    )
+
+
+def activity_per_user(audit: DataFrame, documents: DataFrame) -> DataFrame:
+    """Each user's records, edits, documents and time span in a workspace. Copies count once."""
+    per_artifact = (
+        audit.select(*WORKSPACE_USER_KEY, "audit_id", "artifact_id", "action_code", "ts")
+        .distinct()
+        .groupBy(*WORKSPACE_USER_KEY, "artifact_id")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(F.col("action_code").isin(EDIT_ACTION, MASS_EDIT_ACTION)).alias("edits"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
+    )
+    flagged = flag_members(per_artifact, documents, ARTIFACT_KEY, "is_document")
+    return flagged.groupBy(*WORKSPACE_USER_KEY).agg(
+        F.sum("records").alias("record_count"),
+        F.sum("edits").alias("edit_count"),
+        F.count_if("is_document").alias("doc_count"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+    )

@@ -73,6 +73,29 @@ def new_matters(directory: DataFrame, catalog: DataFrame, rules: CatalogRules) -
     return matters.withColumn("guid", guid)
 
 
+def missing_numbers(directory: DataFrame, catalog: DataFrame, rules: CatalogRules) -> DataFrame:
+    """One object, still without an id, per client or matter number that the catalog lacks.
+
+    The workspace with the lowest id gives the spelling and the name. A ``name_count`` above 1 shows
+    that the workspaces disagree about the name.
+    """
+
+    def missing(kind: str, excluded: Sequence[str]) -> DataFrame:
+        number, name = F.col(f"{kind}_number"), F.col(f"{kind}_name")
+        first = F.min(F.struct(WORKSPACE, number.alias("ref_number"), name.alias("object_name")))
+        return (
+            directory.where(~is_one_of(number, excluded))
+            .groupBy(text_key(number).alias(f"{kind}_key"))
+            .agg(first.alias("first"), F.count_distinct(text_key(name)).alias("name_count"))
+            .join(_catalogued(catalog, kind), f"{kind}_key", "left_anti")
+            .withColumn("kind", F.lit(kind))
+            .select("kind", "first.ref_number", "first.object_name", "name_count")
+        )
+
+    clients = missing("client", rules.excluded_clients)
+    return clients.union(missing("matter", rules.excluded_matters))
+
+
 def new_workspaces(directory: DataFrame, catalog: DataFrame, rules: CatalogRules) -> DataFrame:
     """The :func:`workspace_records` of the clients' workspaces that the catalog lacks."""
     catalogued = of_kind(catalog, "workspace").select(WORKSPACE)

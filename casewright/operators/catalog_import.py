@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,19 +70,21 @@ def check_records(text_records: DataFrame, catalog: DataFrame) -> DataFrame:
     return flagged.withColumn("outcome", outcome).drop("catalogued")
 
 
+def with_new_ids(objects: DataFrame, catalog: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Give new objects, in the order of their ``key``, the positive ids above all catalog ids."""
+    highest_id = F.greatest(catalog.agg(F.max("object_id")).scalar(), F.lit(0))
+    numbered = number_rows(objects, group=[], order=key, name="object_id")
+    return numbered.withColumn("object_id", F.col("object_id") + highest_id)
+
+
 def merge_records(catalog: DataFrame, checked: DataFrame) -> DataFrame:
     """Upsert the accepted records by workspace id. New objects get the next free object ids."""
     name = F.col("workspace_name").alias("object_name")
     accepted = checked.where(F.col("outcome").isin("updated", "inserted"))
     records = accepted.select(WORKSPACE, name, "created_by", "created_on", "team", "analyst")
     workspaces = of_kind(catalog, "workspace")
-    highest_id = F.zeroifnull(catalog.agg(F.max("object_id")).scalar())
-    inserted = number_rows(
-        records.join(workspaces.select(WORKSPACE), WORKSPACE, "left_anti"),
-        group=[],
-        order=[WORKSPACE],
-        name="object_id",
-    ).withColumns({"object_id": F.col("object_id") + highest_id, "kind": F.lit("workspace")})
+    unknown = records.join(workspaces.select(WORKSPACE), WORKSPACE, "left_anti")
+    inserted = with_new_ids(unknown, catalog, [WORKSPACE]).withColumn("kind", F.lit("workspace"))
     return (
         catalog.where(F.col("kind") != "workspace")
         .unionByName(update_from(workspaces, records, [WORKSPACE]))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casewright.functions.columns import all_of
+from casewright.functions.columns import all_of, any_of
 from casewright.functions.text import is_one_of
 from casewright.operators.artifacts import artifact_names, of_kind
 from casewright.sources.schemas import WORKSPACE
@@ -23,27 +24,42 @@ class Choice:
     field_id: int | None = None
     choice_id: int | None = None
     workspace_id: int | None = None
+    field_name: str | None = None
 
     def __post_init__(self) -> None:
         if self.name is None and self.choice_id is None:
             raise ValueError("a choice is given by its name or its choice_id")
 
-    def among(self, artifacts: DataFrame) -> DataFrame:
-        """The workspace and ``choice_id`` of each matching choice."""
+    def matches(self) -> Column:
+        """Whether a choice artifact, with the ``field_name`` of its parent, is one of these."""
         ids = {
             WORKSPACE: self.workspace_id,
             "parent_id": self.field_id,
             "artifact_id": self.choice_id,
         }
         conditions = [F.col(column) == value for column, value in ids.items() if value is not None]
-        if self.name is not None:
-            conditions.append(is_one_of("artifact_name", [self.name]))
-        matching = of_kind(artifacts, "choice").where(all_of(conditions))
-        return matching.select(WORKSPACE, F.col("artifact_id").alias("choice_id"))
+        names = {"artifact_name": self.name, "field_name": self.field_name}
+        conditions += [is_one_of(it, [name]) for it, name in names.items() if name is not None]
+        return all_of(conditions)
 
 
-# What selects documents: a choice, or just its name.
-Tag = Choice | str
+# What selects documents: a choice, just its name, or several choices, such as one per workspace.
+Tag = Choice | str | Sequence[Choice]
+
+RESPONSIVE = Choice("Responsive", field_name="Responsiveness")
+PRIVILEGED = Choice("Privileged", field_name="Privilege")
+
+
+def choices_of(artifacts: DataFrame, tag: Tag) -> DataFrame:
+    """The workspace and ``choice_id`` of each choice that the tag stands for."""
+    tag = Choice(tag) if isinstance(tag, str) else tag
+    wanted = [tag] if isinstance(tag, Choice) else tag
+    choices = of_kind(artifacts, "choice")
+    if any(choice.field_name is not None for choice in wanted):
+        fields = artifact_names(of_kind(artifacts, "field"), "parent_id", "field_name")
+        choices = choices.join(fields, [WORKSPACE, "parent_id"], "left")
+    matching = choices.where(any_of(choice.matches() for choice in wanted))
+    return matching.select(WORKSPACE, F.col("artifact_id").alias("choice_id"))
 
 
 def document_tags(documents: DataFrame) -> DataFrame:
@@ -53,8 +69,7 @@ def document_tags(documents: DataFrame) -> DataFrame:
 
 def tagged_documents(documents: DataFrame, artifacts: DataFrame, tag: Tag) -> DataFrame:
     """The documents that carry the tag, once per ``choice_id`` that matches it."""
-    choice = Choice(tag) if isinstance(tag, str) else tag
-    return document_tags(documents).join(choice.among(artifacts), CHOICE_KEY, "left_semi")
+    return document_tags(documents).join(choices_of(artifacts, tag), CHOICE_KEY, "left_semi")
 
 
 def tag_counts(documents: DataFrame, artifacts: DataFrame) -> DataFrame:

@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewright.functions.columns import Ids, among
-from casewright.operators import audit_log
+from casewright.operators import access, audit_log
+from casewright.primitives.skew import id_block, keep_keys
 from casewright.settings import Period
-from casewright.sources.tables import Tables
-from casewright.sources.warehouse import Warehouse
+from casewright.sources.schemas import WORKSPACE_USER_KEY
+from casewright.sources.tables import Tables, open_tables
+from casewright.sources.warehouse import Snapshot, Warehouse
 
 ACCEPTED = "accepted_audit"
 QUARANTINED = "quarantined_audit"
+UNAUTHORIZED_USERS = "unauthorized_users"
+UNAUTHORIZED_RECORDS = "unauthorized_records"
+UNAUTHORIZED_ACTIVITY = "unauthorized_activity"
+UNAUTHORIZED_CHANGES = "unauthorized_changes"
 
 
 def validate_audit_payloads(warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
@@ -53,3 +59,36 @@ def user_choice_history(
     """:func:`user_field_changes` with the names of the choices, each user's newest first."""
     changes = user_field_changes(tables, user_ids, strict, period)
     return audit_log.choice_history(changes, tables["case_artifacts"])
+
+
+def review_unauthorized_activity(
+    warehouse: Warehouse,
+    period: Period,
+    workspace_ids: Ids = None,
+    user_ids: Ids = None,
+    run_id: str | None = None,
+) -> Snapshot:
+    """Find who worked in a workspace during the period but holds no access to it now.
+
+    Saves the findings as ``UNAUTHORIZED_ACTIVITY``, and the choices that those users set and unset
+    there, newest first, as ``UNAUTHORIZED_CHANGES``. Both come from the audit rows that are kept as
+    evidence in ``UNAUTHORIZED_RECORDS``, so they agree after a restart. No other payload is parsed.
+    """
+    run = warehouse.begin(run_id, period=period, workspace_ids=workspace_ids, user_ids=user_ids)
+    tables = open_tables(warehouse.spark, run.base, workspace_ids)
+    audit = period.restrict(among(tables["audit_records"], "user_id", user_ids))
+    directory, documents = tables["workspace_directory"], tables["case_documents"]
+    users = run.save(
+        UNAUTHORIZED_USERS, access.users_without_access(audit, directory, tables["platform_users"])
+    )
+    theirs = keep_keys(audit, users.select(*WORKSPACE_USER_KEY), id_block("audit_id"))
+    evidence = run.save(UNAUTHORIZED_RECORDS, theirs)
+    activity = access.activity_per_user(evidence, documents)
+    changes = audit_log.field_changes(evidence, documents)
+    run.save_all(
+        {
+            UNAUTHORIZED_ACTIVITY: users.join(activity, WORKSPACE_USER_KEY),
+            UNAUTHORIZED_CHANGES: audit_log.choice_history(changes, tables["case_artifacts"]),
+        }
+    )
+    return run.publish()

@@ -65,6 +65,19 @@ def audit_choice_history(
     return jobs.user_choice_history(tables, user_ids, strict, period)
 
 
+def unauthorized_activity_review(
+    spark: SparkSession,
+    source: Source,
+    period: Period = DEFAULT_MONTH,
+    workspace_ids: Ids = None,
+    user_ids: Ids = None,
+) -> DataFrame:
+    """Find who worked in a workspace during a period but holds no access to it, and how much."""
+    warehouse = Warehouse.trial(spark, source)
+    snapshot = jobs.review_unauthorized_activity(warehouse, period, workspace_ids, user_ids)
+    return snapshot[jobs.UNAUTHORIZED_ACTIVITY]
+
+
 def _mass_edits(spark: SparkSession, source: Source, workspace_ids: Ids) -> DataFrame:
     return mass_edits.mass_edit_rows(_audit(spark, source, workspace_ids))
 

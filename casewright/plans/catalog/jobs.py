@@ -15,6 +15,7 @@ from casewright.sources.warehouse import Run, Snapshot, Warehouse
 CATALOG = "catalog_objects"
 NEW_WORKSPACES = "new_workspaces"
 WORKSPACE_LOAD_FILE = "workspace_load_file"
+ADDED_NUMBERS = "added_clients_and_matters"
 IMPORTED = "imported_workspaces"
 QUARANTINED = "quarantined_workspaces"
 
@@ -51,6 +52,25 @@ def reconcile_catalog(
     return run.publish()
 
 
+def add_clients_and_matters(
+    warehouse: Warehouse, rules: CatalogRules = CatalogRules(), run_id: str | None = None
+) -> Snapshot:
+    """Add the clients and matters that the catalog lacks, so that workspaces can link to them.
+
+    ``rules`` holds the numbers that stay out. Existing objects do not change, and a second run adds
+    nothing. ``ADDED_NUMBERS`` lists the new objects with the count of names that each goes by.
+    """
+    run = warehouse.begin(run_id, rules=rules)
+    objects, key = run.base[CATALOG], ["kind", "ref_number"]
+    missing = catalog.missing_numbers(run.base["workspace_directory"], objects, rules)
+    inserted = catalog_import.with_new_ids(missing.drop("name_count"), objects, key)
+    # Old and new objects are one write, so no restart can repeat an insert.
+    saved = run.save(CATALOG, objects.unionByName(inserted, allowMissingColumns=True))
+    added = saved.join(missing.drop("object_name"), key)
+    run.save(ADDED_NUMBERS, added.select(*key, "object_id", "object_name", "name_count"))
+    return run.publish()
+
+
 def export_workspace_load_file(
     warehouse: Warehouse, rules: CatalogRules = CatalogRules(), run_id: str | None = None
 ) -> Snapshot:

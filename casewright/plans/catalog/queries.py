@@ -24,6 +24,13 @@ def catalog_reconcile(
     )
 
 
+def catalog_client_matter_import(
+    spark: SparkSession, source: Source, rules: CatalogRules = CatalogRules()
+) -> DataFrame:
+    """Add the missing clients and matters to the catalog, and show them with their new ids."""
+    return jobs.add_clients_and_matters(Warehouse.trial(spark, source), rules)[jobs.ADDED_NUMBERS]
+
+
 def workspace_load_file(
     spark: SparkSession, source: Source, rules: CatalogRules = CatalogRules()
 ) -> DataFrame:

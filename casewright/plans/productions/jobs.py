@@ -1,4 +1,4 @@
-"""Jobs that link production families, export indexes and relocate produced images."""
+"""Jobs that assemble productions, link their families, export indexes and relocate images."""
 
 from __future__ import annotations
 
@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewright.functions.documents import bates_number, bates_prefix
-from casewright.operators import images, productions, tags
-from casewright.operators.tags import Tag
+from casewright.operators import assembly, images, productions, tags
+from casewright.operators.tags import PRIVILEGED, RESPONSIVE, Tag
 from casewright.primitives.skew import id_block, keep_keys
 from casewright.settings import BatesColumns
 from casewright.sources.load_files import write_load_file
@@ -22,6 +22,9 @@ from casewright.sources.warehouse import Run, Snapshot, Warehouse, edits_of
 DOCUMENTS = "case_documents"
 FILES = "case_files"
 LISTINGS = "production_files"
+RESPONSIVE_FAMILIES = "responsive_families"
+NEXT_PRODUCTION = "next_production"
+PRIVILEGE_LOG = "privilege_log"
 LINKED_PRODUCTIONS = "linked_productions"
 PRODUCTION_INDEX = "production_index"
 INDEX_LOAD_FILE = "production_index_load_file"
@@ -50,6 +53,34 @@ def _one_per_workspace(production_ids: DataFrame) -> DataFrame:
     return distinct
 
 
+def assemble_next_production(
+    warehouse: Warehouse,
+    responsive: Tag = RESPONSIVE,
+    privileged: Tag = PRIVILEGED,
+    run_id: str | None = None,
+) -> Snapshot:
+    """Number each workspace's next production: responsive documents with their families.
+
+    Documents that were delivered before are left out, and privileged ones go to ``PRIVILEGE_LOG``
+    instead. The page ranges are saved as ``NEXT_PRODUCTION``; no stored Bates number changes. The
+    families are saved first, so the log and the production agree even after a restart.
+    """
+    run = warehouse.begin(run_id, responsive=responsive, privileged=privileged)
+    documents, listings = run.base[DOCUMENTS], run.base[LISTINGS]
+    tagged = partial(tags.tagged_documents, documents, run.base["case_artifacts"])
+    families = run.save(
+        RESPONSIVE_FAMILIES,
+        assembly.responsive_families(documents, tagged(responsive), tagged(privileged), listings),
+    )
+    run.save_all(
+        {
+            NEXT_PRODUCTION: assembly.number_pages(families, listings),
+            PRIVILEGE_LOG: assembly.privilege_log(families),
+        }
+    )
+    return run.publish()
+
+
 def link_production_families(
     warehouse: Warehouse,
     chosen: Chosen | None = None,

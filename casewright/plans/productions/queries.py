@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewright.operators import bates, images, productions
-from casewright.operators.tags import Tag
+from casewright.operators.tags import PRIVILEGED, RESPONSIVE, Tag
 from casewright.plans.productions import jobs
 from casewright.plans.productions.jobs import DOCUMENTS, FILES, LISTINGS
 from casewright.primitives.merge import flag_members
@@ -16,6 +16,14 @@ from casewright.sources.tables import Source, open_tables
 from casewright.sources.warehouse import Warehouse
 
 
+def next_production_numbering(
+    spark: SparkSession, source: Source, responsive: Tag = RESPONSIVE, privileged: Tag = PRIVILEGED
+) -> DataFrame:
+    """Assemble each workspace's next production, and show the page numbers that it would get."""
+    snapshot = jobs.assemble_next_production(Warehouse.trial(spark, source), responsive, privileged)
+    return snapshot[jobs.NEXT_PRODUCTION]
+
+
 def production_family_links(spark: SparkSession, source: Source) -> DataFrame:
     """Fill the parent and child Bates fields for each workspace's latest production."""
     snapshot = jobs.link_production_families(Warehouse.trial(spark, source))

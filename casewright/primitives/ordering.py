@@ -1,4 +1,4 @@
-"""Row numbers and successors within groups of any size.
+"""Row numbers, running totals and successors within groups of any size.
 
 A window puts a whole group into one task. Here the rows are cut into ranges of their full sort
 order, so a large group spans many *slices*, and only a summary per slice crosses between them.
@@ -38,6 +38,29 @@ def number_rows(
     return sliced.join(shifts, stretch).select(*rows.columns, position.alias(name))
 
 
+def _sliced(rows: DataFrame, sort_key: Sequence[ColumnOrName]) -> DataFrame:
+    ranges = rows.repartitionByRange(*sort_key)
+    return materialize(ranges.withColumn("_slice", F.spark_partition_id()), "sliced")
+
+
+def running_total(
+    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], value: str, name: str
+) -> DataFrame:
+    """Add the sum of ``value`` over the group's rows up to and including each one.
+
+    ``group`` and ``value`` are never null and ``order`` leaves no ties.
+    """
+    sliced, stretch = _sliced(rows, [*group, *order]), ["_slice", *group]
+    slices_so_far = F.sum("_sum").over(Window.partitionBy(*group).orderBy("_slice"))
+    carried = (
+        sliced.groupBy(*stretch)
+        .agg(F.sum(value).alias("_sum"))
+        .select(*stretch, (slices_so_far - F.col("_sum")).alias("_carried"))
+    )
+    total = F.col("_carried") + F.sum(value).over(Window.partitionBy(*stretch).orderBy(*order))
+    return sliced.join(carried, stretch).select(*rows.columns, total.alias(name))
+
+
 def with_next(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
@@ -46,9 +69,7 @@ def with_next(
     ``order`` is ascending and leaves no ties.
     """
     sort_key = [*group, *order]
-    sliced = materialize(
-        rows.repartitionByRange(*sort_key).withColumn("_slice", F.spark_partition_id()), "sliced"
-    )
+    sliced = _sliced(rows, sort_key)
     # Every slice borrows the first row of the slice after it. Each range bound is one of the
     # rows, so no empty slice lies between two others.
     borrowed = (

@@ -12,13 +12,16 @@ from casewright.plans.audit import queries as audit
 from casewright.plans.billing import queries as billing
 from casewright.plans.catalog import queries as catalog
 from casewright.plans.documents import queries as documents
+from casewright.plans.handover import queries as handover
 from casewright.plans.productions import queries as productions
 from casewright.plans.terms import queries as terms
 from casewright.streaming import queries as streams
 
+_SUBJECTS = (billing, catalog, documents, productions, terms, audit, handover, streams, models)
+
 REPORTS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (billing, catalog, documents, productions, terms, audit, streams, models)
+    for module in _SUBJECTS
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
 }

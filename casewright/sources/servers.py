@@ -31,6 +31,13 @@ def workspace_servers(directory: DataFrame, apps: Sequence[str] | None = None) -
     return workspaces.select(WORKSPACE, SERVER).fillna(UNKNOWN_SERVER, [SERVER])
 
 
+def missing_folders(root: str, name: str, selection: DataFrame) -> dict[str, str]:
+    """The servers of ``selection`` whose part of a table cannot be found, with its folder name."""
+    present = set(FileSystem(selection.sparkSession, root).names_in(f"{root}/{name}"))
+    folders = shard_folders(selection, SERVER)
+    return {server: folder for server, folder in folders.items() if folder not in present}
+
+
 class ServerTables:
     """The ``WORKSPACE_TABLES`` from ``<root>/<table>/db_location=<server>``, the rest ``central``.
 
@@ -49,8 +56,7 @@ class ServerTables:
             return self.central[name]
         selection = workspace_servers(self.central["workspace_directory"], self.apps)
         root = f"{self.root}/{name}"
-        present = set(FileSystem(selection.sparkSession, root).names_in(root))
-        if missing := sorted(set(shard_folders(selection, SERVER).values()) - present):
+        if missing := sorted(missing_folders(self.root, name, selection).values()):
             raise ValueError(f"{root} lacks {', '.join(missing)}")
         return scan_shards(root, SCHEMAS[name], selection, SERVER).drop(SERVER)
 

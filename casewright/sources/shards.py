@@ -48,6 +48,8 @@ def scan_shards(
     declared = StructType.fromDDL(schema)
     if shard_column not in declared.fieldNames():
         declared = declared.add(shard_column, shard_type)
+    if not wanted:
+        return selection.sparkSession.createDataFrame([], declared).limit(0)
     return (
         selection.sparkSession.read.schema(declared)
         .parquet(root)

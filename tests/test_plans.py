@@ -30,7 +30,7 @@ def test_no_step_pairs_all_rows_or_leaves_the_jvm(spark, sample_data, monkeypatc
 
     def note_plan_and_skip_rows(writer, path):
         plans.append(plan_of(writer._df))
-        write(writer._df.limit(0).write, path)
+        write(writer._df.limit(0).write.mode("append"), path)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", note_plan_and_skip_rows)
     plans.append(plan_of(REPORTS[name](spark, sample_data / "sf0.001")))
