@@ -146,3 +146,34 @@ def test_every_mass_edit_record_is_in_one_burst(spark, sample_warehouse):
     edits = audit.where("action_code = 4 AND user_id IS NOT NULL").distinct().count()
     bursts = queries.mass_edit_bursts(spark, sample_warehouse.source)
     assert bursts.agg(F.sum("record_count")).first()[0] == edits
+
+
+def test_work_without_access_is_found_with_its_history(warehouse_with):
+    inside, astray = ([{"group_id": group}] for group in (7, None))
+    warehouse = warehouse_with(
+        workspace_directory=records("group_ids", ([7, None],)),
+        platform_users=records(
+            "user_id enabled memberships", (1, True, inside), (2, None, None), (3, True, astray)
+        ),
+        case_documents=records("artifact_id", (10,)),
+        case_artifacts=records("artifact_id kind artifact_name", (8, "choice", "Hot")),
+        audit_records=records(
+            "workspace_id audit_id user_id artifact_id action_code ts",
+            *[(1, user or 0, user, 10, 1, at("06-01")) for user in (None, 1, 2, 4)],
+            *[(1, 5, 3, 10, 3, at("06-02"))] * 2,
+            (1, 6, 3, 10, 4, at("06-03")),
+            (1, 7, 3, 99, 1, at("06-04")),
+            (1, 8, 3, 10, 3, at("07-01")),
+            (2, 1, 4, 10, 3, at("06-01")),
+            details=edit(7, 8),
+        ),
+    )
+    snapshot = jobs.review_unauthorized_activity(warehouse, Period.months("2024-06"))
+    once = (1, 0, 1, at("06-01"))
+    assert_rows(
+        snapshot[jobs.UNAUTHORIZED_ACTIVITY],
+        "user_id reason record_count edit_count doc_count last_ts",
+        [(2, "disabled", *once), (3, "no_group", 3, 2, 1, at("06-04")), (4, "unknown_user", *once)],
+    )
+    history = ordered(snapshot[jobs.UNAUTHORIZED_CHANGES], "audit_id set_name")
+    assert history == [(audit_id, "Hot") for audit_id in (2, 6, 5, 5, 4)]

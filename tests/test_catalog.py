@@ -177,3 +177,28 @@ def test_a_file_without_the_right_header_is_not_imported(warehouse_with, tmp_pat
     path.write_text("|".join(f"^{name}^" for name in header))
     with pytest.raises(ValueError, match="header must be"):
         jobs.import_workspace_load_file(warehouse_with(), str(path))
+
+
+def test_missing_clients_and_matters_are_added_once(warehouse_with):
+    warehouse = warehouse_with(
+        workspace_directory=records(
+            "workspace_id client_number client_name matter_number matter_name",
+            (1, "c1 ", None, "M1", "Known"),
+            (2, "C1", "Acme", "internal", "House"),
+            (3, "C1", "ACME ", "C1", "Namesake"),
+            (4, "C1", "Apex", None, "No number"),
+            (5, "Template", "House", "m1", "Known"),
+        ),
+        catalog_objects=records(
+            "object_id kind ref_number", (-7, "matter", "M1 "), (-8, "client", None)
+        ),
+    )
+    with stop_before_saving(jobs.ADDED_NUMBERS):
+        jobs.add_clients_and_matters(warehouse, run_id="add")
+    first = jobs.add_clients_and_matters(warehouse, run_id="add")
+    added = [("client", "c1 ", 1, None, 2), ("matter", "C1", 2, "Namesake", 1)]
+    assert_rows(first[jobs.ADDED_NUMBERS], "*", added)
+    assert_rows(first[CATALOG], "object_id", [(-8,), (-7,), (1,), (2,)])
+    second = jobs.add_clients_and_matters(warehouse)
+    assert second[jobs.ADDED_NUMBERS].isEmpty()
+    assert_same(second[CATALOG], first[CATALOG])

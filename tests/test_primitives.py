@@ -14,7 +14,7 @@ from casewright.primitives.graph import connected_components, find_roots
 from casewright.primitives.intervals import missing_runs, overlapping_pairs
 from casewright.primitives.lists import list_per_label
 from casewright.primitives.merge import update_from, upsert
-from casewright.primitives.ordering import number_rows, with_next
+from casewright.primitives.ordering import number_rows, running_total, with_next
 from casewright.primitives.skew import id_block, salted_join, with_group_values
 from tests.helpers import assert_rows, at, largest_task_share
 
@@ -188,3 +188,12 @@ def test_edits_hold_until_the_table_itself_changes(spark):
     edited = apply_edits(live, first).where("key = 2")
     second = cell_edits(edited, ["key"], {"a": ("a", nothing), "b": ("b", nothing)})
     assert_rows(combine_edits(live, first, second), "*", [(2, None, ("x", None))])
+
+
+def test_running_totals_carry_over_between_tasks(spark, rng):
+    rows = [(rng.choice([1, 1, 1, 2, 3]), key, rng.randrange(9)) for key in range(600)]
+    frame = spark.createDataFrame(rows, "team int, key int, size int")
+    result = running_total(frame, ["team"], [F.desc("key")], "size", "total")
+    expected = [(key, sum(row[2] for row in rows[key:] if row[0] == team)) for team, key, _ in rows]
+    assert_rows(result, "key total", expected)
+    assert largest_task_share(result) < 0.5
