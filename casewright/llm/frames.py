@@ -10,10 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casewright.functions.columns import ColumnOrName, as_column
+from casewright.primitives.skew import broadcast_if_few
 from casewright.sources.scratch import ScratchFolder
 
 CARRIED = "carried"
 
+# The most rows of one key that are numbered together.
+MAX_TIED_ROWS = 50_000
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -80,29 +84,54 @@ def saved(rows: DataFrame, purpose: str) -> DataFrame:
     return WorkingTables(rows.sparkSession, purpose).save(rows)
 
 
+def _split_crowds(hashed: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows with a ``_part``, and their ``count`` per group, ``_hash`` and part.
+
+    The part is 0 unless more than ``MAX_TIED_ROWS`` rows share the hash. Only their place in
+    storage tells such rows apart, so they are saved with their parts, which no retry then changes.
+    """
+    tie = [*group, "_hash", "_part"]
+    rows = hashed.withColumn("_part", F.lit(0).cast("long"))
+    counts = saved(rows.groupBy(*tie).count(), "key-counts")
+    crowded = counts.where(F.col("count") > MAX_TIED_ROWS).select("_hash")
+    if crowded.isEmpty():
+        return rows, counts
+    crowded = broadcast_if_few(crowded)
+    part = F.expr(f"monotonically_increasing_id() div {MAX_TIED_ROWS:d}") + 1
+    crowds = saved(rows.join(crowded, "_hash", "left_semi").withColumn("_part", part), "crowds")
+    return (
+        rows.join(crowded, "_hash", "left_anti").unionByName(crowds),
+        counts.join(crowded, "_hash", "left_anti").unionByName(crowds.groupBy(*tie).count()),
+    )
+
+
 def number_by_hash(
     rows: DataFrame, group: Sequence[str], key: Sequence[str], name: str
 ) -> DataFrame:
-    """Number each group's rows from 0 in the order of a hash of ``key``, with one shuffle.
+    """Number each group's rows from 0 in the order of a hash of ``key``, shuffling them once.
 
     Rows are counted per range of the hash, and numbered within their range, so a group of any size
-    is spread over all tasks. The numbers depend on the keys alone, not on the number of ranges or
-    on how the input is stored. ``group`` is never null. The input is read twice.
+    is spread over all tasks. A key with very many rows comes after the others, and is numbered in
+    parts. The numbers depend on the keys alone, not on the number of ranges or on how the input is
+    stored. ``group`` is never null. The input is read more than once.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Several cells per task even out the load. Groups multiply the cells by themselves.
     bits = (partitions * (1 if group else 16)).bit_length()
-    ranged = rows.withColumn("_hash", F.xxhash64(*key)).withColumn(
-        "_range", F.shiftright("_hash", 64 - bits)
+    in_crowd = F.col("_part") > 0
+    hash_range = F.when(in_crowd, F.col("_hash")).otherwise(F.shiftright("_hash", 64 - bits))
+    ranged, counts = (
+        table.withColumns({"_crowd": in_crowd, "_range": hash_range})
+        for table in _split_crowds(rows.withColumn("_hash", F.xxhash64(*key)), group)
     )
-    cell = [*group, "_range"]
-    rows_so_far = F.sum("count").over(Window.partitionBy(*group).orderBy("_range"))
+    in_order = ["_crowd", "_range", "_part"]
+    cell = [*group, *in_order]
+    rows_so_far = F.sum("size").over(Window.partitionBy(*group).orderBy(*in_order))
     starts = (
-        ranged.groupBy(*cell).count().select(*cell, (rows_so_far - F.col("count")).alias("_start"))
+        counts.groupBy(*cell)
+        .agg(F.sum("count").alias("size"))
+        .select(*cell, (rows_so_far - F.col("size")).alias("_start"))
     )
     place = F.row_number().over(Window.partitionBy(*cell).orderBy("_hash", *key))
-    return (
-        ranged.withColumn("_place", place)
-        .join(starts, cell)
-        .select(*rows.columns, (F.col("_start") + F.col("_place") - 1).alias(name))
-    )
+    number = (F.col("_start") + place - 1).alias(name)
+    return ranged.join(starts, cell).select(*rows.columns, number)

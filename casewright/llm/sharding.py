@@ -83,8 +83,9 @@ def assign_shards(
     row at a slot is number ``p.invert([slot * shards + shard])``; slots are gapless from 0.
 
     Null is a key value like any other. Rows with equal keys, such as repeated rows, take
-    consecutive numbers in no set order and all get their own slot. With fewer rows than shards,
-    the last shards stay empty. The input is read more than once, so it must not change meanwhile.
+    consecutive numbers in no set order and all get their own slot; very many of them are spread
+    over tasks. With fewer rows than shards, the last shards stay empty. The input is read more than
+    once, so it must not change meanwhile.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

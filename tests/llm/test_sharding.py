@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from casewright.llm import queries
+from casewright.llm import frames, queries
 from casewright.llm.sharding import FeistelPermutation, assign_shards, write_shards
 from tests.helpers import (
     assert_rows,
@@ -61,6 +61,22 @@ def test_places_do_not_depend_on_partitioning_and_copies_are_spread(spark, like_
     assert largest_task_share(assign_shards(docs, 7)) < 0.25
 
 
+def test_very_many_repeats_of_a_row_are_numbered_by_many_tasks(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_TIED_ROWS", 20)
+    docs = spark.range(3000).selectExpr("if(id % 3 = 0, id, -(id % 3)) AS doc_id", "'x' AS text")
+    placed = assign_shards(docs, 7)
+    assert_even_and_gapless(placed, 7)
+    assert largest_task_share(placed) < 0.25
+    assert_same(placed, assign_shards(docs.repartition(5, "doc_id"), 7))
+
+
+def test_texts_are_shuffled_once(spark, sample_data, like_a_cluster):
+    placed = assign_shards(spark.read.parquet(f"{sample_data}/sf0.001/documents.parquet"), 7)
+    plan = spark._jvm.PythonSQLUtils.explainString(placed._jdf.queryExecution(), "formatted")
+    shuffles = [step for step in plan.split("\n\n") if ") Exchange\n" in step]
+    assert sum(frames.CARRIED in step for step in shuffles) == 1
+
+
 def test_odd_rows(spark):
     rows = [(None, None), (None, None), (1, ""), (2, "a"), (2, "a"), (2, "b"), (3, "x" * 10**6)]
     placed = assign_shards(with_clashing_columns(table(spark, rows), "shard", "SLOT"), 24)
