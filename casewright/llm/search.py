@@ -137,6 +137,12 @@ def _dealt(rows: DataFrame, own: str, blocks: int, other: str, other_blocks: int
     )
 
 
+def _without_surplus_copies(rows: DataFrame, k: int) -> DataFrame:
+    """Each row up to ``k`` times. Further copies could take no rank, yet would swell its block."""
+    copies = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(k))))
+    return rows.groupBy(rows.columns).count().withColumn("copy", copies).select(rows.columns)
+
+
 def top_k(
     queries: DataFrame,
     candidates: DataFrame,
@@ -177,7 +183,7 @@ def top_k(
     def search(some_queries: pa.Table, some_candidates: pa.Table) -> pa.Table:
         return _search_tile(some_queries, some_candidates, k)
 
-    tile = ["query_block", "block"]
+    tile, offered = ["query_block", "block"], _without_surplus_copies(offered, k)
     hits = (
         _dealt(asking, "query_block", query_blocks, "block", blocks)
         .groupBy(*tile)

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from casewright.llm import queries
+from casewright.llm import queries, search
 from casewright.llm.search import quantize, top_k
 from tests.helpers import assert_rows, ordered
 from tests.llm.helpers import assert_matches_statement, table, with_clashing_columns
@@ -39,6 +39,20 @@ def test_many_tiles(spark, values):
     assert_rows(result, "*", list(brute_force(asked, rows, 5)))
 
 
+def test_repeats_of_a_row_take_their_ranks_without_swelling_its_block(spark, monkeypatch):
+    sizes, deal = [], search._dealt
+
+    def count_and_deal(rows, *others):
+        sizes.append(rows.count())
+        return deal(rows, *others)
+
+    monkeypatch.setattr(search, "_dealt", count_and_deal)
+    asked, rows = [(1, [1]), (2, [1])], [(2, [5])] * 3000 + [(3, [9])] * 2 + [(4, [1])]
+    result = top_k(table(spark, asked, SCHEMA), table(spark, rows, SCHEMA), 5)
+    assert_rows(result, "*", list(brute_force(asked, rows, 5)))
+    assert max(sizes) == 8
+
+
 def test_fewer_candidates_than_asked_for(spark):
     two, none = table(spark, [(1, [2]), (2, [-3])], SCHEMA), table(spark, [], SCHEMA)
     assert_rows(top_k(two, two, 5), "*", [(1, 1, 2, -6), (2, 1, 1, -6)])
