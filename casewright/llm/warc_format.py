@@ -15,6 +15,7 @@ _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?(\r?\n)")
 _BREAKS_A_FIELD = re.compile(r"[\x00-\x1f\x7f]")
 _GZIP_MAGIC = b"\x1f\x8b"
+_READ_BYTES = 1 << 20
 
 
 class FormatError(ValueError):
@@ -38,6 +39,17 @@ def parse_fields(head: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, colon, value in parts if colon}
 
 
+def _read_block(stream: io.BufferedIOBase, length: int) -> bytes:
+    """Read in steps, so that a damaged length reserves no more memory than there is content."""
+    parts = []
+    while length:
+        if not (part := stream.read(min(length, _READ_BYTES))):
+            raise FormatError("cut_off")
+        parts.append(part)
+        length -= len(part)
+    return b"".join(parts)
+
+
 def _next_record(stream: io.BufferedIOBase) -> tuple[dict[str, str], bytes] | None:
     lines = [next((line for line in stream if line.strip()), None)]
     if lines[0] is None:
@@ -49,10 +61,7 @@ def _next_record(stream: io.BufferedIOBase) -> tuple[dict[str, str], bytes] | No
     fields = parse_fields(b"".join(lines))
     if not re.fullmatch("[0-9]{1,10}", length := fields.get("content-length", "")):
         raise FormatError("not_a_record")
-    block = stream.read(int(length))
-    if len(block) < int(length):
-        raise FormatError("cut_off")
-    return fields, block
+    return fields, _read_block(stream, int(length))
 
 
 def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:

@@ -2,6 +2,7 @@
 
 import gzip
 import random
+import tracemalloc
 import zlib
 from hashlib import sha1
 
@@ -108,3 +109,14 @@ def test_broken_chunks_are_refused(body):
 def test_a_record_of_any_length_is_a_whole_line_of_gzip():
     for size in (0, 2**24 + 1):
         assert gzip.decompress(warc._gzip_line(bytes(size)) + b"\0") == bytes(size)
+
+
+def test_a_damaged_length_reserves_no_memory():
+    archive = gzip.compress(b"WARC/1.1\r\nContent-Length: 9999999999\r\n\r\nshort")
+    tracemalloc.start()
+    try:
+        with pytest.raises(FormatError, match="cut_off"):
+            list(parse_records(archive))
+        assert tracemalloc.get_traced_memory()[1] < 8 << 20
+    finally:
+        tracemalloc.stop()
