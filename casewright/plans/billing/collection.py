@@ -9,7 +9,9 @@ from casewright.operators import ledger
 from casewright.plans.billing.jobs import LEDGER, Meters
 from casewright.settings import BillingRules, Period
 from casewright.sources.schemas import LEDGER_KEY, WORKSPACE
+from casewright.sources.scratch import materialize
 from casewright.sources.servers import SERVER, ServerTables, missing_folders, workspace_servers
+from casewright.sources.tables import Tables
 from casewright.sources.warehouse import Run, Warehouse
 
 SERVER_VISITS = "server_visits"
@@ -37,6 +39,13 @@ def _visit_outstanding(run: Run, eligible: DataFrame, month: Period, root: str)
     return run.append(SERVER_VISITS, visits, label)
 
 
+def _tables_of(directory: DataFrame, root: str) -> Tables:
+    """What the meters read of these workspaces, from their servers and no others."""
+    needed = materialize(directory.select(WORKSPACE, SERVER, "applications"), "reached")
+    central = {"workspace_directory": needed}
+    return central | {name: ServerTables(central, root)[name] for name in METERED_TABLES}
+
+
 def collect_server_usage(
     warehouse: Warehouse,
     month: Period,
@@ -60,8 +69,7 @@ def collect_server_usage(
     visits = _visit_outstanding(run, eligible, month, root)
     reached = eligible.join(visits.where("reached"), SERVER)
     usage = reached.select(*LEDGER_KEY, SERVER, "pass_number")
-    in_reach = {"workspace_directory": directory.join(reached, WORKSPACE, "left_semi")}
-    meters = Meters(ServerTables(in_reach, root), month, rules)
+    meters = Meters(_tables_of(directory.join(reached, WORKSPACE, "left_semi"), root), month, rules)
     for measure in SERVER_MEASURES:
         usage = usage.join(meters.reading(measure), LEDGER_KEY, "left")
     readings = run.append(SERVER_USAGE, usage, str(month.month)).drop(SERVER, "pass_number")
