@@ -22,6 +22,11 @@ class FileSystem:
         """Whether there is a file or folder at the path."""
         return self._hadoop.exists(self._path(path))
 
+    def mounted_path(self, path: str) -> str | None:
+        """The path as the operating system knows it; None in a store that only Spark reaches."""
+        uri = self._hadoop.makeQualified(self._path(path)).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless they exist."""
         self._hadoop.mkdirs(self._path(path))

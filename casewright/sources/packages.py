@@ -6,17 +6,21 @@
     <root>/workspace=<id>/item=manifest/    each item's counts; written last, it marks completion
 
 Each item is one Spark write for all workspaces, and a large workspace is written by many tasks.
+On a mounted folder the tasks open the files themselves; other stores go through Spark's own writer
+and reader. Either way the packages are listed once to check all their items.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Iterable, Mapping
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from casewright.sources import mounted_packages
+from casewright.sources.filesystem import FileSystem
 from casewright.sources.schemas import WORKSPACE
 from casewright.sources.scratch import materialize
 
@@ -32,27 +36,57 @@ class DamagedPackage(RuntimeError):
 
 
 def _write_item(root: str, name: str, rows: DataFrame) -> None:
+    spark = rows.sparkSession
+    files = FileSystem(spark, root)
+    # All items share the root, whose success marker must wait for the last of them.
+    is_last = name == MANIFEST
+    if is_last:
+        # Rebalancing goes by bytes, and would leave thousands of these tiny files to one task.
+        spread = rows.repartition(spark.sparkContext.defaultParallelism, WORKSPACE)
+    else:
+        spread = rows.hint("rebalance", WORKSPACE)
+    if mounted := files.mounted_path(root):
+        mounted_packages.write_item(mounted, name, spread)
+        if is_last:
+            files.create_text(f"{root}/_SUCCESS", "")
+        return
     (
-        rows.withColumns({"workspace": F.col(WORKSPACE), "item": F.lit(name)})
-        .hint("rebalance", "workspace")
+        spread.withColumns({"workspace": F.col(WORKSPACE), "item": F.lit(name)})
         .write.mode("append")
-        # All items share the root, whose success marker must wait for the last of them.
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", name == MANIFEST)
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", is_last)
         .partitionBy("workspace", "item")
         .parquet(root)
     )
 
 
-def _read_item(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
-    """An item of all packages, with the ``workspace`` in whose folder each row lies."""
-    with_folders = StructType([*schema]).add("workspace", "long").add("item", "string")
-    return spark.read.schema(with_folders).parquet(root).where(F.col("item") == name)
+def _read_items(
+    spark: SparkSession, root: str, schemas: Mapping[str, StructType]
+) -> dict[str, DataFrame]:
+    """Items of all packages, with the ``workspace`` in whose folder each row lies."""
+    if mounted := FileSystem(spark, root).mounted_path(root):
+        return mounted_packages.read_items(spark, mounted, schemas)
 
+    # Every read lists all packages, so the items share one, unless they disagree on a column.
+    @cache
+    def stored(*fields: StructField) -> DataFrame:
+        with_folders = StructType([*fields]).add("workspace", "long").add("item", "string")
+        return spark.read.schema(with_folders).parquet(root)
 
-def _both_sides(root: str, name: str, rows: DataFrame) -> DataFrame:
+    def fields_for(own: StructType) -> Iterable[StructField]:
+        every = [field for schema in [*schemas.values(), own] for field in schema.toNullable()]
+        return {field.name.lower(): field for field in every}.values()
+
+    return {
+        name: stored(*fields_for(schema))
+        .where(F.col("item") == name)
+        .select(*schema.names, "workspace")
+        for name, schema in schemas.items()
+    }
+
+
+def _both_sides(name: str, rows: DataFrame, packed: DataFrame) -> DataFrame:
     """A digest per row of an item's source and per ``packed`` row. Null and empty values differ."""
     digest = F.unhex(F.sha2(F.to_json(F.struct(*rows.columns), _EXACT_TIMES), 256))
-    packed = _read_item(rows.sparkSession, root, name, rows.schema)
     return (
         rows.select(WORKSPACE, F.lit(name), digest, F.lit(False))
         .union(packed.select("workspace", F.lit(name), digest, F.lit(True)))
@@ -63,8 +97,10 @@ def _both_sides(root: str, name: str, rows: DataFrame) -> DataFrame:
 def compare_packages(root: str, items: Mapping[str, DataFrame]) -> DataFrame:
     """Per workspace and item, the rows read back and the ``faults``: rows missing or in excess."""
     found, expected = F.col("found"), F.col("expected")
+    spark = next(iter(items.values())).sparkSession
+    packed = _read_items(spark, root, {name: rows.schema for name, rows in items.items()})
     return (
-        reduce(DataFrame.union, [_both_sides(root, name, rows) for name, rows in items.items()])
+        reduce(DataFrame.union, [_both_sides(name, items[name], packed[name]) for name in items])
         .groupBy(*_ITEM_KEY, "digest")
         .agg(F.count_if("packed").alias("found"), F.count_if(~F.col("packed")).alias("expected"))
         .groupBy(*_ITEM_KEY)
@@ -93,4 +129,4 @@ def read_manifests(spark: SparkSession, root: str) -> DataFrame:
     """The manifests of the complete packages, each row with the folder of its ``package``."""
     schema = StructType.fromDDL(MANIFEST_SCHEMA)
     package = F.concat(F.lit(f"{root}/workspace="), "workspace").alias("package")
-    return _read_item(spark, root, MANIFEST, schema).select(*schema.names, package)
+    return _read_items(spark, root, {MANIFEST: schema})[MANIFEST].select(*schema.names, package)
