@@ -124,23 +124,32 @@ def family_links(produced: DataFrame, columns: BatesColumns = BatesColumns()) ->
 
 
 def production_index(documents: DataFrame, listings: DataFrame) -> DataFrame:
-    """Each production's documents with their pages, family links, date and custodians."""
+    """Each production's documents with their pages, family links, date and custodians.
+
+    Documents are cut down to what the index shows and then meet the listings once. Only parents
+    are shuffled again, to get the count of their attachments.
+    """
     is_parent = F.col("is_parent")
-    return with_group_values(
-        produced_documents(documents, listings),
+    shown = {
+        "doc_date": F.coalesce("primary_at", best_date()),
+        "custodian_list": join_sorted(F.col("custodians.full_name"), "; "),
+    }
+    labels = [*_DELIVERY_KEY, "begin_bates", "page_count", "parent_bates"]
+    entries = materialize(
+        produced_documents(documents.withColumns(shown), listings)
+        .withColumn("parent_bates", F.when(~is_parent, F.col("begin_attach")))
+        .select(*labels, *shown, "family_key", "is_parent"),
+        "index-entries",
+    )
+    parents = with_group_values(
+        entries,
         _PRODUCED_FAMILY_KEY,
         {"attachment_count": F.count_if(~is_parent)},
         spread_by=id_block("artifact_id"),
         needed_by=is_parent,
-    ).select(
-        *_DELIVERY_KEY,
-        "begin_bates",
-        "page_count",
-        F.when(~is_parent, F.col("begin_attach")).alias("parent_bates"),
-        F.zeroifnull("attachment_count").alias("attachment_count"),
-        F.coalesce("primary_at", best_date()).alias("doc_date"),
-        join_sorted(F.col("custodians.full_name"), "; ").alias("custodian_list"),
-    )
+    ).where(is_parent)
+    index = parents.unionByName(entries.where(~is_parent), allowMissingColumns=True)
+    return index.select(*labels, F.zeroifnull("attachment_count").alias("attachment_count"), *shown)
 
 
 def incomplete_families(documents: DataFrame, listings: DataFrame) -> DataFrame:

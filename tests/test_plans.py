@@ -81,6 +81,39 @@ def test_chosen_workspaces_reach_every_scan(spark, sample_data, name):
     assert scans and all("In(workspace_id, [7,8])" in scan for scan in scans)
 
 
+@pytest.fixture
+def steps_of(spark, sample_data, like_a_cluster, monkeypatch):
+    """The plan nodes of a report, including those of the tables that it saves on its way."""
+    plans = []
+    write = DataFrameWriter.parquet
+
+    def note_plan(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    def steps(name):
+        plans.append(plan_of(REPORTS[name](spark, sample_data / "sf0.001")))
+        return "\n\n".join(plans).split("\n\n")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan)
+    return steps
+
+
+def scan_count(steps, table):
+    return sum(f"/{table}.parquet]" in step for step in steps)
+
+
+def shuffles_with(steps, column):
+    return [step for step in steps if re.search(rf"\) Exchange\nInput .*\b{column}#", step)]
+
+
+def test_the_index_joins_narrow_documents_to_their_listings_once(steps_of):
+    steps = steps_of("production_index_export")
+    assert scan_count(steps, "case_documents") == scan_count(steps, "production_files") == 1
+    assert len(shuffles_with(steps, "begin_attach")) == 1
+    assert not shuffles_with(steps, "sent_at")
+
+
 @pytest.fixture(scope="module")
 def partitioned(spark, sample_data, tmp_path_factory):
     folder = tmp_path_factory.mktemp("p")

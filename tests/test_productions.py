@@ -92,6 +92,39 @@ def test_each_production_has_its_own_volumes_in_bates_order(produced, like_a_clu
     assert (later[2]["attachment_count"], later[3]["page_count"]) == ("3", "2")
 
 
+def test_the_index_keeps_null_keys_repeated_documents_and_shared_numbers(spark, tables_with):
+    holders = [{"full_name": name} for name in ("bo", None, "Al", "bo")]
+    tables = tables_with(
+        case_documents=records(
+            "artifact_id begin_bates begin_attach custodians",
+            (1, "B1", "b1 ", holders),
+            (2, "b1", "B1", []),
+            *[(3, "B2", "B1", [None])] * 2,
+            (4, None, None, None),
+            (5, "", " ", None),
+        ),
+        production_files=records(
+            "production_id doc_id",
+            *[(7, document) for document in (1, 1, 2, 3, 4, 5, 99, None)],
+            *[(8, 1), (None, 1), (None, 3)],
+        ),
+    )
+    assert_rows(
+        queries.production_index_export(spark, tables),
+        "production_id artifact_id page_count parent_bates attachment_count custodian_list",
+        [
+            (7, 1, 2, None, 2, "Al; bo; bo"),
+            (7, 2, 1, None, 2, None),
+            *[(7, 3, 1, "B1", 0, None)] * 2,
+            (7, 4, 1, None, 0, None),
+            (7, 5, 1, None, 0, None),
+            (8, 1, 1, None, 0, "Al; bo; bo"),
+            (None, 1, 1, None, 0, "Al; bo; bo"),
+            *[(None, 3, 1, "B1", 0, None)] * 2,
+        ],
+    )
+
+
 @pytest.fixture
 def imaged(warehouse_with):
     in_seven = "<productionid>7</productionid>"
