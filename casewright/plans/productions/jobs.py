@@ -117,10 +117,15 @@ def export_production_index(warehouse: Warehouse, run_id: str | None = None) ->
     run = warehouse.begin(run_id)
     index = productions.production_index(run.base[DOCUMENTS], run.base[LISTINGS])
     folders = {"workspace": F.col(WORKSPACE), "production": F.col("production_id")}
+    bates = {"prefix": bates_prefix("begin_bates"), "number": bates_number("begin_bates")}
+    # A sort by expressions would parse two labels for every comparison, so the keys become columns.
+    # They are added after the shuffle, which then need not carry them.
     ordered = (
         run.save(PRODUCTION_INDEX, index)
-        .withColumns(folders)
-        .orderBy(*folders, bates_prefix("begin_bates"), bates_number("begin_bates"), "artifact_id")
+        .repartitionByRange(*folders.values(), *bates.values(), "artifact_id")
+        .withColumns(folders | bates)
+        .sortWithinPartitions(*folders, *bates, "artifact_id")
+        .drop(*bates)
     )
     run.export(INDEX_LOAD_FILE, partial(write_load_file, ordered, folders=list(folders)))
     return run.publish()

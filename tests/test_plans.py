@@ -114,6 +114,14 @@ def test_the_index_joins_narrow_documents_to_their_listings_once(steps_of):
     assert not shuffles_with(steps, "sent_at")
 
 
+def test_the_index_is_sorted_by_labels_that_are_already_parsed(spark, sample_data, monkeypatch):
+    plans = []
+    monkeypatch.setattr(DataFrameWriter, "csv", lambda writer, _: plans.append(plan_of(writer._df)))
+    REPORTS["production_index_export"](spark, sample_data / "sf0.001")
+    (sort,) = [step for step in plans[0].split("\n\n") if ") Sort\n" in step]
+    assert "rtrim(" not in sort
+
+
 @pytest.fixture(scope="module")
 def partitioned(spark, sample_data, tmp_path_factory):
     folder = tmp_path_factory.mktemp("p")
