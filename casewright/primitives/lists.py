search_term_report: build ordinary term lists in one shuffle

Symptom: The report shuffled five times the size of the tables that it reads.
Evidence: Every control number took the five salted shuffles that only a very large one needs; they made 68 of 101.2 MB for 582,801 hits.
Fix: Count the hits per control number first, salt only the large ones, and group all others in one shuffle; custodian lists and handover packages use the same code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 565 -> 464 s, shuffle 1.21 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.25 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1415 -> 1223 s, shuffle 7.15 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.59 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 428 -> 501 s, shuffle 1.05 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.23 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -1,7 +1,7 @@
 """Delimited lists, sorted by lower-cased and then exact text. A list of nothing is null.
 
-A list is a single value, so one task has to put it together. What can be spread is spread:
-repeats are counted instead of collected, and callers build lists only where they are shown.
+A list is a single value, so one task has to put it together. What can be spread is spread: a large
+label's repeats are counted, not collected, and callers build lists only where they are shown.
 """
 
 from __future__ import annotations
@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casewright.functions.columns import ColumnOrName, as_column
+from casewright.functions.columns import ColumnOrName, all_of, as_column
 from casewright.functions.text import text_key
-from casewright.primitives.skew import SALT
+from casewright.primitives.skew import SALT, in_large_group
 
 _VARIANT_SALTS = 256
 
@@ -47,14 +47,33 @@ def sorted_list(item: ColumnOrName, separator: str, repeats: ColumnOrName | None
     return _join(F.transform(entries, repeated), separator)
 
 
-def list_per_label(
+def _list_small_labels(
     entries: DataFrame, scope: Sequence[str], label: str, variant: str, item: str, name: str
 ) -> DataFrame:
-    """One row per ``label`` and ``variant`` in a scope, listing the items of the whole label.
+    """:func:`list_per_label` in one shuffle, which brings all entries of a label to one task."""
+    group = [*scope, "_label"]
+    has_list = all_of(F.col(key).isNotNull() for key in group)
+    items = sorted_list(F.when(has_list, F.col(item)), "; ")
+    # These tasks hold two sorts at once, so each gets half the usual share of rows.
+    tasks = 2 * int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        entries.repartition(tasks, *scope, text_key(label))
+        .withColumn("_label", text_key(label))
+        .groupBy(*group)
+        .agg(items.alias(name), F.collect_set(F.struct(label, variant)).alias("_spellings"))
+        .select(*group, name, F.inline("_spellings"))
+        .groupBy(*group, text_key(variant), name)
+        .agg(F.min(label).alias(label), F.min(variant).alias(variant))
+        .select(*scope, label, variant, name)
+    )
 
-    Both texts group the way the platform compares them and show their smallest spelling. A null
-    label has no list. A label's variants, which may be very many, never meet in one task: they are
-    grouped apart from its list, and the list is copied to the few salts that they use.
+
+def _list_large_labels(
+    entries: DataFrame, scope: Sequence[str], label: str, variant: str, item: str, name: str
+) -> DataFrame:
+    """:func:`list_per_label` for labels whose variants are too many to meet in one task.
+
+    They are grouped apart from the list, and the list is copied to the few salts that they use.
     """
     group = [*scope, "_label"]
     keyed = entries.withColumns({"_label": text_key(label), "_variant": text_key(variant)})
@@ -71,3 +90,18 @@ def list_per_label(
         .withColumn(SALT, F.explode(SALT))
     )
     return spellings.join(lists, [*group, SALT], "left").select(*scope, label, variant, name)
+
+
+def list_per_label(
+    entries: DataFrame, scope: Sequence[str], label: str, variant: str, item: str, name: str
+) -> DataFrame:
+    """One row per ``label`` and ``variant`` in a scope, listing the items of the whole label.
+
+    Both texts group the way the platform compares them and show their smallest spelling. A null
+    label has no list. Spreading a label over tasks takes five shuffles instead of one, so labels
+    are counted first and only the large ones are spread.
+    """
+    is_large = in_large_group(entries, [*scope, text_key(label)])
+    small = _list_small_labels(entries.where(~is_large), scope, label, variant, item, name)
+    large = _list_large_labels(entries.where(is_large), scope, label, variant, item, name)
+    return small.unionByName(large)

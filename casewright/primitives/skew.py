@@ -22,6 +22,9 @@ SALT_COUNT = 4096
 # The most 8-byte keys that are ever broadcast on purpose.
 MAX_BROADCAST_KEYS = 2_000_000
 
+LARGE_GROUP_ROWS = 1000
+MAX_LARGE_GROUPS = 10_000
+
 _ID_BLOCK_BITS = 10
 
 
@@ -51,6 +54,18 @@ def salt_of(spread_by: ColumnOrName) -> Column:
     return F.pmod(F.xxhash64(spread_by), F.lit(SALT_COUNT))
 
 
+def in_large_group(rows: DataFrame, keys: Sequence[ColumnOrName]) -> Column:
+    """A condition that sets the largest groups apart, so that only they have to be salted.
+
+    Groups are counted by the hash of their keys, and no more than a fixed number of hashes is
+    kept. The condition is never null, and is the same for all rows of a group.
+    """
+    digest = F.hash(*keys)
+    large = rows.groupBy(digest.alias("digest")).count().where(F.col("count") > LARGE_GROUP_ROWS)
+    largest = large.orderBy(F.desc("count")).take(MAX_LARGE_GROUPS)
+    return digest.isin([group.digest for group in largest])
+
+
 def with_group_values(
     rows: DataFrame,
     keys: Sequence[str],

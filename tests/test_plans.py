@@ -122,6 +122,13 @@ def test_the_index_is_sorted_by_labels_that_are_already_parsed(spark, sample_dat
     assert "rtrim(" not in sort
 
 
+def test_term_lists_of_ordinary_documents_take_one_shuffle(steps_of):
+    steps = steps_of("search_term_report")
+    to_find_hits = {"term": 2, "begin_bates": 1}
+    for column, shuffles in to_find_hits.items():
+        assert len(shuffles_with(steps, column)) == shuffles + 1
+
+
 @pytest.fixture(scope="module")
 def partitioned(spark, sample_data, tmp_path_factory):
     folder = tmp_path_factory.mktemp("p")

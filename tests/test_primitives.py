@@ -174,6 +174,27 @@ def test_variants_of_one_label_are_listed_by_many_tasks(spark):
     assert largest_task_share(listed) < 0.25
 
 
+@pytest.mark.parametrize(("large_rows", "large_groups"), [(99, 99), (2, 99), (0, 1), (0, 99)])
+def test_labels_are_listed_alike_whether_spread_or_not(
+    spark, monkeypatch, large_rows, large_groups
+):
+    monkeypatch.setattr(skew, "LARGE_GROUP_ROWS", large_rows)
+    monkeypatch.setattr(skew, "MAX_LARGE_GROUPS", large_groups)
+    rows = [
+        *[(1, "n1", "B1", "b"), (1, "N1 ", "b1", "b"), (1, "n1", None, "B"), (1, "n1", None, None)],
+        *[(1, None, "B2", "a"), (1, None, "b2 ", "a"), (1, None, None, "a")],
+        *[(1, " ", "", ""), (1, "", " ", "a"), (2, "N1", "B1", None), (None, "N1", "B1", "a")],
+    ]
+    entries = spark.createDataFrame(rows, "scope int, label string, variant string, item string")
+    expected = [
+        *[(1, "N1 ", "B1", "B; b; b"), (1, "n1", None, "B; b; b")],
+        *[(1, None, "B2", None), (1, None, None, None)],
+        *[(1, "", "", "; a"), (2, "N1", "B1", None), (None, "N1", "B1", None)],
+    ]
+    listed = list_per_label(entries, ["scope"], "label", "variant", "item", "items")
+    assert_rows(listed, "*", expected)
+
+
 def test_edits_hold_until_the_table_itself_changes(spark):
     def table(*rows):
         return spark.createDataFrame(rows, "key int, a string, b string")
