term_hits_with_family: take all three counts from one flow of hits

Symptom: The report shuffled almost four times the size of the tables that it reads.
Evidence: Sole hits and family reach each took their own way through links, documents and artifacts, so the 588,544 links went through six shuffles and all artifacts through two, of 73.6 MB in all.
Fix: Look the linked terms up once, put family sizes on the documents, and mark sole hits in the shuffle that also drops repeated links and joins the documents.
Effect: at 1 GB of input CPU 422 -> 345 s, shuffle 0.85 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.07 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 412 -> 143 MB; at 6 GB of input CPU 1122 -> 910 s, shuffle 5.40 -> 3.39 GB, spill 0.01 -> 0.00 GB, read 0.47 -> 0.46 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 872 -> 570 MB; with hot keys, at 1 GB of input CPU 392 -> 399 s, shuffle 0.76 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.07 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 412 -> 134 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewright.functions.documents import family_key
@@ -63,46 +63,58 @@ def terms_per_document(hits: DataFrame) -> DataFrame:
     return list_per_label(hits, REPORT_KEY, "control_number", "begin_bates", "term", "terms")
 
 
-def _sole_hits(links: DataFrame, artifacts: DataFrame, members: DataFrame) -> DataFrame:
-    """Per term, the ``unique_count`` of documents that no other known term of its report hits."""
+def _sole_hits(links: DataFrame) -> DataFrame:
+    """Each link once, marked ``is_sole`` if no other term of its report hits its document.
+
+    A set per document drops the repeats, so the same shuffle also serves a join on the document.
+    """
+    same_report = Window.partitionBy(*_DOCUMENT_KEY, "report_id")
     return (
-        with_term_names(links, artifacts)
-        .groupBy(*REPORT_KEY, "doc_id")
-        .agg(F.min("term_id").alias("term_id"), F.max("term_id").alias("last_term_id"))
-        .where(F.col("term_id") == F.col("last_term_id"))
-        .join(members, _DOCUMENT_KEY, "left_semi")
-        .groupBy(*_REPORT_TERM_KEY)
-        .agg(F.count("*").alias("unique_count"))
+        links.groupBy(*_DOCUMENT_KEY)
+        .agg(F.collect_set(F.struct("report_id", "term_id")).alias("terms"))
+        .select(*_DOCUMENT_KEY, F.inline("terms"))
+        .withColumn("is_sole", F.count("report_id").over(same_report) == 1)
+    )
+
+
+def _with_family_sizes(members: DataFrame) -> DataFrame:
+    """Add a ``family_id`` and ``size``; null for a document that is alone or has no key."""
+    families = materialize(
+        members.groupBy(WORKSPACE, "family")
+        .agg(F.count("*").alias("size"))
+        .where(F.col("size") > 1)
+        .withColumn("family_id", F.monotonically_increasing_id()),
+        "family-sizes",
     )
+    return members.join(families.hint("merge"), [WORKSPACE, "family"], "left")
 
 
 def hits_with_family(links: DataFrame, artifacts: DataFrame, documents: DataFrame) -> DataFrame:
     """Per term: the documents it hits, those that only it hits, and all of their families.
 
     Families are counted by their sizes, so a hit is never expanded to the members of its family.
+    Terms and families grow with the data, so they are merged, however small their files look.
     """
     members = documents.select(
         WORKSPACE, F.col("artifact_id").alias("doc_id"), family_key().alias("family")
     )
-    family_sizes = members.groupBy(WORKSPACE, "family").agg(F.count("*").alias("size"))
-    # A document that is alone in its family, or has no family key, matches no size.
-    reach = (
-        links.distinct()
-        .join(members, _DOCUMENT_KEY)
-        .groupBy(*_REPORT_TERM_KEY, "family")
-        .agg(F.count("*").alias("docs"))
-        .join(family_sizes.where(F.col("size") > 1), [WORKSPACE, "family"], "left")
+    linked_terms = with_term_names(links.select(*_TERM_KEY).distinct(), artifacts)
+    names = materialize(linked_terms, "term-names").hint("merge")
+    # A document that is stored twice is still one sole hit.
+    copy = F.row_number().over(Window.partitionBy(*_DOCUMENT_KEY).orderBy("family_id"))
+    return (
+        _sole_hits(links.join(names, _TERM_KEY, "left_semi"))
+        .join(_with_family_sizes(members).withColumn("copy", copy), _DOCUMENT_KEY)
+        .groupBy(*_REPORT_TERM_KEY, "family_id", "size")
+        .agg(F.count("*").alias("docs"), F.count_if(F.expr("is_sole AND copy = 1")).alias("sole"))
         .groupBy(*_REPORT_TERM_KEY)
         .agg(
             F.sum("docs").alias("doc_count"),
+            F.sum("sole").alias("unique_count"),
             F.sum(F.coalesce("size", "docs")).alias("with_family_count"),
         )
-    )
-    counts = reach.join(_sole_hits(links, artifacts, members), _REPORT_TERM_KEY, "left")
-    return (
-        with_term_names(counts, artifacts)
+        .join(names, _TERM_KEY)
         .select(*_REPORT_TERM_KEY, "term", "doc_count", "unique_count", "with_family_count")
-        .fillna(0, ["unique_count"])
     )
 
 

@@ -129,6 +129,12 @@ def test_term_lists_of_ordinary_documents_take_one_shuffle(steps_of):
         assert len(shuffles_with(steps, column)) == shuffles + 1
 
 
+def test_family_hits_look_terms_up_once_and_carry_no_family_text(steps_of):
+    steps = steps_of("term_hits_with_family")
+    assert scan_count(steps, "case_artifacts") == 1
+    assert not shuffles_with(shuffles_with(steps, "term_id"), "family")
+
+
 @pytest.fixture(scope="module")
 def partitioned(spark, sample_data, tmp_path_factory):
     folder = tmp_path_factory.mktemp("p")

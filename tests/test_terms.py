@@ -55,6 +55,36 @@ def test_hits_with_family(spark, searched):
     assert_rows(counts, "report_id term_id doc_count unique_count with_family_count", expected)
 
 
+def test_hits_with_family_on_null_keys_and_repeated_ids(spark, tables_with, like_a_cluster):
+    tables = tables_with(
+        case_artifacts=records("artifact_id artifact_name", (1, "a"), (2, None), *[(3, "c")] * 2),
+        case_documents=records(
+            "artifact_id control_number family_group",
+            *[(1, "N1", " ")] * 2,
+            (2, "N2", "n1 "),
+            (3, None, None),
+            (4, None, ""),
+            *[(5, "N5", "F"), (5, "N5", "G"), (6, "N6", "F"), (7, "N7", "G")],
+        ),
+        term_links=records(
+            "report_id doc_id term_id",
+            *[(8, 1, 1), (8, 1, 1), (8, 1, 99), (8, 2, 1), (8, 2, 2), (8, 3, 2), (8, 4, 2)],
+            *[(9, 2, 3), (9, 5, 1), (9, 99, 2), (9, None, 2), (9, 2, None), (None, 3, 1)],
+        ),
+    )
+    assert_rows(
+        queries.term_hits_with_family(spark, tables),
+        "report_id term doc_count unique_count with_family_count",
+        [
+            (8, "a", 3, 1, 3),
+            (8, None, 3, 2, 5),
+            (9, "a", 2, 1, 4),
+            *[(9, "c", 1, 1, 3)] * 2,
+            (None, "a", 1, 0, 1),
+        ],
+    )
+
+
 def test_overlap_counts_a_document_with_every_term_in_full(spark, tables_with):
     rng = random.Random(5)
     links = [(0, term) for term in range(150)]
