@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from casewright.cli import main
+from casewright.primitives.skew import SALT
 from casewright.reports import REPORTS
 from casewright.statements import statement
 from tests.helpers import assert_matches_sql
@@ -127,6 +128,8 @@ def test_term_lists_of_ordinary_documents_take_one_shuffle(steps_of):
     to_find_hits = {"term": 2, "begin_bates": 1}
     for column, shuffles in to_find_hits.items():
         assert len(shuffles_with(steps, column)) == shuffles + 1
+    assert len(shuffles_with(shuffles_with(steps, "term"), "begin_bates")) == 1
+    assert not shuffles_with(steps, SALT)
 
 
 def test_family_hits_look_terms_up_once_and_carry_no_family_text(steps_of):
